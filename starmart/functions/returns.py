@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 LOWEST_RATE, HIGHEST_RATE = -0.99, 10.0
 DAYS_PER_YEAR = 365
-# Enough to narrow the range of rates down to about 1e-8.
-BISECTIONS = 30
+# Enough to come within 2e-7 of the rate.
+BISECTIONS = 25
 
 
 def internal_rate_of_return(flows: Column) -> Column:

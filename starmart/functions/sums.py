@@ -1,4 +1,4 @@
-"""Aggregate expressions for money."""
+"""Expressions for adding things up."""
 
 from collections.abc import Mapping
 
@@ -21,3 +21,8 @@ def sums_by_category(
     """
     add_up = total if absent_as_zero else F.sum
     return [add_up(F.when(F.col(category) == kind, F.col(value))).alias(name) for name, kind in names.items()]
+
+
+def clipped(value: Column, limit: float) -> Column:
+    """The value held between `-limit` and `limit`, so that one wild row cannot dominate a sum."""
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)

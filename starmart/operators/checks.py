@@ -20,7 +20,8 @@ def grain(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def unique(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values held by more than one row, with their number of rows `n`."""
-    return grain(rows.where(F.col(column).isNotNull()), [column])
+    # Nulls are dropped after counting, so that a grain check on the same column shares the shuffle.
+    return grain(rows, [column]).where(F.when(F.col(column).isNotNull(), F.col("n")) > 1)
 
 
 def not_null(rows: DataFrame, column: str) -> DataFrame:

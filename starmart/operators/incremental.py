@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, with_keys
 from starmart.operators.ranking import latest_per_key
 
 
@@ -53,7 +53,8 @@ def newer_rows(stored: DataFrame | None, batch: DataFrame, key: Sequence[str], s
     latest = latest_per_key(batch, key, [sequence])
     if stored is None:
         return latest
-    compared = lookup(latest, stored.select(*key, F.col(sequence).alias("_stored")), key, match_nulls=True)
+    known = with_keys(stored, batch, key).select(*key, F.col(sequence).alias("_stored"))
+    compared = lookup(latest, known, key, match_nulls=True)
     return compared.where(F.col("_stored").isNull() | (F.col(sequence) > F.col("_stored"))).drop("_stored")
 
 
@@ -68,8 +69,9 @@ def corrections(stored: DataFrame | None, batch: DataFrame, key: Sequence[str],
         return latest.withColumn("sign", F.lit(1))
     row, old = F.struct(*batch.columns), F.col("_stored")
     added, taken_back = row.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1))
+    known = with_keys(stored, batch, key).select(*key, row.alias("_stored"))
     return (
-        lookup(latest, stored.select(*key, row.alias("_stored")), key, match_nulls=True)
+        lookup(latest, known, key, match_nulls=True)
         .where(old.isNull() | (F.col(sequence) > old[sequence]))
         .select(F.inline(F.when(old.isNull(), F.array(added)).otherwise(F.array(added, taken_back))))
     )

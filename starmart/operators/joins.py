@@ -36,7 +36,11 @@ def lookup(
 
 
 def with_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `other`. A null matches a null."""
+    """The rows whose key occurs in `other`. A null matches a null.
+
+    Use it on a large table before looking up a batch in it. A left join cannot broadcast its left
+    side but this one can, so a small batch costs a scan of the table and not a shuffle.
+    """
     return lookup(rows, other.select(*key).distinct(), key, "left_semi", match_nulls=True)
 
 
@@ -47,25 +51,34 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: Sequence[str], day: st
     version yet stays, with nulls.
 
     Joining on the key and then testing the dates would pair every row of a key with every one of
-    its versions. Instead the distinct days asked for are sorted in among the versions, which
-    gives a key at most two rows per calendar day, and the answers are joined back by key and day.
+    its versions. Instead each distinct key and day is answered once, and the answers are joined back.
+    That reads `rows` twice, so store them first if they are costly to compute.
     """
-    if rows.schema[day].dataType != DateType() or versions.schema[start].dataType != DateType():
+    asked = rows.select(*key, day).dropna().distinct()
+    return lookup(rows, join_daily_as_of(asked, versions, key, day, start), [*key, day])
+
+
+def join_daily_as_of(
+    daily: DataFrame, versions: DataFrame, key: Sequence[str], day: str, start: str
+) -> DataFrame:
+    """`join_as_of` in a single shuffle, for input that has at most one row per key and day.
+
+    The rows are sorted in among the versions, which gives a key at most two rows per calendar day.
+    """
+    if daily.schema[day].dataType != DateType() or versions.schema[start].dataType != DateType():
         raise TypeError(f"{day} and {start} must be dates")
     values = [name for name in versions.columns if name not in (*key, start)]
-    asked = rows.select(*key, day).dropna().distinct()
     known = versions.dropna(subset=[*key, start]).select(
         *key, F.col(start).alias(day), F.struct(*values).alias("_version")
     )
     so_far = (
         Window.partitionBy(*key)
-        .orderBy(day, F.col("_version").isNull())
+        .orderBy(F.asc_nulls_first(day), F.col("_version").isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = (
-        union_all([known, asked])
+    return (
+        union_all([known, daily])
         .withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
-        .where(F.col("_version").isNull() & F.col("_in_force").isNotNull())
-        .select(*key, day, "_in_force.*")
+        .where(F.col("_version").isNull())
+        .select(*daily.columns, "_in_force.*")
     )
-    return lookup(rows, answers, [*key, day])

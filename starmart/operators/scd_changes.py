@@ -43,7 +43,7 @@ def plan_merge(history: DataFrame, batch: DataFrame, feed: Feed) -> MergePlan:
     """
     time, since = F.col(feed.time), F.col("_open_since")
     open_versions = with_keys(current_versions(history), batch, feed.key)
-    starts = current_versions(history).select(*feed.key, F.col("valid_from").alias("_open_since"))
+    starts = open_versions.select(*feed.key, F.col("valid_from").alias("_open_since"))
     judged = (
         lookup(batch, starts, feed.key, match_nulls=True)
         .withColumn("reason", F.when(time.isNull(), "undated").when(time <= since, "too_early"))

@@ -1,6 +1,7 @@
 """Applying new batches of observations to stored investor history."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from starmart.operators.joins import union_all
 from starmart.operators.scd_changes import detect_changes, plan_merge, plan_repair
 from starmart.plans.history.dimensions import BUILDERS, INVESTOR_FEED, TYPE2_TABLE, VERSION_KEY, build_dimensions
 from starmart.plans.raw import RawTables
-from starmart.session import concurrently
 from starmart.sources.tables import DELETED, Warehouse
 
 log = logging.getLogger(__name__)
@@ -91,19 +91,28 @@ def append_observations(spark: SparkSession, source_dir: str, target_dir: str |
 
 
 def scd_build_all(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Build all seven history tables, merge the incoming batch into type 2, and count what is stored."""
+    """Build all seven history tables, merge the incoming batch into type 2, and count what is stored.
+
+    The row counts of the two inputs are logged and kept in `history_input_counts`.
+    """
     inputs = RawTables(spark, source_dir).several("investor_feed", "incoming_batch")
-    log.info("input rows: %s", concurrently(spark, {name: rows.count for name, rows in inputs.items()}))
     warehouse = Warehouse(spark, target_dir)
-    stored = build_dimensions(warehouse, inputs["investor_feed"], *BUILDERS)
+    tables = {name: build(inputs["investor_feed"]) for name, build in BUILDERS.items()}
+    stored = warehouse.replace_all({"history_input_counts": _sizes(inputs), **tables})
+    for counts in stored.pop("history_input_counts").collect():
+        log.info("%s has %d rows", counts.table_name, counts.row_count)
     warehouse[UNAPPLIED_TABLE].retire()
     merge_batch(warehouse, inputs["incoming_batch"], "incoming_batch")
     stored[TYPE2_TABLE] = warehouse[TYPE2_TABLE].read()
+    return _sizes(stored)
+
+
+def _sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
         rows.select(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct("investor_id").alias("investor_count"),
         )
-        for name, rows in stored.items()
+        for name, rows in tables.items()
     )

@@ -1,14 +1,15 @@
 """Transactions that pass the assertions and yet look mistaken, such as an amount keyed in cents.
 
-Amounts are modelled on a log scale as the usual size of their type, plus an effect for the
-investor, one for their position in the fund, and one for how the fund handles that type. Each
-effect is learned from what the earlier ones leave unexplained, with plain sums that combine before
-the shuffle. What is still unexplained at the end, measured against its usual spread, is the score.
+Amounts are modelled on a log scale as the usual size of their type in their fund, plus an effect for
+the size of the investor's position. A thin group leans on a wider one: a fund on its type, and a
+position on the investor's other positions. All of it is learned from aggregates that combine before
+the shuffle. What the model leaves unexplained, measured against its usual spread, is the score.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.sums import clipped
 from starmart.operators.joins import lookup
 from starmart.operators.timeline import Timeline
 from starmart.plans.intermediate import has_unlisted_type, latest_deliveries, with_fund
@@ -16,62 +17,82 @@ from starmart.plans.raw import RawTables
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import Warehouse
 
-# The stored tables of effects, in the order in which they are learned, and the key of each.
-EFFECTS = {
-    "amount_effect_investor": ["investor_id"],
-    "amount_effect_position": ["investor_id", "fund_id"],
-    "amount_effect_fund": ["fund_id", "txn_type"],
-}
-# One row can pull an effect by at most this much on the log scale, so a mistake cannot excuse itself.
-MAX_PULL = 1.5
+# One row counts towards its fund's usual size with at most this much, on the log scale.
+MAX_PULL = 3.0
+# How many rows of its own a position needs to outweigh what is known about its investor.
+INVESTOR_WEIGHT = 0.5
 # The spread is never taken to be smaller, or very regular types such as fees would flag trifles.
 MIN_SPREAD = 0.5
 # The standard deviation of a normal distribution per unit of its median absolute deviation.
 MAD_TO_SPREAD = 1.4826
+MEDIAN_ACCURACY = 1_000
+
+_FUND_TYPE = ["fund_id", "txn_type"]
+_POSITION = ["investor_id", "fund_id"]
 
 
 def reviewable(transactions: DataFrame, funds: DataFrame) -> DataFrame:
-    """Each transaction's latest delivery, if it has an amount and neither a bad type nor an unknown fund."""
+    """Each transaction's latest delivery, if it has an amount, no unlisted type and no unknown fund."""
     marked = with_fund(latest_deliveries(transactions), funds.withColumn("known", F.lit(True)), "known")
     passes = ~has_unlisted_type().eqNullSafe(True) & (F.col("fund_id").isNull() | F.col("known"))
     return marked.where(passes & F.col("amount").isNotNull()).drop("known", "loaded_at")
 
 
+def fund_sizes(examples: DataFrame) -> DataFrame:
+    """The `fund_effect` on each type, shrunk towards 0 as if there were one more row of usual size."""
+    effect = F.sum(clipped(F.col("residual"), MAX_PULL)) / (F.count("*") + 1)
+    return examples.groupBy(*_FUND_TYPE).agg(effect.alias("fund_effect"))
+
+
+def position_sizes(examples: DataFrame) -> DataFrame:
+    """Each `position_effect`, and the number of rows of `evidence` for it.
+
+    A position's largest and smallest rows are left out, so that a mistake cannot excuse itself.
+    """
+    evidence = F.greatest(F.count("*") - 2, F.lit(0))
+    inner_sum = F.when(evidence > 0, F.sum("residual") - F.max("residual") - F.min("residual")).otherwise(0)
+    positions = materialize(examples.groupBy(*_POSITION).agg(inner_sum.alias("sum"), evidence.alias("evidence")))
+    investors = positions.groupBy("investor_id").agg((F.sum("sum") / (F.sum("evidence") + 1)).alias("usual"))
+    effect = (F.col("sum") + INVESTOR_WEIGHT * F.col("usual")) / (F.col("evidence") + INVESTOR_WEIGHT)
+    return lookup(positions, investors, ["investor_id"]).select(
+        *_POSITION, effect.alias("position_effect"), "evidence"
+    )
+
+
 def with_residuals(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
-    """Learn and store the effects. Adds the `expected` log amount, its `residual` and its type's `spread`."""
-    rows = transactions.withColumn("size", F.log(F.greatest(F.abs(F.col("amount").cast("double")), F.lit(1))))
-    is_example, residual = F.col("amount") > 0, F.col("size") - F.col("expected")
-    usual = rows.where(is_example).groupBy("txn_type").agg(F.percentile_approx("size", 0.5, 100).alias("expected"))
-    rows = lookup(rows, warehouse["amount_effect_type"].replace(usual), ["txn_type"], match_nulls=True)
-
-    pull = F.greatest(F.least(residual, F.lit(MAX_PULL)), F.lit(-MAX_PULL))
-    for table, key in EFFECTS.items():
-        # Dividing by one row more than there are shrinks the effects of small groups towards zero.
-        effects = rows.where(is_example).groupBy(*key).agg((F.sum(pull) / (F.count("*") + 1)).alias("effect"))
-        rows = (
-            lookup(rows, warehouse[table].replace(effects), key)
-            .withColumn("expected", F.col("expected") + F.coalesce("effect", F.lit(0)))
-            .drop("effect")
-        )
-
-    deviation = F.percentile_approx(F.abs(residual), 0.5, 100) * MAD_TO_SPREAD
-    spreads = rows.where(is_example).groupBy("txn_type").agg(F.greatest(deviation, F.lit(MIN_SPREAD)).alias("spread"))
-    rows = lookup(rows, warehouse["amount_spread"].replace(spreads), ["txn_type"], match_nulls=True)
-    return rows.withColumn("residual", residual).drop("size")
+    """Learn the model and store it as four tables. Adds each row's `residual` and its usual `spread`."""
+    is_example, residual = F.col("amount") > 0, F.col("residual")
+    rows = transactions.withColumn("residual", F.log(F.greatest(F.abs("amount"), F.lit(1))))
+
+    def explain(rows: DataFrame, effect: str, learned: DataFrame, key: list[str]) -> DataFrame:
+        joined = lookup(rows, warehouse[f"amount_{effect}s"].replace(learned), key, match_nulls=True)
+        return joined.withColumn("residual", residual - F.coalesce(effect, F.lit(0))).drop(effect)
+
+    median = F.percentile_approx(residual, 0.5, MEDIAN_ACCURACY).alias("type_effect")
+    rows = explain(rows, "type_effect", rows.where(is_example).groupBy("txn_type").agg(median), ["txn_type"])
+    rows = explain(rows, "fund_effect", fund_sizes(rows.where(is_example)), _FUND_TYPE)
+    rows = materialize(explain(rows, "position_effect", position_sizes(rows.where(is_example)), _POSITION))
+
+    deviation = F.percentile_approx(F.abs(residual), 0.5, MEDIAN_ACCURACY) * MAD_TO_SPREAD
+    spreads = rows.where(is_example).groupBy("txn_type").agg(deviation.alias("spread"))
+    rows = lookup(rows, warehouse["amount_spreads"].replace(spreads), ["txn_type"], match_nulls=True)
+    # The less is known about a position, the further its rows may stray.
+    doubt = F.sqrt(1 + INVESTOR_WEIGHT / (F.coalesce("evidence", F.lit(0)) + INVESTOR_WEIGHT))
+    return rows.withColumn("spread", F.greatest("spread", F.lit(MIN_SPREAD)) * doubt).drop("evidence")
 
 
 def unusual_transactions(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, min_score: float = 4.0
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, min_score: float = 4.5
 ) -> DataFrame:
     """Rank the transactions whose amount is far from normal for their investor, fund and type.
 
     The `score` is the distance in spreads, and all rows from `min_score` up are listed. Amounts are
-    meant to be positive, so a zero or a negative one is always listed: it gets `min_score` on top.
+    meant to be positive, so a zero or a negative one scores at least that much.
     """
     raw = RawTables(spark, source_dir)
     candidates = materialize(reviewable(raw["fund_transactions"], raw["funds"]))
     amount, residual = F.col("amount"), F.col("residual")
-    distance = F.coalesce(F.when(amount != 0, F.abs(residual) / F.col("spread")), F.lit(0))
+    score = F.greatest(F.when(amount != 0, F.abs(residual) / F.col("spread")), F.when(amount <= 0, min_score))
     reason = (
         F.when(amount < 0, "negative")
         .when(amount == 0, "zero")
@@ -80,10 +101,10 @@ def unusual_transactions(
     )
     scored = with_residuals(Warehouse(spark, target_dir), candidates).select(
         *candidates.columns,
-        F.round(F.exp("expected")).alias("expected_amount"),
+        F.round(F.greatest(F.abs(amount), F.lit(1)) / F.exp(residual)).alias("expected_amount"),
         reason.alias("reason"),
-        F.round(distance + F.when(amount <= 0, min_score).otherwise(0), 4).alias("score"),
+        score.alias("score"),
     )
     listed = scored.where(F.col("score") >= min_score).withColumn("_descending", -F.col("score"))
-    ranking = Timeline.of(listed, [], ["_descending", "transaction_id"]).with_running_totals({"rank": F.lit(1)})
-    return ranking.frame().select("rank", *scored.columns).orderBy("rank")
+    ranking = Timeline.of(listed, [], ["_descending", "transaction_id"])
+    return ranking.with_running_totals({"rank": F.lit(1)}).frame().select("rank", *scored.columns).sort("rank")

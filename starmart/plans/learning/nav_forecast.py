@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.sums import clipped
 from starmart.plans.intermediate import unit_prices, with_fund
 from starmart.plans.learning.records import record_model, save_model
 from starmart.plans.raw import ASSET_CLASSES, RawTables
@@ -22,29 +23,38 @@ RECENT_RETURNS = 2
 FEATURE_COUNT = RECENT_RETURNS + 1 + len(ASSET_CLASSES)
 # Monthly log returns are held within this, so that one mistaken valuation cannot bend the fit.
 RETURN_LIMIT = 0.08
+# A value this far from the median of the last three, on the log scale, is not built upon.
+SPIKE = 0.3
 
 
 def value_steps(nav: DataFrame, funds: DataFrame) -> DataFrame:
-    """Each step from one value of a known fund to its next: the `months` it took, its monthly log
-    return as the `label`, and `features` made only of what was known before it."""
+    """Each step from one value of a known fund to its next.
+
+    A step starts from a `base_nav` and takes some `months`. Its monthly log return is the `label`,
+    and its `features` are made only of what was known before it. A fund has at most one price per
+    date, which bounds the window.
+    """
     series = Window.partitionBy("fund_id").orderBy("as_of_month")
-    months = F.months_between("as_of_month", F.lag("as_of_month").over(series))
-    monthly_return = F.log(F.col("actual_nav") / F.col("previous_nav")) / F.col("months")
+    previous, *older = (F.lag("price", back).over(series) for back in (1, 2, 3))
+    median = F.when(older[-1].isNotNull(), F.sort_array(F.array(previous, *older))[1])
     steps = (
         with_fund(unit_prices(nav), funds, "asset_class", known_only=True)
-        .withColumnRenamed("price", "actual_nav")
-        .withColumns({"previous_nav": F.lag("actual_nav").over(series), "months": F.greatest(months, F.lit(1))})
+        .withColumns(
+            {
+                "previous_nav": previous,
+                "base_nav": F.when(F.abs(F.log(previous / median)) > SPIKE, median).otherwise(previous),
+                "months": F.greatest(F.months_between("as_of_month", F.lag("as_of_month").over(series)), F.lit(1)),
+            }
+        )
         .where(F.col("previous_nav").isNotNull())
-        .withColumn("label", _limited(monthly_return))
+        .withColumn("label", clipped(F.log(F.col("price") / F.col("base_nav")) / F.col("months"), RETURN_LIMIT))
     )
-    long_run = F.coalesce(F.avg("label").over(series.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    long_run = F.coalesce(F.avg("label").over(earlier), F.lit(0.0))
     recent = [F.coalesce(F.lag("label", back + 1).over(series), long_run) for back in range(RECENT_RETURNS)]
     classes = [F.col("asset_class").eqNullSafe(name).cast("double") for name in ASSET_CLASSES]
-    return steps.withColumn("features", F.array(*recent, long_run, *classes)).drop("asset_class")
-
-
-def _limited(monthly_return: Column) -> Column:
-    return F.greatest(F.least(monthly_return, F.lit(RETURN_LIMIT)), F.lit(-RETURN_LIMIT))
+    features = F.array(*recent, long_run, *classes)
+    return steps.withColumn("features", features).withColumnRenamed("price", "actual_nav").drop("asset_class")
 
 
 def _vectors(steps: DataFrame) -> DataFrame:
@@ -72,7 +82,7 @@ def nav_forecast(
     steps = materialize(value_steps(raw["nav_monthly"], raw["funds"]))
     is_training = F.col("as_of_month") < F.lit(cut_off)
     model = fit(steps.where(is_training))
-    forecast = F.col("previous_nav") * F.exp(_limited(F.col("prediction")) * F.col("months"))
+    forecast = F.col("base_nav") * F.exp(clipped(F.col("prediction"), RETURN_LIMIT) * F.col("months"))
     forecasts = model.transform(_vectors(steps.where(~is_training))).select(
         "fund_id", "as_of_month", "previous_nav", "actual_nav", forecast.alias("forecast_nav")
     )

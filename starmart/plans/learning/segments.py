@@ -35,9 +35,11 @@ def allocation_profiles(transactions: DataFrame, funds: DataFrame) -> DataFrame:
 
 def label_profiles(profiles: DataFrame, segments: int) -> DataFrame:
     """Add each profile's `segment`. With too few different profiles some labels stay unused."""
-    if profiles.isEmpty():
+    shares = F.array(*SHARES)
+    # Spark's k-means needs at least two different points.
+    if not profiles.agg(F.min(shares) != F.max(shares)).first()[0]:
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
+    points = profiles.withColumn("features", array_to_vector(shares))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(points)

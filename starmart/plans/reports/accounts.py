@@ -8,6 +8,7 @@ from starmart.operators.joins import join_as_of, lookup
 from starmart.operators.timeline import Timeline
 from starmart.plans.intermediate import latest_deliveries, unit_prices, with_cash_flow
 from starmart.plans.raw import RawTables
+from starmart.sources.scratch import materialize
 
 POSITION_TYPES = {
     "committed": "subscription",
@@ -56,10 +57,11 @@ def holdings_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each holding in units, bought and sold at the price of the time, and valued at the last price."""
     raw = RawTables(spark, source_dir)
     prices = unit_prices(raw["nav_monthly"])
-    trades = (
+    trades = materialize(
         latest_deliveries(raw["fund_transactions"])
         .where(F.col("txn_type").isin(*TRADE_TYPES.values()))
         .dropna(subset=["investor_id", "fund_id", "amount"])
+        .drop("transaction_id", "loaded_at")
     )
     holdings = (
         join_as_of(trades, prices, ["fund_id"], "txn_date", "as_of_month")

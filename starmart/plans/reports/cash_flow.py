@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_start
 from starmart.functions.sums import sums_by_category, total
 from starmart.operators import scd
-from starmart.operators.joins import join_as_of, lookup
+from starmart.operators.joins import join_daily_as_of
 from starmart.operators.measures import drill_across, sum_additive
 from starmart.operators.profiling import SKETCH_PRECISION
 from starmart.operators.star import join_date_roles
@@ -27,6 +27,10 @@ def _flows(raw: RawTables) -> DataFrame:
     return with_cash_flow(raw["fund_transactions"]).withColumn("month_start", month_start("txn_date"))
 
 
+def _totals_by(raw: RawTables, *key: str) -> DataFrame:
+    return _flows(raw).groupBy(*key).agg(F.count("*").alias("txn_count"), F.sum("cash_flow").alias("cash_flow"))
+
+
 def cash_flow_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Amounts and cash flow by month, asset class, investor state and transaction type."""
     raw = RawTables(spark, source_dir)
@@ -40,9 +44,7 @@ def cash_flow_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cash flow by fund (depth 3), manager (2) and asset class (1), and in total (0)."""
     raw, levels = RawTables(spark, source_dir), ["asset_class", "manager", "fund_id"]
     # Reducing to positions first means that only they are joined and repeated for each depth.
-    positions = _flows(raw).groupBy("fund_id", "investor_id").agg(
-        F.count("*").alias("txn_count"), F.sum("cash_flow").alias("cash_flow")
-    )
+    positions = _totals_by(raw, "fund_id", "investor_id")
     return (
         with_fund(positions, raw["funds"], "asset_class", "manager")
         .rollup(*levels)
@@ -60,14 +62,13 @@ def cash_flow_as_was_as_is(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cash flow by the investor's state on the day of the transaction and by their state today."""
     raw = RawTables(spark, source_dir)
     dated = raw["investor_feed"].where(F.col("changed_at").isNotNull())
-    then = scd.observations(dated, INVESTOR_FEED).selectExpr(
-        "investor_id", "changed_at", "state AS historical_state"
-    )
+    observed = scd.observations(dated, INVESTOR_FEED)
+    then = observed.selectExpr("investor_id", "changed_at", "state AS historical_state")
     now = scd.type1(dated, INVESTOR_FEED).selectExpr("investor_id", "state AS current_state")
-    daily = _flows(raw).groupBy("investor_id", "txn_date").agg(
-        F.count("*").alias("txn_count"), F.sum("cash_flow").alias("cash_flow")
-    )
-    located = lookup(join_as_of(daily, then, ["investor_id"], "txn_date", "changed_at"), now, ["investor_id"])
+    # An investor now has one row per day at most, so both steps can share one shuffle by investor.
+    daily = _totals_by(raw, "investor_id", "txn_date")
+    located = join_daily_as_of(daily, then, ["investor_id"], "txn_date", "changed_at")
+    located = located.join(now, "investor_id", "left")
     return located.groupBy("historical_state", "current_state").agg(
         F.sum("txn_count").alias("txn_count"),
         F.count_distinct("investor_id").alias("investor_count"),

@@ -12,12 +12,13 @@ from starmart.plans.history.dimensions import INVESTOR_FEED
 from starmart.plans.history.maintenance import RANKED_FEED, SOURCE_RANKS, ranked
 from starmart.plans.intermediate import current_statuses, first_messages, latest_deliveries
 from starmart.plans.raw import RawTables
+from starmart.sources.scratch import materialize
 
 
 def unaccredited_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The subscriptions of investors who were not accredited by the end of that day."""
     raw = RawTables(spark, source_dir)
-    subscriptions = (
+    subscriptions = materialize(
         latest_deliveries(raw["fund_transactions"])
         .where("txn_type = 'subscription' AND investor_id IS NOT NULL AND txn_date IS NOT NULL")
         .select("transaction_id", "investor_id", "fund_id", "txn_date", "amount")

@@ -22,6 +22,7 @@ from starmart.plans.warehouse.marts import (
     store_entity_dimensions,
 )
 from starmart.session import cached
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import DELETED, Warehouse
 
 # Rows that landed before this moment count as stored already; later ones are the delta.
@@ -39,7 +40,8 @@ def load_new_cash_flows(warehouse: Warehouse, transactions: DataFrame) -> None:
     moves with the very write that stores the rows, so a repeated run finds nothing to add.
     """
     fact = warehouse["fct_cash_flow"]
-    mark = high_water_mark(fact.read_if_exists(), "txn_date")
+    # A row is only ever replaced by one with a later date, so replaced rows cannot raise the mark.
+    mark = high_water_mark(fact.read_if_exists(keep_replaced=True), "txn_date")
     new_rows = transactions.where(is_after_mark("txn_date", mark))
     dimensions = dimensions_covering(warehouse, new_rows)
     merge_cash_flows(fact, cash_flow_fact(latest_deliveries(new_rows), dimensions))
@@ -93,9 +95,10 @@ def incremental_upsert(
     table, key = Warehouse(spark, target_dir)["current_transactions"], ["transaction_id"]
     before = table.replace(latest_deliveries(transactions.where(loaded_before(last_load))))
     merged = table.merge(latest_deliveries(transactions.where(~loaded_before(last_load))), key)
-    existed = before.select(*key, F.lit("updated").alias("action"))
-    actions = lookup(merged.select(*key), existed, key).fillna({"action": "inserted"})
-    return lookup(table.read(), actions, key).fillna({"action": "kept"})
+    corrected = materialize(before.select(*key).join(merged, key, "left_semi"))
+    rows = lookup(table.read(), corrected.withColumn("action", F.lit("updated")), key)
+    uncorrected = F.when(loaded_before(last_load), "kept").otherwise("inserted")
+    return rows.withColumn("action", F.coalesce("action", uncorrected))
 
 
 def update_investor_states(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,19 @@
-"""The intermediate models on their own, for inspection and for ad hoc use."""
+"""The staging and intermediate models on their own, for inspection and for ad hoc use."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions.dates import month_start
 from starmart.functions.keys import surrogate_key
 from starmart.plans import staging
 from starmart.plans.intermediate import current_statuses, first_messages, with_cash_flow
 from starmart.plans.raw import RawTables
+from starmart.sources.tables import Warehouse
+
+
+def landed_investors_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish `stg_investors` over the landed table, as a view that stores nothing, and read it."""
+    staging.INVESTORS.publish(RawTables(spark, source_dir)["investors"])
+    return spark.table(staging.INVESTORS.view)
 
 
 def transactions_signed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -13,6 +21,14 @@ def transactions_signed(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_cash_flow(staging.TRANSACTIONS.stage(RawTables(spark, source_dir)["fund_transactions"]))
 
 
+def transactions_by_month(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store the signed transactions partitioned by `txn_month`, for readers of a few months at a time."""
+    rows = transactions_signed(spark, source_dir).withColumn("txn_month", month_start("txn_date"))
+    # Rebalancing gives each month few files, and still spreads a busy month over many tasks.
+    table = Warehouse(spark, target_dir)["transactions_by_month"]
+    return table.replace(rows.hint("rebalance", "txn_month"), partition_by=["txn_month"])
+
+
 def status_deduped(spark: SparkSession, source_dir: str) -> DataFrame:
     """The status feed without repeated messages, keeping the first sending of each."""
     updates = RawTables(spark, source_dir)["investor_status_updates"]

@@ -57,10 +57,12 @@ def _raw(dataset: str) -> str:
     return f"SELECT * EXCLUDE (line_id, null_fields) FROM ({_well_formed(dataset)})"
 
 
-STG_INVESTORS = f"""
+LANDED_INVESTORS_VIEW = f"""
 SELECT investor_id, first_name, last_name, first_name || ' ' || last_name AS full_name,
     {TIDY_STATE} AS state, signup_date, referral_source, referred_by_investor_id
-FROM ({_raw("investors")})"""
+FROM investors"""
+
+STG_INVESTORS = f"WITH investors AS ({_raw('investors')}) {LANDED_INVESTORS_VIEW}"
 
 STG_FUNDS = _raw("funds")
 
@@ -140,6 +142,8 @@ UNION ALL SELECT 'dim_date', count(*), count(DISTINCT date_day), 0, NULL FROM ({
 
 TRANSACTIONS_SIGNED = f"SELECT * EXCLUDE (loaded_at) FROM ({SIGNED_TRANSACTIONS})"
 
+TRANSACTIONS_BY_MONTH = f"SELECT *, date_trunc('month', txn_date)::DATE AS txn_month FROM ({TRANSACTIONS_SIGNED})"
+
 STATUS_DEDUPED = f"""
 SELECT DISTINCT update_id, investor_id, status, updated_at, source AS source_system
 FROM investor_status_updates WHERE update_id IN (SELECT update_id FROM ({messages()}))"""

@@ -8,9 +8,11 @@ field is null, nothing is trimmed, and a record never spans lines.
 The functions pass around *lines*: DataFrames with a `file_name` and a `line_text`.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -94,16 +96,29 @@ def _unquote(piece: Column) -> Column:
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of the CSV files under `path`, without headers and blank lines.
+    """The data lines of the CSV files under `path`: all but each file's first line and empty ones.
 
     Pass `spark.read` for the files that are there, or `spark.readStream` to watch for new ones.
-    Large files are split over many tasks.
+    Large files are split over many tasks, and nothing is shuffled.
     """
-    # A line break cannot occur within a line, so as the separator it leaves each line in one piece.
-    whole_lines = reader.schema("line_text STRING").options(
-        header=True, sep="\r\n\r\n", quote="", recursiveFileLookup=True
+
+    # Spark does not number a text file's lines, but a task gets each block's lines in order, so a
+    # header is where the first block of a file begins. Nested, so that executors need no import.
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = ""
+        for batch in batches:
+            opened = batch["first_block_of"]
+            before = pa.concat_arrays([pa.array([last], opened.type), opened[:-1]])
+            last = opened[-1].as_py()
+            is_data = pc.or_(pc.equal(opened, ""), pc.equal(opened, before))
+            yield batch.select(["file_name", "line_text"]).filter(is_data)
+
+    lines = reader.option("recursiveFileLookup", True).text(path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "value AS line_text",
+        "IF(_metadata.file_block_start = 0, _metadata.file_path, '') AS first_block_of",
     )
-    return whole_lines.csv(path).select(F.col("_metadata.file_path").alias("file_name"), "line_text")
+    return lines.mapInArrow(without_headers, "file_name STRING, line_text STRING").where("line_text != ''")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

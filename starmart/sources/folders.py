@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, done through Hadoop's file system client."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +9,9 @@ class Folder:
     """A folder on whichever file system its path names: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.path = path
+        self._java = partial(getattr, spark._jvm)
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,22 +22,27 @@ class Folder:
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.path)
         self.create()
         self._files.deleteOnExit(self._path)
 
     def names(self) -> list[str]:
-        """The sorted names of the entries that are not hidden. A missing folder has none."""
+        """The sorted names, free of commas, of the entries that are not hidden. A missing folder has none."""
         if not self._files.exists(self._path):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # The listing crosses from the JVM as the one string "{path,path}", not as a call per entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        if len(paths) == 0:
+            return []
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        names = listing.replace(f"{paths[0].getParent().toString()}/", "").split(",")
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._new_path(self._path, name))
         try:
-            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -47,4 +55,4 @@ class Folder:
         finally:
             stream.close()
         if not self._files.rename(hidden, self._new_path(self._path, name)):
-            raise OSError(f"could not add {name} to {self._path.toString()}")
+            raise OSError(f"could not add {name} to {self.path}")

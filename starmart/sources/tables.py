@@ -62,6 +62,9 @@ class Table:
         self.spark, self.path = spark, path
         self._markers = Folder(spark, f"{path}/_published")
 
+    def exists(self) -> bool:
+        return bool(self._live())
+
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned DataFrame."""
         rows = self.read_if_exists()
@@ -69,17 +72,20 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return rows
 
-    def read_if_exists(self) -> DataFrame | None:
-        """As `read`, but None before the first write."""
-        live = self._since_last("replace", "compact")
+    def read_if_exists(self, keep_replaced: bool = False) -> DataFrame | None:
+        """As `read`, but None before the first write.
+
+        `keep_replaced` leaves in any rows that pending merges have replaced, which saves a join.
+        """
+        live = self._live()
         if not live:
             return None
         layout = self._layout(live[-1])
         rows = self._scan([write for write in live if write.kind != "merge"], layout)
         if merges := [write for write in live if write.kind == "merge"]:
-            latest_by = [_VERSION] if len(merges) > 1 else []
-            rows = upsert(rows, self._scan(merges, layout), layout.key, latest_by).where(~F.col(DELETED))
-        return rows.select(*layout.schema.names)
+            changes, latest_by = self._scan(merges, layout), [_VERSION] if len(merges) > 1 else []
+            rows = rows.unionByName(changes) if keep_replaced else upsert(rows, changes, layout.key, latest_by)
+        return rows.where(~F.col(DELETED)).select(*layout.schema.names)
 
     def replace(
         self,
@@ -96,7 +102,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add rows without touching the stored ones. The first write creates the table."""
-        live = self._since_last("replace", "compact")
+        live = self._live()
         if live and live[-1].kind == "merge":
             self.compact()
         layout = self._layout(live[-1]) if live else _Layout(rows.schema)
@@ -111,7 +117,7 @@ class Table:
         change and not that of the table. The first write creates the table, with `partition_by`.
         """
         deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
-        live = self._since_last("replace", "compact")
+        live = self._live()
         if not live:
             rows = rows.where(~deleted).drop(DELETED)
             return self._write(rows, "replace", _Layout(rows.schema, partition_by), batch)
@@ -134,7 +140,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to clear."""
-        live = self._since_last("replace", "compact")
+        live = self._live()
         return [self._folder(each) for each in self._writes() if each not in live and each.kind != "retire"]
 
     def _write(
@@ -164,6 +170,10 @@ class Table:
     def _writes(self) -> list[_Write]:
         return [_Write(*name.split(".")) for name in self._markers.names()]
 
+    def _live(self) -> list[_Write]:
+        """The writes that make up the table now: its last full copy and all that came after."""
+        return self._since_last("replace", "compact")
+
     def _since_last(self, *kinds: str) -> list[_Write]:
         """The writes from the last of these kinds on, leaving out any that were retired."""
         writes = []

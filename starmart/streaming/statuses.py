@@ -3,14 +3,13 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.functions.dates import as_instant
 from starmart.operators.joins import with_keys
 from starmart.plans.intermediate import MESSAGE_KEY, current_statuses, status_candidates
 from starmart.session import cached
 from starmart.sources.tables import Table, Warehouse
+from starmart.streaming.dedupe import drop_repeats
 from starmart.streaming.landing import each_batch, watch_table
 from starmart.streaming.replay import by_load_time, replay
 
@@ -19,28 +18,6 @@ UPDATES = "investor_status_updates"
 MESSAGE_DEADLINE = timedelta(hours=720)
 
 
-def drop_repeats(
-    stream: DataFrame, key: list[str], event_time: str, arrival_time: str, deadline: timedelta
-) -> DataFrame:
-    """Pass each `key` and `event_time` once, from a stream that comes in `arrival_time` order.
-
-    Rows that are undated or miss the deadline all pass, with `set_aside` true. The others are
-    remembered only for as long as a repeat could still be on time. Spark follows the slower of the
-    two watermarks, so an event dated in the future cannot make it forget or drop rows too early.
-    """
-    timed = stream.withColumns({"_event": as_instant(F.col(event_time)), "_arrival": as_instant(F.col(arrival_time))})
-    too_late = F.col("_event").isNull() | (
-        F.unix_micros("_arrival") - F.unix_micros("_event") > deadline // timedelta(microseconds=1)
-    )
-    # Spark drops a row that lies exactly on the watermark, hence the extra second.
-    delay = f"{int(deadline.total_seconds()) + 1} seconds"
-    on_time = timed.where(~too_late).withWatermark("_event", delay).dropDuplicates([*key, "_event"])
-    late = timed.withWatermark("_arrival", delay).where(too_late)
-    return on_time.select(*stream.columns, F.lit(False).alias("set_aside")).unionByName(
-        late.select(*stream.columns, F.lit(True).alias("set_aside"))
-    )
-
-
 def deduplicate_statuses(warehouse: Warehouse, landing_dir: str) -> DataStreamWriter:
     """Append each message to `status_messages` once, and undated or very late ones to `status_set_aside`."""
     updates = watch_table(warehouse.spark, landing_dir, UPDATES)
@@ -50,8 +27,9 @@ def deduplicate_statuses(warehouse: Warehouse, landing_dir: str) -> DataStreamWr
 
 def _append_messages(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
     with cached(rows):
-        # Spark commits its state only when a batch is read in full, even if both tables have it already.
-        rows.count()
+        # Counting reads the batch in full, which Spark needs to commit its state even on a retry.
+        if rows.count() == 0 and warehouse["status_messages"].exists():
+            return
         appends = {
             "status_messages": rows.where("NOT set_aside").select(*MESSAGE_KEY),
             "status_set_aside": rows.where("set_aside").drop("set_aside"),

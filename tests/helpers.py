@@ -1,9 +1,11 @@
-"""Comparing results, and reading the raw tables with DuckDB."""
+"""Comparing results, reading raw tables with DuckDB, and restarting stopped jobs."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from starmart.plans.raw import SCHEMAS
@@ -68,3 +70,21 @@ def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
     return a == b
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+def run_until_done(job: Callable[[], object]) -> int:
+    """Start the job again each time it is stopped. Returns the number of stops."""
+    for stops in range(30):
+        try:
+            job()
+            return stops
+        except Stopped:
+            continue
+        except StreamingQueryException as error:
+            if Stopped.__name__ not in str(error):
+                raise
+    raise AssertionError("the job never finished")
