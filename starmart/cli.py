@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import JOBS, STREAMS
 from starmart.operators.checks import Check, ChecksFailed
-from starmart.plans.history.maintenance import merge_batch
-from starmart.plans.history.snapshots import take_status_snapshot
+from starmart.plans.history.maintenance import merge_batch, ranked, repair_history
+from starmart.plans.history.snapshots import take_status_snapshot, take_timed_snapshot
 from starmart.plans.quality.assertions import run_assertions
 from starmart.plans.raw import RawTables
 from starmart.plans.staging import Staged, landed, publish_staging
 from starmart.plans.warehouse.build import build, stored_staging, utc_now
+from starmart.plans.warehouse.incremental import load_new_cash_flows
 from starmart.plans.warehouse.load import Delivery, MalformedInput, load, load_report
-from starmart.plans.warehouse.marts import Marts, build_marts, control_totals
+from starmart.plans.warehouse.marts import Marts, build_marts, control_totals, store_entity_dimensions
 from starmart.session import build_session
 from starmart.sources.tables import Warehouse
 from starmart.streaming.replay import catch_up
@@ -59,13 +60,26 @@ def check_command(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def snapshot_command(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add one run to the status snapshot."""
-    updates = _staged(spark, args).investor_status_updates
-    return take_status_snapshot(Warehouse(spark, args.target), updates, args.run_time)
+    warehouse, updates = Warehouse(spark, args.target), _staged(spark, args).investor_status_updates
+    if args.by_update_time:
+        return take_timed_snapshot(warehouse, updates)
+    return take_status_snapshot(warehouse, updates, args.run_time)
+
+
+def extend_command(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the dimensions, and add the transactions dated after the last one in the cash-flow fact."""
+    warehouse, raw = Warehouse(spark, args.target), RawTables(spark, args.source)
+    store_entity_dimensions(warehouse, raw)
+    load_new_cash_flows(warehouse, raw["fund_transactions"])
 
 
 def merge_command(spark: SparkSession, args: Namespace) -> None:
     """Merge a further incoming batch into the stored type 2 investor history."""
-    merge_batch(Warehouse(spark, args.target), RawTables(spark, args.source)["incoming_batch"], args.batch)
+    warehouse, rows = Warehouse(spark, args.target), RawTables(spark, args.source)["incoming_batch"]
+    if args.repair:
+        repair_history(warehouse, ranked(rows, "incoming_batch"), args.batch)
+    else:
+        merge_batch(warehouse, rows, args.batch)
 
 
 def compact_command(spark: SparkSession, args: Namespace) -> None:
@@ -151,12 +165,15 @@ def make_parser() -> ArgumentParser:
         sub.add_argument("--strict", action="store_true", help="exit with 1 if an assertion fails")
     for sub in building, snapshotting:
         sub.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, UTC")
+    snapshotting.add_argument("--by-update-time", action="store_true", help="detect change by time, not by value")
     loading.add_argument("--strict", action="store_true", help="exit with 1 if a line is malformed")
     testing.add_argument("--custom", type=Path, nargs="+", default=[], help="SQL files that select violations")
 
+    add("extend", extend_command).add_argument("--source", required=True, help="folder of landed raw tables")
     merging = add("merge", merge_command)
     merging.add_argument("--source", required=True, help="folder that holds incoming_batch.parquet")
     merging.add_argument("--batch", required=True, help="a name for the batch; each name is merged once")
+    merging.add_argument("--repair", action="store_true", help="also fold in rows dated inside the history")
     add("compact", compact_command).add_argument("table")
     streaming = add("stream", stream_command)
     streaming.add_argument("name", choices=STREAMS)

@@ -1,8 +1,4 @@
-"""Hashed keys and comparisons in which a null is a value."""
-
-from collections.abc import Iterable
-from functools import reduce
-from operator import and_
+"""Hashed surrogate keys."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +16,3 @@ def surrogate_key(*columns: str) -> Column:
     """
     fields = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_MARKER)) for name in columns]
     return F.md5(F.concat_ws(KEY_SEPARATOR, *fields))
-
-
-def all_same(pairs: Iterable[tuple[str, str]]) -> Column:
-    """True where the two columns of every pair are equal or both null. Never null itself."""
-    return reduce(and_, (F.col(left).eqNullSafe(F.col(right)) for left, right in pairs))

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup, with_keys
+from starmart.operators.joins import lookup
 from starmart.operators.ranking import latest_per_key
 
 
@@ -50,30 +50,35 @@ def is_after_mark(column: str, mark: date | None, lookback_days: int = 0) -> Col
 
 def newer_rows(stored: DataFrame | None, batch: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
     """Each key's batch row with the greatest `sequence`, unless the stored row's is as great."""
-    latest = latest_per_key(batch, key, [sequence])
     if stored is None:
-        return latest
-    known = with_keys(stored, batch, key).select(*key, F.col(sequence).alias("_stored"))
-    compared = lookup(latest, known, key, match_nulls=True)
-    return compared.where(F.col("_stored").isNull() | (F.col(sequence) > F.col("_stored"))).drop("_stored")
+        return latest_per_key(batch, key, [sequence])
+    return _displacing(stored, batch, key, sequence, [sequence]).select(*batch.columns)
 
 
 def corrections(stored: DataFrame | None, batch: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
     """What a batch changes in a table that holds the row with the greatest `sequence` per key.
 
-    A batch row that is new, or later than the stored one, comes with `sign` 1. The stored row it
-    displaces comes with `sign` -1, so sums weighted by the sign are the change in any total.
+    Each of the `newer_rows` comes with `sign` 1, and the stored row it displaces with `sign` -1, so
+    sums weighted by the sign are the change in any total.
     """
-    latest = latest_per_key(batch, key, [sequence])
     if stored is None:
-        return latest.withColumn("sign", F.lit(1))
-    row, old = F.struct(*batch.columns), F.col("_stored")
-    added, taken_back = row.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1))
-    known = with_keys(stored, batch, key).select(*key, row.alias("_stored"))
+        return latest_per_key(batch, key, [sequence]).withColumn("sign", F.lit(1))
+    old = F.col("_stored")
+    added, taken_back = F.struct(*batch.columns, F.lit(1).alias("sign")), old.withField("sign", F.lit(-1))
+    signed = F.when(old.isNull(), F.array(added)).otherwise(F.array(added, taken_back))
+    return _displacing(stored, batch, key, sequence, batch.columns).select(F.inline(signed))
+
+
+def _displacing(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], sequence: str, columns: Sequence[str]
+) -> DataFrame:
+    """The newer rows, whose key is never null, with `columns` of the row they displace in `_stored`."""
+    # As in `with_keys`, a small batch is broadcast here and spares the stored table a shuffle.
+    touched = stored.join(batch.select(*key).distinct(), list(key), "left_semi")
     return (
-        lookup(latest, known, key, match_nulls=True)
-        .where(old.isNull() | (F.col(sequence) > old[sequence]))
-        .select(F.inline(F.when(old.isNull(), F.array(added)).otherwise(F.array(added, taken_back))))
+        latest_per_key(batch, key, [sequence])
+        .join(touched.select(*key, F.struct(*columns).alias("_stored")), list(key), "left")
+        .where(F.col("_stored").isNull() | (F.col(sequence) > F.col("_stored")[sequence]))
     )
 
 

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from starmart.functions.keys import all_same
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -21,18 +19,16 @@ def lookup(
     """Join `table` to `rows` on equal `key` columns, keeping the column order of `rows`.
 
     Spark broadcasts `table` if its size allows. Otherwise adaptive execution splits an oversized
-    key of `rows` over many tasks, but only when both sides are shuffled for this very join. A
-    table that was just grouped by the key would skip its shuffle, so its key is passed through
-    `greatest(k, k)`, which keeps the value and hides the partitioning.
+    key of `rows` over many tasks, but only if the join shares its shuffles with no step before or
+    after it, such as a grouping by the same key. So the keys are compared as `least(k, k)` and
+    `greatest(k, k)`, which keeps their values and gives the join shuffles of its own.
+
+    Where both sides have few rows per key, a plain join is better, since it does share shuffles.
     """
     twins = {name: f"_lookup_{name}" for name in key}
-    values = [name for name in table.columns if name not in twins]
-    right = table.select(*(F.greatest(name, name).alias(twin) for name, twin in twins.items()), *values)
-    if match_nulls:
-        condition = all_same(twins.items())
-    else:
-        condition = [F.col(name) == F.col(twin) for name, twin in twins.items()]
-    return rows.join(right, condition, how).drop(*twins.values())
+    pairs = [(F.least(name, name), F.greatest(twin, twin)) for name, twin in twins.items()]
+    condition = [left.eqNullSafe(right) if match_nulls else left == right for left, right in pairs]
+    return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
 def with_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

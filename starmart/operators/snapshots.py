@@ -2,7 +2,7 @@
 
 A snapshot has the source's columns, then `scd_id`, `valid_from` and `valid_to`, which is null
 while the version is open. It sees only what is there at each run, so A, B, A between two runs
-leaves no trace, and a key that leaves the source stays open.
+leaves no trace, and a key that leaves the source stays open. Rows without a key are ignored.
 
 Both strategies take the stored snapshot (None on the first run) and one source row per key. They
 return the versions to write, identified by key and `valid_from`.
@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import wall_clock
-from starmart.functions.keys import all_same, surrogate_key
-from starmart.operators.joins import lookup
+from starmart.functions.keys import surrogate_key
 
 
 def changes_by_value(
@@ -27,7 +26,7 @@ def changes_by_value(
     run_time: datetime,
 ) -> DataFrame:
     """Open a version at `run_time` for each key that is new or whose `checked` columns differ."""
-    differs = ~all_same((name, f"_open.{name}") for name in checked)
+    differs = F.struct(*checked) != F.struct(*(f"_open.{name}" for name in checked))
     return _changes(snapshot, source, key, wall_clock(run_time), differs)
 
 
@@ -42,7 +41,7 @@ def changes_by_time(
 def _changes(
     snapshot: DataFrame | None, source: DataFrame, key: Sequence[str], start: Column, differs: Column
 ) -> DataFrame:
-    started = source.withColumn("valid_from", start)
+    started = source.dropna(subset=list(key)).withColumn("valid_from", start)
     candidates = started.select(
         *source.columns,
         surrogate_key(*key, "valid_from").alias("scd_id"),
@@ -58,7 +57,7 @@ def _changes(
     supersedes = differs & (F.col("valid_from") > stored["valid_from"])
     closed = stored.withField("valid_to", F.col("valid_from"))
     return (
-        lookup(candidates, open_versions, key, match_nulls=True)
+        candidates.join(open_versions, list(key), "left")
         .where(stored.isNull() | supersedes)
         .select(F.inline(F.when(stored.isNull(), F.array(version)).otherwise(F.array(closed, version))))
     )

@@ -24,6 +24,11 @@ COMPARED = ("state", "accreditation")
 TYPE2_TABLE = "dim_investor_scd2"
 VERSION_KEY = ("investor_id", "valid_from")
 
+# What merges and repairs keep beside the type 2 table. Rebuilding it starts them afresh.
+OBSERVATIONS_TABLE = "investor_observations"
+UNAPPLIED_TABLE = "dim_investor_scd2_unapplied"
+REPAIRS_TABLE = "dim_investor_scd2_repairs"
+
 # How each table is built from the feed.
 BUILDERS = {
     "dim_investor_scd0": lambda feed: scd.type0(feed, INVESTOR_FEED),
@@ -38,6 +43,9 @@ BUILDERS = {
 
 def build_dimensions(warehouse: Warehouse, feed: DataFrame, *tables: str) -> dict[str, DataFrame]:
     """Create or replace some of the tables in `BUILDERS`. Returns them as stored."""
+    if TYPE2_TABLE in tables:
+        for name in OBSERVATIONS_TABLE, UNAPPLIED_TABLE, REPAIRS_TABLE:
+            warehouse[name].retire()
     return warehouse.replace_all({name: BUILDERS[name](feed) for name in tables})
 
 

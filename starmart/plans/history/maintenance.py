@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from starmart.operators import scd
 from starmart.operators.joins import union_all
 from starmart.operators.scd_changes import detect_changes, plan_merge, plan_repair
-from starmart.plans.history.dimensions import BUILDERS, INVESTOR_FEED, TYPE2_TABLE, VERSION_KEY, build_dimensions
+from starmart.plans.history.dimensions import (
+    BUILDERS,
+    INVESTOR_FEED,
+    OBSERVATIONS_TABLE,
+    REPAIRS_TABLE,
+    TYPE2_TABLE,
+    UNAPPLIED_TABLE,
+    VERSION_KEY,
+    build_dimensions,
+)
 from starmart.plans.raw import RawTables
 from starmart.sources.tables import DELETED, Warehouse
 
@@ -20,10 +29,6 @@ log = logging.getLogger(__name__)
 RANKED_FEED = replace(INVESTOR_FEED, tie_break=("source_rank", "change_id"))
 SOURCE_RANKS = {"investor_feed": 0, "incoming_batch": 1}
 
-OBSERVATIONS_TABLE = "investor_observations"
-UNAPPLIED_TABLE = "dim_investor_scd2_unapplied"
-REPAIRS_TABLE = "dim_investor_scd2_repairs"
-
 
 def ranked(rows: DataFrame, source: str) -> DataFrame:
     """Add the `source_rank` of the table that the observations come from."""
@@ -38,6 +43,8 @@ def merge_batch(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
     history = warehouse[TYPE2_TABLE]
     plan = plan_merge(history.read(), rows, INVESTOR_FEED)
     warehouse[UNAPPLIED_TABLE].append(plan.unapplied, batch)
+    if warehouse[OBSERVATIONS_TABLE].exists():
+        warehouse[OBSERVATIONS_TABLE].append(ranked(rows, "incoming_batch"), batch)
     history.merge(plan.versions, VERSION_KEY, batch)
 
 
@@ -49,10 +56,13 @@ def repair_history(warehouse: Warehouse, rows: DataFrame, batch: str) -> DataFra
     a retry applies and returns the same ones.
     """
     observations, history = warehouse[OBSERVATIONS_TABLE], warehouse[TYPE2_TABLE]
+    if history.exists() and not observations.exists():
+        raise RuntimeError(f"{TYPE2_TABLE} was built without keeping its observations, so it cannot be repaired")
     arrived = observations.append(rows, batch)
     changes = plan_repair(history.read_if_exists(), observations.read(), arrived, RANKED_FEED)
     logged = warehouse[REPAIRS_TABLE].append(changes, batch)
-    history.merge(logged.withColumn(DELETED, F.col("action") == "deleted").drop("action"), VERSION_KEY, batch)
+    versions = logged.withColumn(DELETED, F.col("action") == "deleted").drop("action")
+    history.merge(versions, VERSION_KEY, f"{batch}-repair")
     return logged
 
 
@@ -67,7 +77,6 @@ def scd2_merge(spark: SparkSession, source_dir: str, target_dir: str | None = No
     """Store the feed's type 2 history, then merge the incoming batch into it without a rebuild."""
     raw, warehouse = RawTables(spark, source_dir), Warehouse(spark, target_dir)
     build_dimensions(warehouse, raw["investor_feed"], TYPE2_TABLE)
-    warehouse[UNAPPLIED_TABLE].retire()
     merge_batch(warehouse, raw["incoming_batch"], "incoming_batch")
     return warehouse[TYPE2_TABLE].read()
 
@@ -75,9 +84,8 @@ def scd2_merge(spark: SparkSession, source_dir: str, target_dir: str | None = No
 def scd2_late_repair(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Fold the incoming batch, late rows included, into stored history and list the changed versions."""
     raw, warehouse = RawTables(spark, source_dir), Warehouse(spark, target_dir)
-    feed = ranked(raw["investor_feed"], "investor_feed")
-    warehouse.replace_all({OBSERVATIONS_TABLE: feed, TYPE2_TABLE: scd.type2(feed, RANKED_FEED)})
-    warehouse[REPAIRS_TABLE].retire()
+    build_dimensions(warehouse, raw["investor_feed"], TYPE2_TABLE)
+    warehouse[OBSERVATIONS_TABLE].replace(ranked(raw["investor_feed"], "investor_feed"))
     changes = repair_history(warehouse, ranked(raw["incoming_batch"], "incoming_batch"), "incoming_batch")
     return changes.select(*VERSION_KEY, "action", *INVESTOR_FEED.attributes, "valid_to")
 
@@ -97,11 +105,9 @@ def scd_build_all(spark: SparkSession, source_dir: str, target_dir: str | None =
     """
     inputs = RawTables(spark, source_dir).several("investor_feed", "incoming_batch")
     warehouse = Warehouse(spark, target_dir)
-    tables = {name: build(inputs["investor_feed"]) for name, build in BUILDERS.items()}
-    stored = warehouse.replace_all({"history_input_counts": _sizes(inputs), **tables})
-    for counts in stored.pop("history_input_counts").collect():
+    for counts in warehouse["history_input_counts"].replace(_sizes(inputs).drop("investor_count")).collect():
         log.info("%s has %d rows", counts.table_name, counts.row_count)
-    warehouse[UNAPPLIED_TABLE].retire()
+    stored = build_dimensions(warehouse, inputs["investor_feed"], *BUILDERS)
     merge_batch(warehouse, inputs["incoming_batch"], "incoming_batch")
     stored[TYPE2_TABLE] = warehouse[TYPE2_TABLE].read()
     return _sizes(stored)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.operators.snapshots import changes_by_time, changes_by_value
 from starmart.plans.intermediate import current_statuses
@@ -19,8 +18,7 @@ _KEY = ["investor_id"]
 
 
 def _present_statuses(updates: DataFrame) -> DataFrame:
-    identified = updates.where(F.col("investor_id").isNotNull())
-    return current_statuses(identified).select("investor_id", "status", "updated_at")
+    return current_statuses(updates).select("investor_id", "status", "updated_at")
 
 
 def take_status_snapshot(warehouse: Warehouse, updates: DataFrame, run_time: datetime) -> DataFrame:

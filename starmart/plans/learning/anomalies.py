@@ -31,7 +31,7 @@ _FUND_TYPE = ["fund_id", "txn_type"]
 _POSITION = ["investor_id", "fund_id"]
 
 
-def reviewable(transactions: DataFrame, funds: DataFrame) -> DataFrame:
+def passing_rows(transactions: DataFrame, funds: DataFrame) -> DataFrame:
     """Each transaction's latest delivery, if it has an amount, no unlisted type and no unknown fund."""
     marked = with_fund(latest_deliveries(transactions), funds.withColumn("known", F.lit(True)), "known")
     passes = ~has_unlisted_type().eqNullSafe(True) & (F.col("fund_id").isNull() | F.col("known"))
@@ -90,7 +90,7 @@ def unusual_transactions(
     meant to be positive, so a zero or a negative one scores at least that much.
     """
     raw = RawTables(spark, source_dir)
-    candidates = materialize(reviewable(raw["fund_transactions"], raw["funds"]))
+    candidates = materialize(passing_rows(raw["fund_transactions"], raw["funds"]))
     amount, residual = F.col("amount"), F.col("residual")
     score = F.greatest(F.when(amount != 0, F.abs(residual) / F.col("spread")), F.when(amount <= 0, min_score))
     reason = (

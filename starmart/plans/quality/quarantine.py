@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import Expect, evaluate
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, union_all
 from starmart.plans import staging
-from starmart.plans.intermediate import has_unlisted_type
+from starmart.plans.intermediate import has_unlisted_type, latest_deliveries
 from starmart.plans.quality.assertions import cash_flow_checks
 from starmart.plans.raw import TRANSACTION_TYPES, RawTables
 from starmart.plans.warehouse.marts import CASH_FLOW_COLUMNS, Dimensions, cash_flow_fact, store_cash_flows
@@ -28,19 +28,23 @@ def row_faults() -> dict[str, Column]:
     }
 
 
-def judge(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Each distinct delivery as a fact row with its raw columns and the first `verdict` that applies."""
-    # Few transactions are ever delivered again, which keeps this side of the join small.
-    redelivered = (
+def superseded_deliveries(transactions: DataFrame) -> DataFrame:
+    """Each delivery, once, whose transaction was delivered again later."""
+    # Few transactions are. Storing them first lets Spark see that, and join without a shuffle if it can.
+    redelivered = materialize(
         transactions.groupBy("transaction_id")
         .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"))
         .where("first_load < last_load")
     )
-    deliveries = lookup(transactions.distinct(), redelivered, ["transaction_id"])
-    keyed = cash_flow_fact(deliveries, dimensions, keep=["investor_id", "fund_id", "loaded_at", "last_load"])
-    faults = {"superseded": F.col("loaded_at") < F.col("last_load"), **row_faults()}
-    verdict = F.coalesce(*(F.when(applies, name) for name, applies in faults.items()), F.lit(PUBLISHED))
-    return keyed.withColumn("verdict", verdict).drop("last_load")
+    earlier = lookup(transactions, redelivered, ["transaction_id"], "inner").where("loaded_at < last_load")
+    return earlier.select(*transactions.columns).distinct()
+
+
+def judge(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Each transaction's latest delivery as a fact row, with its raw columns and its first fault as `verdict`."""
+    keyed = cash_flow_fact(latest_deliveries(transactions), dimensions, keep=["investor_id", "fund_id", "loaded_at"])
+    faults = [F.when(applies, name) for name, applies in row_faults().items()]
+    return keyed.withColumn("verdict", F.coalesce(*faults, F.lit(PUBLISHED)))
 
 
 def require_clean(dimensions: Dimensions, fact: DataFrame) -> None:
@@ -60,8 +64,9 @@ def transactions_quarantine(spark: SparkSession, source_dir: str, target_dir: st
     dimensions = Dimensions.of(investors, raw["funds"], (transactions, "txn_date"))
     judged = materialize(judge(transactions, dimensions))
     is_clean = F.col("verdict") == PUBLISHED
-    held_back = judged.where(~is_clean).select(*transactions.columns, "verdict")
-    warehouse["transactions_quarantine"].replace(held_back)
-    clean = judged.where(is_clean).select(*CASH_FLOW_COLUMNS)
-    store_cash_flows(warehouse["fct_cash_flow"], clean, audit=partial(require_clean, dimensions))
-    return judged.select("transaction_id", "loaded_at", "verdict")
+    superseded = superseded_deliveries(transactions).withColumn("verdict", F.lit("superseded"))
+    faulty = judged.where(~is_clean).select(*superseded.columns)
+    held_back = warehouse["transactions_quarantine"].replace(superseded.union(faulty))
+    clean = judged.where(is_clean)
+    store_cash_flows(warehouse["fct_cash_flow"], clean.select(*CASH_FLOW_COLUMNS), partial(require_clean, dimensions))
+    return union_all([clean, held_back]).select("transaction_id", "loaded_at", "verdict")

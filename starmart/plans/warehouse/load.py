@@ -53,13 +53,12 @@ class Delivery:
 def load(
     warehouse: Warehouse, delivery: Delivery, datasets: Sequence[Dataset] = DATASETS, strict: bool = False
 ) -> dict[str, DataFrame]:
-    """Create or replace each dataset's raw table, and `rejected_lines` with this load's malformed lines.
+    """Create or replace each dataset's raw table, and its malformed lines in `rejected_lines`.
 
     With `strict`, a malformed line fails the load before any raw table is replaced. Returns the
     stored raw tables by dataset name.
     """
-    malformed = union_all(dataset.layout.malformed(delivery.lines_of(dataset)) for dataset in datasets)
-    set_aside = partial(warehouse["rejected_lines"].replace, malformed)
+    set_aside = partial(_store_malformed, warehouse, delivery, datasets)
     writes = {dataset.name: partial(_store_raw, warehouse, delivery, dataset) for dataset in datasets}
     if not strict:
         writes["rejected_lines"] = set_aside
@@ -69,6 +68,16 @@ def load(
     return {dataset.name: stored[dataset.name] for dataset in datasets}
 
 
+def _store_malformed(warehouse: Warehouse, delivery: Delivery, datasets: Sequence[Dataset]) -> DataFrame:
+    """Replace the rejected lines of these datasets only, in one scan of the delivery, and return them."""
+    table, is_loaded = warehouse["rejected_lines"], F.col("dataset").isin([each.name for each in datasets])
+    verdicts = [F.when(F.col("dataset") == each.name, each.layout.is_well_formed()) for each in datasets]
+    rejected = delivery.lines.where(is_loaded & ~F.coalesce(*verdicts))
+    if len(datasets) < len(DATASETS) and table.exists():
+        rejected = union_all([rejected, table.read().where(~is_loaded)])
+    return table.replace(rejected).where(is_loaded)
+
+
 def _store_raw(warehouse: Warehouse, delivery: Delivery, dataset: Dataset) -> DataFrame:
     raw = warehouse[dataset.raw_table].replace(dataset.layout.parse(delivery.lines_of(dataset)))
     dataset.publish(raw)

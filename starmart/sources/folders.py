@@ -38,6 +38,10 @@ class Folder:
         names = listing.replace(f"{paths[0].getParent().toString()}/", "").split(",")
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._new_path(self._path, name))

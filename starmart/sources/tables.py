@@ -27,8 +27,10 @@ from starmart.session import concurrently
 from starmart.sources.folders import Folder
 from starmart.sources.scratch import scratch_folder
 
-# Readers apply merged changes on the fly; after this many they are folded into a new full copy.
-MAX_PENDING_MERGES = 8
+# Readers apply merges on the fly. They are folded into a new full copy once there are this many and
+# they make up this share of the table's bytes, so a large table is never rewritten for a trickle.
+COMPACTION_MERGES = 8
+COMPACTION_SHARE = 0.2
 
 # A boolean column with which a merge marks the keys to remove.
 DELETED = "_deleted"
@@ -122,8 +124,8 @@ class Table:
             rows = rows.where(~deleted).drop(DELETED)
             return self._write(rows, "replace", _Layout(rows.schema, partition_by), batch)
         layout = self._layout(live[-1])
-        pending = sum(write.kind == "merge" for write in live)
-        if pending >= MAX_PENDING_MERGES or (pending and list(key) != layout.key):
+        changes_key = live[-1].kind == "merge" and list(key) != layout.key
+        if changes_key or self._is_due_for_compaction(live):
             self.compact()
         changes = _conform(rows, layout, deleted.alias(DELETED))
         return self._write(changes, "merge", replace(layout, key=key), batch)
@@ -167,6 +169,13 @@ class Table:
         self._markers.write_text(".".join(write), json.dumps(marker))
         return stored
 
+    def _is_due_for_compaction(self, live: Sequence[_Write]) -> bool:
+        merges = [write for write in live if write.kind == "merge"]
+        if len(merges) < COMPACTION_MERGES:
+            return False
+        sizes = {write: Folder(self.spark, self._folder(write)).size() for write in live}
+        return sum(sizes[write] for write in merges) >= COMPACTION_SHARE * sum(sizes.values())
+
     def _writes(self) -> list[_Write]:
         return [_Write(*name.split(".")) for name in self._markers.names()]
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import as_instant
+from starmart.operators.joins import union_all
 
 
 def drop_repeats(
@@ -14,9 +15,11 @@ def drop_repeats(
 ) -> DataFrame:
     """Pass each `key` and `event_time` once, from a stream that comes in `arrival_time` order.
 
-    Rows that are undated or miss the deadline all pass, with `set_aside` true. The others are
-    remembered only for as long as a repeat could still be on time. Spark follows the slower of the
-    two watermarks, so an event dated in the future cannot make it forget or drop rows too early.
+    Rows that are undated or miss the deadline all pass whole, with `set_aside` true. Of the others
+    only the key and the event time pass. Write the result in update mode.
+
+    An event is remembered only for as long as a repeat could still be on time. Spark follows the
+    slower of the two watermarks, so an event dated in the future cannot make it forget too early.
     """
     timed = stream.withColumns(
         {"_event": as_instant(F.col(event_time)), "_arrival": as_instant(F.col(arrival_time))}
@@ -25,7 +28,17 @@ def drop_repeats(
     too_late = waited.isNull() | (waited > deadline // timedelta(microseconds=1))
     # Spark drops a row that lies exactly on the watermark, hence the extra second.
     delay = f"{int(deadline.total_seconds()) + 1} seconds"
-    on_time = timed.where(~too_late).withWatermark("_event", delay).dropDuplicates([*key, "_event"])
-    late = timed.withWatermark("_arrival", delay).where(too_late)
-    passed = on_time.select(*stream.columns, F.lit(False).alias("set_aside"))
-    return passed.union(late.select(*stream.columns, F.lit(True)))
+    late = timed.withWatermark("_arrival", delay).where(too_late).select(*stream.columns)
+
+    # `dropDuplicates` would shuffle all copies of an event to one task, while an aggregate combines
+    # them first. An event is new if only one micro-batch, known by its time, has brought it so far.
+    new = (
+        timed.where(~too_late)
+        .withColumn("_batch_time", F.current_timestamp())
+        .withWatermark("_event", delay)
+        .groupBy(*key, event_time, "_event")
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .select(*key, event_time)
+    )
+    return union_all([late.withColumn("set_aside", F.lit(True)), new.withColumn("set_aside", F.lit(False))])

@@ -22,7 +22,7 @@ def deduplicate_statuses(warehouse: Warehouse, landing_dir: str) -> DataStreamWr
     """Append each message to `status_messages` once, and undated or very late ones to `status_set_aside`."""
     updates = watch_table(warehouse.spark, landing_dir, UPDATES)
     sorted_out = drop_repeats(updates, ["investor_id", "status"], "updated_at", "loaded_at", MESSAGE_DEADLINE)
-    return each_batch(sorted_out, warehouse, "status_messages", _append_messages)
+    return each_batch(sorted_out, warehouse, "status_messages", _append_messages).outputMode("update")
 
 
 def _append_messages(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmart.functions.cash import signed_cash_flow
 from starmart.functions.sums import total
 from starmart.operators.incremental import add_to_totals, newer_rows
-from starmart.operators.joins import lookup, with_keys
 from starmart.operators.measures import drill_across
 from starmart.operators.star import KeyLookup, lookup_keys
 from starmart.plans.intermediate import with_cash_flow, with_fund
@@ -82,8 +81,9 @@ def _add_failure_counts(warehouse: Warehouse, transactions: DataFrame, batch: st
     rows = with_cash_flow(transactions).withColumn("load_date", F.col("loaded_at").cast("date"))
     new_ids = rows.groupBy("transaction_id").agg(F.min("load_date").alias("load_date"))
     if (known := seen.read_if_exists()) is not None:
-        repeats = with_keys(known.select("transaction_id"), rows, ["transaction_id"])
-        new_ids = lookup(new_ids, repeats, ["transaction_id"], "left_anti")
+        # Narrowing the known ids first lets Spark broadcast a small batch and merely scan them.
+        repeats = known.join(new_ids, "transaction_id", "left_semi")
+        new_ids = new_ids.join(repeats, "transaction_id", "left_anti")
     first_rows = seen.append(new_ids, batch).withColumnRenamed("transaction_id", "new_id")
 
     lookups = [

@@ -55,6 +55,7 @@ def test_a_hot_key_is_split_when_looking_up_a_grouped_table(spark, set_conf):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
     table = spark.range(1_000).groupBy(F.expr("id div 2 AS key")).count()
     assert "skew=true" in final_plan(lookup(rows, table, ["key"]))
+    assert "skew=true" in final_plan(lookup(rows, table, ["key"]).groupBy("key").max("x", "count"))
     assert "skew=true" not in final_plan(rows.join(table, "key", "left"))
 
 

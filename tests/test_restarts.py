@@ -12,10 +12,10 @@ from starmart.plans.quality import quarantine
 from starmart.plans.quality import spec_sql as quality_sql
 from starmart.plans.raw import RawTables, loaded_before
 from starmart.plans.spec_sql import ALL_VERSIONS, LATEST_DELIVERIES, NET_CASH, cash_flow_fact
-from starmart.plans.warehouse import incremental, marts
+from starmart.plans.warehouse import incremental, load, marts
 from starmart.plans.warehouse import spec_sql as warehouse_sql
 from tests.books import write_book
-from tests.helpers import Stopped, assert_matches_sql, run_until_done
+from tests.helpers import Stopped, assert_matches_sql, assert_rows, run_until_done
 
 
 @pytest.fixture
@@ -49,6 +49,18 @@ def test_repairing_history(raw, warehouse, stop_before_each_write):
     assert_matches_sql(warehouse[dimensions.TYPE2_TABLE].read(), raw.folder, ALL_VERSIONS)
 
 
+def test_history_without_its_observations_is_not_repaired(raw, warehouse):
+    dimensions.scd2(raw.spark, raw.folder, warehouse.root)
+    with pytest.raises(RuntimeError, match="without keeping its observations"):
+        maintenance.repair_history(warehouse, maintenance.ranked(raw["incoming_batch"], "incoming_batch"), "next")
+
+
+def test_loading_one_dataset_keeps_the_rejected_lines_of_the_others(raw, warehouse):
+    for job in load.stg_funds, load.stg_nav_monthly, load.stg_funds:
+        job(raw.spark, raw.folder, warehouse.root)
+    assert_rows(warehouse["rejected_lines"].read().groupBy("dataset").count(), [("funds", 3), ("nav_monthly", 4)])
+
+
 def test_restating_totals(raw, warehouse, stop_before_each_write):
     transactions, is_old = raw["fund_transactions"], loaded_before(incremental.LAST_LOAD)
     incremental.rebuild_monthly_totals(warehouse, transactions.where(is_old))

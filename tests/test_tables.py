@@ -93,7 +93,7 @@ def test_merges_update_insert_and_delete_without_rewriting_files(table, frame):
 
 
 def test_pending_merges_are_folded_in_before_they_pile_up(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_MERGES", 2)
+    monkeypatch.setattr(tables, "COMPACTION_MERGES", 2)
     for n in range(1, 5):
         table.merge(frame((0, f"v{n}"), (n, "new")), ["id"], f"batch-{n}", partition_by=["value"])
     table.merge(frame((0, "retried")), ["id"], "batch-3")
@@ -103,6 +103,14 @@ def test_pending_merges_are_folded_in_before_they_pile_up(table, frame, monkeypa
     assert not [file for file in table.read().inputFiles() for name in superseded if name in file]
 
 
+def test_a_large_table_is_not_rewritten_for_small_merges(spark, table, frame, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_MERGES", 2)
+    table.replace(spark.range(10_000).selectExpr("id", "md5(string(id)) AS value"))
+    for n in range(3):
+        table.merge(frame((n, "changed")), ["id"])
+    assert table.superseded_folders() == []
+
+
 def test_rows_must_fit_the_table(table, frame):
     table.replace(frame((1, "a")))
     with pytest.raises(ValueError, match="value must be string"):
