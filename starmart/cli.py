@@ -18,7 +18,7 @@ from starmart.plans.raw import RawTables
 from starmart.plans.staging import Staged, landed, publish_staging
 from starmart.plans.warehouse.build import build, stored_staging, utc_now
 from starmart.plans.warehouse.incremental import load_new_cash_flows
-from starmart.plans.warehouse.load import Delivery, MalformedInput, load, load_report
+from starmart.plans.warehouse.load import BadDelivery, Delivery, load, load_report
 from starmart.plans.warehouse.marts import Marts, build_marts, control_totals, store_entity_dimensions
 from starmart.session import build_session
 from starmart.sources.tables import Warehouse
@@ -157,7 +157,7 @@ def make_parser() -> ArgumentParser:
     snapshotting = add("snapshot", snapshot_command)
     for sub in building, loading:
         files = sub.add_mutually_exclusive_group(required=True)
-        files.add_argument("--csv", help="folder of CSV files or subfolders that start with their dataset's name")
+        files.add_argument("--csv", help="folder of CSV files that start with, or lie under, a dataset's name")
         files.add_argument("--source", help="folder that holds the files archived as csv_lines.parquet")
     for sub in running, testing, snapshotting:
         sub.add_argument("--source", help="folder of landed raw tables (default: those that load stored)")
@@ -195,7 +195,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starmart").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (ChecksFailed, MalformedInput) as error:
+    except (ChecksFailed, BadDelivery) as error:
         log.error("%s", error)
         return 1
     if result is not None:

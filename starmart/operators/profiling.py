@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import SECONDS_PER_HOUR, seconds_between, wall_clock
 from starmart.functions.sums import total
 from starmart.operators.joins import union_all
-
-# A distinct-count sketch has 2 ** SKETCH_PRECISION registers, for a typical error below 1%.
-SKETCH_PRECISION = 14
+from starmart.operators.summaries import count_of, distinct_sketch, summarize
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,17 +48,16 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(table_name: str, rows: DataFrame) -> DataFrame:
-    profiles = []
+    summaries, profiles = {"row_count": count_of()}, []
     for name in rows.columns:
-        # Hashing first lets one sketch take any type, and makes it count empty text.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+        summaries |= {f"{name}_filled": count_of(name), f"{name}_values": distinct_sketch(name)}
         profiles.append(
             F.struct(
                 F.lit(table_name).alias("table_name"),
                 F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(name)).alias("null_count"),
-                F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_PRECISION)).alias("approx_distinct"),
+                "row_count",
+                (F.col("row_count") - F.col(f"{name}_filled")).alias("null_count"),
+                F.hll_sketch_estimate(f"{name}_values").alias("approx_distinct"),
             )
         )
-    return rows.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+    return summarize(rows, [], summaries).select(F.inline(F.array(*profiles)))

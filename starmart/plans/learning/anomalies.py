@@ -6,7 +6,7 @@ position on the investor's other positions. All of it is learned from aggregates
 the shuffle. What the model leaves unexplained, measured against its usual spread, is the score.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.sums import clipped
@@ -25,7 +25,6 @@ INVESTOR_WEIGHT = 0.5
 MIN_SPREAD = 0.5
 # The standard deviation of a normal distribution per unit of its median absolute deviation.
 MAD_TO_SPREAD = 1.4826
-MEDIAN_ACCURACY = 1_000
 
 _FUND_TYPE = ["fund_id", "txn_type"]
 _POSITION = ["investor_id", "fund_id"]
@@ -38,6 +37,11 @@ def passing_rows(transactions: DataFrame, funds: DataFrame) -> DataFrame:
     return marked.where(passes & F.col("amount").isNotNull()).drop("known", "loaded_at")
 
 
+def _median(log_value: Column) -> Column:
+    """The median to two decimals. Spark keeps a count per value, and logarithms have only a few thousand."""
+    return F.median(F.floor(log_value * 100)) / 100
+
+
 def fund_sizes(examples: DataFrame) -> DataFrame:
     """The `fund_effect` on each type, shrunk towards 0 as if there were one more row of usual size."""
     effect = F.sum(clipped(F.col("residual"), MAX_PULL)) / (F.count("*") + 1)
@@ -68,12 +72,12 @@ def with_residuals(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
         joined = lookup(rows, warehouse[f"amount_{effect}s"].replace(learned), key, match_nulls=True)
         return joined.withColumn("residual", residual - F.coalesce(effect, F.lit(0))).drop(effect)
 
-    median = F.percentile_approx(residual, 0.5, MEDIAN_ACCURACY).alias("type_effect")
+    median = _median(residual).alias("type_effect")
     rows = explain(rows, "type_effect", rows.where(is_example).groupBy("txn_type").agg(median), ["txn_type"])
     rows = explain(rows, "fund_effect", fund_sizes(rows.where(is_example)), _FUND_TYPE)
     rows = materialize(explain(rows, "position_effect", position_sizes(rows.where(is_example)), _POSITION))
 
-    deviation = F.percentile_approx(F.abs(residual), 0.5, MEDIAN_ACCURACY) * MAD_TO_SPREAD
+    deviation = _median(F.abs(residual)) * MAD_TO_SPREAD
     spreads = rows.where(is_example).groupBy("txn_type").agg(deviation.alias("spread"))
     rows = lookup(rows, warehouse["amount_spreads"].replace(spreads), ["txn_type"], match_nulls=True)
     # The less is known about a position, the further its rows may stray.

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.sums import sums_by_category, total
-from starmart.operators import scd
+from starmart.operators import scd, summaries
 from starmart.operators.joins import join_daily_as_of
 from starmart.operators.measures import drill_across, sum_additive
-from starmart.operators.profiling import SKETCH_PRECISION
 from starmart.operators.star import join_date_roles
 from starmart.plans import staging
 from starmart.plans.history.dimensions import INVESTOR_FEED
@@ -19,8 +18,6 @@ from starmart.sources.tables import Warehouse
 
 SETTLEMENT_DAYS = 2
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# An estimated quantile is off by at most 1 / QUANTILE_ACCURACY of its group's rows.
-QUANTILE_ACCURACY = 10_000
 
 
 def _flows(raw: RawTables) -> DataFrame:
@@ -112,9 +109,8 @@ def approx_active_investors(spark: SparkSession, source_dir: str, target_dir: st
     """
     raw, key = RawTables(spark, source_dir), ["month_start", "asset_class"]
     active = _flows(raw).where("investor_id IS NOT NULL AND txn_date IS NOT NULL")
-    monthly = with_fund(active, raw["funds"], "asset_class").groupBy(*key).agg(
-        F.count("*").alias("txn_count"), F.hll_sketch_agg("investor_id", SKETCH_PRECISION).alias("investors")
-    )
+    kept = {"txn_count": summaries.count_of(), "investors": summaries.distinct_sketch("investor_id")}
+    monthly = summaries.summarize(with_fund(active, raw["funds"], "asset_class"), key, kept)
     sketches = Warehouse(spark, target_dir)["active_investor_sketches"].replace(monthly)
     is_own_month = F.col("months_later") == 0
     return (
@@ -132,16 +128,14 @@ def approx_active_investors(spark: SparkSession, source_dir: str, target_dir: st
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typical and extreme transaction sizes per asset class and type, from mergeable summaries."""
-    raw = RawTables(spark, source_dir)
+    raw, key = RawTables(spark, source_dir), ["asset_class", "txn_type"]
     sized = raw["fund_transactions"].where(F.col("amount").isNotNull())
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        with_fund(sized, raw["funds"], "asset_class")
-        .groupBy("asset_class", "txn_type")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("amount").alias("min_amount"),
-            *(estimates[position].alias(name) for position, name in enumerate(QUANTILES)),
-            F.max("amount").alias("max_amount"),
-        )
-    )
+    kept = {
+        "n": summaries.count_of(),
+        "min_amount": summaries.least_of("amount"),
+        "amounts": summaries.quantile_sketch("amount"),
+        "max_amount": summaries.greatest_of("amount"),
+    }
+    groups = summaries.summarize(with_fund(sized, raw["funds"], "asset_class"), key, kept)
+    estimates = [F.kll_sketch_get_quantile_bigint("amounts", F.lit(q)).alias(name) for name, q in QUANTILES.items()]
+    return groups.select(*key, "n", "min_amount", *estimates, "max_amount")

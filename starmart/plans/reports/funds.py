@@ -66,7 +66,7 @@ def nav_performance(spark: SparkSession, source_dir: str) -> DataFrame:
             F.max("drawdown").alias("max_drawdown"),
         )
     )
-    return with_fund(per_fund, raw["funds"], known_only=True).selectExpr(
+    return per_fund.join(raw["funds"], "fund_id", "left_semi").selectExpr(
         "fund_id",
         "months_spanned",
         "growth",
@@ -102,6 +102,6 @@ def fund_irr(spark: SparkSession, source_dir: str) -> DataFrame:
             F.sort_array(F.collect_list(F.when(F.col("cash") != 0, F.struct("day", "cash")))).alias("flows"),
         )
     )
-    return with_fund(per_fund, raw["funds"], known_only=True).select(
+    return per_fund.join(raw["funds"], "fund_id", "left_semi").select(
         "fund_id", "flow_count", "residual", internal_rate_of_return(F.col("flows")).alias("irr")
     )

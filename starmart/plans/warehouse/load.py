@@ -15,11 +15,12 @@ from starmart.plans.raw import RawTables
 from starmart.plans.staging import DATASETS, Dataset
 from starmart.session import concurrently
 from starmart.sources import csv_files
+from starmart.sources.folders import Folder
 from starmart.sources.tables import Warehouse
 
 
-class MalformedInput(Exception):
-    """A strict load met a line that does not match its layout."""
+class BadDelivery(Exception):
+    """A dataset's files are missing, or a strict load met a malformed line."""
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,18 @@ class Delivery:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """The files of a folder. A dataset's files, or their subfolder, start with its name."""
+        """The files of a folder: for each dataset a subfolder of its name, or files that start with its name."""
         files, lines = [], []
         for dataset in DATASETS:
-            path, name = f"{folder}/{dataset.name}*", F.lit(dataset.name).alias("dataset")
-            files.append(csv_files.list_files(spark, path).select(name, "*"))
-            lines.append(csv_files.read_lines(spark.read, path).select(name, "*"))
+            path, pattern = f"{folder}/{dataset.name}", "*"
+            if not Folder(spark, path).exists():
+                path, pattern = folder, f"{dataset.name}*"
+            found = csv_files.list_files(spark.read.option("pathGlobFilter", pattern), path)
+            if found.isEmpty():
+                raise BadDelivery(f"{folder} has no files for {dataset.name}")
+            name = F.lit(dataset.name).alias("dataset")
+            files.append(found.select(name, "*"))
+            lines.append(csv_files.read_lines(spark.read.option("pathGlobFilter", pattern), path).select(name, "*"))
         return cls(union_all(files), union_all(lines))
 
     def lines_of(self, dataset: Dataset) -> DataFrame:
@@ -63,7 +70,7 @@ def load(
     if not strict:
         writes["rejected_lines"] = set_aside
     elif example := set_aside().first():
-        raise MalformedInput(f"{example.file_name} has a malformed line; rejected_lines lists them all")
+        raise BadDelivery(f"{example.file_name} has a malformed line; rejected_lines lists them all")
     stored = concurrently(warehouse.spark, writes)
     return {dataset.name: stored[dataset.name] for dataset in datasets}
 

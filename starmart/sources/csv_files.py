@@ -121,9 +121,9 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     return lines.mapInArrow(without_headers, "file_name STRING, line_text STRING").where("line_text != ''")
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
+def list_files(reader: DataFrameReader, path: str) -> DataFrame:
     """The `file_name` of each non-empty file under `path`. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = reader.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(F.col("_metadata.file_path").alias("file_name"))
 
 

@@ -15,20 +15,23 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def create(self) -> None:
         """Create the folder and its parents, unless it is there."""
         self._files.mkdirs(self._path)
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path):
+        if self.exists():
             raise FileExistsError(self.path)
         self.create()
         self._files.deleteOnExit(self._path)
 
     def names(self) -> list[str]:
         """The sorted names, free of commas, of the entries that are not hidden. A missing folder has none."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         # The listing crosses from the JVM as the one string "{path,path}", not as a call per entry.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))

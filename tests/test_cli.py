@@ -1,12 +1,13 @@
 """The command line, on CSV files whose names and broken lines are made up for the tests."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from starmart.cli import main, make_parser
 from starmart.plans.history import spec_sql as history_sql
 from starmart.plans.staging import DATASETS
+from tests.books import write_book
 from tests.helpers import assert_matches_sql, rows_of
 
 CLEAN_LINES = {
@@ -64,6 +65,21 @@ def test_a_strict_load_stops_at_a_malformed_line(run, warehouse, csv_dir):
     assert not any(warehouse[dataset.raw_table].exists() for dataset in DATASETS)
 
 
+def test_a_missing_dataset_does_not_empty_its_table(run, warehouse, tmp_path):
+    (tmp_path / "investors").mkdir()
+    (tmp_path / "investors" / "only.csv").write_text(f"header\n{CLEAN_LINES['investors']}\n")
+    assert run("load", "--csv", tmp_path) == 1
+    assert not warehouse["raw_funds"].exists()
+
+
+def test_extending_a_rebuilt_fact(spark, run, warehouse, tmp_path):
+    rows = [(n, None, None, date(2023 + n, 1, 1), "fee", n, datetime(2025, 2, 1)) for n in (1, 2)]
+    assert run("run", "--source", write_book(tmp_path / "then", fund_transactions=rows[:1])) == 0
+    assert run("extend", "--source", write_book(tmp_path / "now", fund_transactions=rows)) == 0
+    assert rows_of(warehouse["fct_cash_flow"].read(), "date_key", "cash_flow") == [(20240101, -1), (20250101, -2)]
+    assert warehouse["dim_date"].read().count() == 367
+
+
 def test_a_staging_view_follows_its_raw_table(spark):
     nav = next(dataset for dataset in DATASETS if dataset.name == "nav_monthly")
     rows = spark.range(3).selectExpr("id AS fund_id", "current_date AS as_of_month", "1D AS nav_per_unit")

@@ -54,7 +54,7 @@ def test_files_lose_only_their_first_and_their_empty_lines(spark, tmp_path, set_
     (tmp_path / "blank_header.csv").write_text("\n9,kept\n")
     lines = read_lines(spark.read, str(tmp_path))
     assert_rows(lines.select("line_text"), zip([*texts, "9,kept"]))
-    listed = set(rows_of(list_files(spark, str(tmp_path))))
+    listed = set(rows_of(list_files(spark.read, str(tmp_path))))
     assert [Path(name).name for (name,) in listed - set(rows_of(lines, "file_name"))] == ["bare.csv"]
 
 

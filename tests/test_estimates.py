@@ -3,7 +3,9 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmart.operators import summaries
 from starmart.plans.quality.audits import SOURCES, approx_column_profile
 from starmart.plans.raw import SCHEMAS
 from starmart.plans.reports.cash_flow import QUANTILES, approx_active_investors, approx_amount_quantiles
@@ -57,6 +59,20 @@ def test_amount_quantiles(spark, book):
             assert first - slack <= quantile * row.n <= last + slack
 
 
+def test_sketches_stay_accurate_when_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "FAN_IN", 4)
+    size, too_large_for_a_double = 1_000_000, 2**60 + 1
+    rows = spark.range(size, numPartitions=16).select((F.col("id") * 2 + too_large_for_a_double).alias("x"))
+    kept = {"n": summaries.count_of(), "hll": summaries.distinct_sketch("x"), "kll": summaries.quantile_sketch("x")}
+    merged = summaries.summarize(rows, [], kept)
+    estimates = merged.select("n", F.hll_sketch_estimate("hll"), F.kll_sketch_get_quantile_bigint("kll", F.lit(0.9)))
+    count, distinct, quantile = estimates.first()
+    position, remainder = divmod(quantile - too_large_for_a_double, 2)
+    assert (count, remainder) == (size, 0)
+    assert distinct == pytest.approx(size, rel=0.05)
+    assert position == pytest.approx(0.9 * size, abs=0.001 * size)
+
+
 def test_column_profile(spark, book):
     db, rows = connect(book), approx_column_profile(spark, book).collect()
     assert len(rows) == sum(len(SCHEMAS[table].split(",")) for table in SOURCES)
