@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import JOBS, STREAMS
 from starmart.operators.checks import Check, ChecksFailed
-from starmart.plans.history.maintenance import merge_batch, ranked, repair_history
+from starmart.plans.history.dimensions import TYPE2_TABLE
+from starmart.plans.history.maintenance import build_repairable_history, merge_batch, ranked, repair_history
 from starmart.plans.history.snapshots import take_status_snapshot, take_timed_snapshot
 from starmart.plans.quality.assertions import run_assertions
 from starmart.plans.raw import RawTables
@@ -74,8 +75,11 @@ def extend_command(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge_command(spark: SparkSession, args: Namespace) -> None:
-    """Merge a further incoming batch into the stored type 2 investor history."""
-    warehouse, rows = Warehouse(spark, args.target), RawTables(spark, args.source)["incoming_batch"]
+    """Merge an incoming batch into the type 2 investor history, which the first run builds from the feed."""
+    warehouse, raw = Warehouse(spark, args.target), RawTables(spark, args.source)
+    if not warehouse[TYPE2_TABLE].exists():
+        build_repairable_history(warehouse, raw["investor_feed"])
+    rows = raw["incoming_batch"]
     if args.repair:
         repair_history(warehouse, ranked(rows, "incoming_batch"), args.batch)
     else:

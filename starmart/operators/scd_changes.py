@@ -44,7 +44,7 @@ def plan_merge(history: DataFrame, batch: DataFrame, feed: Feed) -> MergePlan:
     time, since = F.col(feed.time), F.col("_open_since")
     open_versions = with_keys(current_versions(history), batch, feed.key)
     starts = open_versions.select(*feed.key, F.col("valid_from").alias("_open_since"))
-    judged = (
+    screened = (
         lookup(batch, starts, feed.key, match_nulls=True)
         .withColumn("reason", F.when(time.isNull(), "undated").when(time <= since, "too_early"))
         .drop("_open_since")
@@ -52,13 +52,13 @@ def plan_merge(history: DataFrame, batch: DataFrame, feed: Feed) -> MergePlan:
     stored = open_versions.select(
         *feed.key, *feed.attributes, F.col("valid_from").alias(feed.time), F.lit(True).alias("_stored")
     )
-    arriving = observations(judged.where(F.col("reason").isNull()), feed).select(
+    arriving = observations(screened.where(F.col("reason").isNull()), feed).select(
         *feed.key, *feed.attributes, feed.time, F.lit(False).alias("_stored")
     )
     versions = versions_of(union_all([stored, arriving]), feed, keep=["_stored"])
     return MergePlan(
         versions=versions.where(~(F.col("_stored") & F.col("is_current"))).drop("_stored"),
-        unapplied=judged.where(F.col("reason").isNotNull()),
+        unapplied=screened.where(F.col("reason").isNotNull()),
     )
 
 

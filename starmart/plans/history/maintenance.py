@@ -35,10 +35,16 @@ def ranked(rows: DataFrame, source: str) -> DataFrame:
     return rows.withColumn("source_rank", F.lit(SOURCE_RANKS[source]))
 
 
+def build_repairable_history(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Create or replace the type 2 table, and keep the feed's observations for `repair_history`."""
+    build_dimensions(warehouse, feed, TYPE2_TABLE)
+    warehouse[OBSERVATIONS_TABLE].replace(ranked(feed, "investor_feed"))
+
+
 def merge_batch(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
     """Continue the stored type 2 history with a batch, and keep the rows that cannot be applied.
 
-    Those rows are stored first, because they are judged against the history before the merge.
+    Those rows are stored first, because they are measured against the history before the merge.
     """
     history = warehouse[TYPE2_TABLE]
     plan = plan_merge(history.read(), rows, INVESTOR_FEED)
@@ -84,8 +90,7 @@ def scd2_merge(spark: SparkSession, source_dir: str, target_dir: str | None = No
 def scd2_late_repair(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Fold the incoming batch, late rows included, into stored history and list the changed versions."""
     raw, warehouse = RawTables(spark, source_dir), Warehouse(spark, target_dir)
-    build_dimensions(warehouse, raw["investor_feed"], TYPE2_TABLE)
-    warehouse[OBSERVATIONS_TABLE].replace(ranked(raw["investor_feed"], "investor_feed"))
+    build_repairable_history(warehouse, raw["investor_feed"])
     changes = repair_history(warehouse, ranked(raw["incoming_batch"], "incoming_batch"), "incoming_batch")
     return changes.select(*VERSION_KEY, "action", *INVESTOR_FEED.attributes, "valid_to")
 

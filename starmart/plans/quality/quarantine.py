@@ -40,7 +40,7 @@ def superseded_deliveries(transactions: DataFrame) -> DataFrame:
     return earlier.select(*transactions.columns).distinct()
 
 
-def judge(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
+def with_verdicts(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each transaction's latest delivery as a fact row, with its raw columns and its first fault as `verdict`."""
     keyed = cash_flow_fact(latest_deliveries(transactions), dimensions, keep=["investor_id", "fund_id", "loaded_at"])
     faults = [F.when(applies, name) for name, applies in row_faults().items()]
@@ -62,11 +62,11 @@ def transactions_quarantine(spark: SparkSession, source_dir: str, target_dir: st
     transactions = raw["fund_transactions"]
     investors = staging.INVESTORS.stage(raw["investors"])
     dimensions = Dimensions.of(investors, raw["funds"], (transactions, "txn_date"))
-    judged = materialize(judge(transactions, dimensions))
+    checked = materialize(with_verdicts(transactions, dimensions))
     is_clean = F.col("verdict") == PUBLISHED
     superseded = superseded_deliveries(transactions).withColumn("verdict", F.lit("superseded"))
-    faulty = judged.where(~is_clean).select(*superseded.columns)
+    faulty = checked.where(~is_clean).select(*superseded.columns)
     held_back = warehouse["transactions_quarantine"].replace(superseded.union(faulty))
-    clean = judged.where(is_clean)
+    clean = checked.where(is_clean)
     store_cash_flows(warehouse["fct_cash_flow"], clean.select(*CASH_FLOW_COLUMNS), partial(require_clean, dimensions))
     return union_all([clean, held_back]).select("transaction_id", "loaded_at", "verdict")

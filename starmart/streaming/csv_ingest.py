@@ -38,12 +38,20 @@ def _append_lines(warehouse: Warehouse, lines: DataFrame, batch: str) -> None:
 
 
 def restore_files(lines: DataFrame, header: str, folder: str) -> None:
-    """Write archived data lines back to CSV files, in a subfolder for each `file_name`."""
-    part = ["file_name", "part"]
-    body = lines.select("file_name", "line_no", "line_text", F.expr(f"line_no div {LINES_PER_PART} AS part"))
+    """Write archived data lines back to CSV files. Subfolders are named by hash, which any file system takes."""
+    part = ["file", "part"]
+    body = lines.selectExpr("md5(file_name) AS file", f"line_no div {LINES_PER_PART} AS part", "line_no", "line_text")
     headers = body.select(*part).distinct().withColumn("line_text", F.lit(header))
-    in_order = union_all([headers, body]).repartition(*part).sortWithinPartitions(*part, F.asc_nulls_first("line_no"))
-    in_order.select(*part, "line_text").write.mode("append").partitionBy(*part).text(folder)
+    (
+        union_all([body, headers])
+        .repartition(*part)
+        .sortWithinPartitions(*part, F.asc_nulls_first("line_no"))
+        .drop("line_no")
+        .write.mode("append")
+        .option("maxRecordsPerFile", 0)
+        .partitionBy(*part)
+        .text(folder)
+    )
 
 
 def stream_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

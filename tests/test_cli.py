@@ -6,6 +6,7 @@ import pytest
 
 from starmart.cli import main, make_parser
 from starmart.plans.history import spec_sql as history_sql
+from starmart.plans.spec_sql import ALL_VERSIONS
 from starmart.plans.staging import DATASETS
 from tests.books import write_book
 from tests.helpers import assert_matches_sql, rows_of
@@ -98,6 +99,12 @@ def test_jobs_share_a_warehouse_and_take_their_parameters(spark, run, warehouse,
     assert_matches_sql(spark.read.parquet(output), awkward_book, current)
 
 
+def test_a_repair_folds_in_what_a_merge_left_out(run, warehouse, awkward_book):
+    assert run("merge", "--source", awkward_book, "--batch", "next") == 0
+    assert run("merge", "--source", awkward_book, "--batch", "next", "--repair") == 0
+    assert_matches_sql(warehouse["dim_investor_scd2"].read(), awkward_book, ALL_VERSIONS)
+
+
 def test_a_stream_catches_up_and_stops(run, warehouse, csv_dir):
     (csv_dir / "transactions").mkdir()
     (csv_dir / "transactions" / "first.csv").write_text((csv_dir / "transactions.csv").read_text())
