@@ -17,15 +17,27 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide such a key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(app_name: str = "starmart", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `SETTINGS`, overridden by `settings`. Sizing is left to the cluster."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Start a session with `SETTINGS`, overridden by `settings`.
+
+    Sizing is left to the cluster. A single machine gets one shuffle partition per core unless told otherwise.
+    """
+    spark = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

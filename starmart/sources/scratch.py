@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import is_local
 from starmart.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -15,11 +16,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session on a single machine may leave it unset, and then uses the temporary folder.
     """
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
