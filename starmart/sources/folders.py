@@ -54,11 +54,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file, which appears whole or not at all."""
         hidden = self._new_path(self._path, f"_{name}")
         stream = self._files.create(hidden, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(hidden, self._new_path(self._path, name)):
