@@ -20,7 +20,7 @@ from starmart.llm.workers import ship_library, slices
 from starmart.sources.folders import Folder
 
 _ENTRIES = "digest binary, n_tokens long"
-_DIGESTS = "row_key struct<doc_id: long, text_hash: long>, n_bytes long, digest binary"
+_DIGESTS = "doc_id long, row_key string, n_bytes long, digest binary"
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
         for part in slices(batches, "text"):
             digests = [hashlib.sha256(normalise(text).encode()).digest() for text in part["text"].to_pylist()]
             n_bytes = pc.binary_length(part["text"]).cast(pa.int64())
-            yield pa.record_batch({"row_key": part["row_key"], "n_bytes": n_bytes, "digest": pa.array(digests)})
+            yield part.drop_columns("text").append_column("n_bytes", n_bytes).append_column("digest", pa.array(digests))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer.encoder()
@@ -51,9 +51,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
             n_tokens = pc.list_value_length(encoder.encode(part["text"]))
             yield pa.record_batch({"digest": part["digest"], "n_tokens": n_tokens})
 
-    text = text_or_empty()
-    row_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"))
-    texts = docs.select(row_key.alias("row_key"), text.alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = texts.withColumn("row_key", F.concat_ws(":", "doc_id", F.xxhash64("text")))
     digests = settle(texts.mapInArrow(digest, _DIGESTS))
 
     # Texts are fetched by the key of one row for each digest, so copies never meet in one task.
@@ -65,5 +64,5 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
 
     stored = spark.read.schema(_ENTRIES).parquet(cache.path).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     counts = stored.join(misses, "digest", "left").select("digest", "n_tokens", F.isnull("row_key").alias("was_cached"))
-    counted = salted_join(digests, counts, ["digest"], spread_by="row_key")
-    return counted.select("row_key.doc_id", "n_bytes", "n_tokens", "was_cached")
+    counted = salted_join(digests, counts, ["digest"], spread_by="doc_id")
+    return counted.select("doc_id", "n_bytes", "n_tokens", "was_cached")
