@@ -68,7 +68,7 @@ def wrap(rows: DataFrame, *working: Column) -> DataFrame:
 def unwrap(wrapped: DataFrame, *added: Column | str) -> DataFrame:
     """The caller's columns again, with `added` in place of any that have their names."""
     name = unused_name()
-    return _unpack(wrapped.select("row.*", F.struct(*added).alias(name)), name)
+    return _unpack(wrapped.withColumn(name, F.struct(*added)).select("row.*", name), name)
 
 
 def _unpack(rows: DataFrame, name: str) -> DataFrame:

@@ -44,10 +44,10 @@ RULES = (
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     ),
-    SecretRule("github_token", r"\bgh[opsu]_[A-Za-z0-9]{36,}"),
-    SecretRule("slack_token", r"\bxox[abp]-[A-Za-z0-9-]{10,}"),
+    SecretRule("github_token", r"(?<!\w)gh[opsu]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack_token", r"(?<!\w)xox[abp]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    SecretRule("bearer", r"(?i)\bbearer [A-Za-z0-9+/_.~=-]{32,}"),
+    SecretRule("bearer", r"(?i)(?<!\w)bearer [A-Za-z0-9+/_.~=-]{32,}"),
     SecretRule("url_login", r"://[^\s:/@]++:[^\s/@]++@"),
 )
 
