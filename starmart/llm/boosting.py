@@ -4,12 +4,10 @@ As an expression the model can score the elements of an array in place, where `M
 would need them exploded into rows and shuffled back together.
 """
 
-import operator
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
+from typing import TypedDict
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -23,20 +21,22 @@ from starmart.llm.columns import constant, let
 EVEN_ODDS = 0.5
 
 
-class Split(NamedTuple):
-    """An inner node of a tree. A leaf is its contribution to the margin."""
+class Node(TypedDict, total=False):
+    """A leaf has only its `value`. At a split, rows whose `feature` is `at_most` the bound go on to the
+    next node of the tree's list, and the others to the one at the place `otherwise`."""
 
     feature: int
     at_most: float
-    below: "Split | float"
-    above: "Split | float"
+    otherwise: int
+    value: float
 
 
 @dataclass(frozen=True)
 class CalibratedTrees:
     """Trees, the curve through `margins` and `probabilities` that calibrates their sum, and a threshold per kind."""
 
-    trees: Sequence[Split | float]
+    trees: Sequence[Sequence[Node]]
+    depth: int
     margins: Sequence[float]
     probabilities: Sequence[float]
     thresholds: Mapping[str, float]
@@ -51,7 +51,7 @@ class CalibratedTrees:
             below, above = F.get(levels, after - 1), F.get(levels, after)
             return F.coalesce(below + (above - below) * F.try_divide(margin - low, high - low), below, above)
 
-        return let(_margin(self.trees, features), interpolate)
+        return let(_margin(self.trees, self.depth, features), interpolate)
 
     def threshold(self, kind: Column) -> Column:
         return F.coalesce(F.try_element_at(constant(self.thresholds, "map<string, double>"), kind), F.lit(EVEN_ODDS))
@@ -70,18 +70,16 @@ def fit(
         raise ValueError("too few labelled rows to fit and calibrate a model")
     learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=0)
     boosted = learner.fit(training.withColumn("features", array_to_vector("features")))
-    trees = [
-        _read_tree(iter(tree.toDebugString.splitlines()[1:]), weight)
-        for tree, weight in zip(boosted.trees, boosted.treeWeights, strict=True)
-    ]
-    scored = held_out.select("kind", "label", _margin(trees, F.col("features")).alias("margin"))
+    weighted = zip(boosted.trees, boosted.treeWeights, strict=True)
+    trees = [_read_tree(tree.toDebugString, weight) for tree, weight in weighted]
+    scored = held_out.select("kind", "label", _margin(trees, depth, F.col("features")).alias("margin"))
     curve = IsotonicRegression(featuresCol="margin").fit(scored)
     levels = curve.transform(scored).groupBy("kind", "prediction").agg(F.sum("label"), F.count("*")).collect()
     thresholds = {
         kind: _best_threshold([level[1:] for level in levels if level.kind == kind], recall_weight)
         for kind in {level.kind for level in levels}
     }
-    return CalibratedTrees(trees, curve.boundaries.tolist(), curve.predictions.tolist(), thresholds)
+    return CalibratedTrees(trees, depth, curve.boundaries.tolist(), curve.predictions.tolist(), thresholds)
 
 
 def _best_threshold(levels: list[tuple[float, float, int]], recall_weight: float) -> float:
@@ -96,21 +94,30 @@ def _best_threshold(levels: list[tuple[float, float, int]], recall_weight: float
     return best[1]
 
 
-def _read_tree(lines: Iterator[str], weight: float) -> Split | float:
+def _read_tree(description: str, weight: float) -> list[Node]:
     """Read Spark's description of a tree, which lists `If`, its branch, `Else` and the other branch in turn."""
-    line = next(lines)
-    if leaf := re.search(r"Predict: (\S+)", line):
-        return weight * float(leaf[1])
-    feature, at_most = re.search(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    below = _read_tree(lines, weight)
-    next(lines)
-    return Split(int(feature), float(at_most), below, _read_tree(lines, weight))
-
-
-def _margin(trees: Sequence[Split | float], features: Column) -> Column:
-    def walk(node: Split | float, values: Column) -> Column:
-        if not isinstance(node, Split):
-            return F.lit(node)
-        return F.when(values[node.feature] <= node.at_most, walk(node.below, values)).otherwise(walk(node.above, values))
-
-    return let(features, lambda values: reduce(operator.add, [walk(tree, values) for tree in trees]))
+    nodes, awaiting_else = [], []
+    for line in description.splitlines()[1:]:
+        if split := re.search(r"If \(feature (\d+) <= (\S+)\)", line):
+            nodes.append(Node(feature=int(split[1]), at_most=float(split[2])))
+            awaiting_else.append(nodes[-1])
+        elif leaf := re.search(r"Predict: (\S+)", line):
+            nodes.append(Node(value=weight * float(leaf[1])))
+        else:
+            awaiting_else.pop()["otherwise"] = len(nodes)
+    return nodes
+
+
+def _margin(trees: Sequence[Sequence[Node]], depth: int, features: Column) -> Column:
+    """The sum of the leaves that the features reach. The trees are data, so the expression is small."""
+
+    def leaf_value(nodes: Column, values: Column) -> Column:
+        def descend(place: Column, _: Column) -> Column:
+            node = F.get(nodes, place)
+            goes_on = F.get(values, node["feature"]) <= node["at_most"]
+            return F.when(goes_on, place + 1).otherwise(F.coalesce(node["otherwise"], place))
+
+        return F.get(nodes, F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(0), descend))["value"]
+
+    forest = constant(trees, "array<array<struct<feature: int, at_most: double, otherwise: int, value: double>>>")
+    return let(features, lambda values: F.aggregate(forest, F.lit(0.0), lambda total, tree: total + leaf_value(tree, values)))

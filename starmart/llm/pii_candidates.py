@@ -105,7 +105,7 @@ GENERATORS = (
     ),
     Generator("phone", _DIGIT, r"(?<![0-9])0[0-9](?:[\x20.][0-9]{2}){4}(?![0-9])"),
     Generator("ssn", _DIGIT, r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"),
-    Generator("iban", _DIGIT, r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[0-9]{1,3})?\b"),
+    Generator("iban", _DIGIT, r"(?<!\w)[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[0-9]{1,3})?(?!\w)"),
 )
 
 

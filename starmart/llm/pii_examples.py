@@ -1,7 +1,7 @@
 """Annotated sentences to train on until a corpus has annotations of its own. Every value in them is invented.
 
 A sentence puts a value of some shape after a lead-in. In a shape, `#` is a random digit, `?` a
-random lower-case letter, `*` a random hexadecimal digit, and a final `!` the Luhn check digit.
+random lower-case letter, `*` a random hexadecimal digit, and a final `~` the Luhn check digit.
 """
 
 from itertools import product
@@ -16,7 +16,7 @@ from starmart.llm.pii_candidates import CUES, OTHER_CUES, UNITS, digits_of, luhn
 TELLING_SHAPES = {
     "email": ("????.????? [at] ?????? [dot] com", "??????(at)?????.org", "????## at ??????? dot net"),
     "ip": ("2001:db8:****:****:****:****:****:****", "fe80::***:****:****:****", "2001:db8::****:**"),
-    "card": ("###############!", "################", "#### #### #### ####", "####-####-####-####", "####.####.####.###!"),
+    "card": ("###############~", "################", "#### #### #### ####", "####-####-####-####", "####.####.####.###~"),
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####", "0## #######", "0# ## ## ## ##"),
     "ssn": ("###-##-####",),
     "iban": ("DE## #### #### #### #### ##", "FR#########################", "ES## #### #### #### #### ####"),
@@ -52,7 +52,7 @@ def made_up_examples(spark: SparkSession, n_examples: int = 12_000, seed: int =
 
     def with_check_digit(value: Column) -> Column:
         digit = (10 - luhn_remainder(F.concat(digits_of(value), F.lit("0")))) % 10
-        return F.replace(value, F.lit("!"), digit.cast("string"))
+        return F.replace(value, F.lit("~"), digit.cast("string"))
 
     families = constant(_families(), "array<array<struct<kind: string, lead: string, shape: string, unit: string>>>")
     cases = spark.range(0, n_examples, 1, 2).select("id", F.inline(F.array(pick(pick(families, "family"), "case"))))
@@ -72,7 +72,7 @@ def _families() -> list[list[dict]]:
     """The sorts of sentence, which are drawn equally often, each with all its cases."""
     telling = [(kind, shape) for kind, shapes in TELLING_SHAPES.items() for shape in shapes]
     plain = [(kind, shape) for kind, shapes in PLAIN_SHAPES.items() for shape in shapes]
-    numbers = [shape for kind, shape in telling + plain if kind in ("card", "phone", "ssn") and "!" not in shape]
+    numbers = [shape for kind, shape in telling + plain if kind in ("card", "phone", "ssn") and "~" not in shape]
 
     def leads(cues: tuple[str, ...]) -> list[str]:
         return [form.format(cue) for cue, form in product(cues, ("{} ", "{}: ", "{} no. ", "my {} is "))]
