@@ -4,7 +4,18 @@ from starmart.plans.history import dimensions, maintenance, snapshots
 from starmart.plans.learning import anomalies, nav_forecast, redemptions, segments
 from starmart.plans.quality import assertions, audits, quarantine, violations
 from starmart.plans.reports import accounts, cash_flow, compliance, funds, investors, referrals
-from starmart.plans.warehouse import build, incremental, load, marts, models
+from starmart.plans.warehouse import (
+    access,
+    build,
+    incremental,
+    late_keys,
+    lifecycle,
+    load,
+    marts,
+    models,
+    refresh,
+    seeds,
+)
 from starmart.streaming import csv_ingest, statuses, transactions
 from starmart.streaming import investors as investor_streams
 
@@ -13,6 +24,8 @@ JOBS = {
     for job in (
         build.warehouse_build,
         load.seed_csv_load,
+        seeds.seed_inferred_load,
+        access.warehouse_sql_access,
         load.stg_investors,
         load.stg_funds,
         load.stg_transactions,
@@ -35,6 +48,9 @@ JOBS = {
         incremental.incremental_upsert,
         incremental.update_investor_states,
         incremental.monthly_totals_restatement,
+        refresh.warehouse_refresh,
+        lifecycle.fct_commitment_lifecycle,
+        late_keys.late_dimension_rekey,
         dimensions.scd0,
         dimensions.scd1,
         dimensions.scd2,
@@ -55,6 +71,7 @@ JOBS = {
         maintenance.append_observations,
         snapshots.snapshot_check,
         snapshots.snapshot_timestamp,
+        snapshots.snapshot_hard_deletes,
         assertions.check_suite,
         violations.check_unique,
         violations.check_not_null,
@@ -62,7 +79,7 @@ JOBS = {
         violations.check_relationships,
         violations.check_grain,
         audits.row_counts,
-        audits.source_freshness,
+        audits.freshness_at_close,
         audits.approx_column_profile,
         quarantine.transactions_quarantine,
         investors.investor_summary,

@@ -8,20 +8,27 @@ from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.catalog import JOBS, STREAMS
 from starmart.operators.checks import Check, ChecksFailed
 from starmart.plans.history.dimensions import TYPE2_TABLE
 from starmart.plans.history.maintenance import build_repairable_history, merge_batch, ranked, repair_history
-from starmart.plans.history.snapshots import take_status_snapshot, take_timed_snapshot
+from starmart.plans.history.snapshots import take_register_snapshot, take_status_snapshot, take_timed_snapshot
 from starmart.plans.quality.assertions import run_assertions
+from starmart.plans.quality.audits import source_freshness
 from starmart.plans.raw import RawTables
-from starmart.plans.staging import Staged, landed, publish_staging
-from starmart.plans.warehouse.build import build, stored_staging, utc_now
-from starmart.plans.warehouse.incremental import load_new_cash_flows
-from starmart.plans.warehouse.load import BadDelivery, Delivery, load, load_report
+from starmart.plans.staging import DATASETS, Staged, landed, publish_staging
+from starmart.plans.warehouse import seeds
+from starmart.plans.warehouse.access import open_warehouse
+from starmart.plans.warehouse.build import build, utc_now
+from starmart.plans.warehouse.incremental import load_new_cash_flows, restate_monthly_totals
+from starmart.plans.warehouse.lifecycle import revise_lifecycle
+from starmart.plans.warehouse.load import BadDelivery, Delivery, load
 from starmart.plans.warehouse.marts import Marts, build_marts, control_totals, store_entity_dimensions
+from starmart.plans.warehouse.refresh import refresh
 from starmart.session import build_session
+from starmart.sources import merging
 from starmart.sources.tables import Warehouse
 from starmart.streaming.replay import catch_up
 
@@ -41,7 +48,19 @@ def load_command(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the CSV files into the five raw tables."""
     warehouse, delivery = Warehouse(spark, args.target), _delivery(spark, args)
     load(warehouse, delivery, strict=args.strict)
-    return load_report(warehouse, delivery)
+    return warehouse["load_report"].read().orderBy("header_matches", F.desc("rejected_lines"))
+
+
+def seed_command(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load any CSV datasets by their headers, with inferred types."""
+    delivery, overrides = Delivery.from_folder(spark, args.csv, args.datasets), seeds.OVERRIDES | dict(args.type)
+    return seeds.load_seeds(Warehouse(spark, args.target), delivery, overrides, args.min_share, args.strict)
+
+
+def sql_command(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a query on the stored tables and staging views, which go by their names."""
+    open_warehouse(spark, args.target)
+    return _written(spark.sql(args.query), args.output)
 
 
 def run_command(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -51,17 +70,18 @@ def run_command(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def check_command(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the assertions on staging and on the stored marts."""
-    warehouse = Warehouse(spark, args.target)
+    warehouse = open_warehouse(spark, args.target)
     staged, marts = _staged(spark, args), Marts.read(warehouse)
-    for name, rows in marts._asdict().items():
-        rows.createOrReplaceTempView(name)
     custom = [Check("custom", "", path.stem, spark.sql(path.read_text())) for path in args.custom]
     return run_assertions(warehouse, staged, marts, custom, args.strict).results.orderBy("passed", "model")
 
 
 def snapshot_command(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add one run to the status snapshot."""
-    warehouse, updates = Warehouse(spark, args.target), _staged(spark, args).investor_status_updates
+    """Add one run to the status snapshot, or with --extract to the snapshot of the register."""
+    warehouse = Warehouse(spark, args.target)
+    if args.extract:
+        return take_register_snapshot(warehouse, spark.read.parquet(args.extract), args.run_time)
+    updates = _staged(spark, args).investor_status_updates
     if args.by_update_time:
         return take_timed_snapshot(warehouse, updates)
     return take_status_snapshot(warehouse, updates, args.run_time)
@@ -86,11 +106,56 @@ def merge_command(spark: SparkSession, args: Namespace) -> None:
         merge_batch(warehouse, rows, args.batch)
 
 
+def upsert_command(spark: SparkSession, args: Namespace) -> None:
+    """Update or insert a table's rows by key."""
+    table, delta = Warehouse(spark, args.target)[args.table], spark.read.parquet(args.delta)
+    if args.newest_by:
+        merging.upsert_newest(table, delta, args.key, args.newest_by, args.partition_by)
+    else:
+        merging.merge(table, delta, args.key, partition_by=args.partition_by)
+
+
+def update_command(spark: SparkSession, args: Namespace) -> None:
+    """Overwrite some columns in the rows of a table that the delta matches by key."""
+    assignments = {name: F.col("source")[name] for name in args.set}
+    merging.update(Warehouse(spark, args.target)[args.table], spark.read.parquet(args.delta), args.key, assignments)
+
+
+def append_command(spark: SparkSession, args: Namespace) -> None:
+    """Add rows to a table, once, without rewriting the stored ones."""
+    table, delta = Warehouse(spark, args.target)[args.table], spark.read.parquet(args.delta)
+    if args.key:
+        merging.append_unseen(table, delta, args.key)
+    else:
+        table.append(delta, args.batch)
+
+
+def restate_command(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply new, late and corrected transactions to the monthly totals, and list the groups that changed."""
+    return restate_monthly_totals(Warehouse(spark, args.target), spark.read.parquet(args.delta), args.batch).totals
+
+
+def revise_command(spark: SparkSession, args: Namespace) -> None:
+    """Revise the milestones of the commitments that newly landed transactions touch."""
+    revise_lifecycle(Warehouse(spark, args.target), spark.read.parquet(args.delta))
+
+
+def refresh_command(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply newly landed transactions and status updates, and report what changed in each table."""
+    delta = RawTables(spark, args.source).several("fund_transactions", "investor_status_updates")
+    return refresh(Warehouse(spark, args.target), *delta.values(), args.batch)
+
+
+def freshness_command(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Warn about sources whose newest load is too old."""
+    return source_freshness(spark, args.source, args.now, args.warn_after_hours)
+
+
 def compact_command(spark: SparkSession, args: Namespace) -> None:
-    """Fold a table's appends and merges into one copy, and print the folders it no longer needs."""
+    """Rewrite a table's many small folders, and print the ones that it needs from now on."""
     table = Warehouse(spark, args.target)[args.table]
     table.compact()
-    print(*table.superseded_folders(), sep="\n")
+    print(*table.live_folders(), sep="\n")
 
 
 def stream_command(spark: SparkSession, args: Namespace) -> None:
@@ -106,11 +171,20 @@ def job_command(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a single job on a folder of landed raw tables."""
     job = JOBS[args.name]
     options = {name: value for name, value in vars(args).items() if name in inspect.signature(job).parameters}
-    result = job(spark, **options)
-    if args.output:
-        result.write.parquet(args.output)
-        return spark.read.parquet(args.output)
-    return result
+    return _written(job(spark, **options), args.output)
+
+
+def _written(result: DataFrame, output: str | None) -> DataFrame:
+    if output is None:
+        return result
+    result.write.parquet(output)
+    return result.sparkSession.read.parquet(output)
+
+
+def _override(option: str) -> tuple[tuple[str, str], str]:
+    place, data_type = option.rsplit("=", 1)
+    dataset, column = place.split(".", 1)
+    return (dataset, column), data_type
 
 
 def _delivery(spark: SparkSession, args: Namespace) -> Delivery:
@@ -122,7 +196,8 @@ def _delivery(spark: SparkSession, args: Namespace) -> Delivery:
 def _staged(spark: SparkSession, args: Namespace) -> Staged:
     if args.source:
         return publish_staging(landed(RawTables(spark, args.source)))
-    return stored_staging(Warehouse(spark, args.target))
+    warehouse = Warehouse(spark, args.target)
+    return Staged.of({dataset.name: warehouse[dataset.raw_table].read() for dataset in DATASETS})
 
 
 def _described(function: Callable) -> dict[str, str]:
@@ -141,9 +216,29 @@ def _add_job_options(parser: ArgumentParser, job: Callable) -> None:
         elif parameter.annotation is bool:
             parser.add_argument(option, action="store_true")
         elif parameter.annotation in _OPTION_TYPES:
-            default = utc_now() if name == "now" else parameter.default
             read = _OPTION_TYPES[parameter.annotation]
-            parser.add_argument(option, type=read, default=default, help="default: %(default)s")
+            parser.add_argument(option, type=read, default=parameter.default, help="default: %(default)s")
+
+
+def _add_delta_commands(add: Callable[[str, Callable], ArgumentParser]) -> None:
+    upserting, updating = add("upsert", upsert_command), add("update", update_command)
+    appending, restating = add("append", append_command), add("restate", restate_command)
+    refreshing = add("refresh", refresh_command)
+    for sub in upserting, updating, appending, restating, add("revise", revise_command):
+        sub.add_argument("--delta", required=True, help="the new rows, as Parquet")
+    for sub in upserting, updating, appending:
+        sub.add_argument("table")
+    for sub in upserting, updating:
+        sub.add_argument("--key", nargs="+", required=True, help="the columns that identify a row")
+    upserting.add_argument("--newest-by", help="a column whose greatest value wins, also against the stored row")
+    upserting.add_argument("--partition-by", help="a column or an SQL expression, if the table is new")
+    updating.add_argument("--set", nargs="+", required=True, help="the columns to overwrite")
+    once = appending.add_mutually_exclusive_group(required=True)
+    once.add_argument("--key", nargs="+", help="add only the keys that the table lacks")
+    once.add_argument("--batch", help="add all rows, once for this name")
+    refreshing.add_argument("--source", required=True, help="folder of the newly landed raw tables")
+    for sub in restating, refreshing:
+        sub.add_argument("--batch", required=True, help="a name for the run; repeat a stopped run under its name")
 
 
 def make_parser() -> ArgumentParser:
@@ -170,9 +265,26 @@ def make_parser() -> ArgumentParser:
     for sub in building, snapshotting:
         sub.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, UTC")
     snapshotting.add_argument("--by-update-time", action="store_true", help="detect change by time, not by value")
-    loading.add_argument("--strict", action="store_true", help="exit with 1 if a line is malformed")
+    snapshotting.add_argument("--extract", help="a full extract of the register, as Parquet; absent investors close")
+    loading.add_argument("--strict", action="store_true", help="exit with 1 if a line or a header is wrong")
     testing.add_argument("--custom", type=Path, nargs="+", default=[], help="SQL files that select violations")
 
+    seeding = add("seed", seed_command)
+    seeding.add_argument("datasets", nargs="+", help="names that the files start with or lie under")
+    seeding.add_argument("--csv", required=True, help="folder of CSV files")
+    seeding.add_argument("--type", type=_override, action="append", default=[], metavar="DATASET.COLUMN=TYPE")
+    seeding.add_argument("--min-share", type=float, default=seeds.MIN_SHARE, help="of fields that must fit a type")
+    seeding.add_argument("--strict", action="store_true", help="exit with 1 at a broken line or a misfit field")
+    querying = add("sql", sql_command)
+    querying.add_argument("query")
+    querying.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+    freshness = commands.add_parser("freshness", **_described(freshness_command))
+    freshness.set_defaults(command=freshness_command)
+    freshness.add_argument("--source", required=True, help="folder of landed raw tables")
+    freshness.add_argument("--now", type=datetime.fromisoformat, default=utc_now(), help="default: now, UTC")
+    freshness.add_argument("--warn-after-hours", type=float, default=24)
+
+    _add_delta_commands(add)
     add("extend", extend_command).add_argument("--source", required=True, help="folder of landed raw tables")
     merging = add("merge", merge_command)
     merging.add_argument("--source", required=True, help="folder that holds incoming_batch.parquet")

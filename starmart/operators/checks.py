@@ -1,17 +1,31 @@
-"""Data assertions. Each is a query for the rows that violate it, and passes when there are none.
+"""Data assertions: queries for the rows that violate one, and a report that counts the failures of many.
 
 Only `not_null` is concerned with nulls, except that `grain` treats null keys as a group.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from starmart.operators.joins import lookup, union_all
 
+# The ways to count failures, over the groups of a check's rows by its key.
+_FAILURES = {
+    "rows": "sum(n)",
+    "keys": "count_if(n > 0)",
+    "repeated_keys": "count_if(n > 1)",
+    "repeated_values": "count_if(n > 1 AND (number IS NOT NULL OR text IS NOT NULL))",
+    "orphans": "sum(IF(in_parent, 0, n))",
+}
+# By default JSON keeps only milliseconds, which would make different times look like one key.
+_EXACT_TIMES = "map('timestampFormat', 'y-M-d H:m:s.SSSSSSXXXXX', 'timestampNTZFormat', 'y-M-d H:m:s.SSSSSS')"
+
 
 def grain(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values held by more than one row, with their number of rows `n`."""
@@ -20,8 +34,7 @@ def grain(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def unique(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values held by more than one row, with their number of rows `n`."""
-    # Nulls are dropped after counting, so that a grain check on the same column shares the shuffle.
-    return grain(rows, [column]).where(F.when(F.col(column).isNotNull(), F.col("n")) > 1)
+    return grain(rows.where(F.col(column).isNotNull()), [column])
 
 
 def not_null(rows: DataFrame, column: str) -> DataFrame:
@@ -42,13 +55,20 @@ def relationships(rows: DataFrame, column: str, parent: DataFrame, parent_column
 
 @dataclass(frozen=True)
 class Check:
-    """A named assertion. Each violating row is one failure, or as many as its `weight` column says."""
+    """A named assertion. Given only `rows`, each of them is one failure.
+
+    Otherwise the rows that meet `where` are grouped by `key`, which a `parent` has too, and
+    `failures` names what is counted.
+    """
 
     model: str
     column: str
     name: str
-    violations: DataFrame
-    weight: str | None = None
+    rows: DataFrame
+    where: Column | None = None
+    key: tuple[str, ...] = ()
+    parent: DataFrame | None = None
+    failures: str = "rows"
 
 
 @dataclass(frozen=True)
@@ -59,25 +79,25 @@ class Expect:
     rows: DataFrame
 
     def unique(self, column: str) -> Check:
-        return Check(self.model, column, "unique", unique(self.rows, column))
+        return Check(self.model, column, "unique", self.rows, key=(column,), failures="repeated_values")
 
     def not_null(self, column: str) -> Check:
-        return Check(self.model, column, "not_null", not_null(self.rows, column))
+        return Check(self.model, column, "not_null", self.rows, F.isnull(column))
 
     def identifiers(self, *columns: str) -> list[Check]:
         """Each column on its own is unique and never null."""
         return [check for column in columns for check in (self.unique(column), self.not_null(column))]
 
     def accepted_values(self, column: str, values: Sequence[str]) -> Check:
-        return Check(self.model, column, "accepted_values", accepted_values(self.rows, column, values))
+        unlisted = ~F.col(column).isin(*values)
+        return Check(self.model, column, "accepted_values", self.rows, unlisted, (column,), failures="keys")
 
     def relationships(self, column: str, parent: DataFrame) -> Check:
-        """The parent has a column of the same name. Rows are counted per value before the join."""
-        counts = self.rows.groupBy(column).agg(F.count("*").alias("n"))
-        return Check(self.model, column, "relationships", relationships(counts, column, parent, column), "n")
+        """The parent has a column of the same name and type."""
+        return Check(self.model, column, "relationships", self.rows, F.isnotnull(column), (column,), parent, "orphans")
 
     def grain(self, *key: str) -> Check:
-        return Check(self.model, ", ".join(key), "grain", grain(self.rows, key))
+        return Check(self.model, ", ".join(key), "grain", self.rows, key=key, failures="repeated_keys")
 
 
 class ChecksFailed(Exception):
@@ -108,26 +128,52 @@ class CheckReport:
 
 
 def evaluate(checks: Sequence[Check]) -> CheckReport:
-    """Count the `failures` of all checks in one query, so that Spark runs them side by side."""
-    labels = F.lit([[check.model, check.column, check.name] for check in checks])[F.col("id")]
-    counted = [
-        check.violations.select(
-            F.lit(index).alias("id"), (F.col(check.weight) if check.weight else F.lit(1)).alias("failures")
-        )
-        for index, check in enumerate(checks)
-    ]
-    spark = checks[0].violations.sparkSession
-    zeros = spark.range(len(checks), numPartitions=1).withColumn("failures", F.lit(0))
-    totals = union_all([zeros, *counted]).groupBy("id").agg(F.sum("failures").alias("failures"))
-    return CheckReport(
-        totals.select(
-            labels[0].alias("model"),
-            labels[1].alias("column_name"),
-            labels[2].alias("check_name"),
-            "failures",
-            (F.col("failures") == 0).alias("passed"),
-        )
+    """Count the `failures` of all checks with one scan of each table, one large shuffle and no join.
+
+    Every check is a *tally* of rows by key, and checks that would tally the same share one. A row
+    is entered in all tallies of its table as it is read. A parent's keys are entered in its child's
+    tally, where they count no rows. Hot keys are summed before the shuffle.
+    """
+    tallies: dict[tuple, list[Check]] = defaultdict(list)
+    for check in checks:
+        tallies[id(check.rows), id(check.where), check.key, id(check.parent)].append(check)
+
+    entries: dict[DataFrame, list[Column]] = defaultdict(list)
+    for tally, (check, *_) in enumerate(tallies.values()):
+        entry = _entry(tally, check.rows, check.key, n=1)
+        entries[check.rows].append(entry if check.where is None else F.when(check.where, entry))
+        if check.parent is not None:
+            entries[check.parent].append(_entry(tally, check.parent, check.key, n=0))
+    entered = [rows.select(F.stack(F.lit(len(own)), *own).alias("entry")) for rows, own in entries.items()]
+    blanks = checks[0].rows.sparkSession.range(len(tallies), numPartitions=1).selectExpr("int(id) AS tally", "0 AS n")
+    counts = (
+        union_all([union_all(entered).where("entry IS NOT NULL").select("entry.*"), blanks])
+        .groupBy("tally", "number", "text")
+        .agg(F.sum("n").alias("n"), (F.min("n") == 0).alias("in_parent"))
+        .groupBy("tally")
+        .agg(F.expr("map(" + ", ".join(f"'{name}', {count}" for name, count in _FAILURES.items()) + ") AS counts"))
+    )
+
+    labels = [[[check.model, check.column, check.name, check.failures] for check in own] for own in tallies.values()]
+    own_labels = F.from_json(F.lit(json.dumps(labels)), "array<array<array<string>>>")[F.col("tally")]
+    results = counts.select("counts", F.explode(own_labels).alias("label")).selectExpr(
+        "label[0] AS model", "label[1] AS column_name", "label[2] AS check_name", "counts[label[3]] AS failures"
     )
+    return CheckReport(results.withColumn("passed", F.col("failures") == 0))
+
+
+def _entry(tally: int, rows: DataFrame, key: Sequence[str], n: int) -> Column:
+    """Keys of all types share two fields: a single integer goes in `number`, and all else in `text`."""
+    columns, number, text = ", ".join(f"`{name}`" for name in key), "NULL", "NULL"
+    if len(key) > 1:
+        text = f"to_json(struct({columns}), {_EXACT_TIMES})"
+    elif key and isinstance(rows.schema[key[0]].dataType, IntegralType):
+        number = columns
+    elif key and isinstance(rows.schema[key[0]].dataType, StringType):
+        text = columns
+    elif key:
+        text = f"nullif(to_json(struct({columns}), {_EXACT_TIMES}), '{{}}')"
+    return F.expr(f"struct({tally} AS tally, bigint({number}) AS number, string({text}) AS text, {n} AS n)")
 
 
 def require_identifiers(model: str, columns: Sequence[str], rows: DataFrame) -> None:

@@ -6,19 +6,36 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import join_on
 from starmart.operators.ranking import latest_per_key
 
 
-def upsert(
-    target: DataFrame, delta: DataFrame, key: Sequence[str], latest_by: Sequence[str] = ()
-) -> DataFrame:
+def upsert(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace or add whole rows by key, so that applying a delta twice changes nothing.
 
-    `delta` must hold one row per key, unless `latest_by` says which of several wins.
+    `delta` must hold one row per key.
+    """
+    return join_on(target, delta.select(*key), key, "left_anti", match_nulls=True).unionByName(delta)
+
+
+def with_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add to each batch row the columns of the stored row with its key, or nulls. Keys are unique on both sides.
+
+    A left join cannot broadcast its left side, so the stored table is narrowed to the batch's keys
+    first. A small batch then costs a scan of the table and not a shuffle.
     """
-    untouched = lookup(target, delta.select(*key), key, "left_anti", match_nulls=True)
-    return untouched.unionByName(latest_per_key(delta, key, latest_by) if latest_by else delta)
+    return join_on(batch, _touched(stored, batch, key), key, match_nulls=True)
+
+
+def unseen_rows(stored: DataFrame | None, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The batch rows, one per key, whose key is not stored yet."""
+    if stored is None:
+        return batch
+    return join_on(batch, _touched(stored.select(*key), batch, key), key, "left_anti", match_nulls=True)
+
+
+def _touched(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    return join_on(stored, batch.select(*key), key, "left_semi", match_nulls=True)
 
 
 def updated_rows(
@@ -27,9 +44,9 @@ def updated_rows(
     """The target rows that an UPDATE ... FROM changes, with their new values.
 
     `source` has one row per key. Expressions name its columns as `source.<column>` and those of
-    the target plainly. Pass the result to `upsert` or to `Table.merge`.
+    the target plainly. Pass the result to `upsert` or to `merging.merge`.
     """
-    matched = lookup(target, source.select(*key, F.struct("*").alias("source")), key, "inner")
+    matched = join_on(target, source.select(*key, F.struct("*").alias("source")), key, "inner")
     columns = [assignments.get(name, F.col(name)).alias(name) for name in target.columns]
     return matched.where(where).select(*columns)
 
@@ -73,7 +90,7 @@ def _displacing(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], sequence: str, columns: Sequence[str]
 ) -> DataFrame:
     """The newer rows, whose key is never null, with `columns` of the row they displace in `_stored`."""
-    # As in `with_keys`, a small batch is broadcast here and spares the stored table a shuffle.
+    # As in `with_stored`, a small batch is broadcast here and spares the stored table a shuffle.
     touched = stored.join(batch.select(*key).distinct(), list(key), "left_semi")
     return (
         latest_per_key(batch, key, [sequence])
@@ -89,4 +106,4 @@ def add_to_totals(totals: DataFrame | None, increments: DataFrame, key: Sequence
     measures = [name for name in increments.columns if name not in key]
     before = totals.select(*key, F.struct(*measures).alias("_before"))
     sums = {name: F.col(name) + F.coalesce(F.col("_before")[name], F.lit(0)) for name in measures}
-    return lookup(increments, before, key, match_nulls=True).withColumns(sums).drop("_before")
+    return with_stored(increments, before, key).withColumns(sums).drop("_before")

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the left side."""
 
+import warnings
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -7,26 +8,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from starmart.session import SETTINGS, hot_key_obstacles
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def join_on(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", match_nulls: bool = False
+) -> DataFrame:
+    """A plain join on equal `key` columns that keeps the column order of `rows`. Use it where no key is hot."""
+    twins = {name: f"_lookup_{name}" for name in key}
+    return _join(rows, table, twins, [(F.col(name), F.col(twin)) for name, twin in twins.items()], how, match_nulls)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
-    """Join `table` to `rows` on equal `key` columns, keeping the column order of `rows`.
+    """`join_on` for `rows` in which one key may be hot. Warns if the session's settings would not split it.
 
     Spark broadcasts `table` if its size allows. Otherwise adaptive execution splits an oversized
     key of `rows` over many tasks, but only if the join shares its shuffles with no step before or
     after it, such as a grouping by the same key. So the keys are compared as `least(k, k)` and
-    `greatest(k, k)`, which keeps their values and gives the join shuffles of its own.
-
-    Where both sides have few rows per key, a plain join is better, since it does share shuffles.
+    `greatest(k, k)`, which keeps their values and gives the join shuffles of its own. An inner join
+    compares them plainly as well, so that a filter on the table's key still reaches the scan of `rows`.
     """
+    if obstacles := hot_key_obstacles(rows.sparkSession):
+        advice = ", ".join(f"{name}={SETTINGS[name]}" for name in obstacles)
+        warnings.warn(f"a hot key would be joined by a single task; set {advice}", RuntimeWarning, stacklevel=2)
     twins = {name: f"_lookup_{name}" for name in key}
     pairs = [(F.least(name, name), F.greatest(twin, twin)) for name, twin in twins.items()]
+    if how == "inner":
+        pairs += [(F.col(name), F.col(twin)) for name, twin in twins.items()]
+    return _join(rows, table, twins, pairs, how, match_nulls)
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, twins: dict[str, str], pairs: Sequence[tuple], how: str, match_nulls: bool
+) -> DataFrame:
     condition = [left.eqNullSafe(right) if match_nulls else left == right for left, right in pairs]
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 

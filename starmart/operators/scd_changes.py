@@ -1,7 +1,7 @@
 """Keeping a type 2 history up to date without rebuilding it.
 
 These operators return only the versions that have to be written, identified by key and
-`valid_from`. `upsert` applies them to a DataFrame and `Table.merge` to a stored table.
+`valid_from`. `upsert` applies them to a DataFrame and `merging.merge` to a stored table.
 """
 
 from collections.abc import Sequence

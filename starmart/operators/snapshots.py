@@ -2,10 +2,11 @@
 
 A snapshot has the source's columns, then `scd_id`, `valid_from` and `valid_to`, which is null
 while the version is open. It sees only what is there at each run, so A, B, A between two runs
-leaves no trace, and a key that leaves the source stays open. Rows without a key are ignored.
+leaves no trace. Rows without a key are ignored.
 
-Both strategies take the stored snapshot (None on the first run) and one source row per key. They
-return the versions to write, identified by key and `valid_from`.
+Every strategy takes the stored snapshot (None on the first run) and one source row per key. It
+returns the versions to write, identified by key and `valid_from`. With `keep_unchanged` the open
+versions that stay as they are come too, so that the result can replace all open versions.
 """
 
 from collections.abc import Sequence
@@ -24,22 +25,34 @@ def changes_by_value(
     key: Sequence[str],
     checked: Sequence[str],
     run_time: datetime,
+    close_absent: bool = False,
+    keep_unchanged: bool = False,
 ) -> DataFrame:
-    """Open a version at `run_time` for each key that is new or whose `checked` columns differ."""
-    differs = F.struct(*checked) != F.struct(*(f"_open.{name}" for name in checked))
-    return _changes(snapshot, source, key, wall_clock(run_time), differs)
+    """Open a version at `run_time` for each key that is new or whose `checked` columns differ.
+
+    A key that has left the source stays open, unless `close_absent` is set. Versions then have an
+    `end_reason`, 'changed' or 'deleted', and a key that comes back opens a version after a gap.
+    """
+    new, old = (F.struct(*(f"{side}.{name}" for name in checked)) for side in ("_new", "_open"))
+    return _changes(snapshot, source, key, wall_clock(run_time), new != old, close_absent, keep_unchanged)
 
 
 def changes_by_time(
-    snapshot: DataFrame | None, source: DataFrame, key: Sequence[str], updated_at: str
+    snapshot: DataFrame | None, source: DataFrame, key: Sequence[str], updated_at: str, keep_unchanged: bool = False
 ) -> DataFrame:
     """Open a version at `updated_at` for each key that is new or was updated since its open version."""
     dated = source.where(F.col(updated_at).isNotNull())
-    return _changes(snapshot, dated, key, F.col(updated_at), F.lit(True))
+    return _changes(snapshot, dated, key, F.col(updated_at), F.lit(True), False, keep_unchanged)
 
 
 def _changes(
-    snapshot: DataFrame | None, source: DataFrame, key: Sequence[str], start: Column, differs: Column
+    snapshot: DataFrame | None,
+    source: DataFrame,
+    key: Sequence[str],
+    start: Column,
+    differs: Column,
+    close_absent: bool,
+    keep_unchanged: bool,
 ) -> DataFrame:
     started = source.dropna(subset=list(key)).withColumn("valid_from", start)
     candidates = started.select(
@@ -47,17 +60,24 @@ def _changes(
         surrogate_key(*key, "valid_from").alias("scd_id"),
         "valid_from",
         F.lit(None).cast(started.schema["valid_from"].dataType).alias("valid_to"),
+        *([F.lit(None).cast("string").alias("end_reason")] if close_absent else []),
     )
     if snapshot is None:
         return candidates
 
-    version, stored = F.struct(*candidates.columns), F.col("_open")
-    open_versions = snapshot.where(F.col("valid_to").isNull()).select(*key, version.alias("_open"))
+    version, new, stored = F.struct(*candidates.columns), F.col("_new"), F.col("_open")
+
+    def closed(end: Column, reason: str) -> Column:
+        ended = stored.withField("valid_to", end)
+        return ended.withField("end_reason", F.lit(reason)) if close_absent else ended
+
     # Time only moves forward, which makes a repeated or an overtaken run harmless.
-    supersedes = differs & (F.col("valid_from") > stored["valid_from"])
-    closed = stored.withField("valid_to", F.col("valid_from"))
-    return (
-        candidates.join(open_versions, list(key), "left")
-        .where(stored.isNull() | supersedes)
-        .select(F.inline(F.when(stored.isNull(), F.array(version)).otherwise(F.array(closed, version))))
-    )
+    supersedes = differs & (new["valid_from"] > stored["valid_from"])
+    outcome = F.when(stored.isNull(), F.array(new)).when(supersedes, F.array(closed(new["valid_from"], "changed"), new))
+    if close_absent:
+        outcome = outcome.when(new.isNull() & (start > stored["valid_from"]), F.array(closed(start, "deleted")))
+    if keep_unchanged:
+        outcome = outcome.otherwise(F.array(stored))
+    open_versions = snapshot.where(F.col("valid_to").isNull()).select(*key, version.alias("_open"))
+    paired = candidates.select(*key, version.alias("_new")).join(open_versions, list(key), "full")
+    return paired.select(F.inline(outcome))

@@ -12,9 +12,6 @@ from starmart.operators.joins import lookup, union_all
 
 SUNDAY, SATURDAY = 0, 6
 
-# The days from 0001-01-01 to 9999-12-31, which are all that a YYYYMMDD key can name.
-MAX_CALENDAR_DAYS = 3_652_059
-
 
 @dataclass(frozen=True)
 class KeyLookup:
@@ -32,19 +29,11 @@ def dimension(rows: DataFrame, key: str, natural_key: Sequence[str], attributes:
 
 
 def calendar(*dated: tuple[DataFrame, str]) -> DataFrame:
-    """One row per day from the earliest to the latest value of the given date columns.
-
-    Without any date there are no rows. A range of more than `MAX_CALENDAR_DAYS` is an error, so
-    the calendar stays small enough to broadcast whatever the size of the facts.
-    """
+    """One row per day from the earliest to the latest value of the given date columns, and none without any."""
     days = union_all(rows.select(F.col(column).alias("date_day")) for rows, column in dated)
     bounds = days.agg(F.min("date_day").alias("first_day"), F.max("date_day").alias("last_day"))
-    span = F.when(
-        F.datediff("last_day", "first_day") >= MAX_CALENDAR_DAYS,
-        F.raise_error("the dates span more than 9,999 years"),
-    ).otherwise(F.sequence("first_day", "last_day"))
     day_of_week = F.dayofweek("date_day") - 1
-    return bounds.select(F.explode(span).alias("date_day")).select(
+    return bounds.select(F.explode(F.sequence("first_day", "last_day")).alias("date_day")).select(
         date_key("date_day").alias("date_key"),
         "date_day",
         F.year("date_day").alias("year"),

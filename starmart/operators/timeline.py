@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import join_on
 from starmart.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -98,7 +98,7 @@ class Timeline:
             .where("_crosses")
             .select(*self.key, _SLICE, _CARRIED)
         )
-        return lookup(rows, F.broadcast(crossings), [*self.key, _SLICE], match_nulls=True)
+        return join_on(rows, F.broadcast(crossings), [*self.key, _SLICE], match_nulls=True)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.key, *([_SLICE] if self.sliced else [])).orderBy(*self.order)

@@ -1,6 +1,7 @@
 """The investor dimension in every slowly changing type, and the questions that type 2 answers."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.operators import scd
 from starmart.operators.joins import join_as_of, union_all
 from starmart.plans.raw import RawTables
+from starmart.session import concurrently
 from starmart.sources.tables import Warehouse
 
 INVESTOR_FEED = scd.Feed(
@@ -23,6 +25,8 @@ COMPARED = ("state", "accreditation")
 
 TYPE2_TABLE = "dim_investor_scd2"
 VERSION_KEY = ("investor_id", "valid_from")
+# The type 2 table is partitioned by this, so a merge rewrites the open versions and only adds to the closed ones.
+OPEN_APART = "is_current"
 
 # What merges and repairs keep beside the type 2 table. Rebuilding it starts them afresh.
 OBSERVATIONS_TABLE = "investor_observations"
@@ -45,8 +49,12 @@ def build_dimensions(warehouse: Warehouse, feed: DataFrame, *tables: str) -> dic
     """Create or replace some of the tables in `BUILDERS`. Returns them as stored."""
     if TYPE2_TABLE in tables:
         for name in OBSERVATIONS_TABLE, UNAPPLIED_TABLE, REPAIRS_TABLE:
-            warehouse[name].retire()
-    return warehouse.replace_all({name: BUILDERS[name](feed) for name in tables})
+            warehouse[name].drop()
+    writes = {
+        name: partial(warehouse[name].replace, BUILDERS[name](feed), OPEN_APART if name == TYPE2_TABLE else None)
+        for name in tables
+    }
+    return concurrently(warehouse.spark, writes)
 
 
 def _build_one(spark: SparkSession, source_dir: str, target_dir: str | None, table: str) -> DataFrame:

@@ -14,6 +14,7 @@ from starmart.plans.history.dimensions import (
     BUILDERS,
     INVESTOR_FEED,
     OBSERVATIONS_TABLE,
+    OPEN_APART,
     REPAIRS_TABLE,
     TYPE2_TABLE,
     UNAPPLIED_TABLE,
@@ -21,7 +22,8 @@ from starmart.plans.history.dimensions import (
     build_dimensions,
 )
 from starmart.plans.raw import RawTables
-from starmart.sources.tables import DELETED, Warehouse
+from starmart.sources.merging import DELETED, merge
+from starmart.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -51,15 +53,14 @@ def merge_batch(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
     warehouse[UNAPPLIED_TABLE].append(plan.unapplied, batch)
     if warehouse[OBSERVATIONS_TABLE].exists():
         warehouse[OBSERVATIONS_TABLE].append(ranked(rows, "incoming_batch"), batch)
-    history.merge(plan.versions, VERSION_KEY, batch)
+    merge(history, plan.versions, VERSION_KEY, batch, within=F.col("is_current"))
 
 
 def repair_history(warehouse: Warehouse, rows: DataFrame, batch: str) -> DataFrame:
     """Fold `ranked` observations of any date into the stored history, and return what changed.
 
-    All observations are kept in `investor_observations`. Only investors in the batch are rebuilt,
-    and only versions that differ are written. The changes are logged before they are applied, so
-    a retry applies and returns the same ones.
+    All observations are kept in `investor_observations`. Only investors in the batch are rebuilt.
+    The changes are logged before they are applied, so a retry applies and returns the same ones.
     """
     observations, history = warehouse[OBSERVATIONS_TABLE], warehouse[TYPE2_TABLE]
     if history.exists() and not observations.exists():
@@ -68,7 +69,7 @@ def repair_history(warehouse: Warehouse, rows: DataFrame, batch: str) -> DataFra
     changes = plan_repair(history.read_if_exists(), observations.read(), arrived, RANKED_FEED)
     logged = warehouse[REPAIRS_TABLE].append(changes, batch)
     versions = logged.withColumn(DELETED, F.col("action") == "deleted").drop("action")
-    history.merge(versions, VERSION_KEY, f"{batch}-repair")
+    merge(history, versions, VERSION_KEY, f"{batch}-repair", OPEN_APART)
     return logged
 
 

@@ -4,14 +4,18 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.functions.dates import wall_clock
+from starmart.operators.ranking import latest_per_key
 from starmart.operators.snapshots import changes_by_time, changes_by_value
 from starmart.plans.intermediate import current_statuses
 from starmart.plans.raw import RawTables, loaded_before
-from starmart.sources.tables import Warehouse
+from starmart.sources.tables import Table, Warehouse
 
 STATUS_SNAPSHOT = "investor_status_snapshot"
 TIMED_STATUS_SNAPSHOT = "investor_status_snapshot_by_time"
+REGISTER_SNAPSHOT = "investor_register_snapshot"
 YEARLY_RUNS = tuple(datetime(year, 1, 1) for year in (2023, 2024, 2025, 2026))
 
 _KEY = ["investor_id"]
@@ -21,23 +25,39 @@ def _present_statuses(updates: DataFrame) -> DataFrame:
     return current_statuses(updates).select("investor_id", "status", "updated_at")
 
 
+def _store_run(table: Table, versions: DataFrame, batch: str | None = None) -> DataFrame:
+    """Open and closed versions lie apart. One write replaces the open ones and adds to the closed ones."""
+    table.append(versions, batch, partition_by="IF(valid_to IS NULL, 'open', 'closed')", replacing=["open"])
+    return table.read()
+
+
+def _run_by_value(table: Table, statuses: DataFrame, run_time: datetime, close_absent: bool) -> DataFrame:
+    batch = f"run-{run_time:%Y%m%dT%H%M%S%f}"
+    if batch <= (table.last_batch() or ""):
+        return table.read()
+    stored = table.read_if_exists()
+    versions = changes_by_value(stored, statuses, _KEY, ["status"], run_time, close_absent, keep_unchanged=True)
+    return _store_run(table, versions, batch)
+
+
 def take_status_snapshot(warehouse: Warehouse, updates: DataFrame, run_time: datetime) -> DataFrame:
     """One run that opens a version, from `run_time`, wherever the status differs from the stored one.
 
-    Returns the snapshot after the run. Repeating a run changes nothing.
+    Returns the snapshot after the run. A repeated or an overtaken run changes nothing.
     """
-    table = warehouse[STATUS_SNAPSHOT]
-    changes = changes_by_value(table.read_if_exists(), _present_statuses(updates), _KEY, ["status"], run_time)
-    table.merge(changes, [*_KEY, "valid_from"], batch=f"run-{run_time:%Y%m%dT%H%M%S%f}")
-    return table.read()
+    return _run_by_value(warehouse[STATUS_SNAPSHOT], _present_statuses(updates), run_time, close_absent=False)
+
+
+def take_register_snapshot(warehouse: Warehouse, extract: DataFrame, run_time: datetime) -> DataFrame:
+    """As `take_status_snapshot` for a full extract of the register: whoever it lacks has been deleted."""
+    listed = latest_per_key(extract.select("investor_id", "status", "updated_at"), _KEY, ["updated_at", "status"])
+    return _run_by_value(warehouse[REGISTER_SNAPSHOT], listed, run_time, close_absent=True)
 
 
 def take_timed_snapshot(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """One run that opens a version, from `updated_at`, wherever the current update is a newer one."""
-    table = warehouse[TIMED_STATUS_SNAPSHOT]
-    changes = changes_by_time(table.read_if_exists(), _present_statuses(updates), _KEY, "updated_at")
-    table.merge(changes, [*_KEY, "valid_from"])
-    return table.read()
+    table, statuses = warehouse[TIMED_STATUS_SNAPSHOT], _present_statuses(updates)
+    return _store_run(table, changes_by_time(table.read_if_exists(), statuses, _KEY, "updated_at", keep_unchanged=True))
 
 
 def _seen_by_each_run(updates: DataFrame, run_times: Sequence[datetime]) -> dict[datetime, DataFrame]:
@@ -70,3 +90,13 @@ def snapshot_timestamp(
     for seen in _seen_by_each_run(updates, run_times).values():
         take_timed_snapshot(warehouse, seen)
     return warehouse[TIMED_STATUS_SNAPSHOT].read().select("investor_id", "status", "valid_from", "valid_to")
+
+
+def snapshot_hard_deletes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Backfill the snapshot of the investor register with one run per extract, closing those who have left."""
+    extracts, warehouse = RawTables(spark, source_dir)["investor_status_extracts"], Warehouse(spark, target_dir)
+    for (run_time,) in extracts.select("extracted_at").distinct().orderBy("extracted_at").toLocalIterator():
+        take_register_snapshot(warehouse, extracts.where(F.col("extracted_at") == wall_clock(run_time)), run_time)
+    if not warehouse[REGISTER_SNAPSHOT].exists():
+        return take_register_snapshot(warehouse, extracts, datetime(1970, 1, 1))
+    return warehouse[REGISTER_SNAPSHOT].read()

@@ -119,3 +119,18 @@ SNAPSHOT_TIMESTAMP = f"""
 SELECT investor_id, first(status ORDER BY run_time) AS status, updated_at AS valid_from,
     lead(updated_at) OVER (PARTITION BY investor_id ORDER BY updated_at) AS valid_to
 FROM ({_STATUS_AT_EACH_RUN}) WHERE updated_at IS NOT NULL GROUP BY investor_id, updated_at"""
+
+SNAPSHOT_HARD_DELETES = """
+WITH runs AS (
+    SELECT extracted_at, row_number() OVER times AS run, lead(extracted_at) OVER times AS next_run
+    FROM (SELECT DISTINCT extracted_at FROM investor_status_extracts) WINDOW times AS (ORDER BY extracted_at)
+), listed AS (
+    SELECT *, run - row_number() OVER (PARTITION BY investor_id, status ORDER BY run) AS stretch,
+        lead(run) OVER (PARTITION BY investor_id ORDER BY run) = run + 1 AS is_listed_next
+    FROM (SELECT DISTINCT * FROM investor_status_extracts) JOIN runs USING (extracted_at)
+)
+SELECT investor_id, status, first(updated_at ORDER BY run) AS updated_at,
+    md5(investor_id || '-' || min(extracted_at)) AS scd_id, min(extracted_at) AS valid_from,
+    last(next_run ORDER BY run) AS valid_to,
+    CASE WHEN valid_to IS NOT NULL THEN if(last(is_listed_next ORDER BY run), 'changed', 'deleted') END AS end_reason
+FROM listed GROUP BY investor_id, status, stretch"""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.sums import clipped
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, union_all
 from starmart.operators.timeline import Timeline
 from starmart.plans.intermediate import has_unlisted_type, latest_deliveries, with_fund
 from starmart.plans.raw import RawTables
@@ -91,12 +91,13 @@ def unusual_transactions(
     """Rank the transactions whose amount is far from normal for their investor, fund and type.
 
     The `score` is the distance in spreads, and all rows from `min_score` up are listed. Amounts are
-    meant to be positive, so a zero or a negative one scores at least that much.
+    meant to be positive, and it takes no model to doubt a zero or a negative one. Those follow the
+    ranking, without a rank or a score.
     """
     raw = RawTables(spark, source_dir)
     candidates = materialize(passing_rows(raw["fund_transactions"], raw["funds"]))
     amount, residual = F.col("amount"), F.col("residual")
-    score = F.greatest(F.when(amount != 0, F.abs(residual) / F.col("spread")), F.when(amount <= 0, min_score))
+    score = F.when(amount > 0, F.abs(residual) / F.col("spread"))
     reason = (
         F.when(amount < 0, "negative")
         .when(amount == 0, "zero")
@@ -109,6 +110,8 @@ def unusual_transactions(
         reason.alias("reason"),
         score.alias("score"),
     )
-    listed = scored.where(F.col("score") >= min_score).withColumn("_descending", -F.col("score"))
-    ranking = Timeline.of(listed, [], ["_descending", "transaction_id"])
-    return ranking.with_running_totals({"rank": F.lit(1)}).frame().select("rank", *scored.columns).sort("rank")
+    listed = materialize(scored.where((F.col("score") >= min_score) | (amount <= 0)))
+    learned = listed.where(amount > 0).withColumn("_descending", -F.col("score"))
+    ranked = Timeline.of(learned, [], ["_descending", "transaction_id"]).with_running_totals({"rank": F.lit(1)}).frame()
+    findings = union_all([ranked.select("rank", *scored.columns), listed.where(amount <= 0)])
+    return findings.sort(F.asc_nulls_last("rank"), "transaction_id")

@@ -1,6 +1,7 @@
 """Keeping a fitted model, and how well it did, in the warehouse."""
 
 import logging
+import warnings
 from collections.abc import Mapping
 from uuid import uuid4
 
@@ -25,3 +26,9 @@ def record_model(warehouse: Warehouse, name: str, path: str, metrics: Mapping[st
     record = warehouse.spark.range(1, numPartitions=1).select(F.lit(path).alias("path"), *figures)
     warehouse[f"{name}_model"].replace(record)
     log.info("%s: %s", name, dict(metrics))
+
+
+def warn_unless_converged(name: str, iterations: int, max_iterations: int) -> None:
+    """Spark returns a model that has used up its iterations like any other."""
+    if iterations >= max_iterations:
+        warnings.warn(f"{name} did not converge in {max_iterations} iterations", RuntimeWarning, stacklevel=2)

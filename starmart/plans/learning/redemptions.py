@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.returns import DAYS_PER_YEAR
 from starmart.operators.joins import lookup
 from starmart.plans.intermediate import with_fund
-from starmart.plans.learning.records import record_model, save_model
+from starmart.plans.learning.records import record_model, save_model, warn_unless_converged
 from starmart.plans.raw import RawTables
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import Warehouse
@@ -94,17 +94,23 @@ def _labelled(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"features": array_to_vector("features"), "label": F.col("redeemed").cast("double")})
 
 
-def fit(training: DataFrame) -> LogisticRegressionModel:
+def fit(training: DataFrame, max_iterations: int) -> LogisticRegressionModel:
     """Fit the model. One neutral example of each outcome keeps it defined for a book without history."""
     neutral = training.sparkSession.range(2, numPartitions=1).select(
         F.lit([0.0] * len(FEATURES)).alias("features"), (F.col("id") == 1).alias("redeemed")
     )
     examples = _labelled(training.select("features", "redeemed").unionByName(neutral))
-    return LogisticRegression(regParam=0.02, maxIter=50).fit(examples)
+    model = LogisticRegression(regParam=0.02, maxIter=max_iterations).fit(examples)
+    warn_unless_converged(MODEL, model.summary.totalIterations, max_iterations)
+    return model
 
 
 def redemption_propensity(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, cut_off: date = date(2024, 7, 1)
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    cut_off: date = date(2024, 7, 1),
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Each investor's probability of redeeming in the year from the cut-off, and whether they did.
 
@@ -112,9 +118,9 @@ def redemption_propensity(
     """
     raw, warehouse = RawTables(spark, source_dir), Warehouse(spark, target_dir)
     investors = materialize(investor_features(raw["fund_transactions"], raw["funds"], cut_off))
-    path = save_model(warehouse, MODEL, fit(investors.where("is_training")))
+    path = save_model(warehouse, MODEL, fit(investors.where("is_training"), max_iterations))
     scored = LogisticRegressionModel.load(path).transform(_labelled(investors.where("NOT is_training")))
-    area = None if scored.isEmpty() else BinaryClassificationEvaluator().evaluate(scored)
+    area = None if scored.isEmpty() else BinaryClassificationEvaluator(numBins=0).evaluate(scored)
     record_model(warehouse, MODEL, path, {"area_under_roc": area})
     # Digits beyond these reflect only the order in which tasks added up their sums.
     probability = F.round(vector_to_array("probability")[1], 6)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.sums import sums_by_category
 from starmart.operators.joins import lookup
 from starmart.plans.intermediate import with_fund
+from starmart.plans.learning.records import warn_unless_converged
 from starmart.plans.raw import ASSET_CLASSES, RawTables
 from starmart.session import concurrently
 from starmart.sources.scratch import materialize
@@ -33,7 +34,7 @@ def allocation_profiles(transactions: DataFrame, funds: DataFrame) -> DataFrame:
     )
 
 
-def label_profiles(profiles: DataFrame, segments: int) -> DataFrame:
+def label_profiles(profiles: DataFrame, segments: int, max_iterations: int) -> DataFrame:
     """Add each profile's `segment`. With too few different profiles some labels stay unused."""
     shares = F.array(*SHARES)
     # Spark's k-means needs at least two different points.
@@ -42,22 +43,24 @@ def label_profiles(profiles: DataFrame, segments: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(shares))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(points)
+        return KMeans(k=segments, seed=seed, maxIter=max_iterations, predictionCol="segment").fit(points)
 
     models = concurrently(profiles.sparkSession, {str(seed): partial(fit, seed) for seed in SEEDS})
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
+    warn_unless_converged("investor_segments", best.summary.numIter, max_iterations)
     return best.transform(points).drop("features")
 
 
 def investor_segments(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, segments: int = 5
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, segments: int = 5, max_iterations: int = 100
 ) -> DataFrame:
     """Give each investor a segment, and their distance from its mean profile.
 
     The mean profiles are stored in `investor_segment_profiles`.
     """
     raw = RawTables(spark, source_dir)
-    labelled = label_profiles(materialize(allocation_profiles(raw["fund_transactions"], raw["funds"])), segments)
+    profiles = materialize(allocation_profiles(raw["fund_transactions"], raw["funds"]))
+    labelled = label_profiles(profiles, segments, max_iterations)
     means = labelled.groupBy("segment").agg(
         F.count("*").alias("investor_count"), *(F.avg(name).alias(name) for name in SHARES)
     )

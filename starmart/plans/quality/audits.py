@@ -9,6 +9,7 @@ from starmart.plans.raw import RawTables
 from starmart.plans.staging import DATASETS
 
 SOURCES = tuple(dataset.landed_table for dataset in DATASETS)
+HALF_YEAR_CLOSE = datetime(2025, 7, 2, 3)
 
 
 def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -17,17 +18,17 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.row_counts(tables)
 
 
-def source_freshness(
-    spark: SparkSession,
-    source_dir: str,
-    now: datetime = datetime(2025, 7, 2, 3),
-    warn_after_hours: float = 24,
-) -> DataFrame:
+def source_freshness(spark: SparkSession, source_dir: str, now: datetime, warn_after_hours: float = 24) -> DataFrame:
     """Warn about each continuously loaded source whose newest row is too old at the time `now`."""
     tables = RawTables(spark, source_dir).several("fund_transactions", "investor_status_updates")
     return profiling.freshness(tables, "loaded_at", now, timedelta(hours=warn_after_hours))
 
 
+def freshness_at_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the sources were fresh when the books for the first half of 2025 were closed."""
+    return source_freshness(spark, source_dir, now=HALF_YEAR_CLOSE)
+
+
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls and estimated distinct values of every source column, to spot keys and categories."""
     return profiling.column_profile(RawTables(spark, source_dir).several(*SOURCES))

@@ -115,7 +115,7 @@ ROW_COUNTS = _all_of(
     )
 )
 
-SOURCE_FRESHNESS = _all_of(
+FRESHNESS_AT_CLOSE = _all_of(
     f"""SELECT '{table}' AS table_name, max(loaded_at) AS max_loaded_at,
         epoch(TIMESTAMP '2025-07-02 03:00:00' - max_loaded_at) / 3600 AS age_hours,
         if(age_hours <= 24, 'pass', 'warn') AS status FROM {table}"""

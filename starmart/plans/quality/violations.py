@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators import checks
 from starmart.operators.joins import union_all
-from starmart.operators.star import calendar
+from starmart.operators.star import KeyLookup, lookup_keys
 from starmart.plans.intermediate import with_cash_flow
 from starmart.plans.raw import ASSET_CLASSES, STATUSES, TRANSACTION_TYPES, RawTables
-from starmart.plans.warehouse.marts import fund_dimension, position_fact
+from starmart.plans.warehouse.marts import fund_dimension, position_fact, shared_calendar
 
 # Columns that are meant, or often assumed, to identify a row.
 IDENTIFIERS = (
@@ -89,17 +89,17 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_grain(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The transactions, and the fund-months, that have more than one row in their fact.
+    """The transactions, and the fund-months, that have more than one row in their fact after its lookups.
 
-    Landed dimensions have unique ids, so their lookups cannot multiply the cash-flow fact and are
-    skipped. The monthly fact needs them: all unknown funds share the null key.
+    A fund that is listed twice multiplies its rows in both facts, and all unknown funds share the null key.
     """
     raw = RawTables(spark, source_dir)
-    nav = raw["nav_monthly"]
-    positions = position_fact(nav, fund_dimension(raw["funds"]), calendar((nav, "as_of_month")))
+    transactions, nav = raw["fund_transactions"], raw["nav_monthly"]
+    funds, days = fund_dimension(raw["funds"]), shared_calendar(raw)
+    lookups = [KeyLookup("fund_id", funds, "fund_id", "fund_key"), KeyLookup("txn_date", days, "date_day", "date_key")]
     repeats = {
-        "fct_cash_flow": checks.grain(raw["fund_transactions"], ["transaction_id"]),
-        "fct_position_monthly": checks.grain(positions, ["fund_key", "date_key"]),
+        "fct_cash_flow": checks.grain(lookup_keys(transactions, lookups), ["transaction_id"]),
+        "fct_position_monthly": checks.grain(position_fact(nav, funds, days), ["fund_key", "date_key"]),
     }
     findings = union_all(rows.withColumn("model", F.lit(model)) for model, rows in repeats.items())
     return findings.select("model", "transaction_id", "fund_key", "date_key", "n")

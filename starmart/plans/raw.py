@@ -39,6 +39,10 @@ SCHEMAS = {
     # Dated observations of investors' attributes: those received so far, and the next batch.
     "investor_feed": _OBSERVATION,
     "incoming_batch": _OBSERVATION,
+    # Full extracts of the register of investors. The rows with one extracted_at are all that it listed then.
+    "investor_status_extracts": (
+        "investor_id BIGINT, status STRING, updated_at TIMESTAMP_NTZ, extracted_at TIMESTAMP_NTZ"
+    ),
     # CSV files archived one row per line. Line 1 of a file is its header.
     "csv_lines": "line_id BIGINT, dataset STRING, file_name STRING, line_no INT, line_text STRING",
 }

@@ -56,11 +56,31 @@ def summary_report(raw: RawTables) -> DataFrame:
     return _report(raw, money, current_statuses(raw["investor_status_updates"]))
 
 
+def legacy_money(transactions: DataFrame, funds: DataFrame) -> DataFrame:
+    """`money_per_investor` with nulls for absent types, and the best paying class, from a single scan.
+
+    Sums by investor and fund are rolled up by asset class, and then by investor.
+    """
+    figures = [*REPORTED_TYPES, "net_cash", "fund_count"]
+    sums = [F.sum(name).alias(name) for name in figures]
+    per_fund = transactions.groupBy("investor_id", "fund_id").agg(
+        *sums_by_category("txn_type", "amount", REPORTED_TYPES, absent_as_zero=False),
+        total(signed_cash_flow()).alias("net_cash"),
+        F.col("fund_id").isNotNull().cast("long").alias("fund_count"),
+        F.bool_or(F.col("txn_type") == "distribution").alias("has_paid"),
+    )
+    classed = with_fund(per_fund, funds.withColumn("is_known", F.lit(True)), "asset_class", "is_known")
+    per_class = classed.groupBy("investor_id", "is_known", "asset_class").agg(*sums, F.bool_or("has_paid").alias("has_paid"))
+    # The largest sum comes first, and then the name. A null comes last in both.
+    rank = F.struct(F.isnull("distributed"), F.bitwise_not("distributed"), F.isnull("asset_class"), "asset_class")
+    best = F.min(F.when(F.col("is_known") & F.col("has_paid"), rank))["asset_class"]
+    return per_class.groupBy("investor_id").agg(*sums, best.alias("top_asset_class"))
+
+
 def legacy_report(raw: RawTables) -> DataFrame:
-    """The same columns by the older rules: a type without amounts gives null, and every update counts."""
-    money = money_per_investor(raw["fund_transactions"], absent_as_zero=False)
+    """The report by the older rules: a type without amounts gives null, and every update counts."""
     latest = latest_per_key(raw["investor_status_updates"], ["investor_id"], ["updated_at", "update_id"])
-    return _report(raw, money, latest)
+    return _report(raw, legacy_money(raw["fund_transactions"], raw["funds"]), latest)
 
 
 def investor_summary(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -74,11 +94,8 @@ def investor_summary(spark: SparkSession, source_dir: str, target_dir: str | Non
 
 def investor_report_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
     """The older investor report, with its null totals and top asset class. Largest commitment first."""
-    raw = RawTables(spark, source_dir)
-    best = best_paying_classes(raw["fund_transactions"], raw["funds"]).select("investor_id", "top_asset_class")
     return (
-        legacy_report(raw)
-        .join(best, "investor_id", "left")
+        legacy_report(RawTables(spark, source_dir))
         .select(
             "investor_id",
             "investor",
@@ -99,7 +116,7 @@ def reconcile_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     An investor in only one of them is listed under '(row)', and unequal sizes under '(row count)'.
     """
     raw = RawTables(spark, source_dir)
-    reports = {"legacy": legacy_report(raw), "summary": summary_report(raw)}
+    reports = {"legacy": legacy_report(raw).drop("top_asset_class"), "summary": summary_report(raw)}
     built = concurrently(spark, {name: partial(materialize, rows) for name, rows in reports.items()})
     sides = built["legacy"], built["summary"]
     findings = union_all([value_differences(*sides, ["investor_id"]), row_count_difference(*sides)])

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.raw import RawTables
 from starmart.sources.csv_files import DATE, ID, MONEY, NUMBER, TEXT, TIME, YEAR, CsvLayout
@@ -34,13 +34,14 @@ class Dataset:
         return raw.selectExpr(*self.staged_columns)
 
     def publish(self, raw: DataFrame) -> None:
-        """Register `raw_<name>` and, on top of it, the view `stg_<name>` in the session.
-
-        The view is SQL text, so it follows whatever is registered as the raw table later on.
-        """
+        """Register rows that lie outside the warehouse as `raw_<name>`, with the staging view on top."""
         raw.createOrReplaceTempView(self.raw_table)
+        self.publish_view(raw.sparkSession)
+
+    def publish_view(self, spark: SparkSession) -> None:
+        """Register `stg_<name>` as SQL text on `raw_<name>`. Every write repoints that name, and the view follows."""
         query = f"SELECT {', '.join(self.staged_columns)} FROM {self.raw_table}"
-        raw.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.view} AS {query}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.view} AS {query}")
 
 
 INVESTORS = Dataset(

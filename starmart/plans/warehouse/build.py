@@ -10,7 +10,7 @@ from starmart.operators.joins import union_all
 from starmart.plans.history.snapshots import STATUS_SNAPSHOT, take_status_snapshot
 from starmart.plans.quality.assertions import run_assertions
 from starmart.plans.raw import RawTables
-from starmart.plans.staging import DATASETS, Staged, publish_staging
+from starmart.plans.staging import DATASETS, Staged
 from starmart.plans.warehouse.load import Delivery, load
 from starmart.plans.warehouse.marts import build_marts, is_unmatched
 from starmart.session import concurrently
@@ -22,11 +22,6 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def stored_staging(warehouse: Warehouse) -> Staged:
-    """Publish the staging views over the raw tables that an earlier load stored."""
-    return publish_staging({dataset.name: warehouse[dataset.raw_table].read() for dataset in DATASETS})
-
-
 def build(warehouse: Warehouse, delivery: Delivery, run_time: datetime, strict: bool = False) -> DataFrame:
     """Run all steps, and return each stored table's row count and rows without a dimension key.
 

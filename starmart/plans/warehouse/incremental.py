@@ -1,7 +1,13 @@
-"""Loading stored tables piece by piece, at a cost that follows the new rows and not the table."""
+"""Loading stored tables piece by piece, rewriting only the partitions that the new rows touch.
+
+The jobs here replay past loads from the start. To apply a delta to an existing table, use
+`load_new_cash_flows`, `restate_monthly_totals` or the functions of `starmart.sources.merging`.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.cash import signed_cash_flow
 from starmart.functions.dates import month_start
 from starmart.functions.sums import total
-from starmart.operators.incremental import corrections, high_water_mark, is_after_mark, updated_rows
-from starmart.operators.joins import lookup
+from starmart.operators.incremental import corrections, high_water_mark, is_after_mark, with_stored
 from starmart.operators.ranking import latest_per_key
 from starmart.plans.intermediate import latest_deliveries
 from starmart.plans.raw import RawTables, loaded_before
@@ -21,9 +26,9 @@ from starmart.plans.warehouse.marts import (
     merge_cash_flows,
     store_entity_dimensions,
 )
-from starmart.session import cached
-from starmart.sources.scratch import materialize
-from starmart.sources.tables import DELETED, Warehouse
+from starmart.session import concurrently
+from starmart.sources.merging import BY_LOAD_MONTH, DELETED, by_hash, gathered, merge, update
+from starmart.sources.tables import Warehouse
 
 # Rows that landed before this moment count as stored already; later ones are the delta.
 LAST_LOAD = datetime(2025, 1, 1)
@@ -32,6 +37,8 @@ YEARLY_LOADS = (datetime(2023, 1, 1), datetime(2024, 1, 1), datetime(2025, 1, 1)
 
 MONTHLY_GRAIN = ("fund_id", "month_start")
 
+_ID = ["transaction_id"]
+
 
 def load_new_cash_flows(warehouse: Warehouse, transactions: DataFrame) -> None:
     """One run of the incremental fact: merge the rows dated after the last stored date.
@@ -40,8 +47,7 @@ def load_new_cash_flows(warehouse: Warehouse, transactions: DataFrame) -> None:
     moves with the very write that stores the rows, so a repeated run finds nothing to add.
     """
     fact = warehouse["fct_cash_flow"]
-    # A row is only ever replaced by one with a later date, so replaced rows cannot raise the mark.
-    mark = high_water_mark(fact.read_if_exists(keep_replaced=True), "txn_date")
+    mark = high_water_mark(fact.read_if_exists(), "txn_date")
     new_rows = transactions.where(is_after_mark("txn_date", mark))
     dimensions = dimensions_covering(warehouse, new_rows)
     merge_cash_flows(fact, cash_flow_fact(latest_deliveries(new_rows), dimensions))
@@ -90,27 +96,27 @@ def incremental_high_water(
 def incremental_upsert(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, last_load: datetime = LAST_LOAD
 ) -> DataFrame:
-    """Merge new transactions and corrections into a stored table, and say what became of each row."""
+    """Store the transactions up to `last_load`, merge the later ones in, and say what became of each row."""
     transactions = RawTables(spark, source_dir)["fund_transactions"]
-    table, key = Warehouse(spark, target_dir)["current_transactions"], ["transaction_id"]
-    before = table.replace(latest_deliveries(transactions.where(loaded_before(last_load))))
-    merged = table.merge(latest_deliveries(transactions.where(~loaded_before(last_load))), key)
-    corrected = materialize(before.select(*key).join(merged, key, "left_semi"))
-    rows = lookup(table.read(), corrected.withColumn("action", F.lit("updated")), key)
-    uncorrected = F.when(loaded_before(last_load), "kept").otherwise("inserted")
-    return rows.withColumn("action", F.coalesce("action", uncorrected))
+    table = Warehouse(spark, target_dir)["current_transactions"]
+    earlier = latest_deliveries(transactions.where(loaded_before(last_load))).withColumn("action", F.lit("kept"))
+    known = table.replace(gathered(earlier, BY_LOAD_MONTH), BY_LOAD_MONTH).select(*_ID, "action")
+    delta = with_stored(latest_deliveries(transactions.where(~loaded_before(last_load))), known, _ID)
+    action = F.when(F.col("action").isNull(), "inserted").otherwise("updated")
+    merge(table, delta.withColumn("action", action), _ID, partition_by=BY_LOAD_MONTH)
+    return table.read()
 
 
 def update_investor_states(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Overwrite stored investors' states from the incoming batch, and flag the rows that changed."""
+    """Store the investors, overwrite their states from the incoming batch, and flag the rows that changed."""
     raw, key = RawTables(spark, source_dir), ["investor_id"]
-    table = Warehouse(spark, target_dir)["investors"]
+    table, partition_by = Warehouse(spark, target_dir)["investors"], by_hash("investor_id")
+    table.replace(gathered(raw["investors"].withColumn("updated", F.lit(False)), partition_by), partition_by)
     latest = latest_per_key(raw["incoming_batch"], key, ["changed_at", "change_id"]).select(*key, "state")
     new_state = F.col("source.state")
     moved = new_state.isNotNull() & ~new_state.eqNullSafe(F.col("state"))
-    changes = updated_rows(table.replace(raw["investors"]), latest, key, {"state": new_state}, moved)
-    flags = table.merge(changes, key).select(*key, F.lit(True).alias("updated"))
-    return lookup(table.read(), flags, key).fillna({"updated": False})
+    update(table, latest, key, {"state": new_state, "updated": F.lit(True)}, moved)
+    return table.read()
 
 
 def monthly_totals(signed_rows: DataFrame) -> DataFrame:
@@ -120,36 +126,41 @@ def monthly_totals(signed_rows: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_monthly_totals(warehouse: Warehouse, transactions: DataFrame) -> None:
-    """Store `fund_month_totals` and the transactions counted in them, and start a new log of changes."""
-    counted = warehouse["counted_transactions"].replace(latest_deliveries(transactions))
-    warehouse["fund_month_totals"].replace(monthly_totals(counted.withColumn("sign", F.lit(1))))
-    warehouse["fund_month_restatements"].retire()
+class Restatement(NamedTuple):
+    """What a delta did: the `corrections` to the transactions, and the groups of totals with old and new figures."""
 
+    transactions: DataFrame
+    totals: DataFrame
 
-def restate_monthly_totals(warehouse: Warehouse, delta: DataFrame, batch: str) -> DataFrame:
-    """Apply newly landed rows to the stored totals, and return the groups that changed.
 
-    A correction is taken out of its old group and put into its new one. Each of the three writes
-    is made once per `batch`, and the counted transactions come last because the other two are
-    derived from their old state. A retry therefore counts nothing twice.
+def restate_monthly_totals(warehouse: Warehouse, delta: DataFrame, batch: str) -> Restatement:
+    """Upsert newly landed rows into `transactions` and apply them to `monthly_totals`. The first call creates both.
+
+    A correction is taken out of its old group and put into its new one. What is to change is logged
+    before either table does, and each write is made once per `batch`, so a retry counts nothing twice.
     """
-    counted, totals = warehouse["counted_transactions"], warehouse["fund_month_totals"]
-    with cached(corrections(counted.read(), delta, ["transaction_id"], "loaded_at")) as changes:
-        restated = _restatements(totals.read(), monthly_totals(changes))
-        restated = warehouse["fund_month_restatements"].append(restated, batch)
-        new_totals = restated.withColumnsRenamed({"new_count": "txn_count", "new_net_cash": "net_cash"})
-        totals.merge(new_totals.withColumn(DELETED, F.col("txn_count") == 0), MONTHLY_GRAIN, batch)
-        counted.merge(changes.where("sign > 0"), ["transaction_id"], batch)
-    return restated
+    transactions, totals = warehouse["transactions"], warehouse["monthly_totals"]
+    changes = corrections(transactions.read_if_exists(), delta, _ID, "loaded_at")
+    changes = warehouse["transaction_changes"].append(changes, batch)
+    restated = _restatements(totals.read_if_exists(), monthly_totals(changes))
+    restated = warehouse["monthly_restatements"].append(restated, batch)
+    new_totals = restated.selectExpr(
+        *MONTHLY_GRAIN, "new_count AS txn_count", "new_net_cash AS net_cash", f"new_count = 0 AS {DELETED}"
+    )
+    merges = {
+        "totals": partial(merge, totals, new_totals, MONTHLY_GRAIN, batch, "year(month_start)"),
+        "rows": partial(merge, transactions, changes.where("sign > 0").drop("sign"), _ID, batch, BY_LOAD_MONTH),
+    }
+    concurrently(warehouse.spark, merges)
+    return Restatement(changes, restated)
 
 
-def _restatements(totals: DataFrame, increments: DataFrame) -> DataFrame:
+def _restatements(totals: DataFrame | None, increments: DataFrame) -> DataFrame:
     moved = increments.where("txn_count != 0 OR net_cash != 0").selectExpr(
         *MONTHLY_GRAIN, "txn_count AS count_change", "net_cash AS cash_change"
     )
     return (
-        lookup(moved, totals, MONTHLY_GRAIN, match_nulls=True)
+        with_stored(moved, increments.limit(0) if totals is None else totals, MONTHLY_GRAIN)
         .fillna({"txn_count": 0, "net_cash": 0})
         .selectExpr(
             *MONTHLY_GRAIN,
@@ -164,9 +175,8 @@ def _restatements(totals: DataFrame, increments: DataFrame) -> DataFrame:
 def monthly_totals_restatement(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, last_load: datetime = LAST_LOAD
 ) -> DataFrame:
-    """Bring stored fund-month totals up to date with new, late and corrected rows, and list the changes."""
+    """Store the fund-month totals up to `last_load`, apply new, late and corrected rows, and list the changes."""
     transactions = RawTables(spark, source_dir)["fund_transactions"]
-    warehouse = Warehouse(spark, target_dir)
-    rebuild_monthly_totals(warehouse, transactions.where(loaded_before(last_load)))
-    delta = transactions.where(~loaded_before(last_load))
-    return restate_monthly_totals(warehouse, delta, f"since-{last_load:%Y%m%dT%H%M%S}")
+    warehouse, is_old, moment = Warehouse(spark, target_dir), loaded_before(last_load), f"{last_load:%Y%m%dT%H%M%S}"
+    restate_monthly_totals(warehouse, transactions.where(is_old), f"before-{moment}")
+    return restate_monthly_totals(warehouse, transactions.where(~is_old), f"since-{moment}").totals

@@ -1,123 +1,127 @@
 """Loading delivered CSV files into typed raw tables, with malformed lines set aside."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.sums import total
 from starmart.operators.joins import union_all
 from starmart.plans import staging
 from starmart.plans.raw import RawTables
 from starmart.plans.staging import DATASETS, Dataset
 from starmart.session import concurrently
 from starmart.sources import csv_files
+from starmart.sources.csv_files import CsvLayout
 from starmart.sources.folders import Folder
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class BadDelivery(Exception):
-    """A dataset's files are missing, or a strict load met a malformed line."""
+    """A dataset's files are missing, or a strict load met a malformed line or a wrong header."""
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """CSV files of several datasets: their names, and their data lines. Both carry a `dataset`."""
+    """All lines of some CSV files, each with its `dataset`. Archived lines already say which `is_header`."""
 
-    files: DataFrame
     lines: DataFrame
 
     @classmethod
     def from_archive(cls, raw: RawTables) -> Self:
         """The files archived in the table `csv_lines`."""
-        archive = raw["csv_lines"].where(F.col("dataset").isin([dataset.name for dataset in DATASETS]))
-        data_lines = archive.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-        return cls(archive.select("dataset", "file_name"), data_lines.drop("line_id"))
+        return cls(raw["csv_lines"].drop("line_id").withColumn("is_header", F.col("line_no") == 1))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """The files of a folder: for each dataset a subfolder of its name, or files that start with its name."""
-        files, lines = [], []
-        for dataset in DATASETS:
-            path, pattern = f"{folder}/{dataset.name}", "*"
+    def from_folder(cls, spark: SparkSession, folder: str, names: Sequence[str] = ()) -> Self:
+        """For each dataset, by default the five declared ones: a subfolder of its name, or files that start with it."""
+        lines = []
+        for name in names or [dataset.name for dataset in DATASETS]:
+            path, pattern = f"{folder}/{name}", "*"
             if not Folder(spark, path).exists():
-                path, pattern = folder, f"{dataset.name}*"
-            found = csv_files.list_files(spark.read.option("pathGlobFilter", pattern), path)
-            if found.isEmpty():
-                raise BadDelivery(f"{folder} has no files for {dataset.name}")
-            name = F.lit(dataset.name).alias("dataset")
-            files.append(found.select(name, "*"))
-            lines.append(csv_files.read_lines(spark.read.option("pathGlobFilter", pattern), path).select(name, "*"))
-        return cls(union_all(files), union_all(lines))
+                path, pattern = folder, f"{name}*"
+            if csv_files.list_files(spark.read.option("pathGlobFilter", pattern), path).isEmpty():
+                raise BadDelivery(f"{folder} has no files for {name}")
+            found = csv_files.read_lines(spark.read.option("pathGlobFilter", pattern), path)
+            lines.append(found.select(F.lit(name).alias("dataset"), "*"))
+        return cls(csv_files.numbered(union_all(lines)))
 
-    def lines_of(self, dataset: Dataset) -> DataFrame:
-        return self.lines.where(F.col("dataset") == dataset.name)
+    def read_once(self, examine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Pass the lines through `examine` into scratch space, and return them from there with `is_header`."""
+        stored = materialize(examine(self.lines))
+        return stored if "is_header" in stored.columns else csv_files.mark_headers(stored)
 
 
 def load(
     warehouse: Warehouse, delivery: Delivery, datasets: Sequence[Dataset] = DATASETS, strict: bool = False
 ) -> dict[str, DataFrame]:
-    """Create or replace each dataset's raw table, and its malformed lines in `rejected_lines`.
+    """Create or replace each dataset's raw table and staging view. Returns the raw tables by dataset name.
 
-    With `strict`, a malformed line fails the load before any raw table is replaced. Returns the
-    stored raw tables by dataset name.
+    Every line is read and judged once. Malformed lines go to `rejected_lines`, and `load_report`
+    accounts for each file. Fields are taken by position, so the report also says whether a file's
+    `header_matches` its layout. With `strict`, a malformed line or a wrong or missing header fails
+    the load before any raw table is replaced.
     """
-    set_aside = partial(_store_malformed, warehouse, delivery, datasets)
-    writes = {dataset.name: partial(_store_raw, warehouse, delivery, dataset) for dataset in datasets}
+    is_loaded = F.col("dataset").isin([dataset.name for dataset in datasets])
+
+    def by_layout(test: Callable[[CsvLayout], Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("dataset") == each.name, test(each.layout)) for each in datasets])
+
+    def replace_own(name: str, rows: DataFrame) -> DataFrame:
+        """Replace what a table says about these datasets only, and return that."""
+        if len(datasets) < len(DATASETS) and warehouse[name].exists():
+            rows = union_all([rows, warehouse[name].read().where(~is_loaded)])
+        return warehouse[name].replace(rows).where(is_loaded)
+
+    is_well_formed = by_layout(CsvLayout.is_well_formed)
+    lines = delivery.read_once(lambda all_lines: all_lines.where(is_loaded).withColumn("is_well_formed", is_well_formed))
+    data = lines.where(csv_files.is_data_line())
+    files = lines.groupBy("dataset", "file_name").agg(
+        F.count_if(csv_files.is_data_line() & ~F.col("is_well_formed")).alias("rejected_lines"),
+        F.bool_or(F.col("is_header") & by_layout(CsvLayout.is_own_header)).alias("header_matches"),
+    )
+    set_aside = partial(replace_own, "rejected_lines", data.where("NOT is_well_formed").drop("is_well_formed", "is_header"))
+    writes = {each.name: partial(_store_raw, warehouse, data.where("is_well_formed"), each) for each in datasets}
     if not strict:
         writes["rejected_lines"] = set_aside
     elif example := set_aside().first():
         raise BadDelivery(f"{example.file_name} has a malformed line; rejected_lines lists them all")
+    elif example := files.where("NOT header_matches").first():
+        raise BadDelivery(f"{example.file_name} does not start with the header of {example.dataset}")
     stored = concurrently(warehouse.spark, writes)
-    return {dataset.name: stored[dataset.name] for dataset in datasets}
 
-
-def _store_malformed(warehouse: Warehouse, delivery: Delivery, datasets: Sequence[Dataset]) -> DataFrame:
-    """Replace the rejected lines of these datasets only, in one scan of the delivery, and return them."""
-    table, is_loaded = warehouse["rejected_lines"], F.col("dataset").isin([each.name for each in datasets])
-    verdicts = [F.when(F.col("dataset") == each.name, each.layout.is_well_formed()) for each in datasets]
-    rejected = delivery.lines.where(is_loaded & ~F.coalesce(*verdicts))
-    if len(datasets) < len(DATASETS) and table.exists():
-        rejected = union_all([rejected, table.read().where(~is_loaded)])
-    return table.replace(rejected).where(is_loaded)
+    loaded = union_all(_loaded_per_file(stored[each.name], each) for each in datasets)
+    report = replace_own("load_report", files.join(loaded, ["dataset", "file_name"], "left").fillna(0))
+    if example := report.where("NOT header_matches").first():
+        log.warning("%s has an unexpected header; load_report lists all such files", example.file_name)
+    return {dataset.name: stored[dataset.name] for dataset in datasets}
 
 
-def _store_raw(warehouse: Warehouse, delivery: Delivery, dataset: Dataset) -> DataFrame:
-    raw = warehouse[dataset.raw_table].replace(dataset.layout.parse(delivery.lines_of(dataset)))
-    dataset.publish(raw)
+def _store_raw(warehouse: Warehouse, well_formed: DataFrame, dataset: Dataset) -> DataFrame:
+    raw = warehouse[dataset.raw_table].replace(dataset.layout.typed(well_formed.where(F.col("dataset") == dataset.name)))
+    dataset.publish_view(warehouse.spark)
     return raw
 
 
-def load_report(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Account for each delivered file by what the stored tables hold of it."""
-    tallies = [delivery.files, warehouse["rejected_lines"].read().withColumn("rejected", F.lit(1))]
-    for dataset in DATASETS:
-        null_fields = sum(F.col(name).isNull().cast("int") for name in dataset.layout.fields)
-        loaded = warehouse[dataset.raw_table].read()
-        tallies.append(
-            loaded.select(F.lit(dataset.name).alias("dataset"), "file_name", null_fields.alias("null_fields"))
-        )
-    return (
-        union_all(tallies)
-        .groupBy("dataset", "file_name")
-        .agg(
-            F.count("null_fields").alias("loaded_rows"),
-            F.count("rejected").alias("rejected_lines"),
-            total("null_fields").alias("null_fields"),
-        )
-    )
+def _loaded_per_file(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    null_fields = " + ".join(f"count_if({name} IS NULL)" for name in dataset.layout.fields)
+    counts = raw.groupBy("file_name").agg(F.count("*").alias("loaded_rows"), F.expr(null_fields).alias("null_fields"))
+    return counts.withColumn("dataset", F.lit(dataset.name))
 
 
 def seed_csv_load(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load all five CSV datasets, and report each file's loaded rows, rejected lines and null fields."""
-    warehouse, delivery = Warehouse(spark, target_dir), Delivery.from_archive(RawTables(spark, source_dir))
-    load(warehouse, delivery, strict=strict)
-    return load_report(warehouse, delivery)
+    warehouse = Warehouse(spark, target_dir)
+    load(warehouse, Delivery.from_archive(RawTables(spark, source_dir)), strict=strict)
+    return warehouse["load_report"].read()[["dataset", "file_name", "loaded_rows", "rejected_lines", "null_fields"]]
 
 
 def _load_view(spark: SparkSession, source_dir: str, target_dir: str | None, dataset: Dataset) -> DataFrame:

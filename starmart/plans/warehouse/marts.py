@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.sums import total
@@ -16,6 +16,7 @@ from starmart.plans.intermediate import with_cash_flow
 from starmart.plans.raw import RawTables
 from starmart.plans.staging import Staged
 from starmart.session import concurrently
+from starmart.sources.merging import merge
 from starmart.sources.tables import Table, Warehouse
 
 CASH_FLOW_COLUMNS = (
@@ -109,12 +110,12 @@ def store_cash_flows(
     Rows are not shuffled for this. They keep their order of arrival, which closely follows their
     dates, so within a year Parquet's own statistics skip most files for a date filter.
     """
-    return table.replace(_with_year(fact), ["txn_year"], audit).drop("txn_year")
+    return table.replace(_with_year(fact), "txn_year", audit).drop("txn_year")
 
 
 def merge_cash_flows(table: Table, fact: DataFrame, batch: str | None = None) -> None:
     """Update or insert rows of a cash-flow fact by transaction id. The first merge creates it."""
-    table.merge(_with_year(fact), ["transaction_id"], batch, partition_by=["txn_year"])
+    merge(table, _with_year(fact), ["transaction_id"], batch, partition_by="txn_year")
 
 
 def _with_year(fact: DataFrame) -> DataFrame:
@@ -181,10 +182,13 @@ def control_totals(marts: Marts) -> DataFrame:
     return union_all(totals)
 
 
-def require_same_totals(transactions: DataFrame, fact: DataFrame) -> None:
-    """Raise `ChecksFailed` if the lookups changed the number of rows or the sum of amounts."""
-    sides = [rows.agg(F.count("*").alias("rows"), total("amount").alias("amount")) for rows in (transactions, fact)]
-    before, after = union_all(sides).collect()
+def _totals() -> Column:
+    return F.struct(F.count("*").alias("rows"), total("amount").alias("amount"))
+
+
+def require_same_totals(before: Row, fact: DataFrame) -> None:
+    """Raise `ChecksFailed` if the lookups changed the number of `rows` or the summed `amount`."""
+    after = fact.agg(_totals()).first()[0]
     if before != after:
         raise ChecksFailed(f"the dimension lookups turned {before.asDict()} into {after.asDict()}")
 
@@ -227,9 +231,11 @@ def fct_cash_flow(spark: SparkSession, source_dir: str, target_dir: str | None =
     raw = RawTables(spark, source_dir)
     transactions = raw["fund_transactions"]
     investors = staging.INVESTORS.stage(raw["investors"])
-    fact = cash_flow_fact(transactions, Dimensions.of(investors, raw["funds"], (transactions, "txn_date")))
+    totals, *bounds = transactions.agg(_totals(), F.min("txn_date"), F.max("txn_date")).first()
+    ends = spark.range(1, numPartitions=1).select(F.explode(F.lit(bounds).cast("array<date>")).alias("txn_date"))
+    fact = cash_flow_fact(transactions, Dimensions.of(investors, raw["funds"], (ends, "txn_date")))
     table = Warehouse(spark, target_dir)["fct_cash_flow"]
-    return store_cash_flows(table, fact, audit=partial(require_same_totals, transactions))
+    return store_cash_flows(table, fact, audit=partial(require_same_totals, totals))
 
 
 def fct_position_monthly(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from starmart.functions.keys import surrogate_key
 from starmart.plans import staging
 from starmart.plans.intermediate import current_statuses, first_messages, with_cash_flow
 from starmart.plans.raw import RawTables
+from starmart.sources.merging import gathered
 from starmart.sources.tables import Warehouse
 
 
@@ -24,9 +25,7 @@ def transactions_signed(spark: SparkSession, source_dir: str) -> DataFrame:
 def transactions_by_month(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store the signed transactions partitioned by `txn_month`, for readers of a few months at a time."""
     rows = transactions_signed(spark, source_dir).withColumn("txn_month", month_start("txn_date"))
-    # Rebalancing gives each month few files, and still spreads a busy month over many tasks.
-    table = Warehouse(spark, target_dir)["transactions_by_month"]
-    return table.replace(rows.hint("rebalance", "txn_month"), partition_by=["txn_month"])
+    return Warehouse(spark, target_dir)["transactions_by_month"].replace(gathered(rows, "txn_month"), "txn_month")
 
 
 def status_deduped(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -203,3 +203,139 @@ FROM (
 )
 GROUP BY ALL
 HAVING old_count <> new_count OR old_net_cash <> new_net_cash"""
+
+_APPLIED_BY_RUN = ["false", _STORED, *["loaded_at < TIMESTAMP '2025-04-01'"] * 2, *["true"] * 3]
+
+
+def _refreshed_tables(applied: str) -> dict[str, str]:
+    """Each table once the given rows are applied: its `key`, the `state` that an update changes, and its `cash`."""
+    return {
+        "transactions": f"""SELECT transaction_id AS key, loaded_at AS state, cash_flow AS cash
+            FROM ({latest_deliveries(applied)})""",
+        "status_history": f"""SELECT DISTINCT update_id AS key, 0 AS state, 0 AS cash
+            FROM investor_status_updates WHERE {applied}""",
+        "monthly_totals": f"""SELECT concat(fund_id, '/', date_trunc('month', txn_date)) AS key,
+            [count(*), {NET_CASH}] AS state, {NET_CASH} AS cash FROM ({latest_deliveries(applied)}) GROUP BY key""",
+    }
+
+
+WAREHOUSE_REFRESH = " UNION ALL ".join(
+    f"""SELECT {run_no} AS run_no, '{name}' AS table_name, count(*) FILTER (was.key IS NULL) AS inserted,
+        count(*) FILTER (was.state <> now.state) AS updated, count(*) FILTER (now.key IS NULL) AS deleted,
+        count(now.key) AS row_count,
+        if('{name}' = 'status_history', NULL, coalesce(sum(now.cash), 0))::BIGINT AS net_cash
+    FROM ({_refreshed_tables(_APPLIED_BY_RUN[run_no - 1])[name]}) was FULL JOIN ({rows}) now ON was.key = now.key"""
+    for run_no in range(1, len(_APPLIED_BY_RUN))
+    for name, rows in _refreshed_tables(_APPLIED_BY_RUN[run_no]).items()
+)
+
+_DATED_BY = {
+    "investors": "signup_date",
+    "funds": "inception_date",
+    "nav_monthly": "as_of_month",
+    "fund_transactions": "loaded_at",
+    "investor_status_updates": "loaded_at",
+}
+
+
+def _model_sizes(phase: int, present: str, built: str) -> str:
+    """`present` and `built` list whether the raw tables, and the last build, hold early rows or other ones."""
+
+    def part(table: str, early: str) -> str:
+        return f"(FROM {table} WHERE coalesce({_DATED_BY[table]} < DATE '2024-01-01', false) IN ({early}))"
+
+    def is_unknown(column: str, table: str) -> str:
+        return f"({column} IN (SELECT {column} FROM {part(table, built)})) IS NOT true"
+
+    no_fund, no_investor = is_unknown("fund_id", "funds"), is_unknown("investor_id", "investors")
+    transactions, nav = part("fund_transactions", built), part("nav_monthly", built)
+    days = f"""(SELECT unnest(range(max(d) - min(d) + 1))
+        FROM (SELECT txn_date AS d FROM {transactions} UNION ALL SELECT as_of_month FROM {nav}))"""
+    models = {
+        **{f"stg_{table.removeprefix('fund_')}": (part(table, present), "false") for table in _DATED_BY},
+        "dim_investor": (part("investors", built), "false"),
+        "dim_fund": (part("funds", built), "false"),
+        "dim_date": (days, "false"),
+        "fct_cash_flow": (transactions, f"txn_date IS NULL OR {no_fund} OR {no_investor}"),
+        "fct_position_monthly": (nav, no_fund),
+    }
+    return " UNION ALL ".join(
+        f"""SELECT {phase} AS phase, '{model}' AS model, count(*) AS row_count,
+            count(*) FILTER ({unmatched}) AS unmatched_rows FROM {rows}"""
+        for model, (rows, unmatched) in models.items()
+    )
+
+
+WAREHOUSE_SQL_ACCESS = " UNION ALL ".join(
+    [
+        _model_sizes(1, present="true", built="true"),
+        _model_sizes(2, present="true, false", built="true"),
+        _model_sizes(3, present="true, false", built="true, false"),
+        _model_sizes(4, present="false", built="true, false"),
+    ]
+)
+
+FCT_COMMITMENT_LIFECYCLE = f"""
+SELECT investor_id, fund_id, any_value(commitment)::BIGINT AS committed,
+    min(txn_date) FILTER (txn_type = 'subscription') AS subscribed_on,
+    min(txn_date) FILTER (txn_type = 'capital_call') AS first_call_on,
+    min(txn_date) FILTER (calls_so_far >= commitment) AS fully_called_on,
+    min(txn_date) FILTER (txn_type = 'distribution') AS first_distribution_on,
+    min(txn_date) FILTER (txn_type = 'redemption') AS first_redemption_on,
+    min(txn_date) FILTER (returned_so_far >= calls) AS paid_back_on,
+    (paid_back_on - first_call_on)::INT AS days_to_payback
+FROM (
+    SELECT *, sum(amount) FILTER (txn_type = 'subscription') OVER pair AS commitment,
+        sum(amount) FILTER (txn_type = 'capital_call') OVER pair AS calls,
+        sum(amount) FILTER (txn_type = 'capital_call') OVER (pair ORDER BY txn_date) AS calls_so_far,
+        sum(amount) FILTER (txn_type IN ('distribution', 'redemption')) OVER (pair ORDER BY txn_date) AS returned_so_far
+    FROM ({LATEST_DELIVERIES})
+    WHERE txn_date IS NOT NULL AND amount > 0 AND investor_id IS NOT NULL AND fund_id IS NOT NULL
+    WINDOW pair AS (PARTITION BY investor_id, fund_id)
+)
+WHERE commitment IS NOT NULL GROUP BY investor_id, fund_id"""
+
+LATE_DIMENSION_REKEY = f"""
+SELECT transaction_id, investor_id, if(known_at IS NULL, NULL, md5(investor_id::TEXT)) AS investor_key,
+    amount, loaded_at, known_at, if(known_at IS NULL, 'waiting', 'repaired') AS outcome
+FROM ({LATEST_DELIVERIES})
+LEFT JOIN (SELECT investor_id, min(extracted_at) AS known_at FROM investor_status_extracts GROUP BY ALL)
+    USING (investor_id)
+WHERE investor_id IS NOT NULL AND (known_at IS NULL OR known_at > loaded_at)"""
+
+SEED_INFERRED_LOAD = f"""
+WITH split AS (
+    SELECT *, [
+        nullif(if(piece[1] = '"', replace(piece[2:-2], '""', '"'), piece), '')
+        FOR piece IN regexp_extract_all(line_text || ',', '{_FIELD_AND_COMMA}', 1)
+    ] AS f
+    FROM csv_lines WHERE regexp_full_match(line_text || ',', '({_FIELD_AND_COMMA})*')
+), headers AS (
+    SELECT DISTINCT dataset, file_name, line_text AS header, f AS labels
+    FROM split WHERE line_no = 1 AND list_unique(f) = len(f)
+), cells AS (
+    SELECT *,
+        if(regexp_full_match(cell, '-?{_FORMS["id"][0]}'), try_cast(cell AS BIGINT), NULL) AS whole,
+        if(regexp_full_match(cell, '{_FORMS["number"][0]}'), try_cast(cell AS DOUBLE), NULL) AS fraction,
+        if(regexp_full_match(cell, '{_FORMS["date"][0]}'), try_cast(cell AS DATE), NULL) AS dated,
+        if(regexp_full_match(cell, '{_FORMS["time"][0]}'), try_cast(cell AS TIMESTAMP), NULL) AS timed
+    FROM (
+        SELECT dataset, unnest(labels) AS column_name, unnest(f) AS cell, line_id
+        FROM split JOIN headers USING (dataset, file_name)
+        WHERE line_no <> 1 AND line_text NOT IN ('', header) AND len(f) = len(labels)
+        UNION ALL SELECT dataset, unnest(labels), NULL, NULL FROM headers
+    )
+), counted AS (
+    SELECT dataset, column_name, count(line_id) AS row_count,
+        [count(whole), count(fraction), count(dated), count(timed), count(cell)] AS fits,
+        [count(DISTINCT whole), count(DISTINCT fraction), count(DISTINCT dated), count(DISTINCT timed),
+            count(DISTINCT cell)] AS distincts,
+        CASE WHEN dataset || '.' || column_name IN ('transactions.txn_date', 'nav_monthly.as_of_month') THEN 3
+            WHEN dataset || '.' || column_name = 'investor_status_updates.updated_at' THEN 4
+            WHEN fits[5] > 0 AND 100 * list_max(fits[:4]) >= 95 * fits[5] THEN list_position(fits, list_max(fits[:4]))
+            ELSE 5 END AS chosen
+    FROM cells GROUP BY dataset, column_name
+)
+SELECT dataset, column_name, ['bigint', 'double', 'date', 'timestamp', 'string'][chosen] AS data_type, row_count,
+    row_count - fits[chosen] AS null_count, fits[5] - fits[chosen] AS misfit_count, distincts[chosen] AS distinct_count
+FROM counted"""

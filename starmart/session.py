@@ -1,4 +1,4 @@
-"""The Spark session that the jobs expect, and two helpers for running work on it."""
+"""The Spark session that the jobs expect, and helpers for running work on it."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+MAX_CONCURRENT_ACTIONS = 16
+
 SETTINGS = {
     # A join whose key holds a large share of the rows is split over many tasks at run time.
     "spark.sql.adaptive.enabled": "true",
@@ -40,18 +42,34 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def hot_key_obstacles(spark: SparkSession) -> list[str]:
+    """The settings that keep this session from splitting a join's hot key over many tasks."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    obstacles = [name for name in switches if spark.conf.get(name).lower() != "true"]
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes_are_averaged = partitions > int(spark.conf.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    if sizes_are_averaged and float(spark.conf.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) <= 0:
+        obstacles.append("spark.shuffle.accurateBlockSkewedFactor")
+    return obstacles
+
+
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(act)) for name, act in actions.items()}
         return {name: future.result() for name, future in running.items()}
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block. Lineage is kept, so a lost block is recomputed."""
+    """Cache `rows` for the length of a block. Lineage is kept, so a lost block is recomputed.
+
+    The cache is filled at once, so that joins in the block are planned on its true size.
+    """
     rows.persist()
     try:
+        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

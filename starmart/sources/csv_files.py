@@ -8,15 +8,16 @@ field is null, nothing is trimmed, and a record never spans lines.
 The functions pass around *lines*: DataFrames with a `file_name` and a `line_text`.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from starmart.operators.joins import lookup
+
 # Days that every year has (1-28 of any month, 29-30 of all but February, the seven 31sts), and leap years.
 _MONTH_AND_DAY = (
     r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
@@ -27,14 +28,24 @@ _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _NUMBER = r"-?\d{1,15}(?:\.\d+)?"
 # Possessive, so that matching a very long field neither backtracks nor exhausts the stack.
 _ANY_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+# The decimals that Spark's widest type has left after 15 whole digits.
+_MONEY_SCALE = 23
+_MAX_BROADCAST_FILES = 100_000
 
 
 @dataclass(frozen=True)
 class Form:
-    """What a non-empty field must look like (None for any text), and how it becomes a value."""
+    """What a non-empty field must look like (None for any text), and how it becomes a value.
+
+    If the value's type cannot hold every such field, `excess` gives the part that it leaves out.
+    """
 
     pattern: str | None
     convert: Callable[[Column], Column]
+    excess: Callable[[Column], Column] | None = None
+
+    def fits(self, text: Column) -> Column:
+        return text.rlike(rf"\A(?:{self.pattern})\z") if self.pattern else text.isNotNull()
 
 
 def _cast_to(data_type: str) -> Callable[[Column], Column]:
@@ -42,15 +53,20 @@ def _cast_to(data_type: str) -> Callable[[Column], Column]:
 
 
 def _to_money(text: Column) -> Column:
-    """Digits beyond the type's scale are cut, not rounded, so that no amount is rounded twice."""
-    return F.substring(text, 1, 22).cast("decimal(35, 20)")
+    """Digits beyond the type's scale are kept apart and not rounded in, so that no amount is rounded twice."""
+    return F.substring(text, 1, F.instr(text, ".") + _MONEY_SCALE).cast(f"decimal(38, {_MONEY_SCALE})")
+
+
+def _excess_digits(text: Column) -> Column:
+    return F.nullif(F.substr(text, F.instr(text, ".") + _MONEY_SCALE + 1), F.lit(""))
 
 
 TEXT = Form(None, _cast_to("string"))
 ID = Form(r"\d{1,18}", _cast_to("bigint"))
+INTEGER = Form(r"-?\d{1,18}", _cast_to("bigint"))
 YEAR = Form(r"\d{4}", _cast_to("int"))
 NUMBER = Form(_NUMBER, _cast_to("double"))
-MONEY = Form(_NUMBER, _to_money)
+MONEY = Form(_NUMBER, _to_money, _excess_digits)
 DATE = Form(_REAL_DAY, _cast_to("date"))
 TIME = Form(f"{_REAL_DAY} {_TIME_OF_DAY}", _cast_to("timestamp_ntz"))
 
@@ -65,6 +81,11 @@ class CsvLayout:
     def header(self) -> str:
         return ",".join(self.fields)
 
+    def is_own_header(self) -> Column:
+        """Whether `line_text` names these fields in this order, with or without quotes."""
+        names = [f'(?:{name}|"{name}")' for name in map(re.escape, self.fields)]
+        return F.col("line_text").rlike(rf"\A{','.join(names)}\z")
+
     def is_well_formed(self) -> Column:
         """Whether `line_text` has sound quoting, the right number of fields and each in its form."""
         fields = [
@@ -78,16 +99,30 @@ class CsvLayout:
         return lines.where(~self.is_well_formed())
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """One typed row, followed by its `file_name`, for each well-formed line."""
-        line = F.col("line_text")
-        with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
-        pieces = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-        split = lines.where(self.is_well_formed()).select(pieces.alias("pieces"), "file_name")
-        values = [
-            form.convert(_unquote(F.col("pieces")[position])).alias(name)
-            for position, (name, form) in enumerate(self.fields.items())
-        ]
-        return split.select(*values, "file_name")
+        """The well-formed lines, `typed`."""
+        return self.typed(lines.where(self.is_well_formed()))
+
+    def typed(self, lines: DataFrame) -> DataFrame:
+        """Lines known to be well-formed as rows: the fields, `<field>_excess` where a form has one, and `file_name`."""
+        split = lines.select(_pieces(F.col("line_text")).alias("pieces"), "file_name")
+        texts = [_unquote(F.col("pieces")[position]).alias(name) for position, name in enumerate(self.fields)]
+        values = [form.convert(F.col(name)).alias(name) for name, form in self.fields.items()]
+        excess = [form.excess(F.col(name)).alias(f"{name}_excess") for name, form in self.fields.items() if form.excess]
+        return split.select(*texts, "file_name").select(*values, *excess, "file_name")
+
+
+def has_sound_quoting(line: Column) -> Column:
+    return F.concat(line, F.lit(",")).rlike(rf"\A(?:(?:{_ANY_FIELD}),)++\z")
+
+
+def fields_of(line: Column) -> Column:
+    """The array of the fields of a line with sound quoting."""
+    return F.transform(_pieces(line), _unquote)
+
+
+def _pieces(line: Column) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def _unquote(piece: Column) -> Column:
@@ -96,45 +131,37 @@ def _unquote(piece: Column) -> Column:
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The data lines of the CSV files under `path`: all but each file's first line and empty ones.
+    """All lines of the files under `path`, with whether they lie `in_first_block` of their file.
 
     Pass `spark.read` for the files that are there, or `spark.readStream` to watch for new ones.
-    Large files are split over many tasks, and nothing is shuffled.
+    Large files are split over many tasks. To find the headers, have the lines `numbered`, store or
+    cache them so that the numbers stay put, and then `mark_headers`.
     """
-
-    # Spark does not number a text file's lines, but a task gets each block's lines in order, so a
-    # header is where the first block of a file begins. Nested, so that executors need no import.
-    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = ""
-        for batch in batches:
-            opened = batch["first_block_of"]
-            before = pa.concat_arrays([pa.array([last], opened.type), opened[:-1]])
-            last = opened[-1].as_py()
-            is_data = pc.or_(pc.equal(opened, ""), pc.equal(opened, before))
-            yield batch.select(["file_name", "line_text"]).filter(is_data)
-
-    lines = reader.option("recursiveFileLookup", True).text(path).selectExpr(
-        "_metadata.file_path AS file_name",
-        "value AS line_text",
-        "IF(_metadata.file_block_start = 0, _metadata.file_path, '') AS first_block_of",
+    return reader.option("recursiveFileLookup", True).text(path).selectExpr(
+        "_metadata.file_path AS file_name", "value AS line_text", "_metadata.file_block_start = 0 AS in_first_block"
     )
-    return lines.mapInArrow(without_headers, "file_name STRING, line_text STRING").where("line_text != ''")
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Spark does not number a file's lines, but a task gets those of each block in order."""
+    return lines.withColumn("arrival", F.when(F.col("in_first_block"), F.monotonically_increasing_id()))
+
+
+def mark_headers(lines: DataFrame) -> DataFrame:
+    """Say of each `numbered` line whether it `is_header`: the first to arrive from its file's first block."""
+    firsts = lines.groupBy("file_name").agg(F.min("arrival").alias("first_arrival"))
+    if firsts.count() <= _MAX_BROADCAST_FILES:
+        firsts = F.broadcast(firsts)
+    is_header = F.coalesce(F.col("arrival") == F.col("first_arrival"), F.lit(False))
+    marked = lookup(lines, firsts, ["file_name"]).withColumn("is_header", is_header)
+    return marked.drop("in_first_block", "arrival", "first_arrival")
+
+
+def is_data_line() -> Column:
+    return ~F.col("is_header") & (F.col("line_text") != "")
 
 
 def list_files(reader: DataFrameReader, path: str) -> DataFrame:
     """The `file_name` of each non-empty file under `path`. No content is read."""
     files = reader.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(F.col("_metadata.file_path").alias("file_name"))
-
-
-def read_inferred(spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a hand-kept CSV file that has no layout: types are inferred, except for `column_types`.
-
-    Inference costs a pass over the file, and a line that does not fit fails the read.
-    """
-    reader = spark.read.options(header=True, escape='"', mode="FAILFAST")
-    inferred = dict(reader.csv(path, inferSchema=True).dtypes)
-    if unknown := set(column_types or {}) - set(inferred):
-        raise ValueError(f"{path} has no column {', '.join(sorted(unknown))}")
-    types = {**inferred, **(column_types or {})}
-    return reader.schema(", ".join(f"`{name}` {data_type}" for name, data_type in types.items())).csv(path)

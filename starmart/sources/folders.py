@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, done through Hadoop's file system client."""
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._path, name))
+
     def create(self) -> None:
         """Create the folder and its parents, unless it is there."""
         self._files.mkdirs(self._path)
@@ -30,7 +34,7 @@ class Folder:
         self._files.deleteOnExit(self._path)
 
     def names(self) -> list[str]:
-        """The sorted names, free of commas, of the entries that are not hidden. A missing folder has none."""
+        """The sorted names, free of commas, of the entries that Spark sees. A missing folder has none."""
         if not self.exists():
             return []
         # The listing crosses from the JVM as the one string "{path,path}", not as a call per entry.
@@ -39,11 +43,7 @@ class Folder:
             return []
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
         names = listing.replace(f"{paths[0].getParent().toString()}/", "").split(",")
-        return sorted(name for name in names if not name.startswith((".", "_")))
-
-    def size(self) -> int:
-        """The bytes of all files under the folder."""
-        return self._files.getContentSummary(self._path).getLength()
+        return sorted(name for name in names if "=" in name or not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -57,12 +57,12 @@ class Folder:
         self.write_bytes(name, text.encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        """Add a small file, which appears whole or not at all."""
-        hidden = self._new_path(self._path, f"_{name}")
+        """Add a small file, which must be new and appears whole or not at all."""
+        hidden = self._new_path(self._path, f"_{uuid4().hex}")
         stream = self._files.create(hidden, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._files.rename(hidden, self._new_path(self._path, name)):
-            raise OSError(f"could not add {name} to {self.path}")
+        if self.has(name) or not self._files.rename(hidden, self._new_path(self._path, name)):
+            raise FileExistsError(f"could not add {name} to {self.path}")

@@ -1,233 +1,219 @@
-"""Parquet tables that a stopped job never leaves half-written.
+"""Parquet tables that are published atomically and take each named batch once.
 
-Spark cannot update Parquet in place or overwrite a folder that it is reading. So every write goes
-to a new folder, and counts only once a small marker file has been added for it:
+Spark cannot overwrite a folder that it is reading, and an overwrite that is stopped leaves half a
+table. So every write goes to a new folder, and counts only once a small file names it:
 
-    <table>/_version=00000002-5f3a9c1e/part-*.parquet
-    <table>/_published/00000002-5f3a9c1e.merge.batch-7
+    <table>/_data/_write=12-5f3a9c1e/txn_year=2024/part-*.parquet
+    <table>/_published/12.json
 
-Nothing is rewritten or removed, so a reader is never disturbed by a writer. A table has one
-writer at a time.
+The newest such file lists the folders that make up the table, and reading is a plain scan of them.
+The folders are hidden, so a reader who points Spark at `<table>` cannot mix several writes. Nothing
+is rewritten or removed. A table has one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
-from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.incremental import upsert
 from starmart.session import concurrently
 from starmart.sources.folders import Folder
 from starmart.sources.scratch import scratch_folder
 
-# Readers apply merges on the fly. They are folded into a new full copy once there are this many and
-# they make up this share of the table's bytes, so a large table is never rewritten for a trickle.
-COMPACTION_MERGES = 8
-COMPACTION_SHARE = 0.2
+# The column in which `read_with_partition` gives a row's partition, as text.
+PARTITION = "_partition"
 
-# A boolean column with which a merge marks the keys to remove.
-DELETED = "_deleted"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_VERSION = "_version"
 
+@dataclass(frozen=True)
+class _Published:
+    """A table after write `number`. Its batch names count from write `since`. Without a schema it is missing."""
 
-class _Write(NamedTuple):
-    """A published write: its folder, the method that made it and its batch."""
-
-    version: str
-    kind: str
-    batch: str
+    number: int = 0
+    since: int = 0
+    schema: dict | None = None
+    partition_by: str | None = None
+    folders: Sequence[str] = ()
+    batch: str | None = None
+    added: Sequence[str] = ()
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
 
-@dataclass(frozen=True)
-class _Layout:
-    schema: StructType
-    partition_by: Sequence[str] = ()
-    key: Sequence[str] = ()
+    @property
+    def partition_column(self) -> str:
+        return self.partition_by if self.partition_by in self.columns.names else PARTITION
 
 
 class Table:
-    """A stored table that can be replaced, appended to or merged into, each in one atomic step.
+    """A stored table. Every write also points the session's view of the table's `name` at the result.
 
-    Every write returns the rows it stored, as read back. A write may name its `batch`. Repeating
-    it then stores nothing and returns what the first attempt stored, which makes retries safe.
+    `partition_by` is a column, or an SQL expression whose value readers do not see.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-        self._markers = Folder(spark, f"{path}/_published")
+        self.spark, self.path, self.name = spark, path, path.rpartition("/")[2]
+        self._published = Folder(spark, f"{path}/_published")
 
     def exists(self) -> bool:
-        return bool(self._live())
+        return self._newest().schema is not None
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned DataFrame."""
-        rows = self.read_if_exists()
-        if rows is None:
+        return self.read_with_partition().drop(PARTITION)
+
+    def read_if_exists(self) -> DataFrame | None:
+        return self.read() if self.exists() else None
+
+    def read_with_partition(self) -> DataFrame:
+        """As `read`, with `PARTITION`. It is null throughout a table that has no partitions."""
+        table = self._newest()
+        if table.schema is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return rows
+        return self._scan(table, table.folders)
 
-    def read_if_exists(self, keep_replaced: bool = False) -> DataFrame | None:
-        """As `read`, but None before the first write.
+    def last_batch(self) -> str | None:
+        return self._newest().batch
 
-        `keep_replaced` leaves in any rows that pending merges have replaced, which saves a join.
-        """
-        live = self._live()
-        if not live:
-            return None
-        layout = self._layout(live[-1])
-        rows = self._scan([write for write in live if write.kind != "merge"], layout)
-        if merges := [write for write in live if write.kind == "merge"]:
-            changes, latest_by = self._scan(merges, layout), [_VERSION] if len(merges) > 1 else []
-            rows = rows.unionByName(changes) if keep_replaced else upsert(rows, changes, layout.key, latest_by)
-        return rows.where(~F.col(DELETED)).select(*layout.schema.names)
+    def partitioning(self) -> str | None:
+        return self._newest().partition_by
+
+    def live_folders(self) -> list[str]:
+        """The folders that new readers need. A retention policy may clear the other ones under `_data`."""
+        return [f"{self.path}/_data/{folder}" for folder in self._newest().folders]
 
     def replace(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        audit: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, partition_by: str | None = None, audit: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
-        """Create or replace the table, and forget which batches the old one had taken.
+        """Create or replace the table, forget which batches the old one had taken, and return it as stored.
 
         `audit` is given the written rows before anyone else can see them. If it raises, the old
         table stays in use.
         """
-        return self._write(rows, "replace", _Layout(rows.schema, partition_by), audit=audit)
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add rows without touching the stored ones. The first write creates the table."""
-        live = self._live()
-        if live and live[-1].kind == "merge":
-            self.compact()
-        layout = self._layout(live[-1]) if live else _Layout(rows.schema)
-        return self._write(_conform(rows, layout), "append", layout, batch)
-
-    def merge(
-        self, rows: DataFrame, key: Sequence[str], batch: str | None = None, partition_by: Sequence[str] = ()
+        return self._write(rows, _blank(self._newest(), rows, partition_by), audit=audit)
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        partition_by: str | None = None,
+        replacing: Collection[str | None] = (),
     ) -> DataFrame:
-        """Update or insert by `key`, or remove the stored row where a `DELETED` column is true.
+        """Add rows, in the same step drop the partitions that they are `replacing`, and return them as stored.
 
-        `rows` has one row per key. Only these rows are written, so the cost follows the size of the
-        change and not that of the table. The first write creates the table, with `partition_by`.
+        Repeating a named `batch` stores nothing and returns what the first attempt stored, which
+        makes retries safe. The first write creates the table, with `partition_by`.
         """
-        deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
-        live = self._live()
-        if not live:
-            rows = rows.where(~deleted).drop(DELETED)
-            return self._write(rows, "replace", _Layout(rows.schema, partition_by), batch)
-        layout = self._layout(live[-1])
-        changes_key = live[-1].kind == "merge" and list(key) != layout.key
-        if changes_key or self._is_due_for_compaction(live):
-            self.compact()
-        changes = _conform(rows, layout, deleted.alias(DELETED))
-        return self._write(changes, "merge", replace(layout, key=key), batch)
-
-    def compact(self) -> DataFrame:
-        """Fold all appends and merges into one full copy, so that reading is a plain scan again."""
-        rows = self.read()
-        return self._write(rows, "compact", self._layout(self._writes()[-1]))
-
-    def retire(self) -> None:
+        table = self._newest()
+        if table.schema is None:
+            table = _blank(table, rows, partition_by)
+        if earlier := self._write_of(batch, table):
+            return self._scan(earlier, earlier.added).drop(PARTITION)
+        kept = [folder for folder in table.folders if _partition_of(folder) not in replacing]
+        return self._write(conform(rows, table.columns), replace(table, folders=kept), batch)
+
+    def has_taken(self, batch: str | None) -> bool:
+        return self._write_of(batch, self._newest()) is not None
+
+    def compact(self) -> None:
+        """Rewrite a table that many appends have left in many small folders."""
+        self._write(self.read(), replace(self._newest(), folders=()))
+
+    def drop(self) -> None:
         """Have the table count as missing until it is written again. Its files stay."""
-        if published := self._writes():
-            self._markers.write_text(".".join(_next_write(published, "retire")), "")
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention policy to clear."""
-        live = self._live()
-        return [self._folder(each) for each in self._writes() if each not in live and each.kind != "retire"]
+        if (table := self._newest()).schema is not None:
+            self._publish(_Published(table.number + 1, since=table.number + 1))
+            self.spark.catalog.dropTempView(self.name)
 
     def _write(
-        self,
-        rows: DataFrame,
-        kind: str,
-        layout: _Layout,
-        batch: str | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, base: _Published, batch: str | None = None, audit: Callable | None = None
     ) -> DataFrame:
-        for earlier in self._since_last("replace"):
-            if earlier.batch == batch:
-                return self._stored_by(earlier, layout)
-
-        published = self._writes()
-        write = _next_write(published, kind, batch)
-        rows.write.partitionBy(*layout.partition_by).parquet(self._folder(write))
-        stored = self._stored_by(write, layout)
+        folder = f"_write={base.number + 1}-{uuid4().hex[:8]}"
+        target = Folder(self.spark, f"{self.path}/_data/{folder}")
+        if base.partition_by:
+            partitioned = rows.withColumn(base.partition_column, F.expr(base.partition_by))
+            partitioned.write.partitionBy(base.partition_column).parquet(target.path)
+            added = [f"{folder}/{name}" for name in target.names()]
+        else:
+            rows.write.parquet(target.path)
+            added = [folder]
+        table = replace(base, number=base.number + 1, folders=[*base.folders, *added], batch=batch, added=added)
+        stored = self._scan(table, added).drop(PARTITION)
         if audit:
             audit(stored)
-        if self._writes() != published:
-            raise RuntimeError(f"another job wrote to {self.path} in the meantime")
-        marker = {**vars(layout), "schema": layout.schema.jsonValue()}
-        self._markers.write_text(".".join(write), json.dumps(marker))
+        # A batch is known by the newest file while it is the last one, and from then on by its receipt.
+        if base.batch and not self._published.has(receipt := _receipt_name(base.batch, base)):
+            self._published.write_text(receipt, str(base.number))
+        self._publish(table)
+        (self.read() if base.folders else stored).createOrReplaceTempView(f"`{self.name}`")
         return stored
 
-    def _is_due_for_compaction(self, live: Sequence[_Write]) -> bool:
-        merges = [write for write in live if write.kind == "merge"]
-        if len(merges) < COMPACTION_MERGES:
-            return False
-        sizes = {write: Folder(self.spark, self._folder(write)).size() for write in live}
-        return sum(sizes[write] for write in merges) >= COMPACTION_SHARE * sum(sizes.values())
-
-    def _writes(self) -> list[_Write]:
-        return [_Write(*name.split(".")) for name in self._markers.names()]
-
-    def _live(self) -> list[_Write]:
-        """The writes that make up the table now: its last full copy and all that came after."""
-        return self._since_last("replace", "compact")
-
-    def _since_last(self, *kinds: str) -> list[_Write]:
-        """The writes from the last of these kinds on, leaving out any that were retired."""
-        writes = []
-        for write in self._writes():
-            if write.kind in (*kinds, "retire"):
-                writes.clear()
-            if write.kind != "retire":
-                writes.append(write)
-        return writes
-
-    def _layout(self, write: _Write) -> _Layout:
-        marker = json.loads(self._markers.read_text(".".join(write)))
-        return _Layout(StructType.fromJson(marker["schema"]), marker["partition_by"], marker["key"])
-
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/{_VERSION}={write.version}"
-
-    def _scan(self, writes: Sequence[_Write], layout: _Layout) -> DataFrame:
-        """The rows of some writes, with their version and whether they stand for a removal."""
-        schema = StructType(list(layout.schema)).add(DELETED, "boolean").add(_VERSION, "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, writes))
-        return rows if writes[0].kind == "merge" else rows.withColumn(DELETED, F.lit(False))
-
-    def _stored_by(self, write: _Write, layout: _Layout) -> DataFrame:
-        return self._scan([write], layout).where(~F.col(DELETED)).select(*layout.schema.names)
-
-
-def _next_write(published: Sequence[_Write], kind: str, batch: str | None = None) -> _Write:
-    """Name the next write. The random part keeps it apart from the remains of a failed attempt."""
-    if batch is not None and not re.fullmatch(r"[\w-]+", batch):
-        raise ValueError(f"a batch name holds only letters, digits, '_' and '-': {batch!r}")
-    number = int(published[-1].version.split("-")[0]) + 1 if published else 1
-    attempt = uuid4().hex[:8]
-    return _Write(f"{number:08d}-{attempt}", kind, batch or f"unnamed-{attempt}")
+    def _publish(self, table: _Published) -> None:
+        try:
+            self._published.write_text(f"{table.number}.json", json.dumps(asdict(table)))
+        except FileExistsError:
+            raise RuntimeError(f"another job wrote to {self.path} in the meantime") from None
+
+    def _newest(self) -> _Published:
+        """Writes are numbered without gaps, so the last is found by bisection and not by listing them all."""
+        beyond = 1
+        while self._published.has(f"{beyond}.json"):
+            beyond *= 2
+        first_free = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._published.has(f"{n}.json"))
+        return self._after_write(first_free - 1)
+
+    def _after_write(self, number: int) -> _Published:
+        return _Published(**json.loads(self._published.read_text(f"{number}.json"))) if number else _Published()
+
+    def _write_of(self, batch: str | None, table: _Published) -> _Published | None:
+        if batch is None:
+            return None
+        if self._published.has(receipt := _receipt_name(batch, table)):
+            return self._after_write(int(self._published.read_text(receipt)))
+        return table if table.batch == batch else None
+
+    def _scan(self, table: _Published, folders: Sequence[str]) -> DataFrame:
+        schema = table.columns.add(PARTITION, "string").add("_write", "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/_data")
+        rows = reader.parquet(*(f"{self.path}/_data/{folder}" for folder in folders))
+        partition = f"`{table.partition_column}`" if table.partition_by else "NULL"
+        quoted = ["`" + name.replace("`", "``") + "`" for name in table.columns.names]
+        return rows.selectExpr(*quoted, f"string({partition}) AS {PARTITION}")
 
 
-def _conform(rows: DataFrame, layout: _Layout, *extra: Column) -> DataFrame:
-    """The table's columns out of `rows`. One of another type would make the table unreadable."""
+def conform(rows: DataFrame, columns: StructType) -> DataFrame:
+    """A table's columns out of `rows`. One of another type would make the table unreadable."""
     given = dict(rows.dtypes)
-    for field in layout.schema:
+    for field in columns:
         expected = field.dataType.simpleString()
         if given.get(field.name) != expected:
             raise ValueError(f"column {field.name} must be {expected}, not {given.get(field.name, 'absent')}")
-    return rows.select(*layout.schema.names, *extra)
+    return rows.select(*columns.names)
+
+
+def _blank(before: _Published, rows: DataFrame, partition_by: str | None) -> _Published:
+    return _Published(before.number, before.number + 1, rows.schema.jsonValue(), partition_by)
+
+
+def _receipt_name(batch: str, table: _Published) -> str:
+    if not re.fullmatch(r"[\w-]+", batch):
+        raise ValueError(f"a batch name holds only letters, digits, '_' and '-': {batch!r}")
+    return f"{table.since}-{batch}.batch"
+
+
+def _partition_of(folder: str) -> str | None:
+    value = unquote(folder.partition("/")[2].partition("=")[2])
+    return None if value in ("", _NULL_PARTITION) else value
 
 
 class Warehouse:
@@ -240,6 +226,13 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 
+    def register(self) -> list[str]:
+        """Give the session a view of every stored table as it stands now, and return their names."""
+        names = [name for name in Folder(self.spark, self.root).names() if self[name].exists()]
+        for name in names:
+            self[name].read().createOrReplaceTempView(f"`{name}`")
+        return names
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Create or replace several independent tables side by side. Returns them as stored."""
         writes = {name: partial(self[name].replace, rows) for name, rows in tables.items()}

@@ -9,6 +9,8 @@ from starmart.plans.intermediate import with_cash_flow
 from starmart.plans.raw import RawTables
 from starmart.plans.staging import TRANSACTIONS
 from starmart.plans.warehouse.load import Delivery
+from starmart.session import cached
+from starmart.sources.csv_files import is_data_line, mark_headers, numbered
 from starmart.sources.scratch import scratch_folder
 from starmart.sources.tables import Warehouse
 from starmart.streaming.landing import each_batch, watch_csv_lines
@@ -19,22 +21,27 @@ LINES_PER_PART = 100_000
 
 
 def signed_transactions(lines: DataFrame) -> DataFrame:
-    """The well-formed lines as staged transactions with their cash flow."""
-    return with_cash_flow(TRANSACTIONS.stage(TRANSACTIONS.layout.parse(lines)))
+    """Well-formed lines as staged transactions with their cash flow."""
+    return with_cash_flow(TRANSACTIONS.stage(TRANSACTIONS.layout.typed(lines)))
 
 
 def ingest_transaction_files(warehouse: Warehouse, landing_dir: str) -> DataStreamWriter:
-    """Append each new file once: its rows to `ingested_transactions`, its malformed lines to a side table."""
+    """Append each new file once: its rows to `ingested_transactions`, and its faults to two side tables."""
     lines = watch_csv_lines(warehouse.spark, landing_dir, TRANSACTIONS.name)
     return each_batch(lines, warehouse, "ingested_transactions", _append_lines)
 
 
 def _append_lines(warehouse: Warehouse, lines: DataFrame, batch: str) -> None:
-    appends = {
-        "ingested_transactions": signed_transactions(lines),
-        "ingested_transactions_rejected": TRANSACTIONS.layout.malformed(lines),
-    }
-    warehouse.append_all(appends, batch)
+    layout = TRANSACTIONS.layout
+    with cached(numbered(lines).withColumn("is_well_formed", layout.is_well_formed())) as judged:
+        marked = mark_headers(judged)
+        data, whole_line = marked.where(is_data_line()), ["file_name", "line_text"]
+        appends = {
+            "ingested_transactions": signed_transactions(data.where("is_well_formed")),
+            "ingested_transactions_rejected": data.where("NOT is_well_formed").select(whole_line),
+            "ingested_transactions_bad_headers": marked.where(F.col("is_header") & ~layout.is_own_header())[whole_line],
+        }
+        warehouse.append_all(appends, batch)
 
 
 def restore_files(lines: DataFrame, header: str, folder: str) -> None:
@@ -56,7 +63,8 @@ def restore_files(lines: DataFrame, header: str, folder: str) -> None:
 
 def stream_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the archived transaction files through the ingest, which types and signs their rows."""
-    lines = Delivery.from_archive(RawTables(spark, source_dir)).lines_of(TRANSACTIONS)
+    archived = Delivery.from_archive(RawTables(spark, source_dir)).lines
+    lines = archived.where((F.col("dataset") == TRANSACTIONS.name) & is_data_line())
     warehouse, landing_dir = Warehouse(spark), scratch_folder(spark)
     writer = ingest_transaction_files(warehouse, landing_dir)
     # The archive does not say when a file came, so a hash of its name stands in for that.

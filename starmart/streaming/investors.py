@@ -6,17 +6,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.cash import signed_cash_flow
 from starmart.functions.sums import sums_by_category, total
-from starmart.operators.incremental import corrections
-from starmart.operators.joins import lookup, union_all
+from starmart.operators.incremental import corrections, with_stored
+from starmart.operators.joins import union_all
 from starmart.plans.history.dimensions import TYPE2_TABLE
 from starmart.plans.history.maintenance import SOURCE_RANKS, ranked, repair_history
 from starmart.plans.intermediate import REPORTED_TYPES
 from starmart.plans.raw import RawTables
 from starmart.session import cached
+from starmart.sources.merging import BY_LOAD_MONTH, merge
 from starmart.sources.tables import Warehouse
 from starmart.streaming.landing import each_batch, watch_table
 from starmart.streaming.replay import by_load_time, in_arrival_order, replay
-from starmart.streaming.statuses import UPDATES, advance_statuses
+from starmart.streaming.statuses import BY_INVESTOR, UPDATES, advance_statuses
 from starmart.streaming.transactions import TRANSACTIONS
 
 FIGURES = (*REPORTED_TYPES, "net_cash")
@@ -39,24 +40,28 @@ def _update_summary(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
     )
     statuses = advance_statuses(warehouse["investor_summary_candidates"], updates, batch)
     with cached(corrections(counted.read_if_exists(), transactions, ["transaction_id"], "loaded_at")) as changes:
-        report.merge(_new_report_rows(report.read_if_exists(), changes, statuses), ["investor_id"], batch)
+        with cached(_moves(changes, statuses)) as moves:
+            merge(report, _new_report_rows(report.read_if_exists(), moves), ["investor_id"], batch, BY_INVESTOR)
         # Last, because a retry must find the same amounts to take back.
-        counted.merge(changes.where("sign > 0").drop("sign"), ["transaction_id"], batch)
+        merge(counted, changes.where("sign > 0").drop("sign"), ["transaction_id"], batch, BY_LOAD_MONTH)
 
 
-def _new_report_rows(report: DataFrame | None, changes: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The report rows of the investors whose money or status a batch touches."""
+def _moves(changes: DataFrame, statuses: DataFrame) -> DataFrame:
+    """For each investor whom a batch touches: what to add to their figures, and their status if it has news."""
     increments = (
         changes.where(F.col("investor_id").isNotNull())
         .withColumn("amount", F.col("amount") * F.col("sign"))
         .groupBy("investor_id")
         .agg(*sums_by_category("txn_type", "amount", REPORTED_TYPES), total(signed_cash_flow()).alias("net_cash"))
     )
-    touched = increments.join(statuses, "investor_id", "full").fillna(0, list(FIGURES))
+    return increments.join(statuses, "investor_id", "full").fillna(0, list(FIGURES))
+
+
+def _new_report_rows(report: DataFrame | None, moves: DataFrame) -> DataFrame:
     if report is None:
-        return touched.selectExpr("investor_id", *FIGURES, "status AS current_status")
+        return moves.selectExpr("investor_id", *FIGURES, "status AS current_status")
     before = report.select("investor_id", F.struct(*FIGURES, "current_status").alias("before"))
-    return lookup(touched, before, ["investor_id"]).selectExpr(
+    return with_stored(moves, before, ["investor_id"]).selectExpr(
         "investor_id",
         *(f"{name} + coalesce(before.{name}, 0) AS {name}" for name in FIGURES),
         "IF(update_id IS NULL, before.current_status, status) AS current_status",

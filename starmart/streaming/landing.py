@@ -1,5 +1,6 @@
 """Watching a landing folder, and handing each micro-batch to a job under a name that survives restarts."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,12 @@ from starmart.sources.tables import Warehouse
 
 Stream = Callable[[Warehouse, str], DataStreamWriter]
 
+_FED_BY = "_stream_query_id"
+
+
+class ForeignCheckpoint(Exception):
+    """A stream's tables have outlived its checkpoint. Restore that, or start the stream in a new warehouse."""
+
 
 def watch_table(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """The Parquet files of a raw table as they land in `<landing_dir>/<table>`."""
@@ -20,7 +27,7 @@ def watch_table(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
 
 
 def watch_csv_lines(spark: SparkSession, landing_dir: str, dataset: str) -> DataFrame:
-    """The data lines of CSV files as they land in `<landing_dir>/<dataset>`."""
+    """The lines of CSV files as they land in `<landing_dir>/<dataset>`."""
     path = f"{landing_dir}/{dataset}"
     return read_lines(_reader(spark, path), path)
 
@@ -34,10 +41,20 @@ def _reader(spark: SparkSession, path: str) -> DataStreamReader:
 def each_batch(
     rows: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Warehouse, DataFrame, str], object]
 ) -> DataStreamWriter:
-    """Call `apply(warehouse, rows, batch)` per micro-batch. A retried one has the same rows and name."""
+    """Call `apply(warehouse, rows, batch)` per micro-batch. A retried one has the same rows and name.
+
+    `name` is the stream's main table, which remembers the query that feeds it. A query from another
+    checkpoint is refused, because it numbers its batches afresh and they would pass for retries.
+    """
+    checkpoint = Folder(warehouse.spark, f"{warehouse.root}/_checkpoints/{name}")
+    table = Folder(warehouse.spark, warehouse[name].path)
 
     def handle(batch_rows: DataFrame, batch_id: int) -> None:
+        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
+        if not table.has(_FED_BY):
+            table.write_text(_FED_BY, query_id)
+        elif table.read_text(_FED_BY) != query_id:
+            raise ForeignCheckpoint(f"{table.path} was fed from another checkpoint than {checkpoint.path}")
         apply(warehouse, batch_rows, f"{name}-{batch_id}")
 
-    checkpoint = f"{warehouse.root}/_checkpoints/{name}"
-    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return rows.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(handle)

@@ -8,12 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmart.operators.joins import with_keys
 from starmart.plans.intermediate import MESSAGE_KEY, current_statuses, status_candidates
 from starmart.session import cached
+from starmart.sources.merging import by_hash, merge
 from starmart.sources.tables import Table, Warehouse
 from starmart.streaming.dedupe import drop_repeats
 from starmart.streaming.landing import each_batch, watch_table
 from starmart.streaming.replay import by_load_time, replay
 
 UPDATES = "investor_status_updates"
+BY_INVESTOR = by_hash("investor_id")
 # A message that lands longer than this after it took effect is set aside.
 MESSAGE_DEADLINE = timedelta(hours=720)
 
@@ -42,7 +44,8 @@ def advance_statuses(candidates: Table, updates: DataFrame, batch: str) -> DataF
     known = updates.select("investor_id", "status", "updated_at", "update_id")
     if (stored := candidates.read_if_exists()) is not None:
         known = known.unionByName(with_keys(stored, updates, ["investor_id"]))
-    return current_statuses(candidates.merge(status_candidates(known), ["investor_id", "status"], batch))
+    merge(candidates, status_candidates(known), ["investor_id", "status"], batch, BY_INVESTOR)
+    return current_statuses(with_keys(candidates.read(), updates, ["investor_id"]))
 
 
 def track_current_status(warehouse: Warehouse, landing_dir: str) -> DataStreamWriter:
@@ -53,7 +56,7 @@ def track_current_status(warehouse: Warehouse, landing_dir: str) -> DataStreamWr
 
 def _merge_current(warehouse: Warehouse, updates: DataFrame, batch: str) -> None:
     current = advance_statuses(warehouse["status_current_candidates"], updates, batch)
-    warehouse["status_current"].merge(current, ["investor_id"], batch)
+    merge(warehouse["status_current"], current, ["investor_id"], batch, BY_INVESTOR)
 
 
 def stream_status_deduped(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,15 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.cash import signed_cash_flow
 from starmart.functions.sums import total
-from starmart.operators.incremental import add_to_totals, newer_rows
+from starmart.operators.incremental import add_to_totals, newer_rows, unseen_rows
 from starmart.operators.measures import drill_across
 from starmart.operators.star import KeyLookup, lookup_keys
 from starmart.plans.intermediate import with_cash_flow, with_fund
 from starmart.plans.quality.quarantine import row_faults
 from starmart.plans.raw import RawTables
 from starmart.plans.warehouse import marts
-from starmart.session import concurrently
-from starmart.sources.tables import Warehouse
+from starmart.session import cached, concurrently
+from starmart.sources.merging import merge
+from starmart.sources.tables import Table, Warehouse
 from starmart.streaming.landing import Stream, each_batch, watch_table
 from starmart.streaming.replay import by_load_time, replay
 
@@ -61,12 +62,18 @@ def _add_daily_totals(warehouse: Warehouse, transactions: DataFrame, batch: str)
         .agg(F.count("*").alias("txn_count"), total(signed_cash_flow()).alias("net_cash"))
     )
     writes = {
-        "totals": partial(totals.merge, add_to_totals(totals.read_if_exists(), increments, key), key, batch),
+        "totals": partial(_add_to_daily_table, totals, increments, key, batch),
         "set_aside": partial(warehouse["daily_cash_flow_set_aside"].append, transactions.where(too_late), batch),
     }
     concurrently(warehouse.spark, writes)
 
 
+def _add_to_daily_table(table: Table, increments: DataFrame, key: list[str], batch: str) -> None:
+    """Add to stored totals whose key starts with a day."""
+    with cached(increments):
+        merge(table, add_to_totals(table.read_if_exists(), increments, key), key, batch, f"year({key[0]})")
+
+
 def count_load_failures(warehouse: Warehouse, landing_dir: str) -> DataStreamWriter:
     """Keep the failures of the transaction assertions per load day in `load_checks`.
 
@@ -79,11 +86,8 @@ def count_load_failures(warehouse: Warehouse, landing_dir: str) -> DataStreamWri
 def _add_failure_counts(warehouse: Warehouse, transactions: DataFrame, batch: str) -> None:
     seen, counts = warehouse["load_checks_seen_ids"], warehouse["load_checks"]
     rows = with_cash_flow(transactions).withColumn("load_date", F.col("loaded_at").cast("date"))
-    new_ids = rows.groupBy("transaction_id").agg(F.min("load_date").alias("load_date"))
-    if (known := seen.read_if_exists()) is not None:
-        # Narrowing the known ids first lets Spark broadcast a small batch and merely scan them.
-        repeats = known.join(new_ids, "transaction_id", "left_semi")
-        new_ids = new_ids.join(repeats, "transaction_id", "left_anti")
+    ids = rows.groupBy("transaction_id").agg(F.min("load_date").alias("load_date"))
+    new_ids = unseen_rows(seen.read_if_exists(), ids, ["transaction_id"])
     first_rows = seen.append(new_ids, batch).withColumnRenamed("transaction_id", "new_id")
 
     lookups = [
@@ -97,8 +101,7 @@ def _add_failure_counts(warehouse: Warehouse, transactions: DataFrame, batch: st
         *(F.count_if(name).alias(name) for name in faults),
     ]
     checked = lookup_keys(rows, lookups).withColumns(faults)
-    increments = drill_across([checked, first_rows], ["load_date"], measures)
-    counts.merge(add_to_totals(counts.read_if_exists(), increments, ["load_date"]), ["load_date"], batch)
+    _add_to_daily_table(counts, drill_across([checked, first_rows], ["load_date"], measures), ["load_date"], batch)
 
 
 def _replayed(spark: SparkSession, source_dir: str, stream: Stream) -> Warehouse:

@@ -170,4 +170,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "investor_feed": with_copies([observation(n, investor()) for n in range(120)]),
         "incoming_batch": with_copies([observation(n, pick([investor(), pick(INVESTOR_IDS)])) for n in range(70)]),
         "csv_lines": awkward_csv_lines(),
+        "investor_status_extracts": with_copies(
+            [
+                (n, pick(["Pending"] * 12 + DIRTY_STATUSES), pick([*TIMES, None]), extracted_at)
+                for extracted_at in TIMES[3::7]
+                for n in random.sample(INVESTOR_IDS[:-6], 11)
+            ]
+        ),
     }

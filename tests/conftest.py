@@ -1,5 +1,6 @@
 """One small Spark session for all tests, and the folders of raw tables that they run on."""
 
+import json
 import os
 from pathlib import Path
 
@@ -80,13 +81,11 @@ def many_slices(set_conf):
 
 @pytest.fixture
 def stop_before_each_write(monkeypatch):
-    """Once called, the first attempt at each write stops after its files but before its marker."""
+    """Once called, the first attempt at each write stops after its files are written but before they are published."""
     publish, tried = Folder.write_text, set()
 
     def flaky(folder: Folder, name: str, text: str) -> None:
-        _, kind, batch = name.split(".")
-        attempt = folder.path, kind, "" if batch.startswith("unnamed") else batch
-        if attempt not in tried:
+        if name.endswith(".json") and (attempt := (folder.path, json.loads(text)["batch"])) not in tried:
             tried.add(attempt)
             raise Stopped(name)
         publish(folder, name, text)

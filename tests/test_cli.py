@@ -1,13 +1,17 @@
 """The command line, on CSV files whose names and broken lines are made up for the tests."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from starmart.cli import main, make_parser
 from starmart.plans.history import spec_sql as history_sql
-from starmart.plans.spec_sql import ALL_VERSIONS
+from starmart.plans.raw import RawTables
+from starmart.plans.spec_sql import ALL_VERSIONS, LATEST_DELIVERIES, NET_CASH
 from starmart.plans.staging import DATASETS
+from starmart.plans.warehouse.access import open_warehouse
+from starmart.streaming.replay import in_arrival_order
 from tests.books import write_book
 from tests.helpers import assert_matches_sql, rows_of
 
@@ -81,12 +85,98 @@ def test_extending_a_rebuilt_fact(spark, run, warehouse, tmp_path):
     assert warehouse["dim_date"].read().count() == 367
 
 
-def test_a_staging_view_follows_its_raw_table(spark):
-    nav = next(dataset for dataset in DATASETS if dataset.name == "nav_monthly")
-    rows = spark.range(3).selectExpr("id AS fund_id", "current_date AS as_of_month", "1D AS nav_per_unit")
-    nav.publish(rows.limit(1))
-    rows.createOrReplaceTempView(nav.raw_table)
-    assert spark.table(nav.view).count() == 3
+def test_a_swapped_or_missing_header_is_reported_and_fails_a_strict_load(run, warehouse, csv_dir):
+    swapped = "transaction_id,fund_id,investor_id,txn_date,txn_type,amount"
+    (csv_dir / "transactions_swapped.csv").write_text(f"{swapped}\n11,7,1,2021-02-04,fee,5\n")
+    (csv_dir / "funds_bare.csv").write_text(CLEAN_LINES["funds"])
+    for n in range(45):
+        (csv_dir / f"nav_monthly_{n}.csv").write_text('\ufeff"fund_id",as_of_month,nav_per_unit\n', encoding="utf-8")
+    assert run("load", "--csv", csv_dir, "--strict") == 1
+    assert not warehouse["raw_transactions"].exists()
+    assert run("load", "--csv", csv_dir) == 0
+    report = warehouse["load_report"].read()
+    assert report.count() == 52
+    assert rows_of(report.where("NOT header_matches"), "dataset", "loaded_rows") == [("funds", 0), ("transactions", 1)]
+
+
+def test_staging_views_follow_their_stored_raw_tables_and_a_later_session_regains_all_names(
+    spark, run, warehouse, csv_dir, tmp_path
+):
+    assert run("build", "--csv", csv_dir) == 0
+    for dataset in DATASETS:
+        table = warehouse[dataset.raw_table]
+        row = table.read()
+        table.append(row.union(row))
+        assert spark.table(dataset.view).count() == 3
+        table.replace(row.union(row))
+        assert spark.table(dataset.view).count() == 2
+
+    query = "SELECT (SELECT sum(amount) FROM stg_transactions) AS staged, sum(amount) AS built FROM fct_cash_flow"
+    later = open_warehouse(spark.newSession(), warehouse.root).spark
+    assert rows_of(later.sql(query)) == [(200, 100)]
+    assert run("sql", query, "--output", tmp_path / "answer") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(200, 100)]
+
+
+def test_seeds_are_matched_by_header_and_typed_by_what_fits(run, warehouse, tmp_path):
+    (tmp_path / "codes_a.csv").write_text('n,code,a.note\n1,007,"say ""hi"""\n\n2,008,\nn,code,a.note\ncut short\n')
+    (tmp_path / "codes_b.csv").write_text("code,N,n\n009,2024-02-29,n/a\n010,,-4\n")
+    (tmp_path / "codes_c.csv").write_text("n,n\n5,6\n")
+    seed = partial(run, "seed", "codes", "--csv", tmp_path, "--type", "codes.code=string", "--min-share", "0.75")
+    assert seed("--strict") == 1
+    assert not warehouse["seed_codes"].exists()
+    assert seed() == seed() == 0
+    stored = warehouse["seed_codes"].read()
+    assert stored.dtypes == [("code", "string"), ("n", "bigint"), ("N_", "date"), ("a.note", "string")]
+    assert rows_of(stored) == [
+        ("007", 1, None, 'say "hi"'),
+        ("008", 2, None, None),
+        ("010", -4, None, None),
+        ("009", None, date(2024, 2, 29), None),
+    ]
+    assert rows_of(warehouse["seeds_misfits"].read(), "column_name", "value") == [("n", "n/a")]
+    reasons = ["empty", "field_count", "no_sound_header", "no_sound_header", "repeated_header"]
+    assert rows_of(warehouse["seeds_set_aside"].read(), "reason") == list(zip(reasons))
+
+
+def test_two_deltas_each_applied_twice_equal_one_rebuild(spark, run, warehouse, awkward_book, tmp_path):
+    raw = RawTables(spark, awkward_book)
+    tables = "fund_transactions", "investor_status_updates"
+    for n, parts in enumerate(zip(*(in_arrival_order(raw[name], "loaded_at") for name in tables), strict=True)):
+        money, statuses = (tmp_path / f"{name}-{n}" for name in tables)
+        for part, path in zip(parts, (money, statuses), strict=True):
+            part.write.parquet(str(path))
+        for attempt in range(2 if n else 1):
+            assert run("upsert", "latest", "--delta", money, "--key", "transaction_id", "--newest-by", "loaded_at") == 0
+            assert run("append", "messages", "--delta", statuses, "--key", "update_id") == 0
+            assert run("append", "deliveries", "--delta", money, "--batch", n) == 0
+            assert run("restate", "--delta", money, "--batch", f"{n}-{attempt}") == 0
+    rebuilt = {
+        "latest": f"SELECT * EXCLUDE (cash_flow) FROM ({LATEST_DELIVERIES})",
+        "messages": "SELECT DISTINCT * FROM investor_status_updates",
+        "deliveries": "FROM fund_transactions",
+        "monthly_totals": f"""SELECT fund_id, date_trunc('month', txn_date)::DATE AS month_start,
+            count(*) AS txn_count, {NET_CASH} AS net_cash FROM ({LATEST_DELIVERIES}) GROUP BY ALL""",
+    }
+    for name, sql in rebuilt.items():
+        assert_matches_sql(warehouse[name].read(), awkward_book, sql)
+
+
+def test_an_update_changes_matched_rows_and_rewrites_nothing_the_second_time(spark, run, warehouse, tmp_path):
+    table = warehouse["people"]
+    table.replace(spark.createDataFrame([(1, "Ana", "NY"), (2, "Bo", "NJ")], "id long, name string, state string"), "id")
+    spark.createDataFrame([(2, None), (3, "CA")], "id long, state string").write.parquet(str(tmp_path / "moves"))
+    update = partial(run, "update", "people", "--delta", tmp_path / "moves", "--key", "id", "--set", "state")
+    assert update() == 0
+    folders = table.live_folders()
+    assert update() == 0
+    assert table.live_folders() == folders
+    assert rows_of(table.read()) == [(1, "Ana", "NY"), (2, "Bo", None)]
+
+
+def test_freshness_is_judged_at_the_present(spark, sample_book, capsys):
+    assert main(["freshness", "--source", sample_book]) == 0
+    assert capsys.readouterr().out.count("warn") == 2
 
 
 def test_jobs_share_a_warehouse_and_take_their_parameters(spark, run, warehouse, awkward_book, tmp_path):

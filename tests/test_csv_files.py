@@ -2,13 +2,24 @@
 
 from calendar import monthrange
 from datetime import date
+from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
-import pytest
-
-from starmart.sources.csv_files import DATE, ID, TEXT, CsvLayout, list_files, read_inferred, read_lines
-from tests.helpers import assert_rows, rows_of
+from starmart.sources.csv_files import (
+    DATE,
+    ID,
+    MONEY,
+    TEXT,
+    CsvLayout,
+    is_data_line,
+    list_files,
+    mark_headers,
+    numbered,
+    read_lines,
+)
+from starmart.sources.scratch import materialize
+from tests.helpers import assert_rows, final_plan, rows_of
 
 LAYOUT = CsvLayout({"id": ID, "text": TEXT})
 
@@ -52,17 +63,19 @@ def test_files_lose_only_their_first_and_their_empty_lines(spark, tmp_path, set_
     (tmp_path / "a b.csv").write_bytes("\r\n".join(["id,text", "", *texts]).encode())
     (tmp_path / "bare.csv").write_text("id,text\n")
     (tmp_path / "blank_header.csv").write_text("\n9,kept\n")
-    lines = read_lines(spark.read, str(tmp_path))
+    marked = mark_headers(materialize(numbered(read_lines(spark.read, str(tmp_path)))))
+    assert_rows(marked.where("is_header").select("line_text"), zip(["id,text", "id,text", ""]))
+    lines = marked.where(is_data_line())
     assert_rows(lines.select("line_text"), zip([*texts, "9,kept"]))
     listed = set(rows_of(list_files(spark.read, str(tmp_path))))
     assert [Path(name).name for (name,) in listed - set(rows_of(lines, "file_name"))] == ["bare.csv"]
+    assert "Arrow" not in final_plan(numbered(read_lines(spark.read, str(tmp_path)))) + final_plan(lines)
 
 
-def test_inferred_types_can_be_overridden(spark, tmp_path):
-    path = tmp_path / "codes.csv"
-    path.write_text('n,code,note\n1,007,"say ""hi"""\n')
-    rows = read_inferred(spark, str(path), {"code": "string"})
-    assert rows.dtypes == [("n", "int"), ("code", "string"), ("note", "string")]
-    assert_rows(rows, [(1, "007", 'say "hi"')])
-    with pytest.raises(ValueError, match="no column missing"):
-        read_inferred(spark, str(path), {"missing": "int"})
+def test_an_amount_keeps_every_digit(spark):
+    cases = {
+        "123456789012345.1234567891": (Decimal("123456789012345.1234567891"), None),
+        "-999999999999999": (Decimal("-999999999999999"), None),
+        "2.4" + "9" * 30: (Decimal("2.4" + "9" * 22), "9" * 8),
+    }
+    assert_rows(CsvLayout({"amount": MONEY}).parse(lines_of(spark, cases)).drop("file_name"), cases.values())

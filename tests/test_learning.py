@@ -64,6 +64,12 @@ def test_segments_are_tight_and_stable(spark, larger_book, warehouse):
     assert rows_of(warehouse["investor_segment_profiles"].read(), "segment") == [(n,) for n in range(5)]
 
 
+@pytest.mark.parametrize("job", [investor_segments, redemption_propensity])
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, sample_book, job):
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        job(spark, sample_book, max_iterations=1)
+
+
 def test_segments_on_awkward_rows(spark, awkward_book):
     _, at_nearest = segment_fit(awkward_book, investor_segments(spark, awkward_book))
     assert at_nearest >= 0.98
@@ -76,7 +82,7 @@ def test_redemptions_are_predicted_without_seeing_the_future(spark, larger_book,
     did, did_not = (np.array([r.probability for r in rows if r.redeemed == outcome]) for outcome in (True, False))
     area = np.mean(np.sign(did[:, None] - did_not) + 1) / 2
     assert area >= 0.72
-    assert warehouse["redemption_propensity_model"].read().first().area_under_roc == pytest.approx(area, abs=0.01)
+    assert warehouse["redemption_propensity_model"].read().first().area_under_roc == pytest.approx(area, abs=1e-5)
 
     past = table(larger_book, f"fund_transactions WHERE txn_date < '{CUT_OFF}'")
     blind_book = write_book(tmp_path / "past", funds=table(larger_book, "funds"), fund_transactions=past)
@@ -130,8 +136,8 @@ def test_planted_mistakes_are_found(spark, larger_book, tmp_path):
     assert [row.score for row in found] == sorted((row.score for row in found), reverse=True)
 
 
-def test_amounts_that_are_not_positive_are_always_listed(spark, awkward_book):
-    found = unusual_transactions(spark, awkward_book).where("amount <= 0").select("transaction_id", "reason")
+def test_amounts_that_are_not_positive_are_listed_apart_from_the_ranking(spark, awkward_book):
+    found = unusual_transactions(spark, awkward_book).where("rank IS NULL").select("transaction_id", "reason")
     expected = f"""SELECT transaction_id, if(amount = 0, 'zero', 'negative') AS reason FROM ({LATEST_DELIVERIES})
         WHERE amount <= 0 AND (txn_type IN {LISTED_TYPES}) IS NOT false
             AND (fund_id IN (SELECT fund_id FROM funds)) IS NOT false"""

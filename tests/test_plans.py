@@ -1,18 +1,24 @@
 """The physical plans have the properties on which large and skewed inputs rely."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import scd
-from starmart.operators.checks import Expect, evaluate
-from starmart.operators.incremental import newer_rows
+from starmart.operators.checks import evaluate
+from starmart.operators.incremental import add_to_totals, newer_rows, unseen_rows
 from starmart.operators.joins import lookup
+from starmart.operators.star import KeyLookup, dimension, lookup_keys
 from starmart.plans.history.dimensions import COMPARED, INVESTOR_FEED
 from starmart.plans.intermediate import current_statuses, latest_deliveries
+from starmart.plans.quality.assertions import mart_checks, staging_checks
 from starmart.plans.raw import RawTables
 from starmart.plans.reports.investors import investor_report_legacy, investor_summary, summary_report
+from starmart.plans.staging import Staged, landed
+from starmart.plans.warehouse.marts import build_marts
+from starmart.session import SETTINGS, hot_key_obstacles
 from starmart.sources.scratch import materialize
 from tests.helpers import final_plan
 
@@ -62,7 +68,10 @@ def test_a_hot_key_is_split_when_looking_up_a_grouped_table(spark, set_conf):
 def test_a_small_batch_filters_the_stored_table_before_any_shuffle(spark, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     stored, batch = (materialize(spark.range(size).withColumn("seq", F.xxhash64("id"))) for size in (50_000, 9))
-    assert re.search(r"BroadcastHashJoin .* LeftSemi", final_plan(newer_rows(stored, batch, ["id"], "seq")))
+    key = ["id"]
+    for result in newer_rows(stored, batch, key, "seq"), unseen_rows(stored, batch.union(batch.selectExpr("-id", "seq")), key):
+        assert re.search(r"BroadcastHashJoin .* LeftSemi", final_plan(result))
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", final_plan(add_to_totals(stored, batch.selectExpr("id", "0L AS seq"), key)))
 
 
 def test_the_summary_scans_each_table_once_and_only_the_columns_it_needs(raw, set_conf):
@@ -72,10 +81,43 @@ def test_the_summary_scans_each_table_once_and_only_the_columns_it_needs(raw, se
     assert "struct<investor_id:bigint,fund_id:bigint,txn_type:string,amount:bigint>" in scans
 
 
-def test_unique_and_grain_share_one_shuffle(raw):
-    expect = Expect("transactions", raw["fund_transactions"])
-    report = evaluate([expect.unique("transaction_id"), expect.grain("transaction_id")])
-    assert "ReusedExchange" in final_plan(report.results)
+def test_a_filter_on_the_key_of_a_dimension_reaches_the_scan_of_the_fact(raw, set_conf):
+    set_conf({"spark.sql.maxMetadataStringLength": "1000"})
+    fund_id = raw["funds"].first().fund_id
+    plan = final_plan(lookup(raw["fund_transactions"], raw["funds"].where(f"fund_id = {fund_id}"), ["fund_id"], "inner"))
+    assert re.search(rf"fund_transactions.*PushedFilters: .*EqualTo\(fund_id,{fund_id}\)", plan)
+
+
+def test_a_session_with_default_settings_splits_a_hot_key_and_one_that_cannot_is_told(spark):
+    own = spark.newSession()
+    own.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    own.conf.set("spark.sql.shuffle.partitions", "32")
+    for size in "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes":
+        own.conf.set(f"spark.sql.adaptive.{size}", "16k")
+    sales = own.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS buyer", "xxhash64(id) AS x")
+    lookups = [KeyLookup("buyer", dimension(own.range(1_000), "key", ["id"], []), "id", "key")]
+    assert "skew=true" in final_plan(lookup_keys(sales, lookups))
+    own.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    with pytest.warns(RuntimeWarning, match="skewJoin.enabled=true"):
+        lookup_keys(sales, lookups)
+
+
+def test_many_partitions_need_accurate_block_sizes():
+    settings = {**SETTINGS, "spark.sql.shuffle.partitions": "5000"}
+    assert hot_key_obstacles(SimpleNamespace(conf=settings)) == []
+    del settings["spark.shuffle.accurateBlockSkewedFactor"]
+    assert hot_key_obstacles(SimpleNamespace(conf=settings)) == ["spark.shuffle.accurateBlockSkewedFactor"]
+
+
+def test_all_assertions_take_one_scan_of_each_table_and_no_join(raw, warehouse):
+    staged = Staged.of(landed(raw))
+    plan = final_plan(evaluate([*staging_checks(staged), *mart_checks(build_marts(warehouse, staged))]).results)
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (10, 2, 0)
+
+
+def test_the_older_report_scans_each_table_once(spark, sample_book):
+    assert final_plan(investor_report_legacy(spark, sample_book)).count("FileScan") == 4
 
 
 @pytest.mark.parametrize("report", [investor_summary, investor_report_legacy])

@@ -12,7 +12,7 @@ from starmart.plans.quality import quarantine
 from starmart.plans.quality import spec_sql as quality_sql
 from starmart.plans.raw import RawTables, loaded_before
 from starmart.plans.spec_sql import ALL_VERSIONS, LATEST_DELIVERIES, NET_CASH, cash_flow_fact
-from starmart.plans.warehouse import incremental, load, marts
+from starmart.plans.warehouse import incremental, late_keys, lifecycle, load, marts, refresh
 from starmart.plans.warehouse import spec_sql as warehouse_sql
 from tests.books import write_book
 from tests.helpers import Stopped, assert_matches_sql, assert_rows, run_until_done
@@ -63,16 +63,49 @@ def test_loading_one_dataset_keeps_the_rejected_lines_of_the_others(raw, warehou
 
 def test_restating_totals(raw, warehouse, stop_before_each_write):
     transactions, is_old = raw["fund_transactions"], loaded_before(incremental.LAST_LOAD)
-    incremental.rebuild_monthly_totals(warehouse, transactions.where(is_old))
+    incremental.restate_monthly_totals(warehouse, transactions.where(is_old), "first")
     stop_before_each_write()
     restate = partial(incremental.restate_monthly_totals, warehouse, transactions.where(~is_old))
     assert run_until_done(partial(restate, "next")) == 3
-    assert not restate("next").where("new_count = 0").isEmpty()
+    assert not restate("next").totals.where("new_count = 0").isEmpty()
     run_until_done(partial(restate, "sent-again"))
-    assert restate("sent-again").isEmpty()
+    assert restate("sent-again").totals.isEmpty()
     rebuilt = f"""SELECT fund_id, date_trunc('month', txn_date)::DATE AS month_start, count(*) AS txn_count,
         {NET_CASH} AS net_cash FROM ({LATEST_DELIVERIES}) GROUP BY ALL"""
-    assert_matches_sql(warehouse["fund_month_totals"].read(), raw.folder, rebuilt)
+    assert_matches_sql(warehouse["monthly_totals"].read(), raw.folder, rebuilt)
+
+
+def test_refreshing(raw, warehouse, stop_before_each_write):
+    stop_before_each_write()
+    job = partial(refresh.warehouse_refresh, raw.spark, raw.folder, warehouse.root, refresh.REHEARSED_RUNS[:2])
+    assert run_until_done(job) == 6
+    assert_matches_sql(job(), raw.folder, f"FROM ({warehouse_sql.WAREHOUSE_REFRESH}) WHERE run_no <= 2")
+
+
+def test_revising_commitments(raw, warehouse, stop_before_each_write):
+    transactions, is_old = raw["fund_transactions"], loaded_before(incremental.LAST_LOAD)
+    lifecycle.revise_lifecycle(warehouse, transactions.where(is_old))
+    stop_before_each_write()
+    revise = partial(lifecycle.revise_lifecycle, warehouse, transactions.where(~is_old))
+    assert run_until_done(revise) == 2
+    files = warehouse[lifecycle.FACT].live_folders()
+    revise()
+    assert warehouse[lifecycle.FACT].live_folders() == files
+    assert_matches_sql(warehouse[lifecycle.FACT].read(), raw.folder, warehouse_sql.FCT_COMMITMENT_LIFECYCLE)
+
+
+def test_filling_in_late_keys_rewrites_only_the_waiting_rows(raw, warehouse, stop_before_each_write):
+    fact, investors = warehouse["fact"], late_keys.registered_investors(raw["investor_status_extracts"])
+    late_keys.store_as_landed(fact, raw["fund_transactions"], investors)
+    keyed = {folder for folder in fact.live_folders() if not folder.endswith("waiting")}
+    stop_before_each_write()
+    for known in investors.where("investor_id < 5"), investors, investors:
+        run_until_done(partial(late_keys.fill_late_keys, fact, known))
+    assert keyed < set(fact.live_folders())
+    expected = f"""SELECT transaction_id, amount,
+        if(investor_id IN (SELECT investor_id FROM investor_status_extracts), md5(investor_id::TEXT), NULL) AS investor_key
+        FROM ({LATEST_DELIVERIES})"""
+    assert_matches_sql(fact.read().select("transaction_id", "amount", "investor_key"), raw.folder, expected)
 
 
 @pytest.mark.parametrize(
@@ -80,6 +113,7 @@ def test_restating_totals(raw, warehouse, stop_before_each_write):
     [
         pytest.param(snapshots.snapshot_check, history_sql.SNAPSHOT_CHECK, id="snapshot by value"),
         pytest.param(snapshots.snapshot_timestamp, history_sql.SNAPSHOT_TIMESTAMP, id="snapshot by time"),
+        pytest.param(snapshots.snapshot_hard_deletes, history_sql.SNAPSHOT_HARD_DELETES, id="snapshot of extracts"),
         pytest.param(maintenance.append_observations, history_sql.APPEND_OBSERVATIONS, id="append"),
         pytest.param(incremental.fct_cash_flow_incremental, warehouse_sql.FCT_CASH_FLOW_INCREMENTAL, id="fact"),
     ],

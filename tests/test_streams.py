@@ -1,15 +1,18 @@
 """Streams end with the same tables as a batch job, however they are cut up, shuffled or stopped."""
 
+import shutil
 from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starmart.plans.history.dimensions import TYPE2_TABLE
 from starmart.plans.raw import SCHEMAS, RawTables
 from starmart.plans.staging import TRANSACTIONS as TRANSACTION_FILES
 from starmart.plans.warehouse.marts import CASH_FLOW_COLUMNS, store_entity_dimensions
+from starmart.sources.tables import Warehouse
 from starmart.streaming import csv_ingest, investors, spec_sql, statuses, transactions
 from starmart.streaming.replay import catch_up, in_arrival_order
 from starmart.streaming.statuses import UPDATES
@@ -109,3 +112,11 @@ def test_csv_ingest_takes_each_file_once(raw, warehouse, tmp_path, stop_before_e
     ingested = warehouse["ingested_transactions"].read()
     assert_matches_sql(ingested, raw.folder, spec_sql.STREAM_CSV_INGEST)
     assert ingested.count() + warehouse["ingested_transactions_rejected"].read().count() == len(body)
+
+
+def test_a_stream_refuses_tables_that_have_lost_their_checkpoint(raw, warehouse, tmp_path):
+    raw[UPDATES].write.parquet(str(tmp_path / UPDATES))
+    catch_up(statuses.track_current_status(warehouse, str(tmp_path)))
+    restored = shutil.copytree(warehouse.root, tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        catch_up(statuses.track_current_status(Warehouse(raw.spark, str(restored)), str(tmp_path)))

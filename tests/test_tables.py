@@ -2,11 +2,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from starmart.sources import tables
+from starmart.sources.merging import DELETED, merge
 from starmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tests.helpers import Stopped, assert_rows
+from tests.helpers import Stopped, assert_rows, final_plan
 
 
 @pytest.fixture
@@ -42,7 +43,7 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_view(table
 
 def test_partitioning_keeps_columns_and_types_even_without_rows(table, frame):
     rows = frame((1, "a"), (None, "b"))
-    assert table.replace(rows.limit(0), ["id"]).dtypes == rows.dtypes
+    assert table.replace(rows.limit(0), "id").dtypes == rows.dtypes
     table.append(rows)
     assert_rows(table.read(), [(1, "a"), (None, "b")])
     assert any("id=1" in path.parts for path in data_files(table))
@@ -81,34 +82,52 @@ def test_a_batch_is_taken_once_until_the_table_is_replaced(table, frame):
     assert_rows(table.read(), [(3, "c"), (4, "d")])
 
 
-def test_merges_update_insert_and_delete_without_rewriting_files(table, frame):
+def test_merges_update_insert_and_delete(table, frame):
     table.replace(frame((1, "a"), (2, "b"), (3, "c"), (None, "n")))
     stored = data_files(table)
     for rows in [(1, "x"), (2, "x"), (4, "d")], [(2, "back"), (4, "x"), (None, "N")]:
-        table.merge(frame(*rows).withColumn(tables.DELETED, F.col("value") == "x"), ["id"])
+        merge(table, frame(*rows).withColumn(DELETED, F.col("value") == "x"), ["id"])
     assert_rows(table.read(), [(2, "back"), (3, "c"), (None, "N")])
     assert stored.items() <= data_files(table).items()
     table.append(frame((2, "twin")))
     assert_rows(table.read(), [(2, "back"), (2, "twin"), (3, "c"), (None, "N")])
 
 
-def test_pending_merges_are_folded_in_before_they_pile_up(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_MERGES", 2)
-    for n in range(1, 5):
-        table.merge(frame((0, f"v{n}"), (n, "new")), ["id"], f"batch-{n}", partition_by=["value"])
-    table.merge(frame((0, "retried")), ["id"], "batch-3")
-    assert_rows(table.read(), [(0, "v4"), *((n, "new") for n in range(1, 5))])
-    superseded = [Path(folder).name for folder in table.superseded_folders()]
-    assert len(superseded) == 3
-    assert not [file for file in table.read().inputFiles() for name in superseded if name in file]
+def test_after_many_merges_a_read_is_a_plain_scan_and_untouched_partitions_keep_their_files(spark, table, frame):
+    untouched = set(table.replace(frame((1_000, "far"), (None, "null")), "id div 100").inputFiles())
+    for n in range(1, 21):
+        merge(table, frame((0, f"v{n}"), (n, "new")), ["id"], f"batch-{n}")
+    merge(table, frame((0, "retried")), ["id"], "batch-3")
+    assert_rows(table.read(), [(0, "v20"), *((n, "new") for n in range(1, 21)), (1_000, "far"), (None, "null")])
+    plan = final_plan(table.read())
+    assert "Join" not in plan and "Exchange" not in plan
+    assert untouched < set(table.read().inputFiles()) and len(table.live_folders()) == 3
 
 
-def test_a_large_table_is_not_rewritten_for_small_merges(spark, table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_MERGES", 2)
-    table.replace(spark.range(10_000).selectExpr("id", "md5(string(id)) AS value"))
-    for n in range(3):
-        table.merge(frame((n, "changed")), ["id"])
-    assert table.superseded_folders() == []
+def test_a_row_can_move_to_another_partition_and_new_keys_rewrite_none(table, frame):
+    merge(table, frame((1, "a b/c"), (2, "kept")), ["id"], partition_by="value")
+    kept = [folder for folder in table.live_folders() if folder.endswith("kept")]
+    merge(table, frame((1, "kept"), (3, "kept")), ["id"])
+    assert_rows(table.read(), [(1, "kept"), (2, "kept"), (3, "kept")])
+    assert table.live_folders()[:-1] == kept
+
+
+def test_a_merge_refuses_a_repeated_key(table, frame):
+    table.replace(frame((1, "a")))
+    with pytest.raises(ValueError, match="one row for each id"):
+        merge(table, frame((2, "b"), (2, "c")), ["id"])
+    assert_rows(table.read(), [(1, "a")])
+
+
+def test_sql_reads_the_live_table_by_name_and_a_plain_read_cannot_mix_writes(spark, table, frame):
+    table.replace(frame((1, "old")))
+    table.replace(frame((1, "new")))
+    merge(table, frame((2, "merged")), ["id"])
+    with pytest.raises(ZeroDivisionError):
+        table.replace(frame((1, "failed its audit")), audit=lambda _: 1 / 0)
+    assert_rows(spark.sql("SELECT * FROM things"), [(1, "new"), (2, "merged")])
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
 
 
 def test_rows_must_fit_the_table(table, frame):
@@ -119,9 +138,9 @@ def test_rows_must_fit_the_table(table, frame):
         table.append(frame((2, "b")), "../elsewhere")
 
 
-def test_a_retired_table_starts_afresh(table, frame):
+def test_a_dropped_table_starts_afresh(table, frame):
     table.append(frame((1, "a")), "only")
-    table.retire()
+    table.drop()
     assert not table.exists()
     table.append(frame((2, 5)), "only")
     assert_rows(table.read(), [(2, 5)])
