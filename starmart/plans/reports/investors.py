@@ -70,7 +70,8 @@ def legacy_money(transactions: DataFrame, funds: DataFrame) -> DataFrame:
         F.bool_or(F.col("txn_type") == "distribution").alias("has_paid"),
     )
     classed = with_fund(per_fund, funds.withColumn("is_known", F.lit(True)), "asset_class", "is_known")
-    per_class = classed.groupBy("investor_id", "is_known", "asset_class").agg(*sums, F.bool_or("has_paid").alias("has_paid"))
+    has_paid = F.bool_or("has_paid").alias("has_paid")
+    per_class = classed.groupBy("investor_id", "is_known", "asset_class").agg(*sums, has_paid)
     # The largest sum comes first, and then the name. A null comes last in both.
     rank = F.struct(F.isnull("distributed"), F.bitwise_not("distributed"), F.isnull("asset_class"), "asset_class")
     best = F.min(F.when(F.col("is_known") & F.col("has_paid"), rank))["asset_class"]

@@ -46,6 +46,6 @@ def late_dimension_rekey(spark: SparkSession, source_dir: str, target_dir: str |
     fact = warehouse["fct_cash_flow_registered"]
     store_as_landed(fact, raw["fund_transactions"], investors)
     fill_late_keys(fact, investors)
-    came_early = fact.read().where(f"known_at IS NOT NULL OR {_IS_WAITING}")
+    early = fact.read().where(f"known_at IS NOT NULL OR {_IS_WAITING}")
     outcome = F.when(F.expr(_IS_WAITING), "waiting").otherwise("repaired").alias("outcome")
-    return came_early.select("transaction_id", "investor_id", "investor_key", "amount", "loaded_at", "known_at", outcome)
+    return early.select("transaction_id", "investor_id", "investor_key", "amount", "loaded_at", "known_at", outcome)

@@ -18,7 +18,12 @@ FACT = "fct_commitment_lifecycle"
 PAIR = ["investor_id", "fund_id"]
 
 _ID = ["transaction_id"]
-_MOVES = {"subscribed": "subscription", "called": "capital_call", "distributed": "distribution", "redeemed": "redemption"}
+_MOVES = {
+    "subscribed": "subscription",
+    "called": "capital_call",
+    "distributed": "distribution",
+    "redeemed": "redemption",
+}
 
 
 def milestones(transactions: DataFrame) -> DataFrame:

@@ -80,13 +80,14 @@ def load(
         return warehouse[name].replace(rows).where(is_loaded)
 
     is_well_formed = by_layout(CsvLayout.is_well_formed)
-    lines = delivery.read_once(lambda all_lines: all_lines.where(is_loaded).withColumn("is_well_formed", is_well_formed))
+    lines = delivery.read_once(lambda every: every.where(is_loaded).withColumn("is_well_formed", is_well_formed))
     data = lines.where(csv_files.is_data_line())
     files = lines.groupBy("dataset", "file_name").agg(
         F.count_if(csv_files.is_data_line() & ~F.col("is_well_formed")).alias("rejected_lines"),
         F.bool_or(F.col("is_header") & by_layout(CsvLayout.is_own_header)).alias("header_matches"),
     )
-    set_aside = partial(replace_own, "rejected_lines", data.where("NOT is_well_formed").drop("is_well_formed", "is_header"))
+    malformed = data.where("NOT is_well_formed").drop("is_well_formed", "is_header")
+    set_aside = partial(replace_own, "rejected_lines", malformed)
     writes = {each.name: partial(_store_raw, warehouse, data.where("is_well_formed"), each) for each in datasets}
     if not strict:
         writes["rejected_lines"] = set_aside
@@ -104,7 +105,8 @@ def load(
 
 
 def _store_raw(warehouse: Warehouse, well_formed: DataFrame, dataset: Dataset) -> DataFrame:
-    raw = warehouse[dataset.raw_table].replace(dataset.layout.typed(well_formed.where(F.col("dataset") == dataset.name)))
+    own_lines = well_formed.where(F.col("dataset") == dataset.name)
+    raw = warehouse[dataset.raw_table].replace(dataset.layout.typed(own_lines))
     dataset.publish_view(warehouse.spark)
     return raw
 

@@ -49,11 +49,11 @@ def load_seeds(
     types = spark.createDataFrame(columns, "dataset string, column_name string, data_type string, misfit_count long")
     types = warehouse["seeds_columns"].replace(types.coalesce(1))
 
-    fields = parsed.select("dataset", "file_name", F.explode("fields").alias("column_name", "value")).join(types, _COLUMN)
+    fields = parsed.select("dataset", "file_name", F.explode("fields").alias("column_name", "value"))
     fits = F.coalesce(*[F.when(F.col("data_type") == name, form.fits(F.col("value"))) for name, form in TYPES.items()])
     faults = {
         "seeds_set_aside": parsed.where("reason IS NOT NULL").drop("fields"),
-        "seeds_misfits": fields.where(F.isnotnull("value") & ~fits).drop("misfit_count"),
+        "seeds_misfits": fields.join(types, _COLUMN).where(F.isnotnull("value") & ~fits).drop("misfit_count"),
     }
     set_aside, misfits = warehouse.replace_all(faults).values()
     if strict and (example := set_aside.where("reason != 'empty'").first() or misfits.first()):
@@ -88,7 +88,8 @@ def _store(warehouse: Warehouse, loaded: DataFrame, columns: Sequence[InferredCo
         value = F.col(f"c{place}") + 0.0 if column.data_type == "double" else F.col(f"c{place}")
         cells += [F.lit(column.name), value.cast("string")]
     by_place = stored.toDF(*[f"c{place}" for place in range(len(columns))])
-    return by_place.select(F.lit(dataset).alias("dataset"), F.stack(F.lit(len(columns)), *cells).alias("column_name", "value"))
+    stacked = F.stack(F.lit(len(columns)), *cells).alias("column_name", "value")
+    return by_place.select(F.lit(dataset).alias("dataset"), stacked)
 
 
 def _profile(types: DataFrame, cells: Sequence[DataFrame]) -> DataFrame:
@@ -99,7 +100,8 @@ def _profile(types: DataFrame, cells: Sequence[DataFrame]) -> DataFrame:
         total(F.when(F.isnull("value"), F.col("n"))).alias("null_count"),
         F.count("value").alias("distinct_count"),
     )
-    return types.join(counts, _COLUMN)[[*_COLUMN, "data_type", "row_count", "null_count", "misfit_count", "distinct_count"]]
+    profile = types.join(counts, _COLUMN)
+    return profile.select(*_COLUMN, "data_type", "row_count", "null_count", "misfit_count", "distinct_count")
 
 
 def seed_inferred_load(

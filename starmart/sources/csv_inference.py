@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup, union_all
-from starmart.sources import csv_files
-from starmart.sources.csv_files import fields_of, has_sound_quoting
+from starmart.sources.csv_files import DATE, INTEGER, NUMBER, TEXT, TIME, fields_of, has_sound_quoting
 
 # The types that are tried, in the order in which they win a tie.
-INFERRED_TYPES = {"bigint": csv_files.INTEGER, "double": csv_files.NUMBER, "date": csv_files.DATE, "timestamp": csv_files.TIME}
-TYPES = {**INFERRED_TYPES, "string": csv_files.TEXT}
+INFERRED_TYPES = {"bigint": INTEGER, "double": NUMBER, "date": DATE, "timestamp": TIME}
+TYPES = {**INFERRED_TYPES, "string": TEXT}
 
 _FILE = ["dataset", "file_name"]
 
@@ -42,8 +41,8 @@ def records(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(~has_sound_quoting(line), "broken_quoting")
         .when(F.size(values) != F.size("names"), "field_count")
     )
-    judged = lookup(lines, headers, _FILE).where("header IS NULL OR NOT is_header").withColumn("values", fields_of(line))
-    return judged.withColumn("reason", reason).selectExpr(
+    judged = lookup(lines, headers, _FILE).where("header IS NULL OR NOT is_header")
+    return judged.withColumn("values", fields_of(line)).withColumn("reason", reason).selectExpr(
         *_FILE,
         "reason",
         "IF(reason IS NULL, NULL, line_text) AS line_text",

@@ -74,7 +74,8 @@ def update(
 ) -> None:
     """UPDATE ... FROM, as `updated_rows` describes it. Rows that hold the new values already are left alone."""
     differs = F.struct(*[value.alias(name) for name, value in assignments.items()]) != F.struct(*assignments)
-    merge(table, updated_rows(table.read(), source, key, assignments, differs if where is None else differs & where), key)
+    condition = differs if where is None else differs & where
+    merge(table, updated_rows(table.read(), source, key, assignments, condition), key)
 
 
 def append_unseen(table: Table, delta: DataFrame, key: Sequence[str], batch: str | None = None) -> DataFrame:

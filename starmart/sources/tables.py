@@ -166,11 +166,14 @@ class Table:
 
     def _newest(self) -> _Published:
         """Writes are numbered without gaps, so the last is found by bisection and not by listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not self._published.has(f"{number}.json")
+
         beyond = 1
-        while self._published.has(f"{beyond}.json"):
+        while not is_free(beyond):
             beyond *= 2
-        first_free = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._published.has(f"{n}.json"))
-        return self._after_write(first_free - 1)
+        return self._after_write(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1)
 
     def _after_write(self, number: int) -> _Published:
         return _Published(**json.loads(self._published.read_text(f"{number}.json"))) if number else _Published()

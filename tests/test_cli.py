@@ -164,7 +164,8 @@ def test_two_deltas_each_applied_twice_equal_one_rebuild(spark, run, warehouse,
 
 def test_an_update_changes_matched_rows_and_rewrites_nothing_the_second_time(spark, run, warehouse, tmp_path):
     table = warehouse["people"]
-    table.replace(spark.createDataFrame([(1, "Ana", "NY"), (2, "Bo", "NJ")], "id long, name string, state string"), "id")
+    people = spark.createDataFrame([(1, "Ana", "NY"), (2, "Bo", "NJ")], "id long, name string, state string")
+    table.replace(people, partition_by="id")
     spark.createDataFrame([(2, None), (3, "CA")], "id long, state string").write.parquet(str(tmp_path / "moves"))
     update = partial(run, "update", "people", "--delta", tmp_path / "moves", "--key", "id", "--set", "state")
     assert update() == 0

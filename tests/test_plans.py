@@ -68,10 +68,12 @@ def test_a_hot_key_is_split_when_looking_up_a_grouped_table(spark, set_conf):
 def test_a_small_batch_filters_the_stored_table_before_any_shuffle(spark, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     stored, batch = (materialize(spark.range(size).withColumn("seq", F.xxhash64("id"))) for size in (50_000, 9))
-    key = ["id"]
-    for result in newer_rows(stored, batch, key, "seq"), unseen_rows(stored, batch.union(batch.selectExpr("-id", "seq")), key):
-        assert re.search(r"BroadcastHashJoin .* LeftSemi", final_plan(result))
-    assert re.search(r"BroadcastHashJoin .* LeftSemi", final_plan(add_to_totals(stored, batch.selectExpr("id", "0L AS seq"), key)))
+    results = [
+        newer_rows(stored, batch, ["id"], "seq"),
+        unseen_rows(stored, batch.selectExpr("id - 4 AS id", "seq"), ["id"]),
+        add_to_totals(stored, batch.selectExpr("id", "0L AS seq"), ["id"]),
+    ]
+    assert all(re.search(r"BroadcastHashJoin .* LeftSemi", final_plan(result)) for result in results)
 
 
 def test_the_summary_scans_each_table_once_and_only_the_columns_it_needs(raw, set_conf):
@@ -84,7 +86,8 @@ def test_the_summary_scans_each_table_once_and_only_the_columns_it_needs(raw, se
 def test_a_filter_on_the_key_of_a_dimension_reaches_the_scan_of_the_fact(raw, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "1000"})
     fund_id = raw["funds"].first().fund_id
-    plan = final_plan(lookup(raw["fund_transactions"], raw["funds"].where(f"fund_id = {fund_id}"), ["fund_id"], "inner"))
+    fund = raw["funds"].where(F.col("fund_id") == fund_id)
+    plan = final_plan(lookup(raw["fund_transactions"], fund, ["fund_id"], "inner"))
     assert re.search(rf"fund_transactions.*PushedFilters: .*EqualTo\(fund_id,{fund_id}\)", plan)
 
 

@@ -103,7 +103,8 @@ def test_filling_in_late_keys_rewrites_only_the_waiting_rows(raw, warehouse, sto
         run_until_done(partial(late_keys.fill_late_keys, fact, known))
     assert keyed < set(fact.live_folders())
     expected = f"""SELECT transaction_id, amount,
-        if(investor_id IN (SELECT investor_id FROM investor_status_extracts), md5(investor_id::TEXT), NULL) AS investor_key
+        if(investor_id IN (SELECT investor_id FROM investor_status_extracts), md5(investor_id::TEXT), NULL)
+            AS investor_key
         FROM ({LATEST_DELIVERIES})"""
     assert_matches_sql(fact.read().select("transaction_id", "amount", "investor_key"), raw.folder, expected)
 
