@@ -120,4 +120,5 @@ def _margin(trees: Sequence[Sequence[Node]], depth: int, features: Column) -> Co
         return F.get(nodes, F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(0), descend))["value"]
 
     forest = constant(trees, "array<array<struct<feature: int, at_most: double, otherwise: int, value: double>>>")
-    return let(features, lambda values: F.aggregate(forest, F.lit(0.0), lambda total, tree: total + leaf_value(tree, values)))
+    leaves = let(features, lambda values: F.transform(forest, lambda nodes: leaf_value(nodes, values)))
+    return F.aggregate(leaves, F.lit(0.0), lambda total, leaf: total + leaf)

@@ -32,6 +32,7 @@ def link_cells(
     For every two blocks in which an item has links, the result has its `cell` and `id`, the `root`
     of its tree there, and `n_links`, the copies of the items that it links with there.
     """
+
     def blocks_for(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_weight)
 

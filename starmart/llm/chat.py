@@ -110,7 +110,8 @@ def expand_replies(turns: DataFrame, template: Template = TEMPLATE, keep_unanswe
     ends = scan(F.transform("turns", lambda each: F.length(each["text"])), operator.add)
     rendered = with_fields(conversations, F.struct(F.transform("turns", render).alias("turns")))
     transcript, targets = F.array_join("turns.text", ""), F.array_compact(F.transform(ends, target))
-    transcripts = with_fields(rendered, F.struct(transcript.alias("transcript"), targets.alias("targets"))).drop("turns")
+    joined = with_fields(rendered, F.struct(transcript.alias("transcript"), targets.alias("targets")))
+    transcripts = joined.drop("turns")
     is_long = F.size("targets") > _EXAMPLES_PER_RUN
     runs = (
         transcripts.where(is_long)

@@ -101,7 +101,7 @@ def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame
 def token_report(
     spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None, cache_dir: str | None = None
 ) -> DataFrame:
-    """Each document's bytes and tokens, and whether it exceeds the context. Without `cache_dir` the cache starts empty."""
+    """Each document's bytes and tokens, and if it exceeds the context. Without `cache_dir` the cache is new."""
     tokenizer = TokenizerFile.read(COUNTING_TOKENIZER, tokenizer_dir)
     counts = token_counts.count_tokens(read_table(spark, source_dir), tokenizer, cache_dir or scratch_folder(spark))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))

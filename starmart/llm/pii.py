@@ -90,9 +90,14 @@ def _select(model: CalibratedTrees) -> Column:
             (~scored["is_doubtful"]).alias("is_certain"),
         )
 
-    def outermost(accepted: Column, reach: Column) -> Column:
-        return F.filter(accepted, lambda span, at: span["is_certain"] | (at == 0) | (span["end"] > F.get(reach, at - 1)))
-
     ordered = F.transform(F.sort_array(F.transform(candidates(text_or_empty()), score)), as_span)
     likely = F.filter(ordered, lambda span: span["probability"] >= model.threshold(span["kind"]))
-    return let(likely, lambda accepted: let(scan(accepted["end"], F.greatest), lambda reach: outermost(accepted, reach)))
+    return let(likely, _certain_or_outermost)
+
+
+def _certain_or_outermost(ordered: Column) -> Column:
+    def stands_out(span: Column, reach_before: Column) -> Column:
+        return span["is_certain"] | reach_before.isNull() | (span["end"] > reach_before)
+
+    reaches = scan(ordered["end"], F.greatest)
+    return let(reaches, lambda reach: F.filter(ordered, lambda span, at: stands_out(span, F.get(reach, at - 1))))

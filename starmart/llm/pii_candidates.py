@@ -30,7 +30,8 @@ CUES = {
     "iban": ("iban", "account", "konto", "compte", "cuenta"),
 }
 OTHER_CUES = (
-    *("order", "invoice", "tracking", "serial", "ticket", "ref", "sku", "isbn", "version", "build", "timestamp", "total"),
+    *("order", "invoice", "tracking", "serial", "ticket", "ref", "sku", "isbn"),
+    *("version", "build", "timestamp", "total"),
     *("bestellung", "rechnung", "commande", "facture", "pedido", "factura"),
 )
 UNITS = ("€", "eur", "usd", "bytes", "km", "kg", "ms")
@@ -101,7 +102,8 @@ GENERATORS = (
     Generator(
         "phone",
         _DIGIT,
-        r"(?<![0-9])(?:\+[0-9]{1,3}[\x20.-])?(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20./-]?[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])",
+        r"(?<![0-9])(?:\+[0-9]{1,3}[\x20.-])?(?:\([0-9]{2,4}\)|[0-9]{2,4})"
+        r"[\x20./-]?[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])",
     ),
     Generator("phone", _DIGIT, r"(?<![0-9])0[0-9](?:[\x20.][0-9]{2}){4}(?![0-9])"),
     Generator("ssn", _DIGIT, r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"),

@@ -16,7 +16,7 @@ from starmart.llm.pii_candidates import CUES, OTHER_CUES, UNITS, digits_of, luhn
 TELLING_SHAPES = {
     "email": ("????.????? [at] ?????? [dot] com", "??????(at)?????.org", "????## at ??????? dot net"),
     "ip": ("2001:db8:****:****:****:****:****:****", "fe80::***:****:****:****", "2001:db8::****:**"),
-    "card": ("###############~", "################", "#### #### #### ####", "####-####-####-####", "####.####.####.###~"),
+    "card": ("#" * 15 + "~", "#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.###~"),
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####", "0## #######", "0# ## ## ## ##"),
     "ssn": ("###-##-####",),
     "iban": ("DE## #### #### #### #### ##", "FR#########################", "ES## #### #### #### #### ####"),
