@@ -27,7 +27,7 @@ from starmart.llm.columns import text_or_empty, wrap
 from starmart.llm.components import components
 from starmart.llm.shingles import Segments, ShingleSets, UniversePartition
 from starmart.llm.shuffles import salted_join, settle
-from starmart.llm.workers import offsets_of, ship_library, slices
+from starmart.llm.workers import offsets_of, prepare_workers, slices
 
 BLOCK_BYTES = 1 << 20
 
@@ -50,7 +50,7 @@ def link_documents(
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shingler = _Shingler(width, UniversePartition(Fraction(threshold).limit_denominator(10_000)))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().alias("text")).dropna()
 

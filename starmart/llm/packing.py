@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.columns import text_or_empty
 from starmart.llm.tokenizer import TokenizerFile
-from starmart.llm.workers import offsets_of, ranges, ship_library, slices
+from starmart.llm.workers import offsets_of, prepare_workers, ranges, slices
 
 WINDOW = 2048
 POOL_BYTES = 8 << 20
@@ -43,7 +43,7 @@ def pack(
     """
     if window < 1 or pool_bytes < 1:
         raise ValueError("window and pool_bytes must be positive")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     weight = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
     n_pools = weight // pool_bytes + 1

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart.llm.cells import link_cells
 from starmart.llm.components import components
 from starmart.llm.shuffles import salted_join, settle
-from starmart.llm.workers import ship_library
+from starmart.llm.workers import prepare_workers
 
 MAX_PIVOTS = 1024
 BLOCK_VECTORS = 1024
@@ -48,9 +48,10 @@ def link_embeddings(
     """
     if not -1 <= threshold <= 1 or max_pivots < 1 or block_vectors < 1:
         raise ValueError("threshold must lie between -1 and 1, and max_pivots and block_vectors be positive")
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = settle(_one_row_per_id(embeddings))
-    distinct = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    alike = rows.where("digest IS NOT NULL").groupBy("digest")
+    distinct = alike.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     points = settle(rows.join(distinct.drop("digest"), "id"))
 
     members = settle(_route(points, math.sqrt(2 - 2 * threshold), max_pivots))
@@ -124,7 +125,8 @@ def _cells_of(points: pa.Table, pivots: pa.Table, radius: float) -> pa.Table:
     # Two cells exchange guests in one direction only, so that a pair is found once. Parity evens out the load.
     sends = (home < other) == ((home + other) % 2 == 1)
     point, cell = np.nonzero((home == other) | (borders & sends))
-    return pa.table({"id": points["id"].take(point), "cell": pivots["id"].take(cell), "is_home": home[point, 0] == cell})
+    is_home = home[point, 0] == cell
+    return pa.table({"id": points["id"].take(point), "cell": pivots["id"].take(cell), "is_home": is_home})
 
 
 def _compare(rows: pa.Table, left: slice, right: slice, threshold: float) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.llm.columns import text_or_empty
 from starmart.llm.shuffles import salted_join, settle
 from starmart.llm.tokenizer import TokenizerFile
-from starmart.llm.workers import ship_library, slices
+from starmart.llm.workers import prepare_workers, slices
 from starmart.sources.folders import Folder
 
 _ENTRIES = "digest binary, n_tokens long"
@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
     row, and other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     cache = Folder(spark, f"{cache_dir.rstrip('/')}/tokenizer={tokenizer.version}")
     cache.create()
 

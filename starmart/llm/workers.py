@@ -21,14 +21,18 @@ from starmart.sources.scratch import scratch_folder
 # A task works on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library without having it installed. Once per application is enough.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this library without having it installed, and send them text in small batches.
 
-    A library that was itself imported from an archive has been distributed by whoever submitted it.
+    A batch size that the session has chosen is left alone. A library that was itself imported from
+    an archive has been distributed by whoever submitted it.
     """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
     package = Path(starmart.__file__).parent
     if spark.sparkContext in _supplied or not package.is_dir():
         return
@@ -43,7 +47,7 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def slices(batches: Iterable[pa.RecordBatch], *text_columns: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches, which Spark bounds by their rows, into runs of about `size` bytes of non-null text."""
+    """Cut batches into runs of about `size` bytes of non-null text."""
     for batch in batches:
         lengths = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in text_columns)
         run = (np.cumsum(lengths) - lengths) // size
