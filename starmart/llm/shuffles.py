@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.sources.scratch import materialize
 
+ROWS_PER_HAND = 500
+MAX_HOT_KEYS = 100_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,12 +49,30 @@ def with_position(rows: DataFrame, group: str, order: Sequence[str], amount: Col
     return sliced.join(starts, [group, "slice"]).withColumn("position", position).drop("slice")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` of any size. `how` is "inner" or "left".
 
-    Rows are dealt out by a hash of `spread_by`, and a table row is copied only to the hands that
-    hold its key: to all for a hot key, to one for a rare key.
+    The rows of a hot key are dealt into hands by a hash of `spread_by`, and its table rows are copied
+    to each hand. Only the `MAX_HOT_KEYS` hottest are listed and broadcast, so any other key holds less
+    than one row in that many. Pass each key's `count` of rows in `counts` if it is known already.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_partitions(rows))))
-    copies = salted.select(*key, "salt").distinct().join(table, list(key))
-    return salted.join(copies, [*key, "salt"], how).drop("salt")
+    key = list(key)
+    counts = rows.groupBy(*key).count() if counts is None else counts
+    hottest = counts.where(F.col("count") > ROWS_PER_HAND).orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS)
+    n_hands = F.least(F.ceil(F.col("count") / ROWS_PER_HAND), F.lit(4 * shuffle_partitions(rows)))
+    hot = F.broadcast(hottest.select(F.struct(*key).alias("hot_key"), n_hands.alias("n_hands")))
+
+    def with_hands(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("hot_key", F.struct(*key)).join(hot, "hot_key", "left").fillna(1, "n_hands")
+
+    dealt = with_hands(rows).select(*rows.columns, F.pmod(F.xxhash64(spread_by), "n_hands").alias("salt"))
+    every_hand = F.explode(F.sequence(F.lit(0), F.col("n_hands") - 1))
+    copied = with_hands(table).select(*table.columns, every_hand.alias("salt"))
+    return dealt.join(copied, [*key, "salt"], how).drop("salt")
