@@ -8,7 +8,7 @@ differences find all partners, so each set chooses those with the shortest posti
 
 1. Copies of a text are reduced to one. A set that has more than H subsets to itself needs no lookup
    and is found by none, which settles most of a corpus before any neighbourhood is indexed.
-2. The others are indexed, and allocate their lookups by cost.
+2. The others are indexed and allocate their lookups by cost. Those that find nothing are settled too.
 3. Candidates are verified on their actual words. So that a large family of near copies is never
    listed pair by pair, sets that share postings live in one cell, and a lookup names cells.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starmart.llm.cells import link_cells
 from starmart.llm.columns import text_or_empty, wrap
 from starmart.llm.components import components
-from starmart.llm.shingles import Segments, ShingleSets, UniversePartition
+from starmart.llm.shingles import Segments, ShingleSets, Subsets, UniversePartition, home_band
 from starmart.llm.shuffles import salted_join, settle
 from starmart.llm.workers import offsets_of, prepare_workers, slices
 
@@ -33,6 +33,16 @@ BLOCK_BYTES = 1 << 20
 
 # The least that a text weighs in a block, which bounds the number of texts in it.
 _MIN_TEXT_BYTES = 1024
+# Small enough for the working arrays to stay in the processor's cache.
+_SLICE_BYTES = 1 << 19
+_ENTRIES_PER_GROUP = 20_000
+
+_HOLDER = ["id", "size", "band", "spare"]
+_ENTRIES = "id long, size long, band long, spare long, segment long, n_steps long, signature long, is_whole boolean"
+_POSTINGS = (
+    "id long, size long, list long, is_whole boolean, first_holder long, "
+    "n_steps long, finds_equal boolean, finds_near boolean"
+)
 
 
 def link_documents(
@@ -58,7 +68,7 @@ def link_documents(
     originals = profiles.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"))
     suspects = _with_texts(settle(_suspects(texts, profiles.join(originals, "id", "left_semi"), shingler)), texts)
     postings = settle(_shared_postings(suspects, shingler))
-    links = _verify(postings, settle(_allocate(postings)), suspects, shingler, block_bytes)
+    links = _verify(postings, suspects, shingler, block_bytes)
 
     classes = originals.join(components(links), "id", "left")
     classes = classes.select("digest", F.coalesce("component_id", "id").alias("component_id"))
@@ -87,7 +97,7 @@ class _Shingler:
     partition: UniversePartition
 
     def measure(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", size=_SLICE_BYTES):
             sizes = ShingleSets(part["text"], self.width).sizes
             placed = self.partition.place(sizes)
             bands = pa.ListArray.from_arrays(
@@ -97,25 +107,27 @@ class _Shingler:
             yield pa.record_batch({"id": part["id"], "digest": part["digest"], "size": sizes, "bands": bands})
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", size=_SLICE_BYTES):
             segments = Segments(ShingleSets(part["text"], self.width), self.partition)
-            placed, subsets = segments.placements, segments.non_empty()
+            placed, subsets = segments.placements, segments.whole()
             holders = pa.record_batch({"id": part["id"].take(placed.owner), "band": placed.band})
             yield holders.take(subsets.placement).append_column("signature", pa.array(subsets.signature))
 
     def index(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        """Every set is also entered in a list of its whole band, whose signature is the band's number.
+
+        That is looked up only by a tiny set so unlucky in its hashes that all its segments prove too little.
+        """
+        for part in slices(batches, "text", size=_SLICE_BYTES):
             sets = ShingleSets(part["text"], self.width)
             segments = Segments(sets, self.partition)
-            placed, size = segments.placements, sets.sizes[segments.placements.owner]
-            spare = 2 * self.partition.n_segments(placed.band) - (self.partition.max_distance(size, size) + 1)
-            holders = pa.record_batch(
-                {"id": part["id"].take(placed.owner), "size": size, "spare": pa.array(spare, mask=~placed.is_home)}
-            )
-            for subsets, is_whole in (segments.whole(), True), (segments.one_deleted(), False):
-                entries = holders.take(subsets.placement).append_column("segment", pa.array(subsets.segment))
-                entries = entries.append_column("signature", pa.array(subsets.signature))
-                yield entries.append_column("is_whole", pa.repeat(is_whole, len(entries)))
+            (owner, band, _), spare = segments.placements, segments.spare()
+            holders = pa.record_batch([part["id"].take(owner), sets.sizes[owner], band, spare], _HOLDER)
+            whole_band = Subsets(np.arange(len(band)), np.full_like(band, -1), np.where(spare < 0, 1, 0), band)
+            for subsets, is_whole in (segments.whole(), True), (segments.one_deleted(), False), (whole_band, True):
+                placement, *own = subsets
+                columns = [*holders.take(placement).columns, *own, pa.repeat(is_whole, len(placement))]
+                yield pa.record_batch(columns, [*_HOLDER, *Subsets._fields[1:], "is_whole"])
 
     def compare(self, rows: pa.Table, left: slice, right: slice) -> np.ndarray:
         sets = ShingleSets(rows["text"].combine_chunks(), self.width)
@@ -134,7 +146,8 @@ def _profile(texts: DataFrame, shingler: _Shingler) -> DataFrame:
         shingler.measure, "id long, digest binary, size long, bands array<struct<band: long, reach: long>>"
     )
     first = F.min(F.struct("digest", "size", "bands"))
-    return measured.groupBy("id").agg(first.alias("first"), F.count("*").alias("n_rows")).select("id", "first.*", "n_rows")
+    by_id = measured.groupBy("id").agg(first.alias("first"), F.count("*").alias("n_rows"))
+    return by_id.select("id", "first.*", "n_rows")
 
 
 def _suspects(texts: DataFrame, profiles: DataFrame, shingler: _Shingler) -> DataFrame:
@@ -157,52 +170,65 @@ def _with_texts(suspects: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _shared_postings(suspects: DataFrame, shingler: _Shingler) -> DataFrame:
-    """The index entries that match another one, each with the lengths of its signature's two posting lists.
+    """The index entries that match another one, with the lookups that their sets have chosen.
 
-    Entries in a set's home band have `spare`: how many of its two lookups per segment the set can do without.
+    Near copies share hundreds of signatures. Those with the same holders are folded into one `list`,
+    named by a fingerprint of the holders.
     """
-    entries = suspects.mapInArrow(
-        shingler.index, "id long, size long, spare long, segment long, signature long, is_whole boolean"
-    )
-    lists = entries.groupBy("signature").agg(
+    entries = suspects.mapInArrow(shingler.index, _ENTRIES)
+    signatures = entries.groupBy("signature").agg(
+        F.count("*").alias("count"),
         F.count_if("is_whole").alias("n_whole"),
-        F.count_if(~F.col("is_whole")).alias("n_deleted"),
         F.min("id").alias("first_holder"),
+        F.bit_xor(F.xxhash64("id", "is_whole")).alias("list"),
     )
-    shared = settle(lists.where("n_whole > 0 AND n_whole + n_deleted > 1"))
-    return salted_join(entries, shared, ["signature"], spread_by="id")
+    shared = settle(signatures.where("n_whole > 0 AND count > 1"))
+    n_groups = (shared.agg(F.sum("count")).first()[0] or 0) // _ENTRIES_PER_GROUP + 1
+    matching = salted_join(entries, shared, ["signature"], spread_by="id", counts=shared).drop("signature")
+    return matching.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_groups))).applyInArrow(_allocate, _POSTINGS)
 
 
-def _allocate(postings: DataFrame) -> DataFrame:
-    """The cheapest lookups that suffice for each set: its `id` and `size`, and a list's `signature` and `is_whole`.
+def _allocate(entries: pa.Table) -> pa.Table:
+    """Choose the cheapest lookups that suffice for some sets in each of their bands, given all their shared entries.
 
     A segment's first step finds equal subsets, and its second step those one shingle apart. Steps that
-    find nothing are free and need no row, so the set just spends its `spare` on the dearest steps.
+    find nothing are free and have no entry here, so a set just spends its `spare` on the dearest steps.
+    If that spares them all, it has no partner in the band and leaves the index there.
     """
-    is_whole = F.col("is_whole")
-
-    def posting_list(of_whole: Column) -> Column:
-        return F.struct("signature", of_whole.alias("is_whole"))
-
-    segments = postings.where("spare IS NOT NULL").repartition("id").groupBy("id", "size", "spare", "segment").agg(
-        F.sum(F.when(is_whole, F.col("n_whole") - 1).otherwise(0)).alias("equal_cost"),
-        F.sum(F.when(is_whole, F.col("n_deleted")).otherwise(F.col("n_whole"))).alias("near_cost"),
-        F.collect_list(F.when(is_whole & (F.col("n_whole") > 1), posting_list(is_whole))).alias("equal_lists"),
-        F.collect_list(F.when(F.col("n_deleted") > 0, posting_list(~is_whole))).alias("near_lists"),
-    )
-    # A second step counts only after the first. If it is the cheaper one, both are priced at their mean.
-    mean = (F.col("equal_cost") + F.col("near_cost")) / 2
-    first = F.struct(F.least("equal_cost", mean).alias("cost"), F.col("equal_lists").alias("lists"))
-    second = F.struct(F.greatest("near_cost", mean).alias("cost"), F.col("near_lists").alias("lists"))
-    steps = segments.select("id", "size", "spare", "segment", F.posexplode(F.array(first, second)).alias("number", "step"))
-    dearest_first = Window.partitionBy("id").orderBy(F.desc("step.cost"), "segment", F.desc("number"))
-    taken = steps.withColumn("rank", F.row_number().over(dearest_first)).where("rank > spare")
-    return taken.select("id", "size", F.inline("step.lists"))
-
-
-def _verify(
-    postings: DataFrame, lookups: DataFrame, suspects: DataFrame, shingler: _Shingler, block_bytes: int
-) -> DataFrame:
+    entries = entries.sort_by([(name, "ascending") for name in ("id", "band", "segment")])
+    entry = {name: entries[name].to_numpy() for name in entries.column_names}
+    is_whole, n_whole, n_deleted = entry["is_whole"], entry["n_whole"], entry["count"] - entry["n_whole"]
+    equal_matches = (entry["n_steps"] > 0) * is_whole * (n_whole - 1)
+    near_matches = (entry["n_steps"] > 1) * np.where(is_whole, n_deleted, n_whole)
+
+    opens_placement = _opens_run(entry["id"]) | _opens_run(entry["band"])
+    starts = np.flatnonzero(opens_placement | _opens_run(entry["segment"]))
+    first_cost, second_cost = np.add.reduceat(equal_matches, starts), np.add.reduceat(near_matches, starts)
+    # A second step counts only after the first. If it is the cheaper one, both are priced at their
+    # mean, and it stands in front so that a tie spares it first.
+    shift = (entry["n_steps"][starts] > 1) * np.maximum(first_cost - second_cost, 0) / 2
+    cost = np.column_stack([second_cost + shift, first_cost - shift]).ravel()
+    placement = np.cumsum(opens_placement)
+    owner = np.repeat(placement[starts], 2)
+    rank = np.argsort(np.lexsort((-cost, owner))) - np.searchsorted(owner, owner)
+    is_taken = rank.reshape(-1, 2) >= entry["spare"][starts, None]
+    takes_second, takes_first = np.repeat(is_taken, np.diff(starts, append=len(entries)), axis=0).T
+
+    finds_equal, finds_near = takes_first & (equal_matches > 0), takes_second & (near_matches > 0)
+    # A pair is found by its larger set, which is at home in the band.
+    is_home = home_band(entry["size"]) == entry["band"]
+    chosen = pa.table(entry | {"finds_equal": finds_equal & is_home, "finds_near": finds_near & is_home})
+    remaining = chosen.filter(np.isin(placement, placement[finds_equal | finds_near]))
+    key = ["id", "size", "list", "is_whole", "first_holder"]
+    folds = {"n_steps": "sum", "finds_equal": "any", "finds_near": "any"}
+    return remaining.group_by(key, use_threads=False).aggregate(list(folds.items())).rename_columns([*key, *folds])
+
+
+def _opens_run(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])
+
+
+def _verify(postings: DataFrame, suspects: DataFrame, shingler: _Shingler, block_bytes: int) -> DataFrame:
     """Links that connect exactly the sets that all similar pairs among the candidates would connect.
 
     A set's cell is that of its *hub*, the set that heads most of its posting lists. The members of
@@ -211,25 +237,29 @@ def _verify(
     """
     items = suspects.withColumn("copies", F.lit(1))
     weights = suspects.select("id", F.greatest(F.octet_length("text"), F.lit(_MIN_TEXT_BYTES)).alias("weight"))
-    hubs = settle(postings.groupBy("id").agg(F.mode("first_holder", True).alias("hub")).join(weights, "id"))
+    headed = postings.groupBy("id", "first_holder").agg((-F.sum("n_steps")).alias("rank"))
+    hubs = headed.groupBy("id").agg(F.min(F.struct("rank", "first_holder"))["first_holder"].alias("hub"))
+    hubs = settle(hubs.join(weights, "id"))
 
     crowded = hubs.groupBy("hub").agg(F.sum("weight").alias("total")).where(F.col("total") > block_bytes).select("hub")
     spokes = salted_join(hubs.where("id != hub"), crowded, ["hub"], spread_by="id").withColumn("is_home", F.lit(False))
     centres = crowded.withColumns({"id": F.col("hub"), "weight": F.lit(1), "is_home": F.lit(True)})
-    stars = spokes.unionByName(centres).withColumnRenamed("hub", "cell")
-    core = settle(link_cells(stars, items, shingler.compare, block_bytes).where("id != cell").select("id", "root"))
-
-    cell = F.struct("hub", F.col("root").isNotNull().alias("is_core"))
-    homes = hubs.join(core, "id", "left").select("id", cell.alias("cell"), "weight")
-    guests = _guests(postings.join(homes, "id"), lookups).join(homes.withColumnRenamed("cell", "home"), "id")
-    guests = guests.where("cell != home").select("id", "cell", "weight", F.lit(False).alias("is_home"))
-    members = settle(homes.withColumn("is_home", F.lit(True)).unionByName(guests))
-    rest = link_cells(members, items, shingler.compare, block_bytes, skip_home_pairs=F.col("cell.is_core"))
-    return core.unionByName(rest.select("id", "root"))
+    stars = settle(spokes.unionByName(centres).withColumnRenamed("hub", "cell"))
+    core = settle(link_cells(stars, items, shingler.compare, block_bytes).where("id != cell").select("id", "cell"))
 
-
-def _guests(postings: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Each `id` with every `cell` in which one of its lookups finds a set that comes before it in size and id."""
-    holding = postings.groupBy("signature", "is_whole", "cell").agg(F.min(F.struct("size", "id")).alias("smallest"))
-    found = salted_join(lookups, holding, ["signature", "is_whole"], spread_by="id")
-    return found.where(F.col("smallest") < F.struct("size", "id")).select("id", "cell").distinct()
+    cell = F.struct("hub", F.col("cell").isNotNull().alias("is_core"))
+    homes = hubs.join(core, "id", "left").select("id", cell.alias("cell"), "weight", F.lit(True).alias("is_home"))
+    members = settle(homes.unionByName(_guests(settle(postings.join(homes, "id")))))
+    rest = link_cells(members, items, shingler.compare, block_bytes, skip_home_pairs=F.col("cell.is_core"))
+    return core.toDF("id", "root").unionByName(rest.select("id", "root"))
+
+
+def _guests(postings: DataFrame) -> DataFrame:
+    """Each set in every other cell where one of its lookups finds a set that comes before it in size and id."""
+    place, is_whole = F.struct("size", "id"), F.col("is_whole")
+    holding = postings.groupBy("list", "is_whole", "cell").agg(F.min(place).alias("smallest"))
+    wanted = F.array_compact(F.array(F.when(F.col("finds_equal"), is_whole), F.when(F.col("finds_near"), ~is_whole)))
+    lookups = postings.withColumnRenamed("cell", "home").withColumn("is_whole", F.explode(wanted))
+    found = salted_join(lookups, holding, ["list", "is_whole"], spread_by="id")
+    elsewhere = found.where((F.col("cell") != F.col("home")) & (F.col("smallest") < place))
+    return elsewhere.select("id", "cell", "weight", F.lit(False).alias("is_home")).distinct()

@@ -14,6 +14,7 @@ from starmart.llm.workers import offsets_of, ranges, split_words
 
 _BAND_LIMITS = 1 << np.arange(48)
 _SHINGLES_PER_PRODUCT = 2048
+_LOW_HALF = 0xFFFFFFFF
 
 
 class ShingleSets:
@@ -30,24 +31,18 @@ class ShingleSets:
         # Blanks after every text complete the one run of a short text.
         padded = np.insert(words.codes, np.repeat(words.offsets[1:], width), len(words.vocabulary))
         starts = ranges(words.offsets[:-1] + width * np.arange(len(texts)), n_runs)
-        runs = np.ascontiguousarray(sliding_window_view(padded, width)[starts], np.int32)
-        numbered = pa.Array.from_buffers(pa.binary(4 * width), len(runs), [None, pa.py_buffer(runs)]).dictionary_encode()
-        owned = np.sort(np.repeat(np.arange(len(texts)) << 32, n_runs) | numbered.indices.to_numpy())
+        owned = np.sort(np.repeat(np.arange(len(texts)) << 32, n_runs) | _one_start_per_run(padded, starts, width))
         owned = owned[np.diff(owned, prepend=-1) != 0]
 
-        self.owners, self.members = owned >> 32, owned & 0xFFFFFFFF
+        self.owners, self.members = owned >> 32, owned & _LOW_HALF
         self.sizes = np.bincount(self.owners, minlength=len(texts))
-        self._vocabulary, self._distinct, self._width = words.vocabulary, numbered.dictionary, width
+        self._vocabulary, self._codes, self._width = words.vocabulary, padded, width
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each of `members`, which depends on its words alone."""
         words = [*self._vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False), b""]
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        codes = np.frombuffer(self._distinct.buffers()[1] or b"", np.int32, len(self._distinct) * self._width)
-        hashes = np.zeros(len(self._distinct), np.uint64)
-        for place in range(self._width):
-            hashes = _scramble(hashes + word_hashes[codes[place :: self._width]])
-        return hashes[self.members]
+        return _scramble(_hash_runs(word_hashes[self._codes], self._width)[self.members])
 
     def overlaps(self, left: slice, right: slice) -> np.ndarray:
         """The exact size of the intersection of each set in `left` with each set in `right`.
@@ -71,35 +66,40 @@ class Placements(NamedTuple):
 
     owner: np.ndarray
     band: np.ndarray
-    is_home: np.ndarray
     reach: np.ndarray
 
 
 class Subsets(NamedTuple):
-    """Signed subsets: for each, the index of its placement, its segment and its signature."""
+    """Signed subsets: the index of the placement, the segment, and how many differences that can prove."""
 
     placement: np.ndarray
     segment: np.ndarray
+    n_steps: np.ndarray
     signature: np.ndarray
 
 
+def home_band(sizes: np.ndarray) -> np.ndarray:
+    """Band `b` is home to the sets of more than `2 ** (b - 1)` and at most `2 ** b` shingles."""
+    return np.searchsorted(_BAND_LIMITS, sizes)
+
+
 @dataclass(frozen=True)
 class UniversePartition:
-    """Band `b` is home to the sets of more than `2 ** (b - 1)` and at most `2 ** b` shingles.
+    """Two sets meet in the home band of the larger.
 
-    Two sets meet in the home band of the larger. Each band hashes shingles into its own segments,
-    of which it has more than two similar sets there can have differences.
+    Each band hashes shingles into its own segments, which outnumber the differences that two
+    similar sets there can have.
     """
 
     threshold: Fraction
 
     def place(self, sizes: np.ndarray) -> Placements:
         largest_partner = sizes * self.threshold.denominator // self.threshold.numerator
-        home = np.searchsorted(_BAND_LIMITS, sizes)
-        n_bands = (np.searchsorted(_BAND_LIMITS, largest_partner) - home + 1) * (sizes > 0)
+        home = home_band(sizes)
+        n_bands = (home_band(largest_partner) - home + 1) * (sizes > 0)
         owner, band = np.repeat(np.arange(len(sizes)), n_bands), ranges(home, n_bands)
         reach = self.max_distance(sizes[owner], np.minimum(largest_partner[owner], _BAND_LIMITS[band]))
-        return Placements(owner, band, band == home[owner], reach)
+        return Placements(owner, band, reach)
 
     def max_distance(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         """The largest symmetric difference of two similar sets of these sizes."""
@@ -116,6 +116,8 @@ class Segments:
 
     A signature is the sum of the hashes of a subset's shingles, its band and its segment. Equal
     subsets always have equal signatures, so a collision can add a candidate but never hide one.
+    Empty subsets are not signed, since a fixed share of all sets in the band would hold each. So
+    a segment proves two differences only if it has several shingles, and with a single shingle one.
     """
 
     def __init__(self, sets: ShingleSets, partition: UniversePartition):
@@ -127,20 +129,49 @@ class Segments:
 
         self._placement = np.repeat(np.arange(len(sizes)), n_segments)
         self._segment = ranges(np.zeros_like(n_segments), n_segments)
+        self._n_steps = np.minimum(np.bincount(self._subset_of_shingle, minlength=len(self._segment)), 2)
         self._sums = _scramble(((placed.band[self._placement] + 1) << 48 | self._segment).view(np.uint64))
         np.add.at(self._sums, self._subset_of_shingle, self._hashes)
 
     def whole(self) -> Subsets:
-        return Subsets(self._placement, self._segment, self._sums.view(np.int64))
-
-    def non_empty(self) -> Subsets:
-        chosen = np.flatnonzero(np.bincount(self._subset_of_shingle))
-        return Subsets(*(values[chosen] for values in self.whole()))
+        chosen = np.flatnonzero(self._n_steps)
+        return self._subsets(chosen, self._sums[chosen])
 
     def one_deleted(self) -> Subsets:
-        """Every subset without each one of its shingles in turn."""
-        chosen = self._subset_of_shingle
-        return Subsets(self._placement[chosen], self._segment[chosen], (self._sums[chosen] - self._hashes).view(np.int64))
+        """Every subset of several shingles without each one of them in turn."""
+        has_company = self._n_steps[self._subset_of_shingle] > 1
+        chosen = self._subset_of_shingle[has_company]
+        return self._subsets(chosen, self._sums[chosen] - self._hashes[has_company])
+
+    def spare(self) -> np.ndarray:
+        """For each placement, how many more differences its segments can prove than they have to."""
+        return np.bincount(self._placement, self._n_steps).astype(np.int64) - (self.placements.reach + 1)
+
+    def _subsets(self, chosen: np.ndarray, signatures: np.ndarray) -> Subsets:
+        return Subsets(self._placement[chosen], self._segment[chosen], self._n_steps[chosen], signatures.view(np.int64))
+
+
+def _one_start_per_run(codes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """For each start, one that stands for all with the same run. Only runs that tie in a short hash are spelt out."""
+    keyed = np.sort(_hash_runs(codes.astype(np.uint64), width).view(np.int64)[starts] & ~_LOW_HALF | starts)
+    ties = np.diff(keyed >> 32, prepend=1 << 32, append=1 << 33) == 0
+    tied = keyed[ties[:-1] | ties[1:]] & _LOW_HALF
+    runs = np.ascontiguousarray(sliding_window_view(codes, width)[tied], np.int32)
+    spelt = pa.Array.from_buffers(pa.binary(4 * width), len(runs), [None, pa.py_buffer(runs)])
+    number = spelt.dictionary_encode().indices.to_numpy()
+    chosen, stands_for = np.empty_like(tied), np.arange(len(codes))
+    chosen[number] = tied
+    stands_for[tied] = chosen[number]
+    return stands_for[starts]
+
+
+def _hash_runs(values: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of every run of `width` values."""
+    hashes = np.zeros(len(values) - width + 1, np.uint64)
+    for place in range(width):
+        hashes += values[place : place + len(hashes)]
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+    return hashes
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
