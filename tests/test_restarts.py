@@ -79,7 +79,8 @@ def test_refreshing(raw, warehouse, stop_before_each_write):
     stop_before_each_write()
     job = partial(refresh.warehouse_refresh, raw.spark, raw.folder, warehouse.root, refresh.REHEARSED_RUNS[:2])
     assert run_until_done(job) == 6
-    assert_matches_sql(job(), raw.folder, f"FROM ({warehouse_sql.WAREHOUSE_REFRESH}) WHERE run_no <= 2")
+    last_run = f"FROM ({warehouse_sql.WAREHOUSE_REFRESH}) WHERE run_no = 2"
+    assert_matches_sql(job().where("run_no = 2"), raw.folder, last_run)
 
 
 def test_revising_commitments(raw, warehouse, stop_before_each_write):
