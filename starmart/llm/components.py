@@ -1,4 +1,4 @@
-"""Connected components: of a table of links by rounds of joins, and of a task's own links in memory."""
+"""Connected components: of a table of links by repeated joins, and of a task's own links in memory."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,9 @@ from starmart.llm.shuffles import salted_join, settle
 def components(links: DataFrame) -> DataFrame:
     """For links between `id` and `root`: each `id` with its `component_id`, the smallest id that it reaches.
 
-    The smallest ids themselves are left out. In every round a node takes its smallest neighbour as
+    The smallest ids themselves are left out. In every pass a node takes its smallest neighbour as
     its parent, moves up to that one's parent, and hands its other links on to the parents of their
-    ends. Links never multiply, and the rounds grow with the logarithm of a chain's length, at worst
+    ends. Links never multiply, and the passes grow with the logarithm of a chain's length, at worst
     with its square (Liu and Tarjan, 2019).
     """
     edges = _store_edges(links, F.col("id"), F.col("root"))
