@@ -11,7 +11,7 @@ from starmart.operators.ranking import latest_per_key
 from starmart.operators.snapshots import changes_by_time, changes_by_value
 from starmart.plans.intermediate import current_statuses
 from starmart.plans.raw import RawTables, loaded_before
-from starmart.sources.tables import Table, Warehouse
+from starmart.sources.tables import PARTITION, Table, Warehouse
 
 STATUS_SNAPSHOT = "investor_status_snapshot"
 TIMED_STATUS_SNAPSHOT = "investor_status_snapshot_by_time"
@@ -25,6 +25,10 @@ def _present_statuses(updates: DataFrame) -> DataFrame:
     return current_statuses(updates).select("investor_id", "status", "updated_at")
 
 
+def _open_versions(table: Table) -> DataFrame | None:
+    return table.read_with_partition().where(F.col(PARTITION) == "open") if table.exists() else None
+
+
 def _store_run(table: Table, versions: DataFrame, batch: str | None = None) -> DataFrame:
     """Open and closed versions lie apart. One write replaces the open ones and adds to the closed ones."""
     table.append(versions, batch, partition_by="IF(valid_to IS NULL, 'open', 'closed')", replacing=["open"])
@@ -35,7 +39,7 @@ def _run_by_value(table: Table, statuses: DataFrame, run_time: datetime, close_a
     batch = f"run-{run_time:%Y%m%dT%H%M%S%f}"
     if batch <= (table.last_batch() or ""):
         return table.read()
-    stored = table.read_if_exists()
+    stored = _open_versions(table)
     versions = changes_by_value(stored, statuses, _KEY, ["status"], run_time, close_absent, keep_unchanged=True)
     return _store_run(table, versions, batch)
 
@@ -57,7 +61,7 @@ def take_register_snapshot(warehouse: Warehouse, extract: DataFrame, run_time: d
 def take_timed_snapshot(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """One run that opens a version, from `updated_at`, wherever the current update is a newer one."""
     table, statuses = warehouse[TIMED_STATUS_SNAPSHOT], _present_statuses(updates)
-    return _store_run(table, changes_by_time(table.read_if_exists(), statuses, _KEY, "updated_at", keep_unchanged=True))
+    return _store_run(table, changes_by_time(_open_versions(table), statuses, _KEY, "updated_at", keep_unchanged=True))
 
 
 def _seen_by_each_run(updates: DataFrame, run_times: Sequence[datetime]) -> dict[datetime, DataFrame]:
