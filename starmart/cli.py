@@ -5,6 +5,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +72,7 @@ def run_command(spark: SparkSession, args: Namespace) -> DataFrame:
 def check_command(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the assertions on staging and on the stored marts."""
     warehouse = open_warehouse(spark, args.target)
-    staged, marts = _staged(spark, args), Marts.read(warehouse)
+    staged, marts = _staged(spark, args), partial(Marts.read, warehouse)
     custom = [Check("custom", "", path.stem, spark.sql(path.read_text())) for path in args.custom]
     return run_assertions(warehouse, staged, marts, custom, args.strict).results.orderBy("passed", "model")
 

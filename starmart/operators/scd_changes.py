@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup, union_all, with_keys
+from starmart.operators.joins import join_on, lookup, union_all, with_keys
 from starmart.operators.reconcile import row_differences
 from starmart.operators.scd import Feed, current_versions, observations, type2, versions_of
 
@@ -34,12 +34,13 @@ def detect_changes(current: DataFrame, batch: DataFrame, feed: Feed) -> DataFram
     )
 
 
-def plan_merge(history: DataFrame, batch: DataFrame, feed: Feed) -> MergePlan:
+def plan_merge(history: DataFrame, batch: DataFrame, feed: Feed, keep_unchanged: bool = False) -> MergePlan:
     """Continue each key's history from its open version. Closed versions are not read.
 
     A key may gain several versions from one batch. A closed version and its successor come out
     together, so one write stores both. Rows that are 'undated' or 'too_early' (at or before the
     start of the open version) are returned with that `reason`; `plan_repair` folds the latter in.
+    With `keep_unchanged` the open versions that stay come too, so that the result can replace them all.
     """
     time, since = F.col(feed.time), F.col("_open_since")
     open_versions = with_keys(current_versions(history), batch, feed.key)
@@ -56,10 +57,13 @@ def plan_merge(history: DataFrame, batch: DataFrame, feed: Feed) -> MergePlan:
         *feed.key, *feed.attributes, feed.time, F.lit(False).alias("_stored")
     )
     versions = versions_of(union_all([stored, arriving]), feed, keep=["_stored"])
-    return MergePlan(
-        versions=versions.where(~(F.col("_stored") & F.col("is_current"))).drop("_stored"),
-        unapplied=screened.where(F.col("reason").isNotNull()),
-    )
+    if keep_unchanged:
+        batch_keys = batch.select(*feed.key).distinct()
+        absent = join_on(current_versions(history), batch_keys, feed.key, "left_anti", match_nulls=True)
+        versions = union_all([versions, absent])
+    else:
+        versions = versions.where(~(F.col("_stored") & F.col("is_current")))
+    return MergePlan(versions.drop("_stored"), unapplied=screened.where(F.col("reason").isNotNull()))
 
 
 def plan_repair(history: DataFrame | None, all_rows: DataFrame, batch: DataFrame, feed: Feed) -> DataFrame:

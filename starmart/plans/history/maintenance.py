@@ -47,13 +47,16 @@ def merge_batch(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
     """Continue the stored type 2 history with a batch, and keep the rows that cannot be applied.
 
     Those rows are stored first, because they are measured against the history before the merge.
+    One write then replaces the partition of open versions and adds to that of the closed ones.
     """
     history = warehouse[TYPE2_TABLE]
-    plan = plan_merge(history.read(), rows, INVESTOR_FEED)
+    if history.partitioning() != OPEN_APART:
+        raise ValueError(f"{TYPE2_TABLE} must be stored, and partitioned by {OPEN_APART}")
+    plan = plan_merge(history.read(), rows, INVESTOR_FEED, keep_unchanged=True)
     warehouse[UNAPPLIED_TABLE].append(plan.unapplied, batch)
     if warehouse[OBSERVATIONS_TABLE].exists():
         warehouse[OBSERVATIONS_TABLE].append(ranked(rows, "incoming_batch"), batch)
-    merge(history, plan.versions, VERSION_KEY, batch, within=F.col("is_current"))
+    history.append(plan.versions, batch, replacing=["true"])
 
 
 def repair_history(warehouse: Warehouse, rows: DataFrame, batch: str) -> DataFrame:

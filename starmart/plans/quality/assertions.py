@@ -1,7 +1,8 @@
 """The 33 assertions that the staging models and marts are meant to satisfy."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from starmart.operators.checks import Check, CheckReport, Expect, evaluate
 from starmart.plans.raw import ASSET_CLASSES, STATUSES, TRANSACTION_TYPES, RawTables
 from starmart.plans.staging import Staged, landed, publish_staging
 from starmart.plans.warehouse.marts import Marts, build_marts
+from starmart.session import concurrently
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,14 +69,20 @@ def mart_checks(marts: Marts) -> list[Check]:
 
 
 def run_assertions(
-    warehouse: Warehouse, staged: Staged, marts: Marts, custom: Sequence[Check] = (), strict: bool = False
+    warehouse: Warehouse,
+    staged: Staged,
+    get_marts: Callable[[], Marts],
+    custom: Sequence[Check] = (),
+    strict: bool = False,
 ) -> CheckReport:
     """Evaluate the declared and any `custom` checks, store them as `check_results` and log the verdict.
 
-    The report says whether all `passed`. With `strict`, a failure raises `ChecksFailed` once the
-    results are stored.
+    Staging is checked while `get_marts` reads or builds the marts. The report says whether all
+    `passed`. With `strict`, a failure raises `ChecksFailed` once the results are stored.
     """
-    results = evaluate([*staging_checks(staged), *mart_checks(marts), *custom]).results
+    steps = {"marts": get_marts, "staging": lambda: materialize(evaluate(staging_checks(staged)).results)}
+    marts, on_staging = concurrently(warehouse.spark, steps).values()
+    results = on_staging.unionByName(evaluate([*mart_checks(marts), *custom]).results)
     report = CheckReport(warehouse["check_results"].replace(results))
     log.log(logging.INFO if report.passed else logging.WARNING, "assertions: %s", report.describe())
     if strict:
@@ -90,4 +99,4 @@ def check_suite(
 ) -> DataFrame:
     """Build staging and marts, and report the number of failures of every assertion on them."""
     warehouse, staged = Warehouse(spark, target_dir), publish_staging(landed(RawTables(spark, source_dir)))
-    return run_assertions(warehouse, staged, build_marts(warehouse, staged), custom, strict).results
+    return run_assertions(warehouse, staged, partial(build_marts, warehouse, staged), custom, strict).results

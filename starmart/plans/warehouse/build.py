@@ -33,13 +33,12 @@ def build(warehouse: Warehouse, delivery: Delivery, run_time: datetime, strict:
     built = concurrently(
         warehouse.spark,
         {
-            "marts": partial(build_marts, warehouse, staged),
+            "marts": partial(run_assertions, warehouse, staged, partial(build_marts, warehouse, staged), strict=strict),
             "snapshot": partial(take_status_snapshot, warehouse, staged.investor_status_updates, run_time),
         },
     )
-    run_assertions(warehouse, staged, built["marts"], strict=strict)
     tables = {dataset.raw_table: raw[dataset.name] for dataset in DATASETS}
-    tables |= {**built["marts"]._asdict(), STATUS_SNAPSHOT: built["snapshot"]}
+    tables |= {**Marts.read(warehouse)._asdict(), STATUS_SNAPSHOT: built["snapshot"]}
     return union_all(
         rows.select(
             F.lit(name).alias("table_name"),

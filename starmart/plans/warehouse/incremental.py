@@ -27,7 +27,7 @@ from starmart.plans.warehouse.marts import (
     store_entity_dimensions,
 )
 from starmart.session import concurrently
-from starmart.sources.merging import BY_LOAD_MONTH, DELETED, by_hash, gathered, merge, update
+from starmart.sources.merging import BY_LOAD_QUARTER, DELETED, by_hash, gathered, merge, update
 from starmart.sources.tables import Warehouse
 
 # Rows that landed before this moment count as stored already; later ones are the delta.
@@ -100,10 +100,10 @@ def incremental_upsert(
     transactions = RawTables(spark, source_dir)["fund_transactions"]
     table = Warehouse(spark, target_dir)["current_transactions"]
     earlier = latest_deliveries(transactions.where(loaded_before(last_load))).withColumn("action", F.lit("kept"))
-    known = table.replace(gathered(earlier, BY_LOAD_MONTH), BY_LOAD_MONTH).select(*_ID, "action")
+    known = table.replace(gathered(earlier, BY_LOAD_QUARTER), BY_LOAD_QUARTER).select(*_ID, "action")
     delta = with_stored(latest_deliveries(transactions.where(~loaded_before(last_load))), known, _ID)
     action = F.when(F.col("action").isNull(), "inserted").otherwise("updated")
-    merge(table, delta.withColumn("action", action), _ID, partition_by=BY_LOAD_MONTH)
+    merge(table, delta.withColumn("action", action), _ID, partition_by=BY_LOAD_QUARTER)
     return table.read()
 
 
@@ -149,7 +149,7 @@ def restate_monthly_totals(warehouse: Warehouse, delta: DataFrame, batch: str) -
     )
     merges = {
         "totals": partial(merge, totals, new_totals, MONTHLY_GRAIN, batch, "year(month_start)"),
-        "rows": partial(merge, transactions, changes.where("sign > 0").drop("sign"), _ID, batch, BY_LOAD_MONTH),
+        "rows": partial(merge, transactions, changes.where("sign > 0").drop("sign"), _ID, batch, BY_LOAD_QUARTER),
     }
     concurrently(warehouse.spark, merges)
     return Restatement(changes, restated)

@@ -7,12 +7,12 @@ from starmart.operators.joins import lookup
 from starmart.operators.star import dimension
 from starmart.plans.intermediate import latest_deliveries, with_cash_flow
 from starmart.plans.raw import RawTables
-from starmart.sources.merging import BY_LOAD_MONTH, gathered, merge
+from starmart.sources.merging import BY_LOAD_QUARTER, gathered, merge
 from starmart.sources.tables import Table, Warehouse
 
 _IS_WAITING = "investor_key IS NULL AND investor_id IS NOT NULL"
 # Waiting rows have a partition of their own, so a repair rewrites that one and only adds to the others.
-_PARTITION_BY = f"IF({_IS_WAITING}, 'waiting', string({BY_LOAD_MONTH}))"
+_PARTITION_BY = f"IF({_IS_WAITING}, 'waiting', string({BY_LOAD_QUARTER}))"
 
 
 def registered_investors(extracts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from starmart.operators.joins import with_keys
 from starmart.plans.raw import RawTables, loaded_before
 from starmart.plans.warehouse.incremental import LAST_LOAD
 from starmart.session import cached
-from starmart.sources.merging import BY_LOAD_MONTH, DELETED, merge
+from starmart.sources.merging import BY_LOAD_QUARTER, DELETED, merge
 from starmart.sources.tables import Warehouse
 
 FACT = "fct_commitment_lifecycle"
@@ -75,7 +75,7 @@ def revise_lifecycle(warehouse: Warehouse, delta: DataFrame) -> None:
             touched = changes.select(*PAIR).dropna().distinct()
             revised = touched.join(milestones(upsert(with_keys(stored, touched, PAIR), arrived, _ID)), PAIR, "left")
         merge(fact, revised.withColumn(DELETED, F.isnull("committed")), PAIR, partition_by="year(subscribed_on)")
-        merge(ledger, arrived, _ID, partition_by=BY_LOAD_MONTH)
+        merge(ledger, arrived, _ID, partition_by=BY_LOAD_QUARTER)
 
 
 def fct_commitment_lifecycle(

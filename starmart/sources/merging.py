@@ -19,7 +19,7 @@ from starmart.sources.tables import PARTITION, Table, conform
 DELETED = "_deleted"
 
 # For deliveries: corrections mostly concern rows that landed in the last few months.
-BY_LOAD_MONTH = "trunc(date(loaded_at), 'month')"
+BY_LOAD_QUARTER = "trunc(date(loaded_at), 'quarter')"
 
 
 def by_hash(column: str, n_partitions: int = 16) -> str:

@@ -13,7 +13,7 @@ from starmart.plans.history.maintenance import SOURCE_RANKS, ranked, repair_hist
 from starmart.plans.intermediate import REPORTED_TYPES
 from starmart.plans.raw import RawTables
 from starmart.session import cached
-from starmart.sources.merging import BY_LOAD_MONTH, merge
+from starmart.sources.merging import BY_LOAD_QUARTER, merge
 from starmart.sources.tables import Warehouse
 from starmart.streaming.landing import each_batch, watch_table
 from starmart.streaming.replay import by_load_time, in_arrival_order, replay
@@ -43,7 +43,7 @@ def _update_summary(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
         with cached(_moves(changes, statuses)) as moves:
             merge(report, _new_report_rows(report.read_if_exists(), moves), ["investor_id"], batch, BY_INVESTOR)
         # Last, because a retry must find the same amounts to take back.
-        merge(counted, changes.where("sign > 0").drop("sign"), ["transaction_id"], batch, BY_LOAD_MONTH)
+        merge(counted, changes.where("sign > 0").drop("sign"), ["transaction_id"], batch, BY_LOAD_QUARTER)
 
 
 def _moves(changes: DataFrame, statuses: DataFrame) -> DataFrame:
