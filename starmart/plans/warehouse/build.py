@@ -12,7 +12,7 @@ from starmart.plans.quality.assertions import run_assertions
 from starmart.plans.raw import RawTables
 from starmart.plans.staging import DATASETS, Staged
 from starmart.plans.warehouse.load import Delivery, load
-from starmart.plans.warehouse.marts import build_marts, is_unmatched
+from starmart.plans.warehouse.marts import Marts, build_marts, is_unmatched
 from starmart.session import concurrently
 from starmart.sources.tables import Warehouse
 
