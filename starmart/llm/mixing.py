@@ -5,11 +5,10 @@ source with weight `w` is released at slot `floor(k / w)` and must be taken befo
 `ceil((k + 1) / w)`. Every slot goes to the released block with the earliest deadline. After any
 number `t` of slots, a source has then had less than one block more or fewer than `w * t`.
 
-With rational weights the schedule repeats. One period is worked out from the weights alone, and
-each block finds its slot by arithmetic, with built-in functions only and without a global sort.
+The schedule repeats after the weights' common denominator. Spark works out as much of that period
+as the documents reach, and joins their blocks to it, with built-in functions only.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -17,50 +16,41 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm import pfair
 from starmart.llm.columns import constant, quotient, unwrap, wrap
-from starmart.llm.shuffles import with_position
+from starmart.llm.shuffles import salted_join, settle, with_position
 
 # The key of the weight that all unnamed sources, and documents without a source, share.
 OTHERS = None
-MAX_PERIOD = 10_000
 
-Weights = Mapping[str | None, float]
+# Shares count to 15 decimals, which is all that a float holds.
+_FINEST_SHARES = 10**15
+
+Weights = Mapping[str | None, float | Fraction]
 
 
 def interleave(
-    docs: DataFrame,
-    weights: Weights,
-    block_size: int = 1,
-    size: Column | None = None,
-    seed: int = 0,
-    max_period: int = MAX_PERIOD,
+    docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None, seed: int = 0
 ) -> DataFrame:
     """The documents with their source's `weight`, their `block` in it, and its `release`, `deadline` and `slot`.
 
-    `weights` go by the column `source` and need not sum to 1. They are exact if their shares have a
-    common denominator of at most `max_period`, and are rounded to it otherwise; `weight` is the
-    share in force. A block is `block_size` documents, or that much of `size`, such as a token count;
-    a document then belongs to the block in which it starts. Equal deadlines go to the source that
-    is first in `weights`. A source that has run out leaves its later slots empty.
+    `weights` go by the column `source` and need not sum to 1; `weight` is the share of their sum. A
+    block is `block_size` documents, or that much of `size`, such as a token count; a document then
+    belongs to the block in which it starts. Equal deadlines go to the source that is first in
+    `weights`. A source that has run out leaves its later slots empty. Empty slots of the first
+    period cost work too, so give a large source of tiny weight a round share, or use `take_mix`.
 
     Every row is returned once. One whose source has no weight gets nulls. A null or negative size
     counts as 0, and rows with the same or a null id follow each other in no particular order.
     """
-    scheduled = _schedule(docs, weights, block_size, size, seed, max_period)
-    return unwrap(scheduled, "weight", "block", "release", "deadline", "slot")
+    return unwrap(_schedule(docs, weights, block_size, size, seed), "weight", "block", "release", "deadline", "slot")
 
 
 def take_mix(
-    docs: DataFrame,
-    weights: Weights,
-    n_slots: int,
-    block_size: int = 1,
-    size: Column | None = None,
-    seed: int = 0,
-    max_period: int = MAX_PERIOD,
+    docs: DataFrame, weights: Weights, n_slots: int, block_size: int = 1, size: Column | None = None, seed: int = 0
 ) -> DataFrame:
     """The documents that `interleave` puts in the first `n_slots`, in that order, with their columns as they were."""
-    scheduled = _schedule(docs, weights, block_size, size, seed, max_period)
+    scheduled = _schedule(docs, weights, block_size, size, seed, n_slots)
     return scheduled.where(F.col("slot") < n_slots).orderBy("slot", "position").select("row.*")
 
 
@@ -85,61 +75,64 @@ def even_quotas(docs: DataFrame, share: float, max_sources: int = 1_000) -> dict
     return quotas
 
 
-def one_period(shares: Sequence[int]) -> list[list[int]]:
-    """The slots of each source in a period of `sum(shares)` slots, by earliest deadline first."""
-    period, slots = sum(shares), [[] for _ in shares]
-    unreleased, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            deadline = math.ceil(Fraction((len(slots[source]) + 1) * period, shares[source]))
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
-    return slots
-
-
-def _whole_shares(weights: Sequence[float], max_period: int) -> list[int]:
+def _whole_shares(weights: Sequence[float | Fraction]) -> list[int]:
     """The smallest whole numbers in the ratio of positive weights. None is rounded to 0."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), max_period)
+    period = min(math.lcm(*((weight / total).denominator for weight in exact)), _FINEST_SHARES)
     return [max(1, round(weight / total * period)) for weight in exact]
 
 
 def _schedule(
-    docs: DataFrame, weights: Weights, block_size: int, size: Column | None, seed: int, max_period: int
+    docs: DataFrame, weights: Weights, block_size: int, size: Column | None, seed: int, n_slots: float = math.inf
 ) -> DataFrame:
-    if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_size must be positive, and weights finite and not negative")
+    """The wrapped rows with their blocks and slots. A slot from `n_slots` on may be left null."""
+    if block_size < 1 or n_slots < 0 or not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("block_size must be positive, n_slots not negative, and weights finite and not negative")
     sources = [source for source, weight in weights.items() if weight > 0]
-    shares = _whole_shares([weights[source] for source in sources], max_period)
-    period = sum(shares)
-
-    # A lane is the index of a source's weight, or -1 without one.
-    lanes = dict.fromkeys(weights, -1) | {source: lane for lane, source in enumerate(sources)}
-    others = lanes.pop(OTHERS, -1)
-    named_lane = F.try_element_at(constant(lanes, "map<string, int>"), F.col("source").cast("string"))
+    lanes = pfair.Lanes(_whole_shares([weights[source] for source in sources]))
     key = F.col("doc_id").cast("long")
     rows = wrap(
         docs,
-        F.coalesce(named_lane, F.lit(others)).alias("lane"),
+        _lane_of_source(weights, sources).alias("lane"),
         F.xxhash64(key, F.lit(seed)).alias("draw"),
         key.alias("key"),
         (F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(0))).alias("size"),
     )
-    blocks = with_position(rows, "lane", ["draw", "key"], F.col("size"))
+    turns = _turns(rows, lanes, block_size, n_slots)
 
-    block = quotient(F.col("position"), block_size)
-    share = F.get(constant(shares, "array<long>"), F.col("lane"))
-    own_slots = F.get(constant(one_period(shares), "array<array<int>>"), F.col("lane"))
-    return blocks.withColumns(
+    lane, block = F.col("lane"), quotient(F.col("position"), block_size)
+    share = lanes.share(lane)
+    # Rows without a lane match no turn, and their draw keeps them from meeting in one task.
+    blocks = with_position(rows, "lane", ["draw", "key"], F.col("size"))
+    blocks = blocks.withColumn("turn", F.coalesce(block % share, "draw"))
+    return salted_join(blocks, turns, ["lane", "turn"], spread_by="position", how="left", counts=turns).withColumns(
         {
-            "weight": F.try_divide(share, F.lit(period)),
+            "weight": F.try_divide(share, F.lit(lanes.period)),
             "block": F.when(share.isNotNull(), block),
-            "release": quotient(block * period, share),
-            "deadline": quotient((block + 1) * period + share - 1, share),
-            "slot": quotient(block, share) * period + F.get(own_slots, (block % share).cast("int")),
+            "release": lanes.release(lane, block),
+            "deadline": lanes.deadline(lane, block),
+            "slot": quotient(block, share) * lanes.period + F.col("slot"),
         }
     )
+
+
+def _lane_of_source(weights: Weights, sources: Sequence[str | None]) -> Column:
+    """The place of a row's source among the `sources`, or -1 if it has no positive weight."""
+    lanes = dict.fromkeys(weights, -1) | {source: lane for lane, source in enumerate(sources)}
+    others = lanes.pop(OTHERS, -1)
+    named = F.try_element_at(constant(lanes, "map<string, int>"), F.col("source").cast("string"))
+    return F.coalesce(named, F.lit(others))
+
+
+def _turns(rows: DataFrame, lanes: pfair.Lanes, block_size: int, n_slots: float) -> DataFrame:
+    """The `slot` of each lane's every `turn` in a period, as far as `rows` reach, and their mean `count` per turn."""
+    totals = rows.where("lane >= 0").groupBy("lane").agg(F.count("*"), F.sum("size")).collect()
+    last_deadline, rows_per_turn = 0, [0] * len(lanes.shares)
+    for lane, n_rows, total_size in totals:
+        n_blocks, share = total_size // block_size + 1, lanes.shares[lane]
+        last_deadline = max(last_deadline, math.ceil(Fraction(n_blocks * lanes.period, share)))
+        rows_per_turn[lane] = n_rows // min(n_blocks, share)
+    slots = pfair.schedule(rows.sparkSession, lanes, min(lanes.period, last_deadline, n_slots))
+    turns = settle(slots.withColumnRenamed("block", "turn"))
+    return turns.withColumn("count", F.get(constant(rows_per_turn, "array<long>"), F.col("lane")))

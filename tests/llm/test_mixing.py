@@ -1,15 +1,17 @@
 """The Pfair mix against a slot-by-slot run of earliest deadline first."""
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starmart.llm.mixing import OTHERS, even_quotas, interleave, one_period, take_mix
+from starmart.llm.mixing import OTHERS, even_quotas, interleave, take_mix
+from starmart.llm.pfair import Lanes, schedule
 from tests.helpers import rows_of
 from tests.llm.corpus import runs_python, with_clashing_columns
 
@@ -32,12 +34,23 @@ def earliest_deadline_first(weights: dict[str, Fraction], n_slots: int) -> list[
     return schedule
 
 
+@settings(max_examples=10, deadline=None)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
-def test_no_source_is_ever_a_whole_block_ahead_or_behind(shares):
-    period, slots = sum(shares), one_period(shares)
-    assert sorted(slot for own in slots for slot in own) == list(range(period))
-    for share, own in zip(shares, slots, strict=True):
-        assert all(abs(sum(slot < t for slot in own) * period - share * t) < period for t in range(period + 1))
+def test_no_source_is_ever_a_whole_block_ahead_or_behind(spark, shares):
+    period = sum(shares)
+    slots, lanes = zip(*rows_of(schedule(spark, Lanes(shares), period, frame_slots=7), "slot", "lane"), strict=True)
+    assert list(slots) == list(range(period))
+    for lane, share in enumerate(shares):
+        assert all(abs(lanes[:t].count(lane) * period - share * t) < period for t in range(period + 1))
+
+
+@pytest.mark.parametrize("frame_slots", [1, 5, 256])
+def test_blocks_that_wait_across_many_frames_get_their_sequential_slots(spark, frame_slots):
+    rng = random.Random(frame_slots)
+    shares = [rng.randint(1, most) for most in (2, 5, 40, 400) * 6]
+    weights = {lane: Fraction(share, sum(shares)) for lane, share in enumerate(shares)}
+    expected = [entry[:3] for entry in earliest_deadline_first(weights, 2_000)]
+    assert rows_of(schedule(spark, Lanes(shares), 2_000, frame_slots)) == expected
 
 
 def test_slots_equal_a_sequential_schedule(spark, many_slices):
@@ -62,9 +75,26 @@ def test_blocks_can_be_measured_in_tokens(spark):
     assert rows_of(mix.groupBy("source").sum("n")) == [("long", 2000), ("short", 2000)]
 
 
-def test_weights_beyond_the_period_are_rounded_and_reported(spark):
-    scheduled = interleave(corpus(spark, {"a": 1, "b": 1}), {"a": 1, "b": math.pi - 1}, max_period=100)
-    assert rows_of(scheduled, "source", "weight") == [("a", 0.32), ("b", 0.68)]
+def test_weights_without_a_short_period_are_kept_exactly(spark):
+    weights = {"a": 1, "b": math.pi - 1}
+    exact = {source: Fraction(str(weight)) / Fraction(str(math.pi)) for source, weight in weights.items()}
+    scheduled = interleave(corpus(spark, {"a": 2_000, "b": 4_000}), weights).where("slot < 5000")
+    assert rows_of(scheduled, "slot", "source", "block", "release", "deadline") == earliest_deadline_first(exact, 5_000)
+
+
+def test_a_long_mix_gives_every_source_exactly_its_quota(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = "CASE WHEN id < 7 THEN 'tiny' WHEN id < 20 THEN 'small' WHEN id % 3 = 0 THEN 'warm' ELSE 'hot' END"
+    docs = spark.range(60_001).selectExpr("id AS doc_id", f"{source} AS source")
+    quotas = even_quotas(docs, 0.8)
+    assert (quotas["tiny"], quotas["small"]) == (7, 13)
+    assert dict(take_mix(docs, quotas, sum(quotas.values())).groupBy("source").count().collect()) == quotas
+
+
+def test_a_short_period_repeats_over_a_hot_source(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    scheduled = interleave(corpus(spark, {"hot": 4_000, "cool": 2_000}), {"hot": 2, "cool": 1})
+    assert rows_of(scheduled, "slot", "source") == list(enumerate(["hot", "hot", "cool"] * 2_000))
 
 
 def test_quotas_level_the_large_sources(spark):
