@@ -6,7 +6,8 @@ source with weight `w` is released at slot `floor(k / w)` and must be taken befo
 number `t` of slots, a source has then had less than one block more or fewer than `w * t`.
 
 The schedule repeats after the weights' common denominator. Spark works out as much of that period
-as the documents reach, and joins their blocks to it, with built-in functions only.
+as the documents reach, and joins their blocks to it, with built-in functions only. That is done on
+three numbers per document, so the texts are shuffled once to get their slots.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import pfair
 from starmart.llm.columns import constant, quotient, unwrap, wrap
-from starmart.llm.shuffles import salted_join, settle, with_position
+from starmart.llm.shuffles import pair_up, salted_join, settle, with_position
 
 # The key of the weight that all unnamed sources, and documents without a source, share.
 OTHERS = None
@@ -91,29 +92,31 @@ def _schedule(
         raise ValueError("block_size must be positive, n_slots not negative, and weights finite and not negative")
     sources = [source for source, weight in weights.items() if weight > 0]
     lanes = pfair.Lanes(_whole_shares([weights[source] for source in sources]))
-    key = F.col("doc_id").cast("long")
     rows = wrap(
         docs,
+        F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)).alias("draw"),
         _lane_of_source(weights, sources).alias("lane"),
-        F.xxhash64(key, F.lit(seed)).alias("draw"),
-        key.alias("key"),
         (F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(0))).alias("size"),
     )
-    turns = _turns(rows, lanes, block_size, n_slots)
+    entries = rows.drop("row")
+    return pair_up(rows, _place(entries, lanes, block_size, n_slots), entries.columns)
 
+
+def _place(entries: DataFrame, lanes: pfair.Lanes, block_size: int, n_slots: float) -> DataFrame:
+    """Line up each lane's entries by `draw`, cut them into blocks, and look up the turns of these."""
     lane, block = F.col("lane"), quotient(F.col("position"), block_size)
-    share = lanes.share(lane)
-    # Rows without a lane match no turn, and their draw keeps them from meeting in one task.
-    blocks = with_position(rows, "lane", ["draw", "key"], F.col("size"))
-    blocks = blocks.withColumn("turn", F.coalesce(block % share, "draw"))
-    return salted_join(blocks, turns, ["lane", "turn"], spread_by="position", how="left", counts=turns).withColumns(
-        {
-            "weight": F.try_divide(share, F.lit(lanes.period)),
-            "block": F.when(share.isNotNull(), block),
-            "release": lanes.release(lane, block),
-            "deadline": lanes.deadline(lane, block),
-            "slot": quotient(block, share) * lanes.period + F.col("slot"),
-        }
+    share, turns = lanes.share(lane), _turns(entries, lanes, block_size, n_slots)
+    # Entries without a lane match no turn, and their draw keeps them from meeting in one task.
+    turn = F.coalesce(block % share, "draw")
+    blocks = with_position(entries, "lane", ["draw", "size"], F.col("size")).withColumn("turn", turn)
+    return salted_join(blocks, turns, ["lane", "turn"], spread_by="draw", how="left", counts=turns).select(
+        *entries.columns,
+        "position",
+        F.try_divide(share, F.lit(lanes.period)).alias("weight"),
+        F.when(share.isNotNull(), block).alias("block"),
+        lanes.release(lane, block).alias("release"),
+        lanes.deadline(lane, block).alias("deadline"),
+        (quotient(block, share) * lanes.period + F.col("slot")).alias("slot"),
     )
 
 
@@ -125,14 +128,14 @@ def _lane_of_source(weights: Weights, sources: Sequence[str | None]) -> Column:
     return F.coalesce(named, F.lit(others))
 
 
-def _turns(rows: DataFrame, lanes: pfair.Lanes, block_size: int, n_slots: float) -> DataFrame:
-    """The `slot` of each lane's every `turn` in a period, as far as `rows` reach, and their mean `count` per turn."""
-    totals = rows.where("lane >= 0").groupBy("lane").agg(F.count("*"), F.sum("size")).collect()
+def _turns(entries: DataFrame, lanes: pfair.Lanes, block_size: int, n_slots: float) -> DataFrame:
+    """The `slot` of each lane's every `turn` in a period, as far as needed, and its mean `count` of entries."""
+    totals = entries.where("lane >= 0").groupBy("lane").agg(F.count("*"), F.sum("size")).collect()
     last_deadline, rows_per_turn = 0, [0] * len(lanes.shares)
     for lane, n_rows, total_size in totals:
         n_blocks, share = total_size // block_size + 1, lanes.shares[lane]
         last_deadline = max(last_deadline, math.ceil(Fraction(n_blocks * lanes.period, share)))
         rows_per_turn[lane] = n_rows // min(n_blocks, share)
-    slots = pfair.schedule(rows.sparkSession, lanes, min(lanes.period, last_deadline, n_slots))
+    slots = pfair.schedule(entries.sparkSession, lanes, min(lanes.period, last_deadline, n_slots))
     turns = settle(slots.withColumnRenamed("block", "turn"))
     return turns.withColumn("count", F.get(constant(rows_per_turn, "array<long>"), F.col("lane")))

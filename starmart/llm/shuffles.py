@@ -49,6 +49,21 @@ def with_position(rows: DataFrame, group: str, order: Sequence[str], amount: Col
     return sliced.join(starts, [group, "slice"]).withColumn("position", position).drop("slice")
 
 
+def pair_up(rows: DataFrame, partners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add to each row the other columns of one of the `partners`, which hold every key as often as `rows` do.
+
+    So work of several shuffles can be done on narrow partners, while the wide rows are shuffled once.
+    Unlike a join, this multiplies no repeated key, and a null matches a null.
+    """
+    added = F.struct(*[name for name in partners.columns if name not in key])
+    both = rows.unionByName(partners.select(*key, added.alias("partner")), allowMissingColumns=True)
+    both = both.withColumn("is_row", F.isnull("partner")).repartition(*key)
+    number = F.row_number().over(Window.partitionBy(*key, "is_row").orderBy("partner"))
+    partner = F.lag("partner").over(Window.partitionBy(*key).orderBy("number", "is_row"))
+    paired = both.withColumn("number", number).withColumn("partner", partner)
+    return paired.where("is_row").select(*rows.columns, "partner.*")
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

@@ -9,8 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components, local_roots
-from starmart.llm.shuffles import salted_join, with_position
-from tests.helpers import rows_of
+from starmart.llm.shuffles import pair_up, salted_join, with_position
+from tests.helpers import final_plan, rows_of
 from tests.llm.corpus import smallest_reachable
 
 
@@ -53,3 +53,10 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
 def test_local_roots_are_the_smallest_reachable_nodes(links):
     one_end, other_end = np.array(links, np.int64).reshape(-1, 2).T
     assert local_roots(one_end, other_end, 30).tolist() == list(smallest_reachable(range(30), links).values())
+
+
+def test_pairing_uses_every_partner_once_and_shuffles_once(spark):
+    rows = spark.range(60, numPartitions=3).selectExpr("nullif(id % 4, 0) AS key", "id")
+    paired = pair_up(rows, rows.selectExpr("key", "id AS other"), ["key"])
+    assert rows_of(paired, "id") == rows_of(paired, "other") == [(at,) for at in range(60)]
+    assert paired.where("id % 4 != other % 4").isEmpty() and final_plan(paired).count("Exchange") == 1
