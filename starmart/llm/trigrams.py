@@ -6,6 +6,7 @@ that do not match the expression, but never rejects one that does.
 
 import itertools
 import operator
+import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -22,6 +23,8 @@ MAX_SPELLINGS = 16
 
 _REPEATS = (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT)
 _ZERO_WIDTH = (syntax.AT, syntax.ASSERT, syntax.ASSERT_NOT)
+# What Python would read otherwise than Java: nested and intersected classes, \v, octal escapes, the flags u and x.
+_READ_DIFFERENTLY = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*?(?:\[|&&)|\\[v0]|\(\?[a-z]*[ux]")
 
 
 @dataclass(frozen=True)
@@ -48,9 +51,14 @@ EVERYTHING = Query(True, ())
 def query_for(pattern: str) -> Query:
     """What a text must contain for `pattern` to match in it; `EVERYTHING` if no trigram is mandatory.
 
-    The pattern has to keep to the syntax that Java and Python share.
+    Only the syntax that Java and Python share is analysed. Any other pattern gets `EVERYTHING` too.
     """
-    return _sequence_query(regex_parser.parse(pattern))
+    if _READ_DIFFERENTLY.search(pattern):
+        return EVERYTHING
+    try:
+        return _sequence_query(regex_parser.parse(pattern))
+    except re.error:
+        return EVERYTHING
 
 
 def build_index(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
