@@ -60,7 +60,9 @@ def pack(
         sequence_id = np.array(sequence, np.int64) * n_pools + pool["pool"][0].as_py()
         return pieces.append_column("sequence_id", pa.array(sequence_id)).append_column("offset", pa.array(offset))
 
-    pooled = texts.mapInArrow(cut, _PIECES).withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_pools)))
+    # The content is hashed too, so that documents without an id of their own do not share one pool.
+    draw = F.xxhash64("doc_id", "start", "ids")
+    pooled = texts.mapInArrow(cut, _PIECES).withColumn("pool", F.pmod(draw, F.lit(n_pools)))
     return pooled.groupBy("pool").applyInArrow(fill, f"{_PIECES}, sequence_id long, offset long")
 
 

@@ -112,6 +112,12 @@ def test_documents_can_be_read_back_from_the_packed_sequences(spark):
     assert sorted(pack(docs.repartition(3), WORDS, 1, window, pool_bytes=80_000).collect()) == pieces
 
 
+def test_documents_without_ids_are_spread_over_the_pools(spark):
+    docs = spark.range(100).selectExpr("CAST(NULL AS long) AS doc_id", "string(id) AS text")
+    # In a single pool they would all fit in one sequence.
+    assert len(set(rows_of(pack(docs, WORDS, end_id=1, pool_bytes=1_000), "sequence_id"))) == 7
+
+
 def test_odd_rows_and_columns(spark, tmp_path):
     rows = [(1, "a b"), (1, "a b"), (1, "a"), (None, None)]
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"), "length", "n_tokens", "pool")
