@@ -100,10 +100,9 @@ def incremental_upsert(
     transactions = RawTables(spark, source_dir)["fund_transactions"]
     table = Warehouse(spark, target_dir)["current_transactions"]
     earlier = latest_deliveries(transactions.where(loaded_before(last_load))).withColumn("action", F.lit("kept"))
-    known = table.replace(gathered(earlier, BY_LOAD_QUARTER), BY_LOAD_QUARTER).select(*_ID, "action")
-    delta = with_stored(latest_deliveries(transactions.where(~loaded_before(last_load))), known, _ID)
-    action = F.when(F.col("action").isNull(), "inserted").otherwise("updated")
-    merge(table, delta.withColumn("action", action), _ID, partition_by=BY_LOAD_QUARTER)
+    table.replace(gathered(earlier, BY_LOAD_QUARTER), BY_LOAD_QUARTER)
+    delta = latest_deliveries(transactions.where(~loaded_before(last_load))).withColumn("action", F.lit("inserted"))
+    merge(table, delta, _ID, when_matched={"action": F.lit("updated")})
     return table.read()
 
 

@@ -5,6 +5,7 @@ So partition a table by whatever keeps the rows that change together.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,23 +42,28 @@ def merge(
     batch: str | None = None,
     partition_by: str | None = None,
     within: Column | None = None,
+    when_matched: Mapping[str, Column] | None = None,
 ) -> None:
     """Update or insert by `key`, or remove the stored row where `DELETED` is true, in one atomic step.
 
     A key that `changes` holds twice is refused. The first merge creates the table, with
     `partition_by`. `within` promises that only stored rows that meet it can match, so that the
-    others need not be searched.
+    others need not be searched. `when_matched` sets columns in the changes that replace a stored row.
     """
     if table.has_taken(batch):
         return
     stored = table.read_with_partition() if table.exists() else None
-    with cached(changes):
-        touched = _touched_partitions(stored, changes.select(*key), within)
+    with ExitStack() as caches:
+        keys = caches.enter_context(cached(changes)).select(*key)
         new_rows = changes.where(~F.col(DELETED).eqNullSafe(True)) if DELETED in changes.columns else changes
+        matches = None if stored is None else _matches(stored if within is None else stored.where(within), keys)
+        if when_matched and matches is not None:
+            new_rows = _set_where_matched(new_rows, caches.enter_context(cached(matches)).select(*key), when_matched)
+        touched = _touched_partitions(matches, keys)
         new_rows = gathered(new_rows.drop(DELETED), partition_by if stored is None else table.partitioning())
         if touched:
             rewritten = stored.where(F.coalesce(PARTITION, F.lit("")).isin([name or "" for name in touched]))
-            unchanged = join_on(rewritten.drop(PARTITION), changes.select(*key), key, "left_anti", match_nulls=True)
+            unchanged = join_on(rewritten.drop(PARTITION), keys, key, "left_anti", match_nulls=True)
             new_rows = unchanged.unionByName(conform(new_rows, unchanged.schema))
         table.append(new_rows, batch, partition_by, replacing=touched)
 
@@ -83,12 +89,22 @@ def append_unseen(table: Table, delta: DataFrame, key: Sequence[str], batch: str
     return table.append(unseen_rows(table.read_if_exists(), delta.dropDuplicates(list(key)), key), batch)
 
 
-def _touched_partitions(stored: DataFrame | None, keys: DataFrame, within: Column | None) -> set[str | None]:
-    """The partitions that hold any of the keys, found in the same query that looks for a repeated key."""
+def _matches(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of the keys that are stored, with their partitions. This is a merge's only search of the table."""
+    return join_on(stored, keys, keys.columns, "left_semi", match_nulls=True).select(*keys.columns, PARTITION)
+
+
+def _set_where_matched(rows: DataFrame, keys: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
+    marked = join_on(rows, keys.distinct().withColumn("_matched", F.lit(True)), keys.columns, match_nulls=True)
+    values = {name: F.when(F.col("_matched"), value).otherwise(F.col(name)) for name, value in assignments.items()}
+    return marked.withColumns(values).drop("_matched")
+
+
+def _touched_partitions(matches: DataFrame | None, keys: DataFrame) -> set[str | None]:
+    """The partitions of the matches, found in the same query that looks for a repeated key."""
     findings = [grain(keys, keys.columns).select(F.lit(True).alias("is_repeat"))]
-    if stored is not None:
-        searched = stored if within is None else stored.where(within)
-        findings.append(join_on(searched, keys, keys.columns, "left_semi", match_nulls=True).select(PARTITION))
+    if matches is not None:
+        findings.append(matches.select(PARTITION))
     found = union_all(findings).distinct().collect()
     if any(finding.is_repeat for finding in found):
         raise ValueError(f"a merge takes one row for each {', '.join(keys.columns)}")

@@ -112,6 +112,14 @@ def test_a_row_can_move_to_another_partition_and_new_keys_rewrite_none(table, fr
     assert table.live_folders()[:-1] == kept
 
 
+def test_a_merge_can_mark_the_rows_that_replace_stored_ones(table, frame):
+    marked = {"value": F.upper("value")}
+    merge(table, frame((1, "a"), (2, "b"), (None, "n")), ["id"], when_matched=marked)
+    table.append(frame((1, "twin")))
+    merge(table, frame((1, "again"), (3, "new"), (None, "again")), ["id"], when_matched=marked)
+    assert_rows(table.read(), [(1, "AGAIN"), (2, "b"), (3, "new"), (None, "AGAIN")])
+
+
 def test_a_merge_refuses_a_repeated_key(table, frame):
     table.replace(frame((1, "a")))
     with pytest.raises(ValueError, match="one row for each id"):
