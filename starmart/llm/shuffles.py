@@ -32,6 +32,20 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def number_hot_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Add `serial`: a number of its own for each row of a hot `key`, which may be null, and null for other rows.
+
+    A hash of both columns spreads even rows that are equal throughout, and is that of the key alone
+    where the serial is null. Numbered rows are stored, so that a retried task sees the same numbers.
+    """
+    hot = _hottest(rows.groupBy(key).count(), [key]).select(F.struct(key).alias("hot_key"))
+    if hot.isEmpty():
+        return rows.withColumn("serial", F.lit(None).cast("long"))
+    marked = rows.join(F.broadcast(hot), F.struct(key) == F.col("hot_key"), "left")
+    serial = F.when(F.col("hot_key").isNotNull(), F.monotonically_increasing_id())
+    return settle(marked.select(*rows.columns, serial.alias("serial")))
+
+
 def with_position(rows: DataFrame, group: str, order: Sequence[str], amount: Column | None = None) -> DataFrame:
     """Add `position`: how many rows, or how much `amount`, come before each row in its non-null `group`.
 
@@ -80,9 +94,8 @@ def salted_join(
     """
     key = list(key)
     counts = rows.groupBy(*key).count() if counts is None else counts
-    hottest = counts.where(F.col("count") > ROWS_PER_HAND).orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS)
     n_hands = F.least(F.ceil(F.col("count") / ROWS_PER_HAND), F.lit(4 * shuffle_partitions(rows)))
-    hot = F.broadcast(hottest.select(F.struct(*key).alias("hot_key"), n_hands.alias("n_hands")))
+    hot = F.broadcast(_hottest(counts, key).select(F.struct(*key).alias("hot_key"), n_hands.alias("n_hands")))
 
     def with_hands(frame: DataFrame) -> DataFrame:
         return frame.withColumn("hot_key", F.struct(*key)).join(hot, "hot_key", "left").fillna(1, "n_hands")
@@ -91,3 +104,7 @@ def salted_join(
     every_hand = F.explode(F.sequence(F.lit(0), F.col("n_hands") - 1))
     copied = with_hands(table).select(*table.columns, every_hand.alias("salt"))
     return dealt.join(copied, [*key, "salt"], how).drop("salt")
+
+
+def _hottest(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    return counts.where(F.col("count") > ROWS_PER_HAND).orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS)

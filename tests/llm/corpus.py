@@ -24,6 +24,16 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
 
+def with_hot_ids(spark: SparkSession, n_rows: int, text: str = "the same") -> DataFrame:
+    """Copies of one text. A third of them have no id, a third the id 1, and a third an id of their own."""
+    doc_id = F.expr("CASE id % 3 WHEN 1 THEN 1 WHEN 2 THEN id END")
+    return spark.range(n_rows).select(doc_id.alias("doc_id"), F.lit(text).alias("text"))
+
+
+def largest_partition(frame: DataFrame) -> int:
+    return frame.select(F.spark_partition_id().alias("part"), "*").toPandas().part.value_counts().max()
+
+
 def with_clashing_columns(docs: DataFrame, *names: str) -> DataFrame:
     """Add columns with the given names, with some that operators use while working, and with one that needs quoting."""
     working = ("row", "key", "id", "position", "slice", "salt", "digest", "size", "odd.name")

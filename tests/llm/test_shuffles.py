@@ -9,9 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components, local_roots
-from starmart.llm.shuffles import pair_up, salted_join, with_position
+from starmart.llm.shuffles import number_hot_rows, pair_up, salted_join, with_position
 from tests.helpers import final_plan, rows_of
-from tests.llm.corpus import smallest_reachable
+from tests.llm.corpus import largest_partition, smallest_reachable, with_hot_ids
 
 
 def skewed(spark):
@@ -19,10 +19,6 @@ def skewed(spark):
     return spark.range(40_000).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 499).alias("key"))
 
 
-def largest_partition(frame) -> int:
-    return frame.select(F.spark_partition_id().alias("part"), "*").toPandas().part.value_counts().max()
-
-
 def test_positions_equal_a_plain_window_without_gathering_a_hot_group(spark, many_slices):
     rows = skewed(spark).withColumn("draw", F.xxhash64("id"))
     placed = with_position(rows, "key", ["draw"])
@@ -60,3 +56,9 @@ def test_pairing_uses_every_partner_once_and_shuffles_once(spark):
     paired = pair_up(rows, rows.selectExpr("key", "id AS other"), ["key"])
     assert rows_of(paired, "id") == rows_of(paired, "other") == [(at,) for at in range(60)]
     assert paired.where("id % 4 != other % 4").isEmpty() and final_plan(paired).count("Exchange") == 1
+
+
+def test_only_the_rows_of_hot_keys_are_numbered(spark):
+    numbered = number_hot_rows(with_hot_ids(spark, 3_000), "doc_id")
+    assert len(set(rows_of(numbered.where("serial IS NOT NULL"), "serial"))) == 2_000
+    assert rows_of(numbered.where("serial IS NULL"), "doc_id") == [(doc_id,) for doc_id in range(2, 3_000, 3)]
