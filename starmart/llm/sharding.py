@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import constant, quotient, unwrap, wrap
-from starmart.llm.shuffles import settle, with_position
+from starmart.llm.shuffles import number_hot_rows, settle, with_position
 
 VIRTUAL_NODES = 256
 
@@ -29,14 +29,14 @@ def assign_shards(docs: DataFrame, n_shards: int, slack: float = 0.0, virtual_no
 
     Only ids decide, so copies of a text spread like any other rows and the text may be null. Every
     row gets a slot of its own, also one with a null or repeated id; rows that share an id take
-    their slots in no particular order.
+    their slots in no particular order, and those of a hot id are scattered over the whole ring.
     """
     if n_shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("n_shards and virtual_nodes must be positive, and slack not negative")
-    key = F.col("doc_id").cast("long")
+    rows = number_hot_rows(wrap(docs, F.col("doc_id").cast("long").alias("key")), "key")
     # A second hash ranks the claims on a shard, so the same documents overflow whatever the ring.
-    waiting = wrap(docs, key.alias("key"), F.xxhash64(key).alias("point"), F.xxhash64(key, F.lit(1)).alias("rank"))
-    n_waiting = docs.count()
+    waiting = rows.withColumns({"point": F.xxhash64("key", "serial"), "rank": F.xxhash64("key", "serial", F.lit(1))})
+    n_waiting = rows.count()
     capacities, loads, placed = _capacities(n_waiting, n_shards, slack), [0] * n_shards, []
     fits = F.col("slot") < F.get(constant(capacities, "array<long>"), F.col("shard"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.sharding import assign_shards, ring, write_shards
 from tests.helpers import rows_of
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import with_clashing_columns, with_hot_ids
 
 
 @pytest.fixture
@@ -56,3 +56,9 @@ def test_odd_rows_and_columns(spark):
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"), "shard", "rank")
     assert rows_of(assign_shards(docs, 8), "shard", "slot", "rank") == [(shard, 0, "theirs") for shard in range(5)]
     assert assign_shards(docs.limit(0), 8).select("shard", "slot").collect() == []
+
+
+def test_the_rows_of_a_hot_id_are_scattered_over_the_ring(spark):
+    assigned = assign_shards(with_hot_ids(spark, 6_000), 4)
+    assert rows_of(assigned, "shard", "slot") == [(shard, slot) for shard in range(4) for slot in range(1_500)]
+    assert max(Counter(rows_of(assigned, "doc_id", "shard")).values()) < 600
