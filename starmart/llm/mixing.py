@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import pfair
 from starmart.llm.columns import constant, quotient, unwrap, wrap
-from starmart.llm.shuffles import pair_up, salted_join, settle, with_position
+from starmart.llm.shuffles import number_hot_rows, pair_up, salted_join, settle, with_position
 
 # The key of the weight that all unnamed sources, and documents without a source, share.
 OTHERS = None
@@ -42,7 +42,8 @@ def interleave(
     period cost work too, so give a large source of tiny weight a round share, or use `take_mix`.
 
     Every row is returned once. One whose source has no weight gets nulls. A null or negative size
-    counts as 0, and rows with the same or a null id follow each other in no particular order.
+    counts as 0. Rows with the same or a null id follow each other in no particular order, unless
+    the id is hot: its rows are shuffled in among the others.
     """
     return unwrap(_schedule(docs, weights, block_size, size, seed), "weight", "block", "release", "deadline", "slot")
 
@@ -92,12 +93,14 @@ def _schedule(
         raise ValueError("block_size must be positive, n_slots not negative, and weights finite and not negative")
     sources = [source for source, weight in weights.items() if weight > 0]
     lanes = pfair.Lanes(_whole_shares([weights[source] for source in sources]))
-    rows = wrap(
+    keyed = wrap(
         docs,
-        F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)).alias("draw"),
+        F.col("doc_id").cast("long").alias("key"),
         _lane_of_source(weights, sources).alias("lane"),
         (F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(0))).alias("size"),
     )
+    draw = F.xxhash64("key", "serial", F.lit(seed))
+    rows = number_hot_rows(keyed, "key").select("row", draw.alias("draw"), "lane", "size")
     entries = rows.drop("row")
     return pair_up(rows, _place(entries, lanes, block_size, n_slots), entries.columns)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.llm.mixing import OTHERS, even_quotas, interleave, take_mix
 from starmart.llm.pfair import Lanes, schedule
 from tests.helpers import rows_of
-from tests.llm.corpus import runs_python, with_clashing_columns
+from tests.llm.corpus import largest_partition, runs_python, with_clashing_columns, with_hot_ids
 
 
 def corpus(spark, sizes: dict[str | None, int]):
@@ -115,3 +115,9 @@ def test_odd_rows_and_columns(spark):
     assert even_quotas(docs.limit(0), 0.8) == {} and interleave(docs.limit(0), {}).collect() == []
     with pytest.raises(ValueError, match="weights"):
         interleave(docs, {"a": -1})
+
+
+def test_the_rows_of_a_hot_id_do_not_meet_in_one_task(spark, many_slices):
+    scheduled = interleave(with_hot_ids(spark, 6_000).withColumn("source", F.lit("web")), {"web": 1})
+    assert rows_of(scheduled, "slot") == [(slot,) for slot in range(6_000)]
+    assert largest_partition(scheduled) < 1_000
