@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import spans, trigrams
 from starmart.llm.columns import text_or_empty, unwrap, with_fields, wrap
-from starmart.llm.shuffles import settle
+from starmart.llm.shuffles import number_hot_rows, settle
 
 PLACEHOLDER = "[REDACTED]"
 
@@ -59,7 +59,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     postings that the rules ask for are built first.
 
     Every row is returned once, and a null or empty text has no secrets. Rows with the same or a
-    null id share their postings, but each is verified on its own text.
+    null id share their postings, but each is verified on its own text. The postings of a hot id
+    rule out little, so its rows are spread over the tasks and verified against every rule.
     """
     return unwrap(_scan(docs, rules, index), "secrets")
 
@@ -79,10 +80,12 @@ def _scan(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None)
         index = trigrams.build_index(docs, only=trigrams.trigrams_of(indexed.values()))
     # Once stored, the candidates have a known size, and Spark shuffles the texts only if they are many.
     candidates = settle(trigrams.search(index, indexed))
-    rows = wrap(docs).join(candidates, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
+    rows = number_hot_rows(wrap(docs, F.col("doc_id").alias("key")), "key")
+    unnumbered = F.struct(F.col("doc_id").alias("key"), F.lit(None).cast("long").alias("serial"))
+    rows, is_hot = rows.join(candidates, F.struct("key", "serial") == unnumbered, "left"), F.isnotnull("serial")
 
     found = [
-        _verify(rule, F.array_contains("satisfied", rule.kind) if rule.kind in indexed else F.lit(True))
+        _verify(rule, is_hot | F.array_contains("satisfied", rule.kind) if rule.kind in indexed else F.lit(True))
         for rule in rules
     ]
     return with_fields(rows, F.struct(F.sort_array(F.concat(*found)).alias("secrets")))
