@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import text_or_empty
-from starmart.llm.shuffles import salted_join, settle
+from starmart.llm.shuffles import number_hot_rows, salted_join, settle
 from starmart.llm.tokenizer import TokenizerFile
 from starmart.llm.workers import prepare_workers, slices
 from starmart.sources.folders import Folder
@@ -51,8 +51,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
             n_tokens = pc.list_value_length(encoder.encode(part["text"]))
             yield pa.record_batch({"digest": part["digest"], "n_tokens": n_tokens})
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    texts = texts.withColumn("row_key", F.concat_ws(":", "doc_id", F.xxhash64("text")))
+    texts = number_hot_rows(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")), "doc_id")
+    texts = texts.withColumn("row_key", F.concat_ws(":", "doc_id", "serial", F.xxhash64("text"))).drop("serial")
     digests = settle(texts.mapInArrow(digest, _DIGESTS))
 
     # Texts are fetched by the key of one row for each digest, so copies never meet in one task.
@@ -64,5 +64,5 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
 
     stored = spark.read.schema(_ENTRIES).parquet(cache.path).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     counts = stored.join(misses, "digest", "left").select("digest", "n_tokens", F.isnull("row_key").alias("was_cached"))
-    counted = salted_join(digests, counts, ["digest"], spread_by="doc_id")
+    counted = salted_join(digests, counts, ["digest"], spread_by="row_key")
     return counted.select("doc_id", "n_bytes", "n_tokens", "was_cached")

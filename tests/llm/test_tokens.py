@@ -16,7 +16,7 @@ from starmart.llm.packing import best_fit, pack, sequences
 from starmart.llm.token_counts import count_tokens
 from starmart.llm.tokenizer import TokenizerFile
 from tests.helpers import rows_of
-from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import AWKWARD_TEXTS, documents, largest_partition, prose, with_clashing_columns, with_hot_ids
 
 WORDS, BYTES, PIECES = map(TokenizerFile.read, ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 TEXTS = [*AWKWARD_TEXTS, "a<|endoftext|>b </s> <s>", "a<|ENDOFTEXT|>b </s> <s>", "x" * 5_000]
@@ -131,3 +131,10 @@ def test_odd_rows_and_columns(spark, tmp_path):
     assert rows_of(counts, "doc_id", "n_tokens") == [(1, 1), (1, 2), (1, 2), (None, 0)]
     assert pack(docs.limit(0), WORDS, end_id=1).collect() == []
     assert count_tokens(docs.limit(0), PIECES, str(tmp_path)).collect() == []
+
+
+def test_repeated_rows_are_counted_by_many_tasks(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    counts = count_tokens(with_hot_ids(spark, 30_000, "a b"), WORDS, str(tmp_path))
+    assert rows_of(counts.groupBy("n_tokens").count()) == [(2, 30_000)]
+    assert largest_partition(counts) < 10_000
