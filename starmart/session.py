@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide such a key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A task writes to this many partitions of a table at once, and sorts its rows only if it meets more.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Jobs that repeat their plans, per run or per pass, generate more classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of plans.
@@ -64,14 +66,16 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lineage is kept, so a lost block is recomputed.
 
-    The cache is filled at once, so that joins in the block are planned on its true size.
+    The cache is filled at once, so that joins in the block are planned on its true size. Leave
+    out the `fill` if the block's first action reads all rows anyway.
     """
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        if fill:
+            rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -5,14 +5,13 @@ So partition a table by whatever keeps the rows that change together.
 """
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import grain
 from starmart.operators.incremental import newer_rows, unseen_rows, updated_rows
-from starmart.operators.joins import join_on, union_all
+from starmart.operators.joins import join_on
 from starmart.session import cached
 from starmart.sources.tables import PARTITION, Table, conform
 
@@ -52,20 +51,25 @@ def merge(
     """
     if table.has_taken(batch):
         return
-    stored = table.read_with_partition() if table.exists() else None
-    with ExitStack() as caches:
-        keys = caches.enter_context(cached(changes)).select(*key)
+    with cached(changes, fill=False):
+        if grain(changes, key).count():
+            raise ValueError(f"a merge takes one row for each {', '.join(key)}")
         new_rows = changes.where(~F.col(DELETED).eqNullSafe(True)) if DELETED in changes.columns else changes
-        matches = None if stored is None else _matches(stored if within is None else stored.where(within), keys)
-        if when_matched and matches is not None:
-            new_rows = _set_where_matched(new_rows, caches.enter_context(cached(matches)).select(*key), when_matched)
-        touched = _touched_partitions(matches, keys)
-        new_rows = gathered(new_rows.drop(DELETED), partition_by if stored is None else table.partitioning())
-        if touched:
-            rewritten = stored.where(F.coalesce(PARTITION, F.lit("")).isin([name or "" for name in touched]))
-            unchanged = join_on(rewritten.drop(PARTITION), keys, key, "left_anti", match_nulls=True)
-            new_rows = unchanged.unionByName(conform(new_rows, unchanged.schema))
-        table.append(new_rows, batch, partition_by, replacing=touched)
+        new_rows = new_rows.drop(DELETED)
+        if not table.exists():
+            table.append(gathered(new_rows, partition_by), batch, partition_by)
+            return
+        stored = table.read_with_partition()
+        searched = stored if within is None else stored.where(within)
+        with cached(_matches(searched, changes.select(*key)), fill=False) as matches:
+            touched = {name for (name,) in matches.select(PARTITION).distinct().collect()}
+            if when_matched:
+                new_rows = _set_where_matched(new_rows, matches.select(*key), when_matched)
+            new_rows = gathered(new_rows, table.partitioning())
+            if touched:
+                unchanged = _unchanged_rows(stored, touched, matches.select(*key))
+                new_rows = unchanged.unionByName(conform(new_rows, unchanged.schema))
+            table.append(new_rows, batch, replacing=touched)
 
 
 def upsert_newest(
@@ -100,12 +104,7 @@ def _set_where_matched(rows: DataFrame, keys: DataFrame, assignments: Mapping[st
     return marked.withColumns(values).drop("_matched")
 
 
-def _touched_partitions(matches: DataFrame | None, keys: DataFrame) -> set[str | None]:
-    """The partitions of the matches, found in the same query that looks for a repeated key."""
-    findings = [grain(keys, keys.columns).select(F.lit(True).alias("is_repeat"))]
-    if matches is not None:
-        findings.append(matches.select(PARTITION))
-    found = union_all(findings).distinct().collect()
-    if any(finding.is_repeat for finding in found):
-        raise ValueError(f"a merge takes one row for each {', '.join(keys.columns)}")
-    return {finding[PARTITION] for finding in found}
+def _unchanged_rows(stored: DataFrame, touched: set[str | None], matched: DataFrame) -> DataFrame:
+    """What stays of the touched partitions. New keys are not in this join, so their number cannot force a shuffle."""
+    rewritten = stored.where(F.coalesce(PARTITION, F.lit("")).isin([name or "" for name in touched]))
+    return join_on(rewritten.drop(PARTITION), matched, matched.columns, "left_anti", match_nulls=True)
