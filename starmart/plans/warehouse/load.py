@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.sums import total
 from starmart.operators.joins import union_all
 from starmart.plans import staging
 from starmart.plans.raw import RawTables
@@ -22,6 +23,8 @@ from starmart.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
+_FILE = ("dataset", "file_name")
+
 
 class BadDelivery(Exception):
     """A dataset's files are missing, or a strict load met a malformed line or a wrong header."""
@@ -82,10 +85,12 @@ def load(
     is_well_formed = by_layout(CsvLayout.is_well_formed)
     lines = delivery.read_once(lambda every: every.where(is_loaded).withColumn("is_well_formed", is_well_formed))
     data = lines.where(csv_files.is_data_line())
-    files = lines.groupBy("dataset", "file_name").agg(
-        F.count_if(csv_files.is_data_line() & ~F.col("is_well_formed")).alias("rejected_lines"),
-        F.bool_or(F.col("is_header") & by_layout(CsvLayout.is_own_header)).alias("header_matches"),
+    judged = lines.select(
+        *_FILE,
+        (csv_files.is_data_line() & ~F.col("is_well_formed")).alias("is_rejected"),
+        (F.col("is_header") & by_layout(CsvLayout.is_own_header)).alias("is_own_header"),
     )
+    header_matches = F.bool_or("is_own_header").alias("header_matches")
     malformed = data.where("NOT is_well_formed").drop("is_well_formed", "is_header")
     set_aside = partial(replace_own, "rejected_lines", malformed)
     writes = {each.name: partial(_store_raw, warehouse, data.where("is_well_formed"), each) for each in datasets}
@@ -93,12 +98,18 @@ def load(
         writes["rejected_lines"] = set_aside
     elif example := set_aside().first():
         raise BadDelivery(f"{example.file_name} has a malformed line; rejected_lines lists them all")
-    elif example := files.where("NOT header_matches").first():
+    elif example := judged.groupBy(*_FILE).agg(header_matches).where("NOT header_matches").first():
         raise BadDelivery(f"{example.file_name} does not start with the header of {example.dataset}")
     stored = concurrently(warehouse.spark, writes)
 
-    loaded = union_all(_loaded_per_file(stored[each.name], each) for each in datasets)
-    report = replace_own("load_report", files.join(loaded, ["dataset", "file_name"], "left").fillna(0))
+    entries = union_all([judged, *(_null_fields_per_row(stored[each.name], each) for each in datasets)])
+    files = entries.groupBy(*_FILE).agg(
+        F.count_if("is_rejected").alias("rejected_lines"),
+        header_matches,
+        F.count("null_fields").alias("loaded_rows"),
+        total("null_fields").alias("null_fields"),
+    )
+    report = replace_own("load_report", files)
     if example := report.where("NOT header_matches").first():
         log.warning("%s has an unexpected header; load_report lists all such files", example.file_name)
     return {dataset.name: stored[dataset.name] for dataset in datasets}
@@ -111,10 +122,9 @@ def _store_raw(warehouse: Warehouse, well_formed: DataFrame, dataset: Dataset) -
     return raw
 
 
-def _loaded_per_file(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    null_fields = " + ".join(f"count_if({name} IS NULL)" for name in dataset.layout.fields)
-    counts = raw.groupBy("file_name").agg(F.count("*").alias("loaded_rows"), F.expr(null_fields).alias("null_fields"))
-    return counts.withColumn("dataset", F.lit(dataset.name))
+def _null_fields_per_row(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    null_fields = " + ".join(f"int({name} IS NULL)" for name in dataset.layout.fields)
+    return raw.select(F.lit(dataset.name).alias("dataset"), "file_name", F.expr(null_fields).alias("null_fields"))
 
 
 def seed_csv_load(
