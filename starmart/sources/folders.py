@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, done through Hadoop's file system client."""
 
+from collections.abc import Callable
 from functools import partial
 from uuid import uuid4
 
@@ -26,12 +27,13 @@ class Folder:
         """Create the folder and its parents, unless it is there."""
         self._files.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], object]:
+        """Create the folder, which must be new. It goes when the application ends or the result is called."""
         if self.exists():
             raise FileExistsError(self.path)
         self.create()
         self._files.deleteOnExit(self._path)
+        return partial(self._files.delete, self._path, True)
 
     def names(self) -> list[str]:
         """The sorted names, free of commas, of the entries that Spark sees. A missing folder has none."""

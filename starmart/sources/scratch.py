@@ -1,6 +1,9 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from starmart.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -27,10 +32,27 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It is removed when the application ends."""
     path = f"{shared_folder(spark)}/starmart-{uuid4().hex}"
-    Folder(spark, path).create_temporary()
+    remove = Folder(spark, path).create_temporary()
+    if (removals := _removals.get()) is not None:
+        removals.callback(remove)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[], None]]:
+    """Give a function that frees the scratch folders which this thread makes in the block, outside inner scopes.
+
+    Call it once no DataFrame from the block is needed any more, so that a long session does not
+    keep every intermediate result.
+    """
+    removals = ExitStack()
+    outer = _removals.set(removals)
+    try:
+        yield removals.close
+    finally:
+        _removals.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into scratch space, and read them back.
 
