@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.llm import jaccard, jobs, mixing, quality, secret_scan
 from starmart.llm.shuffles import settle
 from starmart.session import build_session
+from starmart.sources.scratch import scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder and read back."""
-    docs = jobs.read_table(spark, sf_dir)
+    """Apply the stages to `documents`. Each result is stored as Parquet in the shared folder and read back.
+
+    What a stage stored is freed once the next one is done, so the folder holds two stages' files at most.
+    """
+    docs, free_previous = jobs.read_table(spark, sf_dir), lambda: None
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        with scratch_scope() as free:
+            docs = settle(stage(spark, docs, sf_dir))
+        free_previous()
+        free_previous = free
     return docs
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 import starmart
 from starmart.sources.folders import Folder
-from starmart.sources.scratch import scratch_folder
+from starmart.sources.scratch import scratch_folder, scratch_scope
 
 # A task works on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 2 << 20
@@ -40,7 +40,9 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder, name = Folder(spark, scratch_folder(spark)), f"starmart-{uuid4().hex}.zip"
+    # An executor that starts later fetches the archive too, so it must outlive the caller's scope.
+    with scratch_scope():
+        folder, name = Folder(spark, scratch_folder(spark)), f"starmart-{uuid4().hex}.zip"
     folder.write_bytes(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.path}/{name}")
     _supplied.add(spark.sparkContext)

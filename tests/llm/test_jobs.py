@@ -10,6 +10,9 @@ import pytest
 import corpus_pipeline
 from starmart.llm import jobs
 from starmart.llm.shuffles import settle
+from starmart.llm.workers import prepare_workers
+from starmart.sources.folders import Folder
+from starmart.sources.scratch import shared_folder
 from tests.helpers import rows_of
 from tests.llm import test_jaccard, test_pii, test_quality, test_range_join, test_secret_scan
 from tests.llm.corpus import with_clashing_columns
@@ -131,3 +134,12 @@ def test_the_pipeline_on_a_table_without_a_usable_document(spark, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([(None,) * 5, (1, "", "en", "web", 0)], schema).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_pipeline_keeps_no_files_but_its_result(spark, sample_book):
+    prepare_workers(spark)
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+    pieces = corpus_pipeline.run(spark, sample_book)
+    (left,) = set(shared.names()) ^ before
+    assert all(left in file for file in pieces.inputFiles()) and pieces.count() > 0
