@@ -19,8 +19,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide such a key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # A task writes to this many partitions of a table at once, and sorts its rows only if it meets more.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Jobs that repeat their plans, per run or per pass, generate more classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of plans.
