@@ -34,8 +34,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of a mix in which the sources weigh as evenly as their sizes allow."""
-    quotas = mixing.even_quotas(docs, jobs.MIX_SHARE)
-    return mixing.take_mix(docs, quotas, n_slots=sum(quotas.values()))
+    quotas = mixing.level_sources(docs, jobs.MIX_SHARE)
+    return mixing.take_mix(docs, quotas, n_slots=quotas.total)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ def secrets_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def mixing_schedule(spark: SparkSession, source_dir: str, share: float = MIX_SHARE) -> DataFrame:
     """Every document's slot under the most even weights that `share` of the corpus allows, and if it is `selected`."""
     docs = read_table(spark, source_dir).select("doc_id", "source")
-    quotas = mixing.even_quotas(docs, share)
-    is_selected = F.coalesce(F.col("slot") < sum(quotas.values()), F.lit(False))
+    quotas = mixing.level_sources(docs, share)
+    is_selected = F.coalesce(F.col("slot") < quotas.total, F.lit(False))
     return mixing.interleave(docs, quotas).withColumn("selected", is_selected)
 
 

@@ -7,19 +7,21 @@ number `t` of slots, a source has then had less than one block more or fewer tha
 
 The schedule repeats after the weights' common denominator. Spark works out as much of that period
 as the documents reach, and joins their blocks to it, with built-in functions only. That is done on
-three numbers per document, so the texts are shuffled once to get their slots.
+three values per document, so the texts are shuffled once to get their slots.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import pfair
 from starmart.llm.columns import constant, quotient, unwrap, wrap
-from starmart.llm.shuffles import number_hot_rows, pair_up, salted_join, settle, with_position
+from starmart.llm.shuffles import ROWS_PER_HAND, number_hot_rows, pair_up, salted_join, settle, with_position
 
 # The key of the weight that all unnamed sources, and documents without a source, share.
 OTHERS = None
@@ -30,8 +32,24 @@ _FINEST_SHARES = 10**15
 Weights = Mapping[str | None, float | Fraction]
 
 
+@dataclass(frozen=True)
+class Quotas:
+    """Weights for any number of sources: a `table` of each `source`, its `count` of documents, `quota` and `lane`.
+
+    Lanes go by count and then by name. Documents without a source count as one source.
+    """
+
+    table: DataFrame
+    lanes: pfair.Lanes
+
+    @property
+    def total(self) -> int:
+        """The number of slots after which every source has given exactly its quota."""
+        return self.lanes.period
+
+
 def interleave(
-    docs: DataFrame, weights: Weights, block_size: int = 1, size: Column | None = None, seed: int = 0
+    docs: DataFrame, weights: Weights | Quotas, block_size: int = 1, size: Column | None = None, seed: int = 0
 ) -> DataFrame:
     """The documents with their source's `weight`, their `block` in it, and its `release`, `deadline` and `slot`.
 
@@ -49,32 +67,66 @@ def interleave(
 
 
 def take_mix(
-    docs: DataFrame, weights: Weights, n_slots: int, block_size: int = 1, size: Column | None = None, seed: int = 0
+    docs: DataFrame,
+    weights: Weights | Quotas,
+    n_slots: int,
+    block_size: int = 1,
+    size: Column | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """The documents that `interleave` puts in the first `n_slots`, in that order, with their columns as they were."""
     scheduled = _schedule(docs, weights, block_size, size, seed, n_slots)
     return scheduled.where(F.col("slot") < n_slots).orderBy("slot", "position").select("row.*")
 
 
-def even_quotas(docs: DataFrame, share: float, max_sources: int = 1_000) -> dict[str | None, int]:
+def level_sources(docs: DataFrame, share: float) -> Quotas:
     """How many documents each source gives to a mix of `share` of the corpus that is as even as can be.
 
     Small sources give all they have and large ones the same number each, so nothing has to repeat.
-    The result serves as `weights`, and its sum as `n_slots`. Beyond the `max_sources` largest,
-    sources are pooled under `OTHERS`, which bounds what is collected.
+    The result serves as `weights`, and its `total` as `n_slots`.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
-    named = docs.where(F.col("source").isNotNull()).groupBy(F.col("source").cast("string").alias("source")).count()
-    sizes = dict(named.orderBy(F.desc("count"), "source").limit(max_sources).collect())
-    total = docs.count()
-    if pooled := total - sum(sizes.values()):
-        sizes[OTHERS] = pooled
-    left, quotas = math.ceil(share * total), {}
-    for source in sorted(sizes, key=sizes.get):
-        quotas[source] = min(sizes[source], math.ceil(left / (len(sizes) - len(quotas))))
-        left -= quotas[source]
-    return quotas
+    sources, sizes = _count_sources(docs)
+    left, n_left, bands = math.ceil(share * sum(size * n for size, n in sizes)), sum(n for _, n in sizes), []
+    for size, n in sizes:
+        if size * n_left > left:
+            level, n_above = divmod(left, n_left)
+            bands += [(level + 1, n_above), (level, n_left - n_above)]
+            break
+        bands.append((size, n))
+        left, n_left = left - size * n, n_left - n
+    return _quotas(sources, bands)
+
+
+def even_quotas(docs: DataFrame, share: float) -> dict[str | None, int]:
+    """All quotas of `level_sources`, collected into `weights` that can be read or adjusted by hand."""
+    return dict(level_sources(docs, share).table.orderBy("lane").select("source", "quota").collect())
+
+
+def _count_sources(docs: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Each `source` with its `count` and `lane`, and the rising counts with how many sources have each.
+
+    `n` documents make fewer than `sqrt(2 * n)` different counts, so that list stays short.
+    """
+    counts = docs.groupBy(F.col("source").cast("string").alias("source")).count()
+    places = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    ordered = settle(counts.orderBy("count", F.asc_nulls_last("source")).withColumns(places))
+    # Serials have gaps only between the parts of the sort, so closing these numbers the sources in parallel.
+    runs = ordered.groupBy("part", "count").agg(F.min("serial"), F.count("*")).collect()
+    gaps, sizes, n_before = {}, {}, 0
+    for part, size, first_serial, n in sorted(runs):
+        gaps[part], sizes[size] = first_serial - n_before, sizes.get(size, 0) + n
+        n_before += n
+    lane = F.col("serial") - constant(gaps, "map<string, long>")[F.col("part").cast("string")]
+    return ordered.select("source", "count", lane.alias("lane")), list(sizes.items())
+
+
+def _quotas(sources: DataFrame, bands: Sequence[tuple[int, int]]) -> Quotas:
+    """Give out quotas by lane. `bands` pairs each with its number of sources, and only the last may be 0."""
+    bands = [(quota, n) for quota, n in bands if quota and n]
+    lanes = pfair.Lanes([quota for quota, _ in bands], [n for _, n in bands])
+    return Quotas(sources.withColumn("quota", F.coalesce(lanes.share(lanes.band(F.col("lane"))), F.lit(0))), lanes)
 
 
 def _whole_shares(weights: Sequence[float | Fraction]) -> list[int]:
@@ -86,59 +138,82 @@ def _whole_shares(weights: Sequence[float | Fraction]) -> list[int]:
 
 
 def _schedule(
-    docs: DataFrame, weights: Weights, block_size: int, size: Column | None, seed: int, n_slots: float = math.inf
+    docs: DataFrame,
+    weights: Weights | Quotas,
+    block_size: int,
+    size: Column | None,
+    seed: int,
+    n_slots: float = math.inf,
 ) -> DataFrame:
     """The wrapped rows with their blocks and slots. A slot from `n_slots` on may be left null."""
-    if block_size < 1 or n_slots < 0 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_size must be positive, n_slots not negative, and weights finite and not negative")
-    sources = [source for source, weight in weights.items() if weight > 0]
-    lanes = pfair.Lanes(_whole_shares([weights[source] for source in sources]))
+    if block_size < 1 or n_slots < 0:
+        raise ValueError("block_size must be positive and n_slots not negative")
     keyed = wrap(
         docs,
         F.col("doc_id").cast("long").alias("key"),
-        _lane_of_source(weights, sources).alias("lane"),
+        _origin(),
         (F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(0))).alias("size"),
     )
     draw = F.xxhash64("key", "serial", F.lit(seed))
-    rows = number_hot_rows(keyed, "key").select("row", draw.alias("draw"), "lane", "size")
+    rows = number_hot_rows(keyed, "key").select("row", draw.alias("draw"), "origin", "size")
     entries = rows.drop("row")
-    return pair_up(rows, _place(entries, lanes, block_size, n_slots), entries.columns)
+    in_lanes, lanes = (_lanes_by_quota if isinstance(weights, Quotas) else _lanes_by_weight)(entries, weights)
+    return pair_up(rows, _place(in_lanes, lanes, block_size, n_slots).drop("lane", "share"), entries.columns)
+
+
+def _origin() -> Column:
+    """The source inside a struct, where a null matches a null in a join."""
+    return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
+
+
+def _lanes_by_quota(entries: DataFrame, quotas: Quotas) -> tuple[DataFrame, pfair.Lanes]:
+    """Add the `lane` and `share` of each entry's source. Without a positive quota they are -1 and null."""
+    sources = quotas.table.select(_origin(), "count", "lane", F.col("quota").alias("share"))
+    shares = sources.where("share > 0").drop("count")
+    joined = salted_join(entries, shares, ["origin"], spread_by="draw", how="left", counts=sources)
+    return settle(joined.fillna(-1, "lane")), quotas.lanes
+
+
+def _lanes_by_weight(entries: DataFrame, weights: Weights) -> tuple[DataFrame, pfair.Lanes]:
+    """Add the `lane` and `share` of each entry's source. Without a positive weight they are -1 and null."""
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("weights must be finite and not negative")
+    sources = [source for source, weight in weights.items() if weight > 0]
+    shares = _whole_shares([weights[source] for source in sources])
+    numbers = dict.fromkeys(weights, -1) | {source: lane for lane, source in enumerate(sources)}
+    others = numbers.pop(OTHERS, -1)
+    lane = F.coalesce(F.try_element_at(constant(numbers, "map<string, int>"), F.col("origin.source")), F.lit(others))
+    bands = [(share, len(list(run))) for share, run in groupby(shares)]
+    lanes = pfair.Lanes([share for share, _ in bands], [n for _, n in bands])
+    added = {"lane": lane.cast("long"), "share": F.get(constant(shares, "array<long>"), lane)}
+    return entries.withColumns(added), lanes
 
 
 def _place(entries: DataFrame, lanes: pfair.Lanes, block_size: int, n_slots: float) -> DataFrame:
     """Line up each lane's entries by `draw`, cut them into blocks, and look up the turns of these."""
-    lane, block = F.col("lane"), quotient(F.col("position"), block_size)
-    share, turns = lanes.share(lane), _turns(entries, lanes, block_size, n_slots)
+    share, block = F.col("share"), quotient(F.col("position"), block_size)
+    turns, crowded = _turns(entries, lanes, block_size, n_slots)
     # Entries without a lane match no turn, and their draw keeps them from meeting in one task.
     turn = F.coalesce(block % share, "draw")
     blocks = with_position(entries, "lane", ["draw", "size"], F.col("size")).withColumn("turn", turn)
-    return salted_join(blocks, turns, ["lane", "turn"], spread_by="draw", how="left", counts=turns).select(
+    return salted_join(blocks, turns, ["lane", "turn"], spread_by="draw", how="left", counts=crowded).select(
         *entries.columns,
         "position",
         F.try_divide(share, F.lit(lanes.period)).alias("weight"),
         F.when(share.isNotNull(), block).alias("block"),
-        lanes.release(lane, block).alias("release"),
-        lanes.deadline(lane, block).alias("deadline"),
+        lanes.release(share, block).alias("release"),
+        lanes.deadline(share, block).alias("deadline"),
         (quotient(block, share) * lanes.period + F.col("slot")).alias("slot"),
     )
 
 
-def _lane_of_source(weights: Weights, sources: Sequence[str | None]) -> Column:
-    """The place of a row's source among the `sources`, or -1 if it has no positive weight."""
-    lanes = dict.fromkeys(weights, -1) | {source: lane for lane, source in enumerate(sources)}
-    others = lanes.pop(OTHERS, -1)
-    named = F.try_element_at(constant(lanes, "map<string, int>"), F.col("source").cast("string"))
-    return F.coalesce(named, F.lit(others))
-
-
-def _turns(entries: DataFrame, lanes: pfair.Lanes, block_size: int, n_slots: float) -> DataFrame:
-    """The `slot` of each lane's every `turn` in a period, as far as needed, and its mean `count` of entries."""
-    totals = entries.where("lane >= 0").groupBy("lane").agg(F.count("*"), F.sum("size")).collect()
-    last_deadline, rows_per_turn = 0, [0] * len(lanes.shares)
-    for lane, n_rows, total_size in totals:
-        n_blocks, share = total_size // block_size + 1, lanes.shares[lane]
-        last_deadline = max(last_deadline, math.ceil(Fraction(n_blocks * lanes.period, share)))
-        rows_per_turn[lane] = n_rows // min(n_blocks, share)
-    slots = pfair.schedule(entries.sparkSession, lanes, min(lanes.period, last_deadline, n_slots))
+def _turns(entries: DataFrame, lanes: pfair.Lanes, block_size: int, n_slots: float) -> tuple[DataFrame, DataFrame]:
+    """The `slot` of each lane's every `turn` in a period, as far as needed, and the crowded turns' mean `count`."""
+    share = F.col("share")
+    n_turns = F.least(quotient(F.sum("size"), block_size) + 1, share)
+    needs = lanes.deadline(share, n_turns - 1).alias("deadline"), quotient(F.count("*"), n_turns).alias("count")
+    totals = settle(entries.where("lane >= 0").groupBy("lane", "share").agg(*needs))
+    last_deadline = totals.agg(F.max("deadline")).first()[0] or 0
+    slots = pfair.schedule(entries.sparkSession, lanes, min(last_deadline, n_slots))
     turns = settle(slots.withColumnRenamed("block", "turn"))
-    return turns.withColumn("count", F.get(constant(rows_per_turn, "array<long>"), F.col("lane")))
+    return turns, turns.join(totals.where(F.col("count") > ROWS_PER_HAND), "lane")

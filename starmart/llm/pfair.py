@@ -9,11 +9,13 @@ Which block a slot takes depends on all slots before it, but only through the bl
    prefix scan tells every frame what truly waits at its start.
 3. Every frame is scheduled again from there, which gives the slots of a single sequential run.
 
-A row holds one frame or a few blocks per source, and the work grows as slots times sources.
+Neighbouring sources of equal weight form a *band*. They have the same releases and deadlines, so they
+take turns, and it is enough to count how many of them wait. A row holds one frame or a few numbers
+per band, and the work grows as slots times bands, however many sources these hold.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,35 +28,46 @@ FRAME_SLOTS = 256
 _FAN_IN = 16
 _FRAMES_PER_TASK = 4096
 
-# Blocks sort by urgency: by deadline, and then by lane.
-_BLOCKS = "array<struct<deadline: long, lane: int, block: long, release: long>>"
+# Turns sort by urgency: by deadline, and then by band.
+_TURNS = "array<struct<deadline: long, band: int, turn: long, release: long>>"
+_OPEN_BLOCKS = "array<struct<deadline: long, band: int, early: long, waiting: long>>"
 
 
-@dataclass(frozen=True)
 class Lanes:
-    """Sources by number. Of every `period` slots, lane `i` is due `shares[i]`, which is positive."""
+    """Sources by number, in bands of neighbours.
 
-    shares: Sequence[int]
+    Band `i` holds `widths[i]` lanes, or just one. Of every `period` slots, each of them is due
+    `shares[i]`, which is positive. A band's turns go round its lanes, one block each.
+    """
 
-    @property
-    def period(self) -> int:
-        return sum(self.shares)
+    def __init__(self, shares: Sequence[int], widths: Sequence[int] | None = None):
+        self.shares, self.widths = shares, widths or [1] * len(shares)
+        self.period = sum(share * width for share, width in zip(self.shares, self.widths, strict=True))
 
-    def share(self, lane: Column) -> Column:
-        """Null for a number that is no lane, as are its `release` and `deadline`."""
-        return F.get(constant(self.shares, "array<long>"), lane)
+    def share(self, band: Column) -> Column:
+        return F.get(constant(self.shares, "array<long>"), band)
 
-    def release(self, lane: Column, block: Column) -> Column:
-        """The first slot that the block may take."""
-        return quotient(_product(block, self.period), self.share(lane))
+    def width(self, band: Column) -> Column:
+        return F.get(constant(self.widths, "array<long>"), band)
 
-    def deadline(self, lane: Column, block: Column) -> Column:
+    def first_lane(self, band: Column) -> Column:
+        return F.get(constant([0, *accumulate(self.widths)], "array<long>"), band)
+
+    def band(self, lane: Column) -> Column:
+        """A number beyond the last lane gets a band whose `share` is null."""
+        return F.size(F.filter(constant(list(accumulate(self.widths)), "array<long>"), lambda end: end <= lane))
+
+    def release(self, share: Column, block: Column) -> Column:
+        """The first slot that the block of a lane with this share may take."""
+        return quotient(_product(block, self.period), share)
+
+    def deadline(self, share: Column, block: Column) -> Column:
         """The slot before which the block must be taken."""
-        return _rounded_up(_product(block + 1, self.period), self.share(lane))
+        return _rounded_up(_product(block + 1, self.period), share)
 
-    def released_before(self, lane: Column, slot: Column) -> Column:
-        """How many of the lane's blocks may take an earlier slot."""
-        return _rounded_up(_product(slot, self.share(lane)), self.period)
+    def released_before(self, band: Column, slot: Column) -> Column:
+        """How many of the band's turns may take an earlier slot."""
+        return _rounded_up(_product(slot, self.share(band)), self.period) * self.width(band)
 
 
 def schedule(spark: SparkSession, lanes: Lanes, n_slots: int, frame_slots: int = FRAME_SLOTS) -> DataFrame:
@@ -73,66 +86,104 @@ def schedule(spark: SparkSession, lanes: Lanes, n_slots: int, frame_slots: int =
         combined = F.aggregate(F.sort_array(F.collect_list("past")), _no_stretch(), _combine)
         frames, reach = sent.groupBy("frame").agg(combined.alias("past")), reach * _FAN_IN
 
-    taken = _run(lanes, start, start + frame_slots, F.col("past.waiting"))["taken"]
+    taken = _run(lanes, start, start + frame_slots, F.col("past.open.waiting"))["taken"]
     slots = frames.repartition(n_tasks, "frame").select("frame", F.posexplode(taken).alias("place", "taken"))
-    return slots.select((start + F.col("place")).alias("slot"), "taken.lane", "taken.block").where(f"slot < {n_slots}")
+    band, turn = F.col("taken.band"), F.col("taken.turn")
+    return slots.select(
+        (start + F.col("place")).alias("slot"),
+        (lanes.first_lane(band) + turn % lanes.width(band)).alias("lane"),
+        quotient(turn, lanes.width(band)).alias("block"),
+    ).where(f"slot < {n_slots}")
 
 
-def _run(lanes: Lanes, start: Column, end: Column, waiting: Column) -> Column:
-    """The block `taken` in each slot from `start` up to `end`, null if it is idle, and then each lane's `next`."""
+def _describe(lanes: Lanes, band: Column, turn: Column) -> Column:
+    share, block = lanes.share(band), quotient(turn, lanes.width(band))
+    return _fields(deadline=lanes.deadline(share, block), band=band, turn=turn, release=lanes.release(share, block))
 
-    def describe(lane: Column, block: Column) -> Column:
-        deadline, release = lanes.deadline(lane, block), lanes.release(lane, block)
-        return F.struct(deadline.alias("deadline"), lane.alias("lane"), block.alias("block"), release.alias("release"))
 
-    def first_of(lane: Column) -> Column:
-        return describe(lane, lanes.released_before(lane, start) - F.array_contains(waiting["lane"], lane).cast("int"))
+def _run(lanes: Lanes, start: Column, end: Column, waiting: Column) -> Column:
+    """The turn `taken` in each slot from `start` up to `end`, null if it is idle, and then each band's `next`."""
+
+    def first_of(band: Column) -> Column:
+        return _describe(lanes, band, lanes.released_before(band, start) - F.coalesce(F.get(waiting, band), F.lit(0)))
 
     def fill(state: Column, slot: Column) -> Column:
         def take(chosen: Column) -> Column:
-            successor = describe(chosen["lane"], chosen["block"] + 1)
-            heads = F.transform(state["next"], lambda own, at: F.when(at == chosen["lane"], successor).otherwise(own))
+            successor = _describe(lanes, chosen["band"], chosen["turn"] + 1)
+            heads = F.transform(state["next"], lambda own, at: F.when(at == chosen["band"], successor).otherwise(own))
             return F.struct(heads.alias("next"), F.concat(state["taken"], F.array(chosen)).alias("taken"))
 
-        return let(F.array_min(F.filter(state["next"], lambda block: block["release"] <= slot)), take)
+        return let(F.array_min(F.filter(state["next"], lambda turn: turn["release"] <= slot)), take)
 
     firsts = F.transform(constant(list(range(len(lanes.shares))), "array<int>"), first_of)
-    outset = F.struct(firsts.cast(_BLOCKS).alias("next"), _no_blocks().alias("taken"))
+    outset = F.struct(firsts.cast(_TURNS).alias("next"), F.array().cast(_TURNS).alias("taken"))
     return F.aggregate(F.sequence(start, end - 1), outset, fill)
 
 
-def _stretch(end: Column, n_idle: Column, taken: Column, waiting: Column) -> Column:
-    """What matters later of some slots up to `end`. Of the blocks taken, only the `early` ones could be put off."""
-    early = F.filter(taken, lambda block: block["deadline"] > end)
-    return F.struct(end.alias("end"), n_idle.alias("n_idle"), early.alias("early"), waiting.alias("waiting"))
+def _stretch(end: Column, n_idle: Column, open_blocks: Column) -> Column:
+    """What matters later of some slots up to `end`: the block that each band released last.
+
+    Some lanes are still `waiting` with it. Others took it in these slots, but `early` enough to be put off.
+    """
+    return _fields(end=end, n_idle=n_idle, open=open_blocks)
 
 
 def _stretch_alone(lanes: Lanes, start: Column, end: Column) -> Column:
+    def open_block(head: Column) -> Column:
+        band, released = head["band"], lanes.released_before(head["band"], end)
+        deadline = _describe(lanes, band, released - 1)["deadline"]
+        taken = head["turn"] - F.greatest(lanes.released_before(band, start), released - lanes.width(band))
+        early = F.when(deadline > end, taken).otherwise(0)
+        return _fields(deadline=deadline, band=band, early=early, waiting=released - head["turn"])
+
     def sum_up(run: Column) -> Column:
-        n_idle = F.size(F.filter(run["taken"], F.isnull))
-        return _stretch(end, n_idle, run["taken"], F.filter(run["next"], lambda block: block["release"] < end))
+        return _stretch(end, F.size(F.filter(run["taken"], F.isnull)), F.transform(run["next"], open_block))
 
-    return let(_run(lanes, start, end, _no_blocks()), sum_up)
+    return let(_run(lanes, start, end, F.array().cast("array<long>")), sum_up)
 
 
 def _combine(first: Column, second: Column) -> Column:
     """Two neighbouring stretches as one: what waits after the first competes for the slots of the second."""
-    excess = F.size(first["waiting"]) - second["n_idle"]
-    n_displaced, n_idle = F.greatest(excess, F.lit(0)), first["n_idle"] + F.greatest(-excess, F.lit(0))
+    excess = F.aggregate(first["open"]["waiting"], _long(0), lambda total, n: total + n) - second["n_idle"]
+
+    def carry_over(before: Column, block: Column) -> Column:
+        def still_open(count: str) -> Column:
+            return F.when(before["deadline"] > second["end"], before[count]).otherwise(0)
+
+        rivals = block["early"] + still_open("waiting")
+        urgency = _fields(deadline=block["deadline"], band=block["band"])
+        return _fields(urgency=urgency, rivals=rivals, early=rivals + still_open("early"), waiting=block["waiting"])
+
+    def displace(last: Column, block: Column) -> Column:
+        further = _fields(urgency=block["urgency"], excess=last["excess"] - block["rivals"])
+        return F.when(last["excess"] > 0, further).otherwise(last)
 
-    def split(latest_first: Column) -> Column:
-        displaced, placed = F.slice(latest_first, 1, n_displaced), F.filter(latest_first, lambda _, at: at >= excess)
-        return _stretch(second["end"], n_idle, F.concat(first["early"], placed), F.concat(second["waiting"], displaced))
+    def put_off(block: Column, last: Column) -> Column:
+        """All rivals less urgent than the `last` displaced ones wait, and of these as many as were in excess."""
+        urgency, rivals = block["urgency"], block["rivals"]
+        n = F.when(urgency > last["urgency"], rivals).when(urgency == last["urgency"], rivals + last["excess"])
+        early, waiting = block["early"] - n.otherwise(0), block["waiting"] + n.otherwise(0)
+        return _fields(deadline=urgency["deadline"], band=urgency["band"], early=early, waiting=waiting)
 
-    return let(F.sort_array(F.concat(first["waiting"], second["early"]), asc=False), split)
+    def split(blocks: Column) -> Column:
+        outset = _fields(urgency=F.lit(None).cast("struct<deadline: long, band: int>"), excess=excess)
+        last_displaced = F.aggregate(F.sort_array(blocks, asc=False), outset, displace)
+        return let(last_displaced, lambda last: F.transform(blocks, lambda block: put_off(block, last)))
+
+    open_blocks = let(F.zip_with(first["open"], second["open"], carry_over), split)
+    return _stretch(second["end"], first["n_idle"] + F.greatest(-excess, F.lit(0)), open_blocks)
 
 
 def _no_stretch() -> Column:
-    return _stretch(F.lit(0).cast("long"), F.lit(0), _no_blocks(), _no_blocks())
+    return _stretch(_long(0), _long(0), F.array().cast(_OPEN_BLOCKS))
+
+
+def _fields(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _no_blocks() -> Column:
-    return F.array().cast(_BLOCKS)
+def _long(number: int) -> Column:
+    return F.lit(number).cast("long")
 
 
 def _product(number: Column, factor: Column | int) -> Column:

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starmart.llm.mixing import OTHERS, even_quotas, interleave, take_mix
+from starmart.llm import jobs
+from starmart.llm.mixing import OTHERS, even_quotas, interleave, level_sources, take_mix
 from starmart.llm.pfair import Lanes, schedule
 from tests.helpers import rows_of
 from tests.llm.corpus import largest_partition, runs_python, with_clashing_columns, with_hot_ids
@@ -53,6 +54,16 @@ def test_blocks_that_wait_across_many_frames_get_their_sequential_slots(spark, f
     assert rows_of(schedule(spark, Lanes(shares), 2_000, frame_slots)) == expected
 
 
+@pytest.mark.parametrize("frame_slots", [1, 7, 256])
+def test_lanes_in_bands_get_the_slots_that_they_would_get_apart(spark, frame_slots):
+    rng = random.Random(frame_slots)
+    bands = [(rng.randint(1, most), rng.randint(1, widest)) for most, widest in [(3, 60), (20, 9), (400, 2)] * 3]
+    shares = [share for share, width in bands for _ in range(width)]
+    weights = {lane: Fraction(share, sum(shares)) for lane, share in enumerate(shares)}
+    expected = [entry[:3] for entry in earliest_deadline_first(weights, 1_500)]
+    assert rows_of(schedule(spark, Lanes(*zip(*bands, strict=True)), 1_500, frame_slots)) == expected
+
+
 def test_slots_equal_a_sequential_schedule(spark, many_slices):
     weights = {"web": 0.72, "code": 0.08, "books": 0.08, "news": 0.08, "law": 0.04}
     docs = corpus(spark, {source: round(500 * weight) for source, weight in weights.items()})
@@ -100,11 +111,36 @@ def test_a_short_period_repeats_over_a_hot_source(spark, set_conf):
 def test_quotas_level_the_large_sources(spark):
     docs = corpus(spark, {"hot": 60, "warm": 25, "cool": 10, "cold": 2, None: 3})
     assert even_quotas(docs, 0.5) == {"cold": 2, OTHERS: 3, "cool": 10, "warm": 18, "hot": 17}
-    assert even_quotas(docs, 1, max_sources=2) == {OTHERS: 15, "warm": 25, "hot": 60}
+    assert even_quotas(docs, 1) == {"cold": 2, OTHERS: 3, "cool": 10, "warm": 25, "hot": 60}
     quotas = even_quotas(docs, 0.8)
     assert dict(take_mix(docs, quotas, 80).groupBy("source").count().collect()) == quotas
 
 
+def test_thousands_of_small_sources_stay_whole_and_keep_their_own_pace(spark, tmp_path, set_conf, many_slices):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.range(300_000).selectExpr("id AS doc_id", "IF(id < 100000, 'hot', string(id % 5000)) AS source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    selected = jobs.mixing_schedule(spark, str(tmp_path)).where("selected")
+    mix = sorted(selected.select("slot", "source", "weight", "release", "deadline").collect())
+    quotas, total, taken = {str(n): 40 for n in range(5_000)} | {"hot": 40_000}, 240_000, Counter()
+    assert Counter(row.source for row in mix) == quotas
+    for at, (slot, source, weight, release, deadline) in enumerate(mix):
+        quota, block = quotas[source], taken[source]
+        assert (weight, release, deadline) == (quota / total, block * total // quota, (block + 1) * total // quota)
+        assert release <= slot == at < deadline
+        taken[source] += 1
+
+
+@pytest.mark.parametrize("share", [0.05, 0.5])
+def test_a_table_of_quotas_gives_the_slots_of_a_sequential_schedule(spark, share):
+    docs = corpus(spark, {"hot": 30, "b": 3, "a": 3, None: 3, "warm": 12, "cool": 7})
+    quotas, by_name = level_sources(docs, share), even_quotas(docs, share)
+    weights = {source: Fraction(quota, quotas.total) for source, quota in by_name.items() if quota}
+    by_slot = interleave(docs, quotas).orderBy(F.asc_nulls_last("slot"))
+    scheduled = by_slot.select("slot", "source", "block", "release", "deadline").collect()
+    assert len(scheduled) == 58 and scheduled[: quotas.total] == earliest_deadline_first(weights, quotas.total)
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, "unnamed"), (4, "banned")]
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, source string"), "slot", "lane")
