@@ -33,8 +33,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of a mix in which the sources weigh as evenly as their sizes allow."""
-    quotas = mixing.level_sources(docs, jobs.MIX_SHARE)
+    """Keep the longest mix that the target weights allow. Only a source over its target loses documents."""
+    quotas = mixing.cap_sources(docs, jobs.MAX_SOURCE_SHARE)
     return mixing.take_mix(docs, quotas, n_slots=quotas.total)
 
 

@@ -17,8 +17,10 @@ END_OF_DOCUMENT = 1
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 N_SHARDS = 8
-# The mix takes this share of the documents. The rest is given up by the largest sources.
+# The mixing schedule marks this share of the documents. The rest is given up by the largest sources.
 MIX_SHARE = 0.8
+# In the training mix a source weighs by its size, which counts up to this share of the corpus.
+MAX_SOURCE_SHARE = 0.2
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:

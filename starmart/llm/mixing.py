@@ -104,6 +104,20 @@ def even_quotas(docs: DataFrame, share: float) -> dict[str | None, int]:
     return dict(level_sources(docs, share).table.orderBy("lane").select("source", "quota").collect())
 
 
+def cap_sources(docs: DataFrame, max_share: float) -> Quotas:
+    """Target weights that follow the sources' sizes up to a ceiling, and the longest mix that they allow.
+
+    No source weighs more than one that holds `max_share` of the corpus, or an even share if that is
+    more. Sources up to this size give all their documents, and larger ones lose only their excess.
+    """
+    if not 0 < max_share <= 1:
+        raise ValueError("max_share must be above 0 and at most 1")
+    sources, sizes = _count_sources(docs)
+    n_docs, n_sources = sum(size * n for size, n in sizes), sum(n for _, n in sizes)
+    ceiling = math.ceil(n_docs * max(Fraction(str(max_share)), Fraction(1, n_sources or 1)))
+    return _quotas(sources, [(min(size, ceiling), n) for size, n in sizes])
+
+
 def _count_sources(docs: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
     """Each `source` with its `count` and `lane`, and the rising counts with how many sources have each.
 

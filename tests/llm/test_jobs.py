@@ -14,7 +14,7 @@ from starmart.llm.workers import prepare_workers
 from starmart.sources.folders import Folder
 from starmart.sources.scratch import shared_folder
 from tests.helpers import rows_of
-from tests.llm import test_jaccard, test_pii, test_quality, test_range_join, test_secret_scan
+from tests.llm import test_jaccard, test_mixing, test_pii, test_quality, test_range_join, test_secret_scan
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.test_tokens import ENCODE, PIECES, WORDS
 
@@ -125,11 +125,19 @@ def test_every_stage_of_the_pipeline_acts_on_all_that_the_last_one_kept(spark, l
     assert stages[3].where("n_chars != length(text)").isEmpty()
 
     before, after = (Counter(source for (source,) in rows_of(docs, "source")) for docs in stages[3:5])
-    assert mixed.items() < redacted.items() and len(mixed) == pytest.approx(0.8 * len(redacted), abs=1)
+    assert max(before.values()) <= jobs.MAX_SOURCE_SHARE * len(redacted) and mixed == redacted
     assert all(after[source] >= min(size, max(after.values()) - 1) for source, size in before.items())
     assert_packed(stages[-1], mixed)
 
 
+@pytest.mark.parametrize(
+    ("sizes", "levelled"), [({"only": 50}, {}), ({"hot": 55, "a": 20, "b": 10, "c": 10, "d": 1, None: 4}, {"hot": 20})]
+)
+def test_the_mix_leaves_out_only_what_a_source_has_over_its_target(spark, sizes, levelled):
+    mixed = corpus_pipeline.mix_sources(spark, test_mixing.corpus(spark, sizes), "")
+    assert Counter(row.source for row in mixed.collect()) == sizes | levelled
+
+
 def test_the_pipeline_on_a_table_without_a_usable_document(spark, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([(None,) * 5, (1, "", "en", "web", 0)], schema).write.parquet(f"{tmp_path}/documents.parquet")
