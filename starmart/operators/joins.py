@@ -4,7 +4,7 @@ import warnings
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -45,6 +45,25 @@ def lookup(
     return _join(rows, table, twins, pairs, how, match_nulls)
 
 
+def lookup_in_slices(rows: DataFrame, table: DataFrame, key: str, n_slices: int, hot: DataFrame) -> DataFrame:
+    """A left join in `n_slices` tasks of about equal numbers of rows, which the steps after it inherit.
+
+    `hot` is a short list of keys, each with the number of `hands` into which its rows are dealt.
+    Their table rows are copied to every hand. Rows without a key match nothing, and go to any slice.
+    """
+    hot = F.broadcast(hot.select(key, F.col("hands").alias("_hands")))
+    hands = F.coalesce("_hands", F.lit(1))
+    # The partition tells exact copies apart, and unlike a random number it is the same in a retried task.
+    own_hand = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.nvl2(key, hands, F.lit(n_slices)))
+    every_hand = F.explode(F.sequence(F.lit(0).cast("long"), hands - 1))
+
+    def sliced(frame: DataFrame, hand: Column) -> DataFrame:
+        dealt = join_on(frame, hot, [key]).select(*frame.columns, hand.alias("_hand"))
+        return dealt.repartition(n_slices, key, "_hand")
+
+    return join_on(sliced(rows, own_hand), sliced(table, every_hand), [key, "_hand"]).drop("_hand")
+
+
 def _join(
     rows: DataFrame, table: DataFrame, twins: dict[str, str], pairs: Sequence[tuple], how: str, match_nulls: bool
 ) -> DataFrame:

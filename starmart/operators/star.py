@@ -2,16 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, month_start
 from starmart.functions.keys import surrogate_key
-from starmart.operators.joins import lookup, union_all
+from starmart.operators.joins import lookup, lookup_in_slices, union_all
 
 SUNDAY, SATURDAY = 0, 6
 
+ROWS_PER_TASK = 500_000
+# A hot key is dealt in hands much smaller than a task, so that hashing them to tasks evens out.
+HANDS_PER_TASK = 20
+
 
 @dataclass(frozen=True)
 class KeyLookup:
@@ -22,6 +27,11 @@ class KeyLookup:
     natural_key: str
     key: str
 
+    @property
+    def keys(self) -> DataFrame:
+        """The dimension's two keys, the natural one under the fact's name for it."""
+        return self.dimension.select(F.col(self.natural_key).alias(self.column), self.key)
+
 
 def dimension(rows: DataFrame, key: str, natural_key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """One row per input row: a surrogate `key` hashed from the natural key, then the other columns."""
@@ -52,8 +62,31 @@ def lookup_keys(fact: DataFrame, lookups: Sequence[KeyLookup]) -> DataFrame:
     multiplies its fact rows, which is what a grain check is there to catch.
     """
     for each in lookups:
-        keys = each.dimension.select(F.col(each.natural_key).alias(each.column), each.key)
-        fact = lookup(fact, keys, [each.column])
+        fact = lookup(fact, each.keys, [each.column])
+    return fact
+
+
+def lookup_keys_evenly(fact: DataFrame, lookups: Sequence[KeyLookup], drawn_from: DataFrame | None = None) -> DataFrame:
+    """`lookup_keys` in tasks of about `ROWS_PER_TASK` rows, whatever the size of the fact and its hottest key.
+
+    Spark sizes tasks by compressed bytes. For a narrow fact those are millions of rows, which a join
+    sorts in memory, and a partitioned write again with all their keys. Here a large fact is sliced in
+    its join with the largest dimension, and with any other that exceeds a task. The rest are broadcast.
+
+    The fact is counted first. If it is costly to compute, pass the stored rows that it is `drawn_from`.
+    """
+    counted = fact if drawn_from is None else drawn_from
+    n_slices = ceil(counted.count() / ROWS_PER_TASK)
+    if n_slices <= 1:
+        return lookup_keys(fact, lookups)
+    sizes = [each.dimension.count() for each in lookups]
+    hands = F.ceil(F.count("*") * HANDS_PER_TASK / ROWS_PER_TASK).alias("hands")
+    for each, size in zip(lookups, sizes, strict=True):
+        if size > ROWS_PER_TASK or size == max(sizes):
+            hot = counted.groupBy(each.column).agg(hands).where("hands > 1")
+            fact = lookup_in_slices(fact, each.keys, each.column, max(n_slices, ceil(size / ROWS_PER_TASK)), hot)
+        else:
+            fact = lookup(fact, F.broadcast(each.keys), [each.column])
     return fact
 
 

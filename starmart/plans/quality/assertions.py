@@ -10,7 +10,7 @@ from starmart.operators.checks import Check, CheckReport, Expect, evaluate
 from starmart.plans.raw import ASSET_CLASSES, STATUSES, TRANSACTION_TYPES, RawTables
 from starmart.plans.staging import Staged, landed, publish_staging
 from starmart.plans.warehouse.marts import Marts, build_marts
-from starmart.session import concurrently
+from starmart.session import concurrently, tasks_for_groups
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import Warehouse
 
@@ -81,9 +81,10 @@ def run_assertions(
     `passed`. With `strict`, a failure raises `ChecksFailed` once the results are stored.
     """
     steps = {"marts": get_marts, "staging": lambda: materialize(evaluate(staging_checks(staged)).results)}
-    marts, on_staging = concurrently(warehouse.spark, steps).values()
-    results = on_staging.unionByName(evaluate([*mart_checks(marts), *custom]).results)
-    report = CheckReport(warehouse["check_results"].replace(results))
+    with tasks_for_groups(warehouse.spark, staged.transactions.count()):
+        marts, on_staging = concurrently(warehouse.spark, steps).values()
+        results = on_staging.unionByName(evaluate([*mart_checks(marts), *custom]).results)
+        report = CheckReport(warehouse["check_results"].replace(results))
     log.log(logging.INFO if report.passed else logging.WARNING, "assertions: %s", report.describe())
     if strict:
         report.raise_if_failed()

@@ -42,7 +42,8 @@ def superseded_deliveries(transactions: DataFrame) -> DataFrame:
 
 def with_verdicts(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each transaction's latest delivery as a fact row, with its raw columns and its first fault as `verdict`."""
-    keyed = cash_flow_fact(latest_deliveries(transactions), dimensions, keep=["investor_id", "fund_id", "loaded_at"])
+    kept = ["investor_id", "fund_id", "loaded_at"]
+    keyed = cash_flow_fact(latest_deliveries(transactions), dimensions, kept, drawn_from=transactions)
     faults = [F.when(applies, name) for name, applies in row_faults().items()]
     return keyed.withColumn("verdict", F.coalesce(*faults, F.lit(PUBLISHED)))
 

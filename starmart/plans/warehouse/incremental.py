@@ -50,7 +50,7 @@ def load_new_cash_flows(warehouse: Warehouse, transactions: DataFrame) -> None:
     mark = high_water_mark(fact.read_if_exists(), "txn_date")
     new_rows = transactions.where(is_after_mark("txn_date", mark))
     dimensions = dimensions_covering(warehouse, new_rows)
-    merge_cash_flows(fact, cash_flow_fact(latest_deliveries(new_rows), dimensions))
+    merge_cash_flows(fact, cash_flow_fact(latest_deliveries(new_rows), dimensions, drawn_from=new_rows))
 
 
 def fct_cash_flow_incremental(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.sums import total
 from starmart.operators.checks import ChecksFailed, require_identifiers
 from starmart.operators.joins import union_all
-from starmart.operators.star import KeyLookup, calendar, dimension, lookup_keys
+from starmart.operators.star import KeyLookup, calendar, dimension, lookup_keys, lookup_keys_evenly
 from starmart.plans import staging
 from starmart.plans.intermediate import with_cash_flow
 from starmart.plans.raw import RawTables
@@ -83,14 +83,19 @@ def fund_dimension(funds: DataFrame) -> DataFrame:
     return dimension(funds, "fund_key", ["fund_id"], attributes)
 
 
-def cash_flow_fact(transactions: DataFrame, dimensions: Dimensions, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per transaction row, with dimension keys and the additive `amount` and `cash_flow`."""
+def cash_flow_fact(
+    transactions: DataFrame, dimensions: Dimensions, keep: Sequence[str] = (), drawn_from: DataFrame | None = None
+) -> DataFrame:
+    """One row per transaction row, with dimension keys and the additive `amount` and `cash_flow`.
+
+    Tasks are sized by a count of the transactions, or of the deliveries that they are `drawn_from`.
+    """
     lookups = [
         KeyLookup("investor_id", dimensions.investor, "investor_id", "investor_key"),
         KeyLookup("fund_id", dimensions.fund, "fund_id", "fund_key"),
         KeyLookup("txn_date", dimensions.date, "date_day", "date_key"),
     ]
-    return with_cash_flow(lookup_keys(transactions, lookups)).select(*CASH_FLOW_COLUMNS, *keep)
+    return with_cash_flow(lookup_keys_evenly(transactions, lookups, drawn_from)).select(*CASH_FLOW_COLUMNS, *keep)
 
 
 def position_fact(nav: DataFrame, funds: DataFrame, days: DataFrame) -> DataFrame:
@@ -107,8 +112,8 @@ def store_cash_flows(
 ) -> DataFrame:
     """Replace the cash-flow fact, partitioned by `txn_year`.
 
-    Rows are not shuffled for this. They keep their order of arrival, which closely follows their
-    dates, so within a year Parquet's own statistics skip most files for a date filter.
+    Rows are not shuffled for this. Each task sorts its own by year, so its memory follows the size
+    of the slices that `cash_flow_fact` has made.
     """
     return table.replace(_with_year(fact), "txn_year", audit).drop("txn_year")
 

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 16
+GROUPS_PER_TASK = 1_000_000
 
 SETTINGS = {
     # A join whose key holds a large share of the rows is split over many tasks at run time.
@@ -63,6 +65,33 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
         return {name: future.result() for name, future in running.items()}
 
 
+@contextmanager
+def tasks_for_groups(spark: SparkSession, n_groups: int) -> Iterator[None]:
+    """Give the session's scans and shuffles a task for every `GROUPS_PER_TASK` groups, for the length of a block.
+
+    A grouping by a nearly unique id shuffles a few bytes per group but holds about a hundred in
+    memory, so tasks that Spark sizes by bytes grow large. `repartition` is no way out, since it
+    would come before the partial sums that keep a hot key small.
+    """
+    n_tasks = ceil(n_groups / GROUPS_PER_TASK)
+    if n_tasks <= spark.sparkContext.defaultParallelism:
+        yield
+        return
+    settings = {
+        "spark.sql.files.minPartitionNum": n_tasks,
+        "spark.sql.shuffle.partitions": n_tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            if (before := spark.conf.get(name, None)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lineage is kept, so a lost block is recomputed.

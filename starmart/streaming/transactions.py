@@ -39,7 +39,8 @@ def _merge_fact(warehouse: Warehouse, transactions: DataFrame, batch: str) -> No
     fact = warehouse["fct_cash_flow_live"]
     newer = newer_rows(fact.read_if_exists(), transactions, ["transaction_id"], "loaded_at")
     dimensions = marts.dimensions_covering(warehouse, transactions)
-    marts.merge_cash_flows(fact, marts.cash_flow_fact(newer, dimensions, keep=["loaded_at"]), batch)
+    keyed = marts.cash_flow_fact(newer, dimensions, keep=["loaded_at"], drawn_from=transactions)
+    marts.merge_cash_flows(fact, keyed, batch)
 
 
 def total_daily_cash_flow(warehouse: Warehouse, landing_dir: str) -> DataStreamWriter:
