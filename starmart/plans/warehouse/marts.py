@@ -15,8 +15,9 @@ from starmart.plans import staging
 from starmart.plans.intermediate import with_cash_flow
 from starmart.plans.raw import RawTables
 from starmart.plans.staging import Staged
-from starmart.session import concurrently
+from starmart.session import concurrently, tasks_for_groups
 from starmart.sources.merging import merge
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import Table, Warehouse
 
 CASH_FLOW_COLUMNS = (
@@ -201,7 +202,9 @@ def require_same_totals(before: Row, fact: DataFrame) -> None:
 def marts_run(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Rebuild the whole star schema from landed raw tables, and return its control totals."""
     staged = staging.publish_staging(staging.landed(RawTables(spark, source_dir)))
-    return control_totals(build_marts(Warehouse(spark, target_dir), staged))
+    marts = build_marts(Warehouse(spark, target_dir), staged)
+    with tasks_for_groups(spark, max(staged.transactions.count(), staged.nav_monthly.count())):
+        return materialize(control_totals(marts))
 
 
 def _store_dimension(warehouse: Warehouse, name: str, rows: DataFrame, *keys: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from starmart.operators import star
 from starmart.plans.quality.assertions import check_suite
 from starmart.plans.quality.spec_sql import CHECK_SUITE
+from starmart.plans.warehouse.marts import marts_run
+from starmart.plans.warehouse.spec_sql import MARTS_RUN
 from tests.books import write_book
 from tests.helpers import assert_matches_sql, assert_rows
 
@@ -86,3 +88,10 @@ def test_assertions_are_built_and_tallied_in_small_tasks(spark, warehouse, skewe
     assert most_rows_of_a_writer(warehouse["fct_cash_flow"]) < 2 * SLICE
     assert most_tasks >= n_tally_tasks
     assert spark.conf.getAll == settings
+
+
+def test_marts_are_built_and_totalled_in_small_tasks(spark, warehouse, skewed_book, n_tally_tasks):
+    totals, most_tasks = with_most_tasks(spark, lambda: marts_run(spark, skewed_book, warehouse.root))
+    assert_matches_sql(totals, skewed_book, MARTS_RUN)
+    assert most_rows_of_a_writer(warehouse["fct_cash_flow"]) < 2 * SLICE
+    assert most_tasks >= n_tally_tasks
