@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from starmart.operators import star
 from starmart.plans.quality.assertions import check_suite
 from starmart.plans.quality.spec_sql import CHECK_SUITE
+from starmart.plans.warehouse.access import warehouse_sql_access
 from starmart.plans.warehouse.marts import marts_run
-from starmart.plans.warehouse.spec_sql import MARTS_RUN
+from starmart.plans.warehouse.spec_sql import MARTS_RUN, WAREHOUSE_SQL_ACCESS
 from tests.books import write_book
 from tests.helpers import assert_matches_sql, assert_rows
 
@@ -95,3 +96,8 @@ def test_marts_are_built_and_totalled_in_small_tasks(spark, warehouse, skewed_bo
     assert_matches_sql(totals, skewed_book, MARTS_RUN)
     assert most_rows_of_a_writer(warehouse["fct_cash_flow"]) < 2 * SLICE
     assert most_tasks >= n_tally_tasks
+
+
+def test_marts_are_rebuilt_from_views_in_small_tasks(spark, warehouse, skewed_book):
+    assert_matches_sql(warehouse_sql_access(spark, skewed_book, warehouse.root), skewed_book, WAREHOUSE_SQL_ACCESS)
+    assert most_rows_of_a_writer(warehouse["fct_cash_flow"]) < 2 * SLICE
