@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_on
 from starmart.operators.ranking import latest_per_key
+from starmart.sources.scratch import materialize
 
 
 def upsert(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -66,10 +67,21 @@ def is_after_mark(column: str, mark: date | None, lookback_days: int = 0) -> Col
 
 
 def newer_rows(stored: DataFrame | None, batch: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
-    """Each key's batch row with the greatest `sequence`, unless the stored row's is as great."""
+    """Each key's batch row with the greatest `sequence`, unless the stored row's is as great.
+
+    Stored rows that are older than the whole batch can hold back none of it, so they are not joined.
+    """
+    latest = latest_per_key(batch, key, [sequence])
     if stored is None:
-        return latest_per_key(batch, key, [sequence])
-    return _displacing(stored, batch, key, sequence, [sequence]).select(*batch.columns)
+        return latest
+    oldest = batch.select(F.when(F.every(F.isnotnull(sequence)), F.min(sequence))).scalar()
+    rivals = stored.where(~(F.col(sequence) < oldest).eqNullSafe(True)).select(*key, F.col(sequence).alias("_stored"))
+    if rivals.isEmpty():
+        return latest
+    # As in `with_stored`, a small batch is broadcast here and spares the stored table a shuffle.
+    touched = rivals.join(batch.select(*key).distinct(), list(key), "left_semi")
+    compared = join_on(latest, touched.withColumn("_is_stored", F.lit(True)), key)
+    return compared.where(F.isnull("_is_stored") | (F.col(sequence) > F.col("_stored"))).select(*batch.columns)
 
 
 def corrections(stored: DataFrame | None, batch: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
@@ -77,26 +89,17 @@ def corrections(stored: DataFrame | None, batch: DataFrame, key: Sequence[str],
 
     Each of the `newer_rows` comes with `sign` 1, and the stored row it displaces with `sign` -1, so
     sums weighted by the sign are the change in any total.
+
+    The table is searched by its keys alone, and whole rows are fetched for those found. Each step is
+    kept in scratch space, so that the next is planned on its true size and broadcasts it if it can.
     """
+    newer = newer_rows(stored, batch, key, sequence).withColumn("sign", F.lit(1))
     if stored is None:
-        return latest_per_key(batch, key, [sequence]).withColumn("sign", F.lit(1))
-    old = F.col("_stored")
-    added, taken_back = F.struct(*batch.columns, F.lit(1).alias("sign")), old.withField("sign", F.lit(-1))
-    signed = F.when(old.isNull(), F.array(added)).otherwise(F.array(added, taken_back))
-    return _displacing(stored, batch, key, sequence, batch.columns).select(F.inline(signed))
-
-
-def _displacing(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], sequence: str, columns: Sequence[str]
-) -> DataFrame:
-    """The newer rows, whose key is never null, with `columns` of the row they displace in `_stored`."""
-    # As in `with_stored`, a small batch is broadcast here and spares the stored table a shuffle.
-    touched = stored.join(batch.select(*key).distinct(), list(key), "left_semi")
-    return (
-        latest_per_key(batch, key, [sequence])
-        .join(touched.select(*key, F.struct(*columns).alias("_stored")), list(key), "left")
-        .where(F.col("_stored").isNull() | (F.col(sequence) > F.col("_stored")[sequence]))
-    )
+        return newer
+    newer = materialize(newer)
+    displaced = materialize(join_on(stored.select(*key), newer.select(*key), key, "left_semi"))
+    taken_back = materialize(join_on(stored.select(*batch.columns), displaced, key, "left_semi"))
+    return newer.unionByName(taken_back.withColumn("sign", F.lit(-1)))
 
 
 def add_to_totals(totals: DataFrame | None, increments: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -27,7 +27,8 @@ from starmart.plans.warehouse.marts import (
     store_entity_dimensions,
 )
 from starmart.session import concurrently
-from starmart.sources.merging import BY_LOAD_QUARTER, DELETED, by_hash, gathered, merge, update
+from starmart.sources.merging import BY_LOAD_QUARTER, DELETED, by_hash, gathered, merge, merge_corrections, update
+from starmart.sources.scratch import transient_scratch
 from starmart.sources.tables import Warehouse
 
 # Rows that landed before this moment count as stored already; later ones are the delta.
@@ -139,8 +140,9 @@ def restate_monthly_totals(warehouse: Warehouse, delta: DataFrame, batch: str) -
     before either table does, and each write is made once per `batch`, so a retry counts nothing twice.
     """
     transactions, totals = warehouse["transactions"], warehouse["monthly_totals"]
-    changes = corrections(transactions.read_if_exists(), delta, _ID, "loaded_at")
-    changes = warehouse["transaction_changes"].append(changes, batch)
+    with transient_scratch():
+        changes = corrections(transactions.read_if_exists(), delta, _ID, "loaded_at")
+        changes = warehouse["transaction_changes"].append(changes, batch)
     restated = _restatements(totals.read_if_exists(), monthly_totals(changes))
     restated = warehouse["monthly_restatements"].append(restated, batch)
     new_totals = restated.selectExpr(
@@ -148,7 +150,7 @@ def restate_monthly_totals(warehouse: Warehouse, delta: DataFrame, batch: str) -
     )
     merges = {
         "totals": partial(merge, totals, new_totals, MONTHLY_GRAIN, batch, "year(month_start)"),
-        "rows": partial(merge, transactions, changes.where("sign > 0").drop("sign"), _ID, batch, BY_LOAD_QUARTER),
+        "rows": partial(merge_corrections, transactions, changes, _ID, batch, BY_LOAD_QUARTER),
     }
     concurrently(warehouse.spark, merges)
     return Restatement(changes, restated)

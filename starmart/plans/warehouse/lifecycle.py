@@ -12,6 +12,7 @@ from starmart.plans.raw import RawTables, loaded_before
 from starmart.plans.warehouse.incremental import LAST_LOAD
 from starmart.session import cached
 from starmart.sources.merging import BY_LOAD_QUARTER, DELETED, merge
+from starmart.sources.scratch import transient_scratch
 from starmart.sources.tables import Warehouse
 
 FACT = "fct_commitment_lifecycle"
@@ -67,7 +68,7 @@ def revise_lifecycle(warehouse: Warehouse, delta: DataFrame) -> None:
     """
     fact, ledger = warehouse[FACT], warehouse[f"{FACT}_transactions"]
     stored = ledger.read_if_exists()
-    with cached(corrections(stored, delta, _ID, "loaded_at")) as changes:
+    with transient_scratch(), cached(corrections(stored, delta, _ID, "loaded_at")) as changes:
         arrived = changes.where("sign > 0").drop("sign")
         if stored is None:
             revised = milestones(arrived)

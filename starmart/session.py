@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
 from math import ceil
 from typing import TypeVar
 
@@ -59,9 +60,15 @@ def hot_key_obstacles(spark: SparkSession) -> list[str]:
 
 
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
+    """Run independent Spark actions side by side, so that the tail of one does not idle the cluster.
+
+    They share the caller's job group and scratch scope.
+    """
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(act)) for name, act in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(act))
+            for name, act in actions.items()
+        }
         return {name: future.result() for name, future in running.items()}
 
 

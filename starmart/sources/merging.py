@@ -5,6 +5,7 @@ So partition a table by whatever keeps the rows that change together.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,36 +43,56 @@ def merge(
     partition_by: str | None = None,
     within: Column | None = None,
     when_matched: Mapping[str, Column] | None = None,
+    among: DataFrame | None = None,
+    on_disk: bool = False,
+    gather: bool = True,
 ) -> None:
     """Update or insert by `key`, or remove the stored row where `DELETED` is true, in one atomic step.
 
     A key that `changes` holds twice is refused. The first merge creates the table, with
     `partition_by`. `within` promises that only stored rows that meet it can match, so that the
-    others need not be searched. `when_matched` sets columns in the changes that replace a stored row.
+    others need not be searched. `among` promises to be those of the changes' keys that are stored, so
+    that the others need not be looked for. `when_matched` sets columns in the changes that replace a
+    stored row. Changes that are `on_disk` already are not cached. Without `gather` they are not
+    shuffled either, and each task writes a file to every partition that it has rows for.
     """
     if table.has_taken(batch):
         return
-    with cached(changes, fill=False):
+
+    def arranged(rows: DataFrame, partitioning: str | None) -> DataFrame:
+        return gathered(rows, partitioning) if gather else rows
+
+    with nullcontext() if on_disk else cached(changes, fill=False):
         if grain(changes, key).count():
             raise ValueError(f"a merge takes one row for each {', '.join(key)}")
         new_rows = changes.where(~F.col(DELETED).eqNullSafe(True)) if DELETED in changes.columns else changes
         new_rows = new_rows.drop(DELETED)
         if not table.exists():
-            table.append(gathered(new_rows, partition_by), batch, partition_by)
+            table.append(arranged(new_rows, partition_by), batch, partition_by)
             return
         stored = table.read_with_partition()
         searched = stored if within is None else stored.where(within)
-        with cached(_matches(searched, changes.select(*key)), fill=False) as matches:
+        sought = changes if among is None else among
+        with cached(_matches(searched, sought.select(*key)), fill=False) as matches:
             touched = {name for (name,) in matches.select(PARTITION).distinct().collect()}
             if when_matched:
                 new_rows = _set_where_matched(new_rows, matches.select(*key), when_matched)
-            new_rows = gathered(new_rows, table.partitioning())
+            new_rows = arranged(new_rows, table.partitioning())
             if touched:
                 unchanged = _unchanged_rows(stored, touched, matches.select(*key))
                 new_rows = unchanged.unionByName(conform(new_rows, unchanged.schema))
             table.append(new_rows, batch, replacing=touched)
 
 
+def merge_corrections(
+    table: Table, changes: DataFrame, key: Sequence[str], batch: str | None = None, partition_by: str | None = None
+) -> None:
+    """`merge` the table's `corrections`, which are on disk. Only the keys that they take back are looked for."""
+    arrived = changes.where("sign > 0").drop("sign")
+    with cached(changes.where("sign < 0").select(*key)) as displaced:
+        merge(table, arrived, key, batch, partition_by, among=displaced, on_disk=True, gather=False)
+
+
 def upsert_newest(
     table: Table, delta: DataFrame, key: Sequence[str], sequence: str, partition_by: str | None = None
 ) -> None:

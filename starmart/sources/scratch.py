@@ -53,6 +53,16 @@ def scratch_scope() -> Iterator[Callable[[], None]]:
         _removals.reset(outer)
 
 
+@contextmanager
+def transient_scratch() -> Iterator[None]:
+    """A `scratch_scope` that frees its folders as the block ends, for work whose results are stored elsewhere."""
+    with scratch_scope() as free:
+        try:
+            yield
+        finally:
+            free()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into scratch space, and read them back.
 

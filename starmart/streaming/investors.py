@@ -1,5 +1,7 @@
 """Streams that maintain one report row, or one history, per investor."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,8 +14,9 @@ from starmart.plans.history.dimensions import TYPE2_TABLE
 from starmart.plans.history.maintenance import SOURCE_RANKS, ranked, repair_history
 from starmart.plans.intermediate import REPORTED_TYPES
 from starmart.plans.raw import RawTables
-from starmart.session import cached
-from starmart.sources.merging import BY_LOAD_QUARTER, merge
+from starmart.session import concurrently
+from starmart.sources.merging import BY_LOAD_QUARTER, merge, merge_corrections
+from starmart.sources.scratch import materialize, transient_scratch
 from starmart.sources.tables import Warehouse
 from starmart.streaming.landing import each_batch, watch_table
 from starmart.streaming.replay import by_load_time, in_arrival_order, replay
@@ -38,12 +41,22 @@ def _update_summary(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
     transactions = rows.where(F.col("transaction_id").isNotNull()).select(
         "transaction_id", "investor_id", "txn_type", "amount", "loaded_at"
     )
-    statuses = advance_statuses(warehouse["investor_summary_candidates"], updates, batch)
-    with cached(corrections(counted.read_if_exists(), transactions, ["transaction_id"], "loaded_at")) as changes:
-        with cached(_moves(changes, statuses)) as moves:
-            merge(report, _new_report_rows(report.read_if_exists(), moves), ["investor_id"], batch, BY_INVESTOR)
+
+    def corrected() -> DataFrame:
+        stored = counted.read_if_exists()
+        changes = corrections(stored, transactions, ["transaction_id"], "loaded_at")
+        return materialize(changes) if stored is None else changes
+
+    steps = {
+        "statuses": partial(advance_statuses, warehouse["investor_summary_candidates"], updates, batch),
+        "money": corrected,
+    }
+    with transient_scratch():
+        statuses, changes = concurrently(rows.sparkSession, steps).values()
+        new_rows = materialize(_new_report_rows(report.read_if_exists(), materialize(_moves(changes, statuses))))
+        merge(report, new_rows, ["investor_id"], batch, BY_INVESTOR, on_disk=True)
         # Last, because a retry must find the same amounts to take back.
-        merge(counted, changes.where("sign > 0").drop("sign"), ["transaction_id"], batch, BY_LOAD_QUARTER)
+        merge_corrections(counted, changes, ["transaction_id"], batch, BY_LOAD_QUARTER)
 
 
 def _moves(changes: DataFrame, statuses: DataFrame) -> DataFrame:
