@@ -43,41 +43,32 @@ def merge(
     partition_by: str | None = None,
     within: Column | None = None,
     when_matched: Mapping[str, Column] | None = None,
-    among: DataFrame | None = None,
     on_disk: bool = False,
-    gather: bool = True,
 ) -> None:
     """Update or insert by `key`, or remove the stored row where `DELETED` is true, in one atomic step.
 
     A key that `changes` holds twice is refused. The first merge creates the table, with
     `partition_by`. `within` promises that only stored rows that meet it can match, so that the
-    others need not be searched. `among` promises to be those of the changes' keys that are stored, so
-    that the others need not be looked for. `when_matched` sets columns in the changes that replace a
-    stored row. Changes that are `on_disk` already are not cached. Without `gather` they are not
-    shuffled either, and each task writes a file to every partition that it has rows for.
+    others need not be searched. `when_matched` sets columns in the changes that replace a stored row.
+    Changes that are `on_disk` already are not cached.
     """
     if table.has_taken(batch):
         return
-
-    def arranged(rows: DataFrame, partitioning: str | None) -> DataFrame:
-        return gathered(rows, partitioning) if gather else rows
-
     with nullcontext() if on_disk else cached(changes, fill=False):
         if grain(changes, key).count():
             raise ValueError(f"a merge takes one row for each {', '.join(key)}")
         new_rows = changes.where(~F.col(DELETED).eqNullSafe(True)) if DELETED in changes.columns else changes
         new_rows = new_rows.drop(DELETED)
         if not table.exists():
-            table.append(arranged(new_rows, partition_by), batch, partition_by)
+            table.append(gathered(new_rows, partition_by), batch, partition_by)
             return
         stored = table.read_with_partition()
         searched = stored if within is None else stored.where(within)
-        sought = changes if among is None else among
-        with cached(_matches(searched, sought.select(*key)), fill=False) as matches:
+        with cached(_matches(searched, changes.select(*key)), fill=False) as matches:
             touched = {name for (name,) in matches.select(PARTITION).distinct().collect()}
             if when_matched:
                 new_rows = _set_where_matched(new_rows, matches.select(*key), when_matched)
-            new_rows = arranged(new_rows, table.partitioning())
+            new_rows = gathered(new_rows, table.partitioning())
             if touched:
                 unchanged = _unchanged_rows(stored, touched, matches.select(*key))
                 new_rows = unchanged.unionByName(conform(new_rows, unchanged.schema))
@@ -87,10 +78,21 @@ def merge(
 def merge_corrections(
     table: Table, changes: DataFrame, key: Sequence[str], batch: str | None = None, partition_by: str | None = None
 ) -> None:
-    """`merge` the table's `corrections`, which are on disk. Only the keys that they take back are looked for."""
-    arrived = changes.where("sign > 0").drop("sign")
-    with cached(changes.where("sign < 0").select(*key)) as displaced:
-        merge(table, arrived, key, batch, partition_by, among=displaced, on_disk=True, gather=False)
+    """Store the table's `corrections`, which are on disk, in one atomic step.
+
+    They bring one row per key, and the rows that they take back tell their own partitions. So unlike
+    a `merge`, this neither searches the table nor shuffles the new rows.
+    """
+    if table.has_taken(batch):
+        return
+    new_rows, taken_back = changes.where("sign > 0").drop("sign"), changes.where("sign < 0")
+    touched = _partitions_of(taken_back, table.partitioning()) if table.exists() else set()
+    if not touched:
+        table.append(new_rows, batch, partition_by)
+        return
+    with cached(taken_back.select(*key)) as displaced:
+        unchanged = _unchanged_rows(table.read_with_partition(), touched, displaced)
+        table.append(unchanged.unionByName(conform(new_rows, unchanged.schema)), batch, replacing=touched)
 
 
 def upsert_newest(
@@ -127,5 +129,13 @@ def _set_where_matched(rows: DataFrame, keys: DataFrame, assignments: Mapping[st
 
 def _unchanged_rows(stored: DataFrame, touched: set[str | None], matched: DataFrame) -> DataFrame:
     """What stays of the touched partitions. New keys are not in this join, so their number cannot force a shuffle."""
-    rewritten = stored.where(F.coalesce(PARTITION, F.lit("")).isin([name or "" for name in touched]))
-    return join_on(rewritten.drop(PARTITION), matched, matched.columns, "left_anti", match_nulls=True)
+    return join_on(_rows_in(stored, touched), matched, matched.columns, "left_anti", match_nulls=True)
+
+
+def _rows_in(stored: DataFrame, partitions: set[str | None]) -> DataFrame:
+    return stored.where(F.coalesce(PARTITION, F.lit("")).isin([name or "" for name in partitions])).drop(PARTITION)
+
+
+def _partitions_of(rows: DataFrame, partition_by: str | None) -> set[str | None]:
+    values = rows.select(F.expr(partition_by or "NULL").alias(PARTITION)).distinct()
+    return {name or None for (name,) in values.select(F.col(PARTITION).cast("string")).collect()}

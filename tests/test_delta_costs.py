@@ -9,6 +9,7 @@ from starmart.functions.dates import wall_clock
 from starmart.operators.incremental import corrections
 from starmart.plans.warehouse.incremental import restate_monthly_totals
 from starmart.sources.folders import Folder
+from starmart.sources.merging import BY_LOAD_QUARTER, merge_corrections
 from starmart.sources.scratch import shared_folder
 from starmart.streaming.investors import track_investor_summary
 from starmart.streaming.replay import catch_up
@@ -55,6 +56,16 @@ def test_restating_shuffles_only_stored_keys_and_none_for_a_repeated_delta(spark
     assert warehouse["transactions"].read().count() == N_STORED + 3_000
 
 
+@pytest.mark.parametrize("partition_by", [BY_LOAD_QUARTER, None])
+def test_storing_corrections_shuffles_neither_stored_nor_new_rows(spark, warehouse, partition_by):
+    table, key = warehouse["transactions"], ["transaction_id"]
+    table.replace(deliveries(spark, 0, N_STORED, datetime(2024, 1, 1)), partition_by)
+    delta = deliveries(spark, N_STORED - 10, 2 * N_STORED, datetime(2025, 1, 1))
+    changes = corrections(table.read(), delta, key, "loaded_at")
+    assert bytes_shuffled(spark, lambda: merge_corrections(table, changes, key)) < 2_000
+    assert_rows(table.read().groupBy(F.year("loaded_at")).count(), [(2024, N_STORED - 10), (2025, N_STORED + 10)])
+
+
 def test_a_null_sequence_on_either_side_displaces_nothing(spark):
     stored = spark.sql("VALUES (1, NULL), (2, 1), (3, 1) AS stored(id, seq)")
     batch = spark.sql("VALUES (1, 5), (2, NULL), (3, 5), (4, NULL) AS batch(id, seq)")
