@@ -71,4 +71,9 @@ def current_statuses(updates: DataFrame, key: Sequence[str] = ("investor_id",))
 
     A message that is sent again keeps its first number, so A, B, A at one instant gives B.
     """
-    return latest_per_key(status_candidates(updates, key), key, ["updated_at", "update_id", "status"])
+    return winning_candidates(status_candidates(updates, key), key)
+
+
+def winning_candidates(candidates: DataFrame, key: Sequence[str] = ("investor_id",)) -> DataFrame:
+    """The `current_statuses` of updates that are `status_candidates` already."""
+    return latest_per_key(candidates, key, ["updated_at", "update_id", "status"])

@@ -4,8 +4,7 @@ New keys are simply appended, and reading stays a plain scan however many merges
 So partition a table by whatever keeps the rows that change together.
 """
 
-from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,18 +42,16 @@ def merge(
     partition_by: str | None = None,
     within: Column | None = None,
     when_matched: Mapping[str, Column] | None = None,
-    on_disk: bool = False,
 ) -> None:
     """Update or insert by `key`, or remove the stored row where `DELETED` is true, in one atomic step.
 
     A key that `changes` holds twice is refused. The first merge creates the table, with
     `partition_by`. `within` promises that only stored rows that meet it can match, so that the
     others need not be searched. `when_matched` sets columns in the changes that replace a stored row.
-    Changes that are `on_disk` already are not cached.
     """
     if table.has_taken(batch):
         return
-    with nullcontext() if on_disk else cached(changes, fill=False):
+    with cached(changes, fill=False):
         if grain(changes, key).count():
             raise ValueError(f"a merge takes one row for each {', '.join(key)}")
         new_rows = changes.where(~F.col(DELETED).eqNullSafe(True)) if DELETED in changes.columns else changes
@@ -95,6 +92,21 @@ def merge_corrections(
         table.append(unchanged.unionByName(conform(new_rows, unchanged.schema)), batch, replacing=touched)
 
 
+def rewrite_partitions(
+    table: Table, keys: DataFrame, revise: Callable[[DataFrame | None], DataFrame], batch: str, partition_by: str
+) -> DataFrame:
+    """Replace the partitions that `keys` fall in, once per `batch`, and return them as stored.
+
+    It suits a table whose partition follows from its key, which therefore needs no search. `revise`
+    gets those partitions' rows, or None if there is no table yet, and returns all that they are to hold.
+    """
+    if table.exists() and table.partitioning() != partition_by:
+        raise ValueError(f"{table.path} is not partitioned by {partition_by}")
+    touched = _partitions_of(keys, partition_by)
+    stored = _rows_in(table.read_with_partition(), touched) if table.exists() else None
+    return table.append(gathered(revise(stored), partition_by), batch, partition_by, replacing=touched)
+
+
 def upsert_newest(
     table: Table, delta: DataFrame, key: Sequence[str], sequence: str, partition_by: str | None = None
 ) -> None:

@@ -8,14 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.cash import signed_cash_flow
 from starmart.functions.sums import sums_by_category, total
-from starmart.operators.incremental import corrections, with_stored
+from starmart.operators.incremental import corrections
 from starmart.operators.joins import union_all
 from starmart.plans.history.dimensions import TYPE2_TABLE
 from starmart.plans.history.maintenance import SOURCE_RANKS, ranked, repair_history
 from starmart.plans.intermediate import REPORTED_TYPES
 from starmart.plans.raw import RawTables
 from starmart.session import concurrently
-from starmart.sources.merging import BY_LOAD_QUARTER, merge, merge_corrections
+from starmart.sources.merging import BY_LOAD_QUARTER, merge_corrections, rewrite_partitions
 from starmart.sources.scratch import materialize, transient_scratch
 from starmart.sources.tables import Warehouse
 from starmart.streaming.landing import each_batch, watch_table
@@ -53,30 +53,30 @@ def _update_summary(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
     }
     with transient_scratch():
         statuses, changes = concurrently(rows.sparkSession, steps).values()
-        new_rows = materialize(_new_report_rows(report.read_if_exists(), materialize(_moves(changes, statuses))))
-        merge(report, new_rows, ["investor_id"], batch, BY_INVESTOR, on_disk=True)
+        owned = changes.where(F.col("investor_id").isNotNull())
+        affected = union_all(each.select("investor_id") for each in (owned, updates))
+        rewrite_partitions(report, affected, partial(_moved_report, _moves(owned, statuses)), batch, BY_INVESTOR)
         # Last, because a retry must find the same amounts to take back.
         merge_corrections(counted, changes, ["transaction_id"], batch, BY_LOAD_QUARTER)
 
 
 def _moves(changes: DataFrame, statuses: DataFrame) -> DataFrame:
-    """For each investor whom a batch touches: what to add to their figures, and their status if it has news."""
+    """For each investor in either input: what to add to their figures, and their status if it is given."""
     increments = (
-        changes.where(F.col("investor_id").isNotNull())
-        .withColumn("amount", F.col("amount") * F.col("sign"))
+        changes.withColumn("amount", F.col("amount") * F.col("sign"))
         .groupBy("investor_id")
         .agg(*sums_by_category("txn_type", "amount", REPORTED_TYPES), total(signed_cash_flow()).alias("net_cash"))
     )
     return increments.join(statuses, "investor_id", "full").fillna(0, list(FIGURES))
 
 
-def _new_report_rows(report: DataFrame | None, moves: DataFrame) -> DataFrame:
+def _moved_report(moves: DataFrame, report: DataFrame | None) -> DataFrame:
     if report is None:
         return moves.selectExpr("investor_id", *FIGURES, "status AS current_status")
-    before = report.select("investor_id", F.struct(*FIGURES, "current_status").alias("before"))
-    return with_stored(moves, before, ["investor_id"]).selectExpr(
-        "investor_id",
-        *(f"{name} + coalesce(before.{name}, 0) AS {name}" for name in FIGURES),
+    before = report.select(F.struct("*").alias("before"))
+    return moves.join(before, F.expr("investor_id <=> before.investor_id"), "full").selectExpr(
+        "coalesce(investor_id, before.investor_id) AS investor_id",
+        *(f"coalesce({name}, 0) + coalesce(before.{name}, 0) AS {name}" for name in FIGURES),
         "IF(update_id IS NULL, before.current_status, status) AS current_status",
     )
 

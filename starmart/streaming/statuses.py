@@ -5,11 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.operators.joins import with_keys
-from starmart.plans.intermediate import MESSAGE_KEY, current_statuses, status_candidates
+from starmart.plans.intermediate import MESSAGE_KEY, status_candidates, winning_candidates
 from starmart.session import cached
-from starmart.sources.merging import by_hash, merge
-from starmart.sources.scratch import materialize, transient_scratch
+from starmart.sources.merging import by_hash, rewrite_partitions
 from starmart.sources.tables import Table, Warehouse
 from starmart.streaming.dedupe import drop_repeats
 from starmart.streaming.landing import each_batch, watch_table
@@ -41,16 +39,16 @@ def _append_messages(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
 
 
 def advance_statuses(candidates: Table, updates: DataFrame, batch: str) -> DataFrame:
-    """Fold updates of any age into the stored `status_candidates`. Returns their investors' statuses.
+    """Fold updates of any age into the stored `status_candidates`.
 
-    These investors' candidates are ranked once, into scratch space, and serve both purposes.
+    Returns the status of every investor in the `BY_INVESTOR` partitions that the updates fall in.
     """
-    known = updates.select("investor_id", "status", "updated_at", "update_id")
-    if (stored := candidates.read_if_exists()) is not None:
-        known = known.unionByName(with_keys(stored, updates, ["investor_id"]))
-    ranked = materialize(status_candidates(known))
-    merge(candidates, ranked, ["investor_id", "status"], batch, BY_INVESTOR, on_disk=True)
-    return current_statuses(ranked)
+    arrived = updates.select("investor_id", "status", "updated_at", "update_id")
+
+    def folded(stored: DataFrame | None) -> DataFrame:
+        return status_candidates(arrived if stored is None else arrived.unionByName(stored))
+
+    return winning_candidates(rewrite_partitions(candidates, arrived, folded, batch, BY_INVESTOR))
 
 
 def track_current_status(warehouse: Warehouse, landing_dir: str) -> DataStreamWriter:
@@ -60,9 +58,8 @@ def track_current_status(warehouse: Warehouse, landing_dir: str) -> DataStreamWr
 
 
 def _merge_current(warehouse: Warehouse, updates: DataFrame, batch: str) -> None:
-    with transient_scratch():
-        current = advance_statuses(warehouse["status_current_candidates"], updates, batch)
-        merge(warehouse["status_current"], current, ["investor_id"], batch, BY_INVESTOR)
+    current = advance_statuses(warehouse["status_current_candidates"], updates, batch)
+    rewrite_partitions(warehouse["status_current"], updates, lambda _: current, batch, BY_INVESTOR)
 
 
 def stream_status_deduped(spark: SparkSession, source_dir: str) -> DataFrame:

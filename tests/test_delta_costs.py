@@ -13,6 +13,7 @@ from starmart.sources.merging import BY_LOAD_QUARTER, merge_corrections
 from starmart.sources.scratch import shared_folder
 from starmart.streaming.investors import track_investor_summary
 from starmart.streaming.replay import catch_up
+from starmart.streaming.statuses import UPDATES, advance_statuses
 from starmart.streaming.transactions import TRANSACTIONS
 from tests.helpers import assert_rows
 
@@ -36,6 +37,15 @@ def deliveries(spark, first: int, end: int, loaded_at: datetime):
     )
 
 
+def messages(spark, n_investors: int, status: str, sent_at: datetime):
+    return spark.range(n_investors, numPartitions=2).select(
+        F.xxhash64("id", F.lit(sent_at.year)).alias("update_id"),
+        F.xxhash64("id").alias("investor_id"),
+        F.lit(status).alias("status"),
+        wall_clock(sent_at).alias("updated_at"),
+    )
+
+
 def bytes_shuffled(spark, job) -> int:
     def so_far() -> int:
         context = spark.sparkContext._jsc.sc()
@@ -85,3 +95,24 @@ def test_the_summary_stream_shuffles_whole_rows_once_and_leaves_no_scratch_data(
     committed = deliveries(spark, 0, 2 * N_STORED - 10, loaded_at).agg(F.sum("amount")).collect()
     assert_rows(warehouse["investor_summary_live"].read().select("committed"), committed)
     assert scratch.names() == folders
+
+
+def test_stored_status_candidates_are_shuffled_only_to_rank_and_to_write_them(spark, warehouse):
+    table, later = warehouse["candidates"], messages(spark, N_STORED, "Pending", datetime(2025, 1, 1))
+    advance_statuses(table, messages(spark, N_STORED, "Pending", datetime(2024, 1, 1)), "first")
+    once = bytes_shuffled(spark, later.repartition("investor_id").write.format("noop").mode("append").save)
+    assert bytes_shuffled(spark, lambda: advance_statuses(table, later, "next")) < 4 * once
+    assert_rows(table.read().groupBy(F.year("updated_at")).count(), [(2025, N_STORED)])
+
+
+def test_one_message_rewrites_one_partition_of_the_summary_and_keeps_its_other_investors(spark, warehouse, tmp_path):
+    report, writer = warehouse["investor_summary_live"], track_investor_summary(warehouse, str(tmp_path))
+    paid = deliveries(spark, 0, 200, datetime(2024, 1, 1))
+    paid.write.mode("append").parquet(str(tmp_path / TRANSACTIONS))
+    for n_investors, status, year in (100, "Pending", 2024), (1, "Accredited", 2025):
+        folders = set(report.live_folders())
+        messages(spark, n_investors, status, datetime(year, 1, 1)).write.mode("append").parquet(str(tmp_path / UPDATES))
+        catch_up(writer)
+    assert len(folders - set(report.live_folders())) == 1
+    assert_rows(report.read().groupBy("current_status").count(), [("Accredited", 1), ("Pending", 99), (None, 100)])
+    assert_rows(report.read().select("investor_id", "committed"), paid.select("investor_id", "amount").collect())
