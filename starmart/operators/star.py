@@ -81,13 +81,15 @@ def lookup_keys_evenly(fact: DataFrame, lookups: Sequence[KeyLookup], drawn_from
         return lookup_keys(fact, lookups)
     sizes = [each.dimension.count() for each in lookups]
     hands = F.ceil(F.count("*") * HANDS_PER_TASK / ROWS_PER_TASK).alias("hands")
+    # Exact copies that meet in one join's slice would otherwise stay together in all later ones.
+    fact = fact.withColumn("_origin", F.spark_partition_id())
     for each, size in zip(lookups, sizes, strict=True):
         if size > ROWS_PER_TASK or size == max(sizes):
             hot = counted.groupBy(each.column).agg(hands).where("hands > 1")
             fact = lookup_in_slices(fact, each.keys, each.column, max(n_slices, ceil(size / ROWS_PER_TASK)), hot)
         else:
             fact = lookup(fact, F.broadcast(each.keys), [each.column])
-    return fact
+    return fact.drop("_origin")
 
 
 def join_date_roles(
