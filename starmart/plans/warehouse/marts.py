@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.sums import total
 from starmart.operators.checks import ChecksFailed, require_identifiers
 from starmart.operators.joins import union_all
-from starmart.operators.star import KeyLookup, calendar, dimension, lookup_keys, lookup_keys_evenly
+from starmart.operators.star import KeyLookup, calendar, dimension, lookup_keys_evenly
 from starmart.plans import staging
 from starmart.plans.intermediate import with_cash_flow
 from starmart.plans.raw import RawTables
@@ -100,12 +100,15 @@ def cash_flow_fact(
 
 
 def position_fact(nav: DataFrame, funds: DataFrame, days: DataFrame) -> DataFrame:
-    """One row per valuation, with dimension keys and the semi-additive `nav_per_unit`."""
+    """One row per valuation, with dimension keys and the semi-additive `nav_per_unit`.
+
+    Tasks are sized by a count of the valuations.
+    """
     lookups = [
         KeyLookup("fund_id", funds, "fund_id", "fund_key"),
         KeyLookup("as_of_month", days, "date_day", "date_key"),
     ]
-    return lookup_keys(nav, lookups).select("fund_key", "date_key", "fund_id", "as_of_month", "nav_per_unit")
+    return lookup_keys_evenly(nav, lookups).select("fund_key", "date_key", "fund_id", "as_of_month", "nav_per_unit")
 
 
 def store_cash_flows(

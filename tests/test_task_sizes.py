@@ -11,7 +11,7 @@ from starmart.plans.quality.assertions import check_suite
 from starmart.plans.quality.spec_sql import CHECK_SUITE
 from starmart.plans.warehouse.access import warehouse_sql_access
 from starmart.plans.warehouse.marts import marts_run
-from starmart.plans.warehouse.spec_sql import MARTS_RUN, WAREHOUSE_SQL_ACCESS
+from starmart.plans.warehouse.spec_sql import FCT_POSITION_MONTHLY, MARTS_RUN, WAREHOUSE_SQL_ACCESS
 from tests.books import write_book
 from tests.helpers import assert_matches_sql, assert_rows
 
@@ -101,3 +101,16 @@ def test_marts_are_built_and_totalled_in_small_tasks(spark, warehouse, skewed_bo
 def test_marts_are_rebuilt_from_views_in_small_tasks(spark, warehouse, skewed_book):
     assert_matches_sql(warehouse_sql_access(spark, skewed_book, warehouse.root), skewed_book, WAREHOUSE_SQL_ACCESS)
     assert most_rows_of_a_writer(warehouse["fct_cash_flow"]) < 2 * SLICE
+
+
+def test_valuations_are_rebuilt_from_views_in_small_tasks(spark, warehouse, tmp_path):
+    """One fund has half of the valuations. Some funds are unknown, and some rows come twice."""
+    valuations = [(n % 2 * (n % 400), date(2023 + n % 3 // 2, 1 + n % 12, 1), float(n)) for n in range(N_ROWS)]
+    book = write_book(
+        tmp_path / "book",
+        funds=[(n, *[None] * 5, date(2023 + n % 3 // 2, 1, 1)) for n in range(350)],
+        nav_monthly=valuations + valuations[:10],
+    )
+    assert_matches_sql(warehouse_sql_access(spark, book, warehouse.root), book, WAREHOUSE_SQL_ACCESS)
+    assert_matches_sql(warehouse["fct_position_monthly"].read(), book, FCT_POSITION_MONTHLY)
+    assert most_rows_of_a_writer(warehouse["fct_position_monthly"]) < 2 * SLICE
